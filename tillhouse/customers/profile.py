@@ -14,15 +14,6 @@ from tillhouse.sources.scratch import checkpointed
 from tillhouse.sources.shop import Shop
 
 
-def purchase_totals(sales: DataFrame) -> DataFrame:
-    """Each customer's `last_order_date`, `total_orders` and `total_spent`."""
-    return sales.groupBy("customer_id").agg(
-        F.max("order_day").alias("last_order_date"),
-        F.count("*").alias("total_orders"),
-        money_sum("net").alias("total_spent"),
-    )
-
-
 def customer_360_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Newest master data and current order history of everyone who registered or bought."""
     shop = Shop(spark, source_dir)

@@ -5,9 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.customers.profile import purchase_totals
 from tillhouse.customers.segments import days_since, segment
-from tillhouse.facts import current_lines, customer_sales
+from tillhouse.facts import current_lines, customer_sales, purchase_totals
 from tillhouse.functions.money import money_sum
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.running import value_positions

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
 from tillhouse.functions.labels import or_unknown
-from tillhouse.functions.money import net_amount
+from tillhouse.functions.money import money_sum, net_amount
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.versions import newest
 
@@ -44,6 +44,15 @@ def customer_sales(orders: DataFrame) -> DataFrame:
     return without_guests(current_sales(orders))
 
 
+def purchase_totals(sales: DataFrame) -> DataFrame:
+    """Each customer's `last_order_date`, `total_orders` and `total_spent`."""
+    return sales.groupBy("customer_id").agg(
+        F.max("order_day").alias("last_order_date"),
+        F.count("*").alias("total_orders"),
+        money_sum("net").alias("total_spent"),
+    )
+
+
 def newest_loads(items: DataFrame) -> DataFrame:
     """The `created_at` of each order's newest load of lines."""
     return items.groupBy("order_id").agg(F.max("created_at").alias("created_at"))

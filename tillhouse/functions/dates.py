@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
+SAME_WEEKDAY_LAST_YEAR = 364
 
 
 def time_slot(instant: Column | str, seconds: int) -> Column:
@@ -28,6 +29,11 @@ def utc_month(instant: Column | str) -> Column:
     return F.trunc(utc_date(instant), "month")
 
 
+def utc_hour(instant: Column | str) -> Column:
+    """A timestamp's hour of the UTC day, from 0 to 23."""
+    return F.pmod(time_slot(instant, SECONDS_PER_HOUR), F.lit(24)).cast("int")
+
+
 def hour_start(instant: Column | str) -> Column:
     """The start of a timestamp's UTC hour."""
     return F.timestamp_seconds(time_slot(instant, SECONDS_PER_HOUR) * SECONDS_PER_HOUR)

@@ -11,6 +11,12 @@ def net_amount() -> Column:
     return F.col("total_amount") - F.col("discount_amount")
 
 
+def discount_share() -> Column:
+    """The part of an order's total that its discount takes off, kept between 0 and 1."""
+    share = ratio(F.col("discount_amount"), F.col("total_amount"))
+    return F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
+
+
 def money_sum(amount: Column | str) -> Column:
     """The exact sum of an amount, 0 when there is nothing to add."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY)

@@ -9,8 +9,3 @@ from pyspark.sql import functions as F
 def is_finite(value: Column | str) -> Column:
     """False for NaN, which Spark orders above every number, and for both infinities."""
     return F.abs(value) < math.inf
-
-
-def sigmoid(value: Column) -> Column:
-    """The probability that belongs to log-odds."""
-    return 1 / (1 + F.exp(-value))

@@ -9,6 +9,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import checkpointed
 
 RANGES_PER_DOUBLING = 32
+TIE_SPLITS = 1_024
 
 
 def magnitude_range(value: Column, per_doubling: int = RANGES_PER_DOUBLING) -> Column:
@@ -65,6 +66,18 @@ def value_positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
     return running_totals(checkpointed(counts), keys, F.col(value), ["rows"])
 
 
+def numbered(rows: DataFrame, order: Column, key: str) -> DataFrame:
+    """Add a `number` from 1 up by a whole-numbered `order`. Ties fall in a fixed, arbitrary way.
+
+    `key` must be unique. Its hash splits ties, however many rows share a value.
+    """
+    placed = rows.withColumn("_step", order * TIE_SPLITS + F.pmod(F.xxhash64(key), TIE_SPLITS))
+    before = value_positions(placed, [], "_step").select("_step", "before_rows")
+    within_step = F.row_number().over(Window.partitionBy("_step").orderBy(key))
+    number = F.col("before_rows") + within_step
+    return placed.join(before, "_step").select(*rows.columns, number.alias("number"))
+
+
 def pareto_curve(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add each row's `rank` by falling `value`, the `cumulative` value and the `group_total`.
 

@@ -34,6 +34,11 @@ def summarise_days(orders: DataFrame, items: DataFrame) -> DataFrame:
     return sold.groupBy(F.col("order_day").alias("date")).agg(*sales_figures())
 
 
+def daily_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The series of `date` and `revenue` that forecasts learn from."""
+    return summarise_days(orders, items).select("date", F.col("total_revenue").alias("revenue"))
+
+
 def orders_with_units(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Completed order rows with the `units` of all their item rows; orders without any drop out."""
     units = items.groupBy("order_id").agg(F.sum("quantity").alias("units"))

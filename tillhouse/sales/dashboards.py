@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.facts import current_sales
-from tillhouse.functions.dates import months_apart
+from tillhouse.functions.dates import SAME_WEEKDAY_LAST_YEAR, months_apart
 from tillhouse.functions.labels import or_unknown
 from tillhouse.functions.money import MONEY, money_sum, ratio
 from tillhouse.operators.calendar import without_gaps
@@ -14,7 +14,6 @@ from tillhouse.sources.scratch import checkpointed
 from tillhouse.sources.shop import Shop
 
 CUBE_DIMENSIONS = ("shipping_address_country", "device_type", "traffic_source", "payment_method")
-SAME_WEEKDAY_LAST_YEAR = 364
 
 
 def executive_overview(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -120,7 +120,7 @@ class IncrementalDailySales:
         # The days go first: once the states are replaced, the dates that orders left are forgotten,
         # and a rerun after a stop between the two writes couldn't correct them any more.
         affected = states.join(F.broadcast(dates), "date", "left_semi")
-        self.days.upsert(_summarise(affected), dates.dropna())
+        self.days.upsert(_summarise(affected), dates.dropna(), on=["date"])
         self._states.rewrite(states, months)
 
 

@@ -5,9 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.customers.profile import purchase_totals
 from tillhouse.customers.segments import days_since, segment
-from tillhouse.facts import completed, without_guests
+from tillhouse.facts import completed, purchase_totals, without_guests
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.versions import newer_than_stored, newest, old_and_new
 from tillhouse.settings import DEFAULT_RUN_DATE
