@@ -4,17 +4,20 @@ What survives a pass is always a range of amounts, so passes work on each day's
 orders are only touched to build it and to be labelled at the end.
 """
 
+from bisect import bisect_left, bisect_right
 from fractions import Fraction
 from functools import reduce
+from itertools import accumulate
 from math import isqrt, sqrt
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.anomalies.zscores import Z_THRESHOLD
 from tillhouse.facts import current_sales
-from tillhouse.functions.moments import moment_sums
+from tillhouse.functions.moments import MOMENT_COLUMNS, moment_sums
 from tillhouse.functions.money import cents
 from tillhouse.operators.joins import lookup
 from tillhouse.session import send_to_executors
@@ -23,19 +26,23 @@ from tillhouse.sources.shop import Shop
 
 # A day with at most this many distinct amounts runs all its remaining passes in one task.
 # A larger one is summed by the whole cluster for each pass.
-AMOUNTS_PER_TASK = 100_000
-
-PASS_COLUMNS = {
-    "order_day": "date",
-    "round_number": "int",
-    "mean": "double",
-    "stddev": "double",
-    "lowest": "bigint",
-    "highest": "bigint",
-    "kept_from": "bigint",
-    "kept_to": "bigint",
-    "is_open": "boolean",
-}
+AMOUNTS_PER_TASK = 200_000
+
+# A pass sees the amounts from `lowest` to `highest` and keeps those from `kept_from` to `kept_to`,
+# all in cents. It leaves the day open if the next pass needs new sums from the cluster.
+PASSES = pa.schema(
+    {
+        "order_day": pa.date32(),
+        "round_number": pa.int32(),
+        "mean": pa.float64(),
+        "stddev": pa.float64(),
+        "lowest": pa.int64(),
+        "highest": pa.int64(),
+        "kept_from": pa.int64(),
+        "kept_to": pa.int64(),
+        "is_open": pa.bool_(),
+    }
+)
 
 
 def order_anomalies_clipped(
@@ -49,40 +56,47 @@ def clip_daily_amounts(
     sales: DataFrame, threshold: float = Z_THRESHOLD, amounts_per_task: int = AMOUNTS_PER_TASK
 ) -> DataFrame:
     """Every flagged order with the number of the pass that flagged it and its score in it."""
-    send_to_executors(__name__)
-    amount = F.col("amount")
     orders = checkpointed(sales.select("order_id", "order_day", "total_amount"))
-    orders = orders.withColumn("amount", cents("total_amount"))
-    histogram = orders.groupBy("order_day", "amount").count().withColumn("done", F.lit(0))
+    amount = cents("total_amount")
+    histogram = orders.groupBy("order_day", amount.alias("amount")).count()
+    passes = _all_passes(histogram, Fraction(str(threshold)), amounts_per_task)
+
+    survivors = passes.groupBy("order_day").agg(
+        F.max("kept_from").alias("kept_from"), F.min("kept_to").alias("kept_to")
+    )
+    was_kept = amount.between(F.col("kept_from"), F.col("kept_to"))
+    took_part = amount.between(F.col("lowest"), F.col("highest"))
+    flagged = orders.join(F.broadcast(survivors), "order_day").where(~was_kept)
+    score = (amount - F.col("mean")) / F.col("stddev")
+    return (
+        lookup(flagged.select(orders.columns), passes, ["order_day"])
+        .where(took_part & ~was_kept)
+        .select("order_id", "order_day", "total_amount", "round_number", score.alias("z_score"))
+    )
+
 
-    found = []
+def _all_passes(histogram: DataFrame, bound: Fraction, amounts_per_task: int) -> DataFrame:
+    """The passes that flag something. All that is broadcast here has one row per date."""
+    found, histogram = [], histogram.withColumn("done", F.lit(0))
     while True:
         histogram = checkpointed(histogram)
-        found.append(checkpointed(_next_passes(histogram, threshold, amounts_per_task)))
+        found.append(checkpointed(_next_passes(histogram, bound, amounts_per_task)))
         open_days = found[-1].where("is_open")
         if open_days.isEmpty():
-            break
+            return reduce(DataFrame.union, found)
         histogram = (
             histogram.join(F.broadcast(open_days), "order_day")
-            .where(amount.between(F.col("kept_from"), F.col("kept_to")))
+            .where(F.col("amount").between(F.col("kept_from"), F.col("kept_to")))
             .select("order_day", "amount", "count", F.col("round_number").alias("done"))
         )
 
-    took_part = amount.between(F.col("lowest"), F.col("highest"))
-    was_kept = amount.between(F.col("kept_from"), F.col("kept_to"))
-    score = (amount - F.col("mean")) / F.col("stddev")
-    return (
-        lookup(orders, reduce(DataFrame.union, found), ["order_day"])
-        .where(took_part & ~was_kept)
-        .select("order_id", "order_day", "total_amount", "round_number", score.alias("z_score"))
-    )
-
 
-def _next_passes(histogram: DataFrame, threshold: float, amounts_per_task: int) -> DataFrame:
+def _next_passes(histogram: DataFrame, bound: Fraction, amounts_per_task: int) -> DataFrame:
     """Folds a large day into one cell, keeps a cell per amount otherwise, and clips the cells."""
+    send_to_executors(__name__)
     sizes = histogram.groupBy("order_day").agg(F.count("*").alias("amounts"))
     cell = F.when(F.col("amounts") <= amounts_per_task, F.col("amount")).alias("cell")
-    cells = (
+    return (
         histogram.join(F.broadcast(sizes), "order_day")
         .groupBy("order_day", "done", cell)
         .agg(
@@ -90,35 +104,31 @@ def _next_passes(histogram: DataFrame, threshold: float, amounts_per_task: int)
             F.max("amount").alias("highest"),
             *moment_sums(F.col("amount"), copies=F.col("count")),
         )
+        .groupBy("order_day")
+        .applyInArrow(lambda cells: _clip_day(cells, bound), from_arrow_schema(PASSES))
     )
-    bound = Fraction(str(threshold))
-    schema = ", ".join(f"{name} {kind}" for name, kind in PASS_COLUMNS.items())
-    return cells.groupBy("order_day").applyInPandas(lambda day: _clip_day(day, bound), schema)
 
 
-def _clip_day(cells: pd.DataFrame, bound: Fraction) -> pd.DataFrame:
+def _clip_day(table: pa.Table, bound: Fraction) -> pa.Table:
     """The passes over one day's cells, in exact integers, until one would have to split a cell."""
-    cells = cells.sort_values("lowest")
-    day, number = cells["order_day"].iloc[0], int(cells["done"].iloc[0])
-    lows, highs = cells["lowest"].to_numpy(), cells["highest"].to_numpy()
-    moments = cells[["value_count", "value_sum", "square_sum"]].itertuples(index=False)
-    sums = [(0, 0, 0)]
-    for cell in moments:
-        sums.append(tuple(so_far + int(part) for so_far, part in zip(sums[-1], cell, strict=True)))
-
-    passes, start, stop, is_open = [], 0, len(cells), False
+    cells = table.sort_by("lowest").to_pydict()
+    day, number = cells["order_day"][0], cells["done"][0]
+    lows, highs = cells["lowest"], cells["highest"]
+    sums = [list(accumulate(map(int, cells[name]), initial=0)) for name in MOMENT_COLUMNS]
+
+    passes, start, stop, is_open = [], 0, len(lows), False
     while start < stop and not is_open:
-        count, total, squares = (b - a for a, b in zip(sums[start], sums[stop], strict=True))
+        count, total, squares = (so_far[stop] - so_far[start] for so_far in sums)
         spread = count * squares - total**2
         reach = isqrt(int(bound**2 * spread))
         kept_from, kept_to = -((reach - total) // count), (total + reach) // count
         lowest, highest = lows[start], highs[stop - 1]
         if kept_from <= lowest and highest <= kept_to:
             break
-        start = max(start, highs.searchsorted(kept_from))
-        stop = min(stop, lows.searchsorted(kept_to, side="right"))
+        start = bisect_left(highs, kept_from, start, stop)
+        stop = bisect_right(lows, kept_to, start, stop)
         is_open = start < stop and (lows[start] < kept_from or highs[stop - 1] > kept_to)
         number += 1
         mean, stddev = total / count, sqrt(spread) / count
         passes.append((day, number, mean, stddev, lowest, highest, kept_from, kept_to, is_open))
-    return pd.DataFrame(passes, columns=list(PASS_COLUMNS))
+    return pa.Table.from_struct_array(pa.array(passes, pa.struct(PASSES)))

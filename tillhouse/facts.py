@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
 from tillhouse.functions.labels import or_unknown
-from tillhouse.functions.money import money_sum, net_amount
+from tillhouse.functions.money import MONEY, money_sum, net_amount
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.versions import newest
 
@@ -84,7 +84,7 @@ def loaded_lines(orders: DataFrame, items: DataFrame, *periods: Column) -> DataF
     return lookup(items, copies, ["order_id"]).withColumns(
         {
             "units": F.col("quantity") * F.col("copies"),
-            "revenue": F.col("total_price") * F.col("copies"),
+            "revenue": (F.col("total_price") * F.col("copies")).cast(MONEY),
         }
     )
 

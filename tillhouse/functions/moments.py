@@ -19,9 +19,9 @@ BORDER_ZONE = 1e-3
 
 
 def moment_sums(value: Column, copies: Column | None = None) -> list[Column]:
-    """Aggregates for the three moment columns, each value counting `copies` times."""
+    """Aggregates for the three moment columns, each non-null value counting `copies` times."""
     exact = value.cast(WHOLE)
-    terms = [F.lit(1), exact, exact * exact]
+    terms = [value.isNotNull().cast("int"), exact, exact * exact]
     if copies is not None:
         terms = [term * copies for term in terms]
     return [F.sum(term).alias(name) for term, name in zip(terms, MOMENT_COLUMNS, strict=True)]

@@ -7,16 +7,18 @@ It returns a receipt, read back from the warehouse: each record's stored row or
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.ingest import raw_layer, validation
+from tillhouse.operators.joins import matching
 from tillhouse.sources import schemas
 from tillhouse.sources.feeds import customer_records, text_records
 from tillhouse.sources.scratch import scratch_folder, spooled
 from tillhouse.sources.shop import Shop
-from tillhouse.sources.tables import TableSpec
+from tillhouse.sources.tables import Table, TableSpec
 from tillhouse.sources.warehouse import Warehouse, scratch_warehouse
 
 log = logging.getLogger(__name__)
@@ -98,28 +100,31 @@ def load_order_items(
 def load_delivery(feed: DataFrame, route: FeedRoute, warehouse: Warehouse) -> DataFrame:
     """Check the records once, store both outcomes and return the receipt.
 
-    The load is named after a digest of its records, so the same delivery is never appended twice,
-    whether it is retried after a stop or handed in again later.
+    Records that the warehouse already holds are skipped. So nothing is appended twice, whether a
+    load is retried after a stop, handed in again, or repeated on a feed that has grown since.
     """
     raw, quarantine = warehouse.table(route.accepted), warehouse.table(route.rejected)
     lineage = [name for name in raw_layer.LINEAGE if name in raw.columns]
-    # Record numbers of text files depend on how the files were split, so the digest omits them.
-    content = F.xxhash64(*(name for name in feed.columns if name != "feed_id"))
+    is_accepted, loaded_at = F.isnull("reject_reason"), F.col("received_at").alias("created_at")
     with scratch_folder(warehouse.spark, "delivery") as folder:
-        checked = spooled(route.check(feed.withColumn("digest", content)), folder)
-        is_accepted = F.isnull("reject_reason")
-        accepted, rejected, digest = checked.agg(
-            F.count_if(is_accepted),
-            F.count_if(~is_accepted),
-            F.sum(F.col("digest").cast("decimal(20,0)")),
-        ).first()
-        load_id = f"feed-{int(digest or 0) % 2**64:016x}"
-        if accepted:
-            loaded_at = F.col("received_at").alias("created_at")
-            raw.append(checked.where(is_accepted).select(*lineage, "typed.*", loaded_at), load_id)
-        if rejected:
-            quarantine.append(checked.where(~is_accepted), load_id)
-    log.info("%s: loaded %d rows and rejected %d as %s", raw.spec.name, accepted, rejected, load_id)
-
-    reasons = quarantine.read_load(load_id).select(*lineage, "reject_reason")
-    return raw.read_load(load_id).unionByName(reasons, allowMissingColumns=True)
+        checked = spooled(route.check(feed), folder)
+        accepted = checked.where(is_accepted).select(*lineage, "typed.*", loaded_at)
+        loaded = _append_missing(raw, accepted, [*lineage, "created_at"])
+        refused = _append_missing(quarantine, checked.where(~is_accepted), [*lineage, "received_at"])
+    log.info("%s: loaded %d rows and quarantined %d", raw.spec.name, loaded, refused)
+
+    stored = matching(raw.read(), feed.select("feed_id", loaded_at))
+    reasons = matching(quarantine.read(), feed.select("feed_id", "received_at"))
+    return stored.unionByName(reasons.select(*lineage, "reject_reason"), allowMissingColumns=True)
+
+
+def _append_missing(table: Table, rows: DataFrame, identity: list[str]) -> int:
+    """Append the rows whose `identity` isn't stored yet, and return their number."""
+    lowest, highest = rows.agg(F.min("feed_id"), F.max("feed_id")).first()
+    # Record numbers rise over time, so Parquet statistics let this skip most earlier loads.
+    known = table.read().where(F.col("feed_id").between(lowest, highest))
+    missing = rows.join(known, identity, "left_anti")
+    count = missing.count()
+    if count:
+        table.append(missing, f"feed-{uuid4().hex}")
+    return count

@@ -19,7 +19,6 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.versions import newer_than_stored, newest, old_and_new
 from tillhouse.settings import DEFAULT_RUN_DATE, months_before
 from tillhouse.sources import schemas
-from tillhouse.sources.scratch import checkpointed
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.tables import CUSTOMER_BUCKET, ORDER_MONTH, Table, TableSpec, by_month
 from tillhouse.sources.warehouse import Warehouse, scratch_warehouse
@@ -88,7 +87,7 @@ def merge_order_items(
 
 def merge_versions(table: Table, batch: DataFrame, key: str) -> None:
     """Upsert by `key`. Only partitions that a changed row leaves or enters are rewritten."""
-    changes = checkpointed(newer_than_stored(newest(batch, key), table.read(), key))
+    changes = newer_than_stored(newest(batch, key), table.read(), key)
     label = F.when(F.isnull("stored"), "inserted").otherwise("updated")
     table.upsert(changes.withColumn("change", label), old_and_new(changes), on=[key])
 
@@ -96,7 +95,6 @@ def merge_versions(table: Table, batch: DataFrame, key: str) -> None:
 def merge_loads(table: Table, batch: DataFrame) -> None:
     """Upsert item rows, which have no key: the rows of an order's load stand or fall together."""
     changes = newer_than_stored(newest_loads(batch), newest_loads(table.read()), "order_id")
-    changes = checkpointed(changes)
     table.upsert(_lines_of(batch, changes), old_and_new(changes), on=["order_id"])
 
 

@@ -28,6 +28,7 @@ PRIOR_COMPANIONS = 50
 MIN_STRENGTH = 0.01
 
 POPULARITY_WEIGHT = 0.5
+CHART_PAGE = 32
 
 
 def product_recommendations(
@@ -97,6 +98,9 @@ def _popularity_charts(bought: DataFrame) -> DataFrame:
 
 def _chart_toppers(customers: DataFrame, charts: DataFrame, places: int) -> DataFrame:
     """For each customer enough of the charts to fill the list after their own products."""
-    numbers = F.explode(F.sequence(F.lit(1), F.col("products") + places)).alias("number")
-    wanted = customers.select("customer_id", numbers)
-    return lookup(wanted, charts, ["number"]).select("customer_id", "product_id")
+    depth = F.col("products") + places
+    pages = F.sequence(F.lit(0), F.floor(depth / CHART_PAGE))
+    readers = customers.withColumn("page", F.explode(pages))
+    paged = charts.withColumn("page", F.floor(F.col("number") / CHART_PAGE))
+    read = lookup(readers, paged, ["page"]).where(F.col("number") <= depth)
+    return read.select("customer_id", "product_id")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 64 * 2**20
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, which may be skewed, to a `table` that has few rows per key.
@@ -17,3 +19,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     route = F.xxhash64(*keys)
     left, right = rows.withColumn("_route", route), table.withColumn("_route", route)
     return left.join(right, ["_route", *keys], how).drop("_route")
+
+
+def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure `table`, which should be cheap to read, and mark it for broadcast if it is small.
+
+    Adaptive execution learns a side's size only while it is shuffling the other. Where a day's
+    keys meet years of stored rows, measuring first spares those rows the shuffle.
+    """
+    sizes = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in table.columns)
+    (size,) = table.agg(F.sum(sum(size + 16 for size in sizes))).first()
+    return F.broadcast(table) if (size or 0) <= limit else table
+
+
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The `rows` that equal a row of `keys` in its columns. `keys` is read twice."""
+    return lookup(rows, broadcast_if_small(keys), keys.columns, "left_semi").select(rows.columns)

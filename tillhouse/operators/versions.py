@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import matching
+from tillhouse.sources.scratch import checkpointed
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int
@@ -37,11 +40,14 @@ def newer_than_stored(
 
     Both sides have one row per key. `stored` is null for a key that wasn't there before.
     """
-    held = stored.select(key, F.struct(*incoming.columns).alias("stored"))
+    incoming = checkpointed(incoming)
+    held = matching(stored, incoming.select(key))
+    held = held.select(key, F.struct(*incoming.columns).alias("stored"))
     is_newer = F.isnull("stored") | (F.col(version) > F.col("stored")[version])
-    return incoming.join(held, key, "left").where(is_newer)
+    return checkpointed(incoming.join(held, key, "left").where(is_newer))
 
 
 def old_and_new(changes: DataFrame) -> DataFrame:
     """Both sides of `newer_than_stored` as plain rows: everything that the changes affect."""
-    return changes.drop("stored").unionByName(changes.where(F.isnotnull("stored")).select("stored.*"))
+    replaced = changes.where(F.isnotnull("stored")).select("stored.*")
+    return changes.drop("stored").unionByName(replaced)

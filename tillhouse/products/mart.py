@@ -96,30 +96,33 @@ def demand_stability(months: DataFrame, *figures: Column) -> DataFrame:
 
 
 def classify_products(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Totals and both classes per product, named by the least name and category on its lines."""
-    # Grouping by the texts first keeps the large aggregation hash-based; `min` of a text isn't.
+    """Totals and both classes per product, named by the least name and category on its lines.
+
+    An amended order can lie in two months, so distinct orders don't add up from months. Two
+    grouping sets get both from one pass over the lines. Texts are grouped by until few rows are
+    left, since Spark would sort all its input to take the `min` of a text.
+    """
     texts = ("product_name", "category")
-    least_texts = [F.min(name).alias(name) for name in texts]
+    by_month, by_order = ["product_id", "sale_month", *texts], ["product_id", "order_id"]
+    sums = [F.sum(name).alias(name) for name in ("units", "revenue")]
+    carried = [F.sum("orders").alias("orders"), *(F.min(name).alias(name) for name in texts)]
     months = (
         loaded_lines(orders, items, _sale_month())
-        .groupBy("product_id", "sale_month", *texts)
-        .agg(F.sum("units").alias("units"), money_sum("revenue").alias("revenue"))
+        .groupingSets([by_month, by_order], *by_month, "order_id")
+        .agg(*sums)
+        .groupBy(*by_month)
+        .agg(*sums, F.count("order_id").alias("orders"))
         .groupBy("product_id", "sale_month")
-        .agg(
-            F.sum("units").alias("monthly_quantity"),
-            F.sum("revenue").alias("revenue"),
-            *least_texts,
-        )
+        .agg(*sums, *carried)
     )
+    is_month = F.isnotnull("sale_month")
     products = demand_stability(
-        months,
-        *least_texts,
+        months.withColumn("monthly_quantity", F.when(is_month, F.col("units"))),
+        *carried,
         F.sum("monthly_quantity").alias("total_sold_quantity"),
-        money_sum("revenue").alias("total_revenue"),
+        money_sum(F.when(is_month, F.col("revenue"))).alias("total_revenue"),
     )
-    # An amended order can lie in two months, so distinct orders don't add up from months.
-    order_counts = sales_per_product(orders, items).select("product_id", "total_orders")
-    return with_abc_class(products.join(order_counts, "product_id"))
+    return with_abc_class(products.withColumnRenamed("orders", "total_orders"))
 
 
 def class_grid(products: DataFrame) -> DataFrame:

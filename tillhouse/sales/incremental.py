@@ -2,14 +2,15 @@
 
 import logging
 from dataclasses import replace
-from datetime import UTC, date, datetime, time
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.facts import COMPLETED, newest_load_totals
-from tillhouse.functions.dates import MICROS_PER_SECOND, month_key, utc_date
+from tillhouse.functions.dates import midnight, month_key, utc_date
 from tillhouse.functions.money import money_per, money_sum, net_amount
+from tillhouse.operators.joins import broadcast_if_small, matching
 from tillhouse.operators.versions import newest
 from tillhouse.sales.daily import DAILY_SALES
 from tillhouse.settings import DEFAULT_RUN_DATE, months_before
@@ -24,15 +25,16 @@ CURRENT_DAILY_SALES = replace(
     DAILY_SALES, name="stg_daily_sales_current", partition=by_month_of_date("sales_month", "date")
 )
 
-# What is known of each order so far. Lines that come before their order wait in month 0.
+# Each order's newest version and newest load of lines. Lines without an order wait in month 0.
 ORDER_STATES = TableSpec(
     "stg_order_states",
-    """order_id string, date date, is_completed boolean, customer_id string, net decimal(11,2),
-    units bigint""",
+    """order_id string, created_at timestamp, date date, is_completed boolean, customer_id string,
+    net decimal(11,2), loaded_at timestamp, units bigint""",
     sort_by=("date", "order_id"),
     partition=Partitioning("order_month", "int", lambda: F.zeroifnull(month_key("date"))),
 )
-HEADER = ("date", "is_completed", "customer_id", "net")
+# The two halves of a state, each under the column that holds its version.
+HALVES = {"created_at": ("date", "is_completed", "customer_id", "net"), "loaded_at": ("units",)}
 
 
 def daily_sales_incremental(
@@ -46,75 +48,54 @@ def daily_sales_incremental(
     An empty warehouse is first filled from the rows loaded before `cut`.
     """
     shop = Shop(spark, source_dir)
+    orders, items = shop.orders(), shop.items()
     sales = IncrementalDailySales(warehouse or scratch_warehouse(spark))
-    sales.advance(shop.orders(), shop.items(), until=datetime.combine(cut, time.min, UTC))
-    sales.advance(shop.orders(), shop.items())
+    if not sales.applied_through():
+        is_early = F.col("created_at") < midnight(cut)
+        sales.advance(orders.where(is_early), items.where(is_early))
+    sales.advance(orders, items)
     return sales.days.read()
 
 
 class IncrementalDailySales:
-    """Applies raw rows in the order of their `created_at` and remembers how far it has come."""
+    """Applies raw rows to the daily table and remembers how far it has come."""
 
     def __init__(self, warehouse: Warehouse):
         self.days = warehouse.table(CURRENT_DAILY_SALES)
         self._states = warehouse.table(ORDER_STATES)
         self._progress = warehouse.progress(CURRENT_DAILY_SALES.name)
 
-    def applied_through(self) -> int | None:
-        """The greatest `created_at` applied so far, in microseconds since 1970."""
-        notes = [name for name in self._progress.names() if name.endswith(".json")]
-        return max((int(name.removesuffix(".json")) for name in notes), default=None)
-
-    def advance(self, orders: DataFrame, items: DataFrame, until: datetime | None = None) -> None:
-        """Apply the rows loaded since the last call, and before `until` if that is given."""
-        mark = self.applied_through()
-        is_due = F.lit(True) if until is None else F.col("created_at") < F.lit(until)
-        if mark is not None:
-            if until is not None and mark >= until.timestamp() * MICROS_PER_SECOND:
-                return
-            is_due &= F.col("created_at") > F.timestamp_micros(F.lit(mark))
-
-        changes = checkpointed(self._changes(orders.where(is_due), items.where(is_due)))
-        reached = changes.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
-        if reached is None:
-            return
-        self._apply(changes)
-        self._progress.write_note(str(reached), {})
-        log.info("daily sales now include all rows loaded through %d microseconds", reached)
-
-    def _changes(self, orders: DataFrame, items: DataFrame) -> DataFrame:
-        """The new state of every order in the batch, and the date on which it stood before."""
-        headers = newest(orders, "order_id").select(
-            "order_id",
-            "created_at",
-            F.struct(
-                utc_date("order_date").alias("date"),
-                (F.col("status") == COMPLETED).alias("is_completed"),
-                "customer_id",
-                net_amount().alias("net"),
-            ).alias("header"),
-        )
-        loads = newest_load_totals(items, F.sum("quantity").alias("new_units"))
-        known = self._states.read().select("order_id", F.struct(*HEADER).alias("old"), "units")
-        return (
-            headers.join(loads, "order_id", "full")
-            .join(known, "order_id", "left")
-            .withColumn("header", F.coalesce("header", "old"))
-            .select(
-                "order_id",
-                "header.*",
-                F.coalesce("new_units", "units").alias("units"),
-                F.col("old.date").alias("old_date"),
-                F.col("old").isNotNull().alias("was_known"),
-                F.greatest("created_at", "loaded_at").alias("loaded_at"),
-            )
-        )
-
-    def _apply(self, changes: DataFrame) -> None:
+    def applied_through(self) -> dict[str, int]:
+        """The greatest `created_at` applied of 'orders' and 'items', in microseconds since 1970.
+
+        The two tables are loaded separately, so either may be ahead.
+        """
+        notes = self._progress.notes()
+        return self._progress.read_note(notes[-1]) if notes else {}
+
+    def advance(self, orders: DataFrame, items: DataFrame) -> None:
+        """Apply the rows of the two raw tables that were loaded since the last call."""
+        marks, due = self.applied_through(), {"orders": orders, "items": items}
+        for name, mark in marks.items():
+            # The last instant is read again, as more of its rows may have landed since.
+            due[name] = due[name].where(F.col("created_at") >= F.timestamp_micros(F.lit(mark)))
+        self.apply(**due)
+
+        for name, rows in due.items():
+            (reached,) = rows.agg(F.unix_micros(F.max("created_at"))).first()
+            if reached is not None:
+                marks[name] = reached
+        self._progress.write_note(f"{len(self._progress.notes()):09d}", marks)
+        log.info("daily sales include the rows loaded through %s", marks)
+
+    def apply(self, orders: DataFrame, items: DataFrame) -> None:
+        """Apply one batch. Batches may be repeated or come in any order, but mustn't split a load."""
+        changes = self._changes(orders, items)
         left_dates = changes.where("was_known").select(F.col("old_date").alias("date"))
         dates = checkpointed(changes.select("date").union(left_dates).distinct())
         months = self._states.partitions_of(dates)
-        unchanged = self._states.read(months).join(changes, "order_id", "left_anti")
+        changed_orders = broadcast_if_small(changes.select("order_id"))
+        unchanged = self._states.read(months).join(changed_orders, "order_id", "left_anti")
         states = unchanged.unionByName(changes.select(unchanged.columns))
 
         # The days go first: once the states are replaced, the dates that orders left are forgotten,
@@ -123,6 +104,34 @@ class IncrementalDailySales:
         self.days.upsert(_summarise(affected), dates.dropna(), on=["date"])
         self._states.rewrite(states, months)
 
+    def _changes(self, orders: DataFrame, items: DataFrame) -> DataFrame:
+        """The new state of every order that the batch changes, and the date it stood on before."""
+        versions = newest(orders, "order_id").select(
+            "order_id",
+            "created_at",
+            utc_date("order_date").alias("date"),
+            (F.col("status") == COMPLETED).alias("is_completed"),
+            "customer_id",
+            net_amount().alias("net"),
+        )
+        loads = newest_load_totals(items, F.sum("quantity").alias("units"))
+        batch = checkpointed(versions.join(loads, "order_id", "full"))
+
+        state, old = F.struct(*self._states.columns), F.col("old")
+        known = matching(self._states.read(), batch.select("order_id"))
+
+        def newer(version: str, name: str) -> Column:
+            is_current = old[version].isNull() | (F.col(version) >= old[version])
+            return F.when(is_current, F.col(name)).otherwise(old[name])
+
+        merged = {n: newer(version, n) for version, half in HALVES.items() for n in (version, *half)}
+        return checkpointed(
+            batch.join(known.select("order_id", state.alias("old")), "order_id", "left")
+            .withColumns(merged | {"old_date": old["date"], "was_known": old.isNotNull()})
+            .where(~state.eqNullSafe(old))
+            .drop("old")
+        )
+
 
 def _summarise(states: DataFrame) -> DataFrame:
     counted = states.where(F.col("is_completed") & F.col("units").isNotNull())

@@ -11,10 +11,11 @@ from tillhouse.sources.schemas import CUSTOMER_TEXT
 def text_records(spark: SparkSession, folder: str) -> DataFrame:
     """One record per line, received when its file was last written.
 
-    `feed_id` tells the records of this delivery apart; it doesn't continue across deliveries.
+    `feed_id` is a hash of the file's name and the line, so it stays the same however files are
+    split among tasks or joined by others. Equal lines of one file share it, and all count.
     """
     return spark.read.text(folder).select(
-        F.monotonically_increasing_id().alias("feed_id"),
+        F.xxhash64("_metadata.file_name", "value").alias("feed_id"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("value").alias("body"),

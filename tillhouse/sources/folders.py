@@ -36,6 +36,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def notes(self) -> list[str]:
+        """The names of the folder's notes, sorted."""
+        return [name.removesuffix(".json") for name in self.names() if name.endswith(".json")]
+
     def read_note(self, name: str) -> dict | None:
         """The note written under `name`, if there is one."""
         path = self._as_path(self._location, f"{name}.json")

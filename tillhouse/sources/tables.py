@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import month_key, utc_date
+from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.sources.folders import Folder, TemporaryFolder
 
 log = logging.getLogger(__name__)
@@ -147,20 +148,26 @@ class Table:
         `keys` must point to every partition that a key leaves or enters, so besides the columns
         `on` it has those that the partition follows from. Other partitions aren't touched.
         """
-        partitions = self.partitions_of(keys)
-        others = self.stored(partitions).join(keys, list(on), "left_anti")
-        self.rewrite(others.unionByName(self._conform(rows)), partitions, change_id)
+        partitions, rows = self.partitions_of(keys), self._conform(rows)
+        if occupied := self._present().intersection(partitions):
+            replaced = broadcast_if_small(keys.select(*on))
+            rows = rows.unionByName(self.stored(occupied).join(replaced, list(on), "left_anti"))
+        self.rewrite(rows, partitions, change_id)
 
     def rewrite(
         self, rows: DataFrame, partitions: Sequence[str], change_id: str | None = None
     ) -> None:
         """Make `rows` the whole content of `partitions`. They may be read from this table.
 
-        The rows are staged in full before the table is touched. After a stop the table is either
-        unchanged, or the next writer finds the staged rows and finishes publishing them.
+        The rows are staged in full before any stored row is touched. After a stop those are either
+        unchanged, or the next writer finds the staged rows and finishes publishing them. With a
+        `change_id`, `has_applied` then tells which of the two it was.
         """
         if not partitions:
             return
+        if change_id is None and self._present().isdisjoint(partitions):
+            self.replace_partitions(rows)
+            return
         stage = TemporaryFolder(self._staging, "rewrite")
         try:
             self._conform(rows).write.parquet((stage / "rows").path)
@@ -182,33 +189,37 @@ class Table:
     def _publish(self, stage: Folder) -> None:
         note = stage.read_note("staged")
         rows = self.spark.read.schema(self._schema).parquet((stage / "rows").path)
-        prefix = f"{self.spec.partition.name}="
-        present = {name[len(prefix) :] for name in self.folder.names() if name.startswith(prefix)}
+        present = self._present()
         replaced = present.intersection(note["partitions"])
         if replaced == present:
             self._overwrite(rows, "static")
         else:
             # A dynamic overwrite only reaches the innermost folders that get new rows.
             reached = [] if self.spec.appended else self.partitions_of(rows)
-            self._empty([prefix + value for value in replaced.difference(reached)])
+            self._empty(replaced.difference(reached))
             self._overwrite(rows, "dynamic")
         self._record(note["change_id"])
         self._record(stage.name)
 
+    def _present(self) -> set[str]:
+        folders = (name.partition("=") for name in self.folder.names())
+        return {value for column, _, value in folders if column in self.spec.partition_columns}
+
     def _record(self, change_id: str | None) -> None:
         if change_id:
             self._applied.write_note(change_id, {})
 
-    def _empty(self, partition_folders: list[str]) -> None:
-        inner = list(self.spec.partition_columns)[1:]
-        nothing = self.stored().limit(0).drop(self.spec.partition.name)
+    def _empty(self, partitions: Collection[str]) -> None:
+        outer, *inner = self.spec.partition_columns
+        nothing = self.stored().limit(0).drop(outer)
 
-        @inheritable_thread_target(self.spark)
-        def write_nothing(name: str) -> None:
-            nothing.write.parquet((self.folder / name).path, "overwrite", inner)
+        def write_nothing(value: str) -> None:
+            nothing.write.parquet((self.folder / f"{outer}={value}").path, "overwrite", inner)
 
         with ThreadPoolExecutor(CONCURRENT_PARTITION_WRITES) as pool:
-            list(pool.map(write_nothing, partition_folders))
+            inherit = inheritable_thread_target(self.spark)
+            for write in [pool.submit(inherit(write_nothing), value) for value in partitions]:
+                write.result()
 
     def _overwrite(self, rows: DataFrame, reach: str) -> None:
         writer = self._arrange(rows).write.option("partitionOverwriteMode", reach)

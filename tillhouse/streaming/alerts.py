@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.anomalies.zscores import Z_THRESHOLD
 from tillhouse.facts import PROCESSING, without_guests
-from tillhouse.functions.dates import SECONDS_PER_DAY, shifted, time_slot
+from tillhouse.functions.dates import SECONDS_PER_HOUR, shifted, time_slot
 from tillhouse.functions.moments import MOMENT_COLUMNS, Moments, moment_sums, z_score
 from tillhouse.functions.money import cents
 from tillhouse.operators.joins import lookup
@@ -92,8 +92,8 @@ def history_steps(orders: DataFrame, histories: DataFrame) -> DataFrame:
         .groupBy(*step)
         .agg(*(F.sum(name).alias(name) for name in MOMENT_COLUMNS))
     )
-    day = time_slot("created_at", SECONDS_PER_DAY)
-    return running_totals(steps, ["customer_id"], F.col("created_at"), MOMENT_COLUMNS, chunk=day)
+    hour = time_slot("created_at", SECONDS_PER_HOUR)
+    return running_totals(steps, ["customer_id"], F.col("created_at"), MOMENT_COLUMNS, chunk=hour)
 
 
 def unusual_for_customer(orders: DataFrame, steps: DataFrame, threshold: float) -> DataFrame:

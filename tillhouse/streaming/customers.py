@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.customers.segments import days_since, segment
 from tillhouse.facts import completed, purchase_totals, without_guests
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import matching
 from tillhouse.operators.versions import newer_than_stored, newest, old_and_new
 from tillhouse.settings import DEFAULT_RUN_DATE
 from tillhouse.sources.scratch import checkpointed
@@ -57,11 +57,11 @@ def stream_customer_state(
 
 def apply_order_versions(batch: DataFrame, orders: Table, totals: Table) -> None:
     """Recount the customers who gain or lose an order, deleting those left without any."""
-    changes = checkpointed(newer_than_stored(newest(batch, "order_id"), orders.read(), "order_id"))
+    changes = newer_than_stored(newest(batch, "order_id"), orders.read(), "order_id")
     touched = old_and_new(changes)
     customers = checkpointed(without_guests(touched).select("customer_id").distinct())
     their_orders = (
-        lookup(orders.read(), customers, ["customer_id"], "left_semi")
+        matching(orders.read(), customers)
         .join(changes, "order_id", "left_anti")
         .unionByName(changes.drop("stored"))
     )
