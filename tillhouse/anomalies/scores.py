@@ -48,7 +48,7 @@ def score_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
         scored = lookup(scored, _trait_surprises(described, trait, columns), columns)
 
     parts = {name: F.col(f"{name}_score") for name in [*FIGURES, *TRAITS]}
-    reasons = (F.struct(part.alias("part"), F.lit(name).alias("name")) for name, part in parts.items())
+    reasons = (F.struct(parts[name].alias("part"), F.lit(name).alias("name")) for name in parts)
     return scored.select(
         "order_id",
         "order_date",

@@ -1,6 +1,7 @@
 WITH waits AS (
     SELECT registration_date,
-        CASE WHEN first_day < registration_date THEN 0 ELSE first_day - registration_date END AS wait
+        CASE WHEN first_day < registration_date THEN 0 ELSE first_day - registration_date END
+            AS wait
     FROM newest_customers
     LEFT JOIN (SELECT customer_id, min(order_day) AS first_day FROM customer_sales GROUP BY 1)
         USING (customer_id)

@@ -12,7 +12,10 @@ def sql_definition(job: Callable) -> str | None:
     """The query that gives the same rows as `job` with its default arguments, if there is one."""
     package = job.__module__.rpartition(".")[0]
     definition = files(package) / "sql" / f"{job.__name__}.sql"
-    if not definition.is_file():
-        return None
+    return with_terms(definition.read_text(encoding="utf-8")) if definition.is_file() else None
+
+
+def with_terms(query: str) -> str:
+    """`query` as a statement in which the shared terms are defined."""
     terms = (files(__package__) / "facts.sql").read_text(encoding="utf-8")
-    return f"{terms}SELECT * FROM (\n{definition.read_text(encoding='utf-8')})"
+    return f"{terms}SELECT * FROM (\n{query})"

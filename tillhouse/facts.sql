@@ -29,7 +29,9 @@ cohort_rows AS (
 -- One version of everything.
 first_orders AS (SELECT DISTINCT ON (order_id) * FROM order_rows ORDER BY created_at),
 newest_orders AS (SELECT DISTINCT ON (order_id) * FROM order_rows ORDER BY created_at DESC),
-newest_customers AS (SELECT DISTINCT ON (customer_id) * FROM raw_customers ORDER BY created_at DESC),
+newest_customers AS (
+    SELECT DISTINCT ON (customer_id) * FROM raw_customers ORDER BY created_at DESC
+),
 newest_products AS (SELECT DISTINCT ON (product_id) * FROM raw_products ORDER BY created_at DESC),
 newest_items AS (
     SELECT * FROM raw_order_items QUALIFY created_at = max(created_at) OVER (PARTITION BY order_id)

@@ -110,6 +110,7 @@ def decompose(history: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
         "weekly",
         "yearly",
         (F.col("revenue") - F.col("fitted")).alias("remainder"),
+        F.sqrt(expected_variance("date")).alias("expected_deviation"),
         F.aggregate(passed, F.col("slope"), lambda slope, bend: slope + bend).alias("trend_slope"),
         F.array_contains("bend_days", day).alias("is_change_point"),
     )

@@ -109,8 +109,9 @@ def load_delivery(feed: DataFrame, route: FeedRoute, warehouse: Warehouse) -> Da
     with scratch_folder(warehouse.spark, "delivery") as folder:
         checked = spooled(route.check(feed), folder)
         accepted = checked.where(is_accepted).select(*lineage, "typed.*", loaded_at)
+        rejected = checked.where(~is_accepted)
         loaded = _append_missing(raw, accepted, [*lineage, "created_at"])
-        refused = _append_missing(quarantine, checked.where(~is_accepted), [*lineage, "received_at"])
+        refused = _append_missing(quarantine, rejected, [*lineage, "received_at"])
     log.info("%s: loaded %d rows and quarantined %d", raw.spec.name, loaded, refused)
 
     stored = matching(raw.read(), feed.select("feed_id", loaded_at))

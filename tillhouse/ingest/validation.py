@@ -35,9 +35,16 @@ def check_products(feed: DataFrame) -> DataFrame:
 
 
 def check_customers(feed: DataFrame) -> DataFrame:
-    """Each record has the customer fields as text columns, which are trimmed."""
+    """Each record has the customer fields as text columns, which are trimmed.
+
+    A record from a file also has the line that they were split from, as its `body`.
+    """
     fields = _delivered_fields(schemas.RAW_CUSTOMERS)
-    records = feed.withColumn("_parts", F.struct(*(field.name for field in fields)))
+    parts = F.array(*(field.name for field in fields))
+    if "body" in feed.columns:
+        split = parsing.csv_fields(F.col("body"), len(fields))
+        parts = F.when(F.isnull("body"), parts).otherwise(split)
+    records = feed.withColumn("_parts", parts)
     texts = _texts(fields, lambda name: parsing.trimmed(F.col(name)))
     return _check(records, texts, fields, ["customer_id"], "missing_key", parsing.PLAIN_NUMERAL)
 
@@ -77,7 +84,9 @@ def check_order_lines(feed: DataFrame) -> DataFrame:
         return F.col(name) if name == "order_id" else parsing.non_empty(F.col("_parts")[name])
 
     records, texts = lines.withColumn("_parts", element), _texts(fields, text)
-    return _check(records, texts, fields, REQUIRED_LINE_FIELDS, "missing_field", parsing.JSON_NUMBER)
+    return _check(
+        records, texts, fields, REQUIRED_LINE_FIELDS, "missing_field", parsing.JSON_NUMBER
+    )
 
 
 def _check(

@@ -78,7 +78,7 @@ def companion_rules(contents: DataFrame) -> DataFrame:
     """The `strength` with which each `product_id` leads to a `companion` in the same order."""
     baskets = contents.select("order_id", "product_id").toDF("basket", "item")
     pairs = checkpointed(frequent_itemsets(baskets, MIN_SHARED_BASKETS, max_size=2))
-    both_ways = pairs.select(F.explode(F.array("items", F.reverse("items"))).alias("ids"), "baskets")
+    both_ways = pairs.withColumn("ids", F.explode(F.array("items", F.reverse("items"))))
     links = both_ways.withColumns({"product_id": F.col("ids")[0], "companion": F.col("ids")[1]})
     totals = links.groupBy("product_id").agg(F.sum("baskets").alias("companions"))
     strength = F.col("baskets") / (F.col("companions") + PRIOR_COMPANIONS)

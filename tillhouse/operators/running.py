@@ -46,9 +46,8 @@ def running_totals(
         *(F.sum(name).over(earlier_chunks).alias(f"before_{name}") for name in measures),
         *(F.sum(name).over(group).alias(f"all_{name}") for name in measures),
     )
-    earlier_steps = (
-        Window.partitionBy(*keys, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    within_chunk = Window.partitionBy(*keys, "_chunk").orderBy(order)
+    earlier_steps = within_chunk.rowsBetween(Window.unboundedPreceding, -1)
     before = {
         f"before_{name}": F.zeroifnull(f"before_{name}")
         + F.zeroifnull(F.sum(name).over(earlier_steps))

@@ -34,33 +34,43 @@ def as_of_join(
     equal in key and time must be copies. The work is linear in facts plus versions.
     """
     attributes = [name for name in versions.columns if name not in (key, version)]
-    states = versions.select(
-        key, F.struct(F.col(version).alias("_since"), *attributes).alias("_state")
-    ).distinct()
-    states = checkpointed(states)
+    state = F.struct(F.col(version).alias("_since"), *attributes).alias("_state")
+    states = checkpointed(versions.distinct().select(key, state))
     long_keys = states.groupBy(key).count().where(F.col("count") > SHORT_HISTORY).select(key)
-
+    result = [*facts.columns, *(f"_state.{name}" for name in attributes)]
     if long_keys.isEmpty():
-        joined = _search_histories(facts, states, key, time)
-    else:
-        long_keys = long_keys.withColumn("_long", F.lit(True))
-        marked = [checkpointed(lookup(side, long_keys, [key], "left")) for side in (facts, states)]
-        short = [side.where(F.isnull("_long")).drop("_long") for side in marked]
-        long = [side.where("_long").drop("_long") for side in marked]
-        joined = _search_histories(*short, key, time).unionByName(_sweep_hours(*long, key, time))
-    return joined.select(*facts.columns, *(f"_state.{name}" for name in attributes))
-
-
-def _search_histories(facts: DataFrame, states: DataFrame, key: str, time: str) -> DataFrame:
-    histories = states.groupBy(key).agg(F.collect_list("_state").alias("_history"))
+        return _search_histories(facts, _histories(states, key), key, time).select(result)
+
+    long_keys = checkpointed(long_keys)
+    # A long history is never gathered. An empty list stands in for it.
+    histories = _histories(lookup(states, long_keys, [key], "left_anti"), key).unionByName(
+        long_keys.withColumn("_history", F.array())
+    )
+    searched = checkpointed(_search_histories(facts, histories, key, time))
+    unresolved = searched.where("_is_long").drop("_state")
+    instants = unresolved.select(key, time).distinct()
+    found = _sweep_hours(instants, lookup(states, long_keys, [key], "left_semi"), key, time)
+    resolved = lookup(unresolved, found, [key, time], "left")
+    return searched.where(~F.col("_is_long")).unionByName(resolved).select(result)
+
+
+def _histories(states: DataFrame, key: str) -> DataFrame:
+    return states.groupBy(key).agg(F.collect_list("_state").alias("_history"))
+
+
+def _search_histories(facts: DataFrame, histories: DataFrame, key: str, time: str) -> DataFrame:
     known = F.filter("_history", lambda state: state["_since"] <= F.col(time))
-    joined = lookup(facts, histories, [key], "left")
-    return joined.select(*facts.columns, F.array_max(known).alias("_state"))
+    return lookup(facts, histories, [key], "left").select(
+        *facts.columns,
+        F.array_max(known).alias("_state"),
+        F.array_size("_history").eqNullSafe(0).alias("_is_long"),
+    )
 
 
-def _sweep_hours(facts: DataFrame, states: DataFrame, key: str, time: str) -> DataFrame:
+def _sweep_hours(instants: DataFrame, states: DataFrame, key: str, time: str) -> DataFrame:
+    """The state that a key had at each of the distinct `instants`."""
     events = (
-        facts.withColumn("_is_fact", F.lit(True))
+        instants.withColumn("_is_asked", F.lit(True))
         .unionByName(states.withColumn(time, F.col("_state._since")), allowMissingColumns=True)
         .withColumn("_hour", time_slot(time, SECONDS_PER_HOUR))
     )
@@ -70,17 +80,17 @@ def _sweep_hours(facts: DataFrame, states: DataFrame, key: str, time: str) -> Da
         .agg(F.max("_state").alias("_state"))
         .withColumn("_state", F.last("_state", ignorenulls=True).over(earlier))
     )
-    # Nulls sort first: an hour's opening state leads, and a version precedes facts of its instant.
+    # Nulls sort first: an hour's opening state leads, and a version precedes a question about it.
     so_far = (
         Window.partitionBy(key, "_hour")
-        .orderBy(time, "_is_fact")
+        .orderBy(time, "_is_asked")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
         events.unionByName(openings, allowMissingColumns=True)
         .withColumn("_state", F.last("_state", ignorenulls=True).over(so_far))
-        .where("_is_fact")
-        .select(*facts.columns, "_state")
+        .where("_is_asked")
+        .select(key, time, "_state")
     )
 
 

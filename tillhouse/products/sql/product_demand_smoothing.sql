@@ -1,6 +1,7 @@
 WITH demand AS (
     SELECT product_id, order_day, sum(quantity)::DOUBLE AS units,
-        (order_day - lag(order_day) OVER (PARTITION BY product_id ORDER BY order_day))::DOUBLE AS gap
+        (order_day - lag(order_day) OVER (PARTITION BY product_id ORDER BY order_day))::DOUBLE
+            AS gap
     FROM current_lines
     GROUP BY 1, 2
     HAVING sum(quantity) > 0

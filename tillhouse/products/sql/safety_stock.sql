@@ -1,6 +1,7 @@
 WITH calendar AS (
     SELECT product_id,
-        unnest(generate_series(min(order_day), DATE '2025-12-31', INTERVAL 1 DAY))::DATE AS order_day
+        unnest(generate_series(min(order_day), DATE '2025-12-31', INTERVAL 1 DAY))::DATE
+            AS order_day
     FROM current_lines
     GROUP BY 1
 ),

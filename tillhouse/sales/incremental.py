@@ -89,7 +89,7 @@ class IncrementalDailySales:
         log.info("daily sales include the rows loaded through %s", marks)
 
     def apply(self, orders: DataFrame, items: DataFrame) -> None:
-        """Apply one batch. Batches may be repeated or come in any order, but mustn't split a load."""
+        """Apply one batch. Batches may repeat or come in any order, but mustn't split a load."""
         changes = self._changes(orders, items)
         left_dates = changes.where("was_known").select(F.col("old_date").alias("date"))
         dates = checkpointed(changes.select("date").union(left_dates).distinct())
@@ -124,7 +124,11 @@ class IncrementalDailySales:
             is_current = old[version].isNull() | (F.col(version) >= old[version])
             return F.when(is_current, F.col(name)).otherwise(old[name])
 
-        merged = {n: newer(version, n) for version, half in HALVES.items() for n in (version, *half)}
+        merged = {
+            name: newer(version, name)
+            for version, half in HALVES.items()
+            for name in (version, *half)
+        }
         return checkpointed(
             batch.join(known.select("order_id", state.alias("old")), "order_id", "left")
             .withColumns(merged | {"old_date": old["date"], "was_known": old.isNotNull()})

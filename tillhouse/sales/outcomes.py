@@ -26,41 +26,32 @@ def order_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
 def summarise_outcomes(orders: DataFrame) -> DataFrame:
     """An order ends as its newest version. It was reversed if cancelled after being completed."""
     status = F.col("status")
-    was_reversed = (status == CANCELLED) & F.isnotnull("first_completed_at")
-    hours = micros_between("started_at", "finished_at") / (MICROS_PER_SECOND * SECONDS_PER_HOUR)
     return (
-        _with_milestones(orders)
+        newest(orders, "order_id")
+        .join(_completions(orders), "order_id", "left")
         .groupBy(utc_month("order_date").alias("order_month"), or_unknown("payment_method"))
         .agg(
             F.count("*").alias("order_count"),
             *(F.count_if(status == name).alias(f"{name}_orders") for name in STATUSES),
             F.count_if(~status.isin(*STATUSES)).alias("other_orders"),
             (F.count_if(status == CANCELLED) / F.count("*")).alias("cancel_rate"),
-            F.count_if(was_reversed).alias("reversed_orders"),
-            F.avg(hours).alias("avg_processing_hours"),
+            F.count_if((status == CANCELLED) & F.col("was_completed")).alias("reversed_orders"),
+            F.avg("processing_hours").alias("avg_processing_hours"),
         )
     )
 
 
-def _with_milestones(orders: DataFrame) -> DataFrame:
-    """Newest versions, with the first completion and the start and finish of processing."""
-
-    def first_time(status: str) -> Column:
-        return F.min(F.when(F.col("status") == status, F.col("created_at")))
-
-    milestones = orders.groupBy("order_id").agg(
-        first_time(COMPLETED).alias("first_completed_at"),
-        first_time(PROCESSING).alias("started_at"),
-    )
+def _completions(orders: DataFrame) -> DataFrame:
+    """Orders that were ever completed, with the hours from their first 'processing' row to that."""
     starts = (
         orders.where(F.col("status") == PROCESSING)
         .groupBy("order_id")
         .agg(F.min("created_at").alias("started_at"))
     )
-    finishes = (
-        lookup(orders.where(F.col("status") == COMPLETED), starts, ["order_id"])
-        .where(F.col("created_at") > F.col("started_at"))
+    hours = micros_between("started_at", "created_at") / (MICROS_PER_SECOND * SECONDS_PER_HOUR)
+    return (
+        lookup(orders.where(F.col("status") == COMPLETED), starts, ["order_id"], "left")
         .groupBy("order_id")
-        .agg(F.min("created_at").alias("finished_at"))
+        .agg(F.min(F.when(hours > 0, hours)).alias("processing_hours"))
+        .withColumn("was_completed", F.lit(True))
     )
-    return newest(orders, "order_id").join(milestones, "order_id").join(finishes, "order_id", "left")

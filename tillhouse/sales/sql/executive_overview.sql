@@ -11,6 +11,7 @@ WITH periods AS (
 )
 SELECT coalesce(strftime(this.order_month, '%Y-%m'), 'total') AS period,
     this.* EXCLUDE (order_month),
-    (this.total_revenue - earlier.total_revenue) / nullif(earlier.total_revenue, 0) AS revenue_growth
+    (this.total_revenue - earlier.total_revenue) / nullif(earlier.total_revenue, 0)
+        AS revenue_growth
 FROM periods this
 LEFT JOIN periods earlier ON earlier.order_month = this.order_month - INTERVAL 1 MONTH

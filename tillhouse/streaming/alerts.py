@@ -14,7 +14,7 @@ from tillhouse.facts import PROCESSING, without_guests
 from tillhouse.functions.dates import SECONDS_PER_HOUR, shifted, time_slot
 from tillhouse.functions.moments import MOMENT_COLUMNS, Moments, moment_sums, z_score
 from tillhouse.functions.money import cents
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, matching
 from tillhouse.operators.running import running_totals
 from tillhouse.sources.scratch import checkpointed
 from tillhouse.sources.shop import Shop
@@ -71,8 +71,8 @@ def stream_order_alerts(
         if histories.has_applied(batch_name):
             return
         customers = checkpointed(batch.select("customer_id").distinct())
-        known = histories.read(histories.partitions_of(customers))
-        steps = checkpointed(history_steps(batch, known.join(customers, "customer_id", "left_semi")))
+        known = matching(histories.read(histories.partitions_of(customers)), customers)
+        steps = checkpointed(history_steps(batch, known))
         alerts.append(unusual_for_customer(batch, steps, threshold), batch_name)
         histories.upsert(folded_histories(steps), customers, ["customer_id"], batch_name)
 
@@ -120,8 +120,9 @@ def unusual_for_customer(orders: DataFrame, steps: DataFrame, threshold: float)
 
 def folded_histories(steps: DataFrame) -> DataFrame:
     """Each customer's last step, and everything before it as one step a microsecond earlier."""
-    last = steps.where(F.col("before_value_count") + F.col("value_count") == F.col("all_value_count"))
-    earlier = last.where(F.col("before_value_count") > 0).select(
+    orders_before = F.col("before_value_count")
+    last = steps.where(orders_before + F.col("value_count") == F.col("all_value_count"))
+    earlier = last.where(orders_before > 0).select(
         "customer_id",
         shifted("created_at", -timedelta(microseconds=1)).alias("created_at"),
         *(F.col(f"before_{name}").alias(name) for name in MOMENT_COLUMNS),

@@ -48,16 +48,15 @@ def realtime_metrics(
 def closed_event_hours(events: DataFrame) -> DataFrame:
     """Reports an hour once, when events from an hour after its end have arrived.
 
-    Exact repeats of an event count once, and state is dropped as the hours close.
+    Exact repeats of an event count once, and state is dropped as the hours close. Repeats are
+    folded by an aggregation, which unlike `dropDuplicates` starts before the shuffle.
     """
-    # State keys are compared as bytes, so zero and NaN are each given a single form.
-    value = F.nanvl(F.col("value") + 0.0, F.lit(float("nan")))
+    identity = ["event_id", F.unix_micros("ts"), "event_type", "value"]
     hours = (
-        events.where(F.isnotnull("ts"))
-        .select("event_id", "ts", "event_type", value.alias("value"))
-        .withWatermark("ts", EVENT_DISORDER)
-        .dropDuplicates()
-        .groupBy(F.window("ts", "1 hour"), _dimension("event_type"))
+        events.withWatermark("ts", EVENT_DISORDER)
+        .groupBy(F.window("ts", "1 hour"), *identity)
+        .count()
+        .groupBy("window", _dimension("event_type"))
         .agg(
             F.count("*").alias("event_count"),
             F.sum(F.when(is_finite("value"), F.col("value")).otherwise(0)).alias("event_value_sum"),
@@ -111,5 +110,5 @@ def _dimension(name: str) -> Column:
 
 def _long_form(windows: DataFrame) -> DataFrame:
     keys = ["timestamp", "dimension"]
-    values = [F.col(name).cast("double").alias(name) for name in windows.columns if name not in keys]
+    values = [F.col(name).cast("double").alias(name) for name in windows.drop(*keys).columns]
     return windows.unpivot(keys, values, "metric_name", "metric_value")

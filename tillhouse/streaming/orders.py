@@ -33,6 +33,8 @@ ORDER_LINES = TableSpec(
 
 SAME_LOAD_SECONDS = 60
 JOIN_SLOT_SECONDS = 1_800
+# Copies of one order row are first thinned out by up to this many tasks, and then by one.
+COPY_SALTS = 1_024
 
 
 def stream_order_ingest(
@@ -86,7 +88,8 @@ def stream_order_lines(
     shop, table = Shop(spark, source_dir), warehouse.table(ORDER_LINES)
     orders = shop.stream("raw_orders", pace.files_per_batch)
     items = shop.stream("raw_order_items", pace.files_per_batch)
-    run_stream(pair_with_orders(orders, items, salts), table.spec.name, warehouse, pace, table.append)
+    pairs = pair_with_orders(orders, items, salts)
+    run_stream(pairs, table.spec.name, warehouse, pace, table.append)
     return table.read()
 
 
@@ -101,10 +104,13 @@ def pair_with_orders(orders: DataFrame, items: DataFrame, salts: int) -> DataFra
     reach = F.make_dt_interval(secs=F.lit(SAME_LOAD_SECONDS))
     delay = f"{SAME_LOAD_SECONDS} seconds"
     created, loaded = F.col("created_at"), F.col("loaded_at")
-    slots = F.sequence(*(time_slot(t, JOIN_SLOT_SECONDS) for t in (created - reach, created + reach)))
+    slots = F.sequence(*(time_slot(created + by, JOIN_SLOT_SECONDS) for by in (-reach, reach)))
+    row_index = F.col("_metadata.row_index")
     versions = (
         orders.select("order_id", "customer_id", "order_date", "status", "created_at")
+        .withColumn("salt", row_index % COPY_SALTS)
         .withWatermark("created_at", delay)
+        .dropDuplicates(["order_id", "created_at", "salt"])
         .dropDuplicates(["order_id", "created_at"])
         .withColumn("slot", F.explode(slots))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
@@ -117,7 +123,7 @@ def pair_with_orders(orders: DataFrame, items: DataFrame, salts: int) -> DataFra
         "total_price",
         created.alias("loaded_at"),
         time_slot(created, JOIN_SLOT_SECONDS).alias("slot"),
-        (F.col("_metadata.row_index") % salts).cast("int").alias("salt"),
+        (row_index % salts).cast("int").alias("salt"),
     ).withWatermark("loaded_at", delay)
     return (
         lines.join(versions, ["order_id", "slot", "salt"])

@@ -52,7 +52,8 @@ def stream_trending_products(
         recent = sightings.read(sightings.partitions_of(needed))
         counts = orders_per_window(recent.join(F.broadcast(needed), "day", "left_semi"))
         counts = counts.join(F.broadcast(changed), "window_start", "left_semi")
-        best = top_per_group(counts, ["window_start"], [F.desc("order_count"), "product_id"], places)
+        most_ordered = [F.desc("order_count"), "product_id"]
+        best = top_per_group(counts, ["window_start"], most_ordered, places)
         lists.upsert(best, changed, on=["window_start"])
 
     items = Shop(spark, source_dir).stream("raw_order_items", pace.files_per_batch)
