@@ -32,6 +32,11 @@ def cents(amount: str) -> Column:
     return (F.col(amount) * 100).cast("bigint")
 
 
+def from_cents(count: Column) -> Column:
+    """A whole number of cents as an amount."""
+    return (count.cast("decimal(18,0)") / 100).cast(MONEY)
+
+
 def ratio(part: Column, whole: Column) -> Column:
     """`part` over `whole` as a double, null if `whole` is 0 or null."""
     return F.try_divide(part.cast("double"), whole.cast("double"))

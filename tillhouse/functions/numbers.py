@@ -5,7 +5,14 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+STEPS_PER_UNIT = 10**7
+
 
 def is_finite(value: Column | str) -> Column:
     """False for NaN, which Spark orders above every number, and for both infinities."""
     return F.abs(value) < math.inf
+
+
+def repeatable_sum(fraction: Column) -> Column:
+    """The sum of values from 0 to 1, cut to seven decimals so that their order doesn't matter."""
+    return F.zeroifnull(F.sum((fraction * STEPS_PER_UNIT).cast("bigint"))) / STEPS_PER_UNIT

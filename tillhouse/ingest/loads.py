@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.ingest import raw_layer, validation
-from tillhouse.operators.joins import matching
 from tillhouse.sources import schemas
 from tillhouse.sources.feeds import customer_records, text_records
 from tillhouse.sources.scratch import scratch_folder, spooled
@@ -106,26 +105,23 @@ def load_delivery(feed: DataFrame, route: FeedRoute, warehouse: Warehouse) -> Da
     raw, quarantine = warehouse.table(route.accepted), warehouse.table(route.rejected)
     lineage = [name for name in raw_layer.LINEAGE if name in raw.columns]
     is_accepted, loaded_at = F.isnull("reject_reason"), F.col("received_at").alias("created_at")
+    lowest, highest = feed.agg(F.min("feed_id"), F.max("feed_id")).first()
+    # A feed numbers its records as they come, so Parquet statistics rule out most earlier loads.
+    may_repeat = F.col("feed_id").between(lowest, highest)
+
+    def store(table: Table, rows: DataFrame, time: str) -> tuple[int, DataFrame]:
+        """Append the missing rows; return their number and all stored rows of the delivery."""
+        load_id, known = f"feed-{uuid4().hex}", table.read().where(may_repeat)
+        if not rows.isEmpty():
+            table.append(rows.join(known, [*lineage, time], "left_anti"), load_id)
+        delivered = feed.select("feed_id", F.col("received_at").alias(time))
+        held = table.read().where(may_repeat).join(delivered, delivered.columns, "left_semi")
+        return table.read_load(load_id).count(), held.select(table.columns)
+
     with scratch_folder(warehouse.spark, "delivery") as folder:
         checked = spooled(route.check(feed), folder)
         accepted = checked.where(is_accepted).select(*lineage, "typed.*", loaded_at)
-        rejected = checked.where(~is_accepted)
-        loaded = _append_missing(raw, accepted, [*lineage, "created_at"])
-        refused = _append_missing(quarantine, rejected, [*lineage, "received_at"])
+        loaded, stored = store(raw, accepted, "created_at")
+        refused, rejected = store(quarantine, checked.where(~is_accepted), "received_at")
     log.info("%s: loaded %d rows and quarantined %d", raw.spec.name, loaded, refused)
-
-    stored = matching(raw.read(), feed.select("feed_id", loaded_at))
-    reasons = matching(quarantine.read(), feed.select("feed_id", "received_at"))
-    return stored.unionByName(reasons.select(*lineage, "reject_reason"), allowMissingColumns=True)
-
-
-def _append_missing(table: Table, rows: DataFrame, identity: list[str]) -> int:
-    """Append the rows whose `identity` isn't stored yet, and return their number."""
-    lowest, highest = rows.agg(F.min("feed_id"), F.max("feed_id")).first()
-    # Record numbers rise over time, so Parquet statistics let this skip most earlier loads.
-    known = table.read().where(F.col("feed_id").between(lowest, highest))
-    missing = rows.join(known, identity, "left_anti")
-    count = missing.count()
-    if count:
-        table.append(missing, f"feed-{uuid4().hex}")
-    return count
+    return stored.unionByName(rejected.select(*lineage, "reject_reason"), allowMissingColumns=True)

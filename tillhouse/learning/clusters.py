@@ -14,7 +14,7 @@ from tillhouse.sources.scratch import checkpointed
 from tillhouse.sources.shop import Shop
 
 MEASURES = ("recency_days", "total_orders", "total_spent")
-POINTS_PER_TASK = 100_000
+POINTS_PER_TASK, FEWEST_TASKS = 500_000, 8
 SEEDS = range(5)
 
 # Sums arrive in any order. Cutting off their last digits makes the groups repeatable.
@@ -58,7 +58,7 @@ def _find_centres(points: DataFrame, clusters: int) -> list[list[float]]:
         return sorted(centres or [[0.0] * len(MEASURES)], key=_by_spend)
 
     # MLlib draws its first centres by position, so positions must follow from the values alone.
-    laid_out = points.repartition(count // POINTS_PER_TASK + 1, *MEASURES)
+    laid_out = points.repartition(max(count // POINTS_PER_TASK, FEWEST_TASKS), *MEASURES)
     assembler = VectorAssembler(inputCols=list(MEASURES), outputCol="features")
     vectors = assembler.transform(laid_out.sortWithinPartitions(*MEASURES))
     for seed in SEEDS:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import SAME_WEEKDAY_LAST_YEAR
 from tillhouse.functions.money import ratio
+from tillhouse.functions.numbers import repeatable_sum
 from tillhouse.learning.regression import learn_count
 from tillhouse.sources.scratch import checkpointed
 
@@ -37,8 +38,7 @@ def take_snapshots(
     is_past, is_next = age > 0, age.between(1 - horizon, 0)
 
     def remembered(memory: int) -> Column:
-        # Decimals add up to the same sum in any order.
-        return F.sum(F.when(is_past, F.exp(-age / memory).cast("decimal(7,6)"))).cast("double")
+        return repeatable_sum(F.when(is_past, F.exp(-age / memory)))
 
     snapshots = (
         purchases.withColumn("as_of", F.explode(F.lit(sorted(set(dates)))))

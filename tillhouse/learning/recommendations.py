@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.facts import current_lines, customer_sales
+from tillhouse.functions.numbers import repeatable_sum
 from tillhouse.operators.itemsets import frequent_itemsets
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.running import numbered
 from tillhouse.operators.versions import top_per_group
 from tillhouse.settings import DEFAULT_RUN_DATE, months_before
@@ -50,13 +51,12 @@ def recommend(lines: DataFrame, places: int = 10) -> DataFrame:
     customers = bought.groupBy("customer_id").agg(
         F.count("*").alias("products"), F.sum("count").alias("purchases")
     )
-    charts = checkpointed(_popularity_charts(bought))
+    charts = broadcast_if_small(checkpointed(_popularity_charts(bought)))
 
     tastes = lookup(bought, customers, ["customer_id"]).select(
         "customer_id", "product_id", (F.col("count") / F.col("purchases")).alias("taste")
     )
-    # Decimals add up to the same score in any order, so ties always fall the same way.
-    pull = (F.col("taste") * F.col("strength")).cast("decimal(8,7)").alias("pull")
+    pull = (F.col("taste") * F.col("strength")).alias("pull")
     pulled = lookup(tastes, companion_rules(contents), ["product_id"]).select(
         "customer_id", F.col("companion").alias("product_id"), pull
     )
@@ -65,7 +65,7 @@ def recommend(lines: DataFrame, places: int = 10) -> DataFrame:
         pulled.unionByName(_chart_toppers(customers, charts, places), allowMissingColumns=True)
         .unionByName(owned, allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
-        .agg(F.zeroifnull(F.sum("pull")).alias("pull"), F.count("is_owned").alias("owned"))
+        .agg(repeatable_sum(F.col("pull")).alias("pull"), F.count("is_owned").alias("owned"))
         .where(F.col("owned") == 0)
     )
     score = F.col("pull") + POPULARITY_WEIGHT * F.col("popularity")

@@ -1,13 +1,14 @@
 """Exact frequent itemsets, grown one item at a time from rows of (basket, item).
 
-No basket is ever gathered into a list, and large baskets aren't expanded into their pairs:
+Every basket counts in full, but a large one is neither gathered nor expanded into all its pairs:
 
 * Only sets that are frequent themselves are extended (the Apriori principle).
 * A pair that shares m baskets still shares one when the m - 1 largest baskets of each item are
   ignored (prefix filtering). So those baskets are held back while pairs are proposed, and are
   afterwards only asked whether they contain a proposed pair. An order for the whole catalog
-  thus counts in full, at a cost that is linear in its size.
-* Whatever remains of a large basket is cut into blocks that different tasks handle.
+  thus has a cost that is linear in its size.
+* Pairs are proposed from tiles, which are two short lists of items. A small basket is one tile.
+  Whatever remains of a large one is cut into many, which are dealt out over the cluster.
 """
 
 from functools import reduce
@@ -15,14 +16,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup, matching
 from tillhouse.operators.versions import top_per_group
 from tillhouse.sources.scratch import checkpointed
 
-# A basket with more items is large. It is also the size of the blocks that it is cut into.
+# A basket with more items is large. It is also the mean length of the lists that it is cut into.
 SMALL_BASKET = 64
 
-PAIR = ["prefix", "first", "second"]
+ENDS = ("first", "second")
 
 
 def frequent_itemsets(contents: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
@@ -30,71 +31,77 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int, max_size: int) -> D
 
     `contents` has one distinct row per `basket` and `item`, and is read several times.
     """
-    no_items = F.slice(F.array("item"), 1, 0)
-    counts = contents.groupBy("item").count().where(F.col("count") >= min_baskets)
-    # An occurrence says that a basket holds the frequent set `prefix` + `item`.
-    occurrences = lookup(contents, counts, ["item"]).select(no_items.alias("prefix"), *contents)
-
-    levels = []
+    is_frequent = F.col("count") >= min_baskets
+    singles = checkpointed(contents.groupBy("item").count().where(is_frequent))
+    # An occurrence says that a basket holds the frequent set of the `prefix` columns and `item`.
+    occurrences, prefix, levels = matching(contents, singles.select("item")), [], []
     for size in range(2, max_size + 1):
-        pairs = _pair_occurrences(checkpointed(occurrences), min_baskets)
-        frequent = pairs.groupBy(*PAIR).count().where(F.col("count") >= min_baskets)
+        members = [*prefix, *ENDS]
+        pairs = _pair_occurrences(occurrences, prefix, min_baskets)
+        frequent = pairs.groupBy(members).count().where(is_frequent)
         if size < max_size:
-            frequent = checkpointed(frequent)
-            occurrences = lookup(pairs, frequent, PAIR).select(
-                F.array_append("prefix", F.col("first")).alias("prefix"),
-                "basket",
-                F.col("second").alias("item"),
-            )
-        items = F.concat("prefix", F.array("first", "second"))
-        levels.append(frequent.select(items.alias("items"), F.col("count").alias("baskets")))
+            frequent, prefix = checkpointed(frequent), [*prefix, f"member_{size - 1}"]
+            kept = matching(pairs.select(*members, "basket"), frequent.select(members))
+            occurrences = checkpointed(kept.toDF(*prefix, "item", "basket"))
+        levels.append(frequent.select(F.array(members), "count").toDF("items", "baskets"))
     return reduce(DataFrame.union, levels)
 
 
-def _pair_occurrences(occurrences: DataFrame, min_baskets: int) -> DataFrame:
+def _pair_occurrences(occurrences: DataFrame, prefix: list[str], min_baskets: int) -> DataFrame:
     """All baskets of every pair of items with one prefix that could reach `min_baskets`."""
-    sizes = occurrences.groupBy("prefix", "basket").agg(F.count("*").alias("size"))
+    basket, item = [*prefix, "basket"], [*prefix, "item"]
+    sizes = occurrences.groupBy(basket).agg(F.count("*").alias("size"))
     large_sizes = checkpointed(sizes.where(F.col("size") > SMALL_BASKET))
     if large_sizes.isEmpty():
-        return _propose(occurrences.withColumn("size", F.lit(1)))
+        return _propose(_whole_tiles(occurrences, basket))
+
+    large_sizes = broadcast_if_small(large_sizes)
+    small = lookup(occurrences, large_sizes, basket, "left_anti")
+    large = checkpointed(lookup(occurrences, large_sizes, basket))
+    held = top_per_group(large, item, [F.desc("size"), F.desc("basket")], min_baskets - 1)
+    remains = large.join(held, [*item, "basket"], "left_anti")
+    tiles = checkpointed(_whole_tiles(small, basket).unionByName(_cut_tiles(remains, basket)))
+    proposed = _propose(tiles)
+    return proposed.unionByName(checkpointed(_ask_held_baskets(proposed, held, large, prefix)))
 
-    large = checkpointed(lookup(occurrences, large_sizes, ["prefix", "basket"]))
-    largest_first = [F.desc("size"), F.desc("basket")]
-    held = top_per_group(large, ["prefix", "item"], largest_first, min_baskets - 1)
-    held = checkpointed(held.groupBy("prefix", "item").agg(F.collect_list("basket").alias("held")))
 
-    sized = lookup(occurrences, large_sizes, ["prefix", "basket"], "left").fillna(1, "size")
-    is_held = F.array_contains("held", F.col("basket")).eqNullSafe(True)
-    proposed = _propose(lookup(sized, held, ["prefix", "item"], "left").where(~is_held))
-    return proposed.unionByName(_ask_held_baskets(proposed, held, large))
+def _whole_tiles(small: DataFrame, basket: list[str]) -> DataFrame:
+    lists = small.repartition(*basket).groupBy(basket).agg(F.collect_list("item").alias("first"))
+    return lists.where(F.size("first") > 1).withColumn("second", F.col("first"))
 
 
-def _propose(occurrences: DataFrame) -> DataFrame:
+def _cut_tiles(large: DataFrame, basket: list[str]) -> DataFrame:
     blocks = F.ceil(F.col("size") / SMALL_BASKET)
-    firsts = occurrences.select(
-        "prefix",
-        "basket",
-        F.col("item").alias("first"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
-    )
-    seconds = occurrences.select(
-        "prefix",
-        "basket",
-        F.col("item").alias("second"),
-        F.pmod(F.xxhash64("item"), blocks).alias("block"),
-    )
-    met = firsts.join(seconds, ["basket", "block", "prefix"])
-    return met.where(F.col("first") < F.col("second")).select(*PAIR, "basket")
-
-
-def _ask_held_baskets(proposed: DataFrame, held: DataFrame, large: DataFrame) -> DataFrame:
+    block = F.pmod(F.xxhash64("item"), blocks).alias("block")
+    lists = large.groupBy(*basket, "size", block).agg(F.collect_list("item").alias("items"))
+    partners = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("partner")
+    firsts = lists.select(*basket, "block", partners, F.col("items").alias("first"))
+    seconds = lists.select(*basket, F.col("block").alias("partner"), F.col("items").alias("second"))
+    # Tiles are few bytes and much work, so adaptive execution would leave them all to one task.
+    tasks = large.sparkSession.sparkContext.defaultParallelism
+    tiles = firsts.join(seconds, [*basket, "partner"])
+    return tiles.repartition(tasks, *basket, "block", "partner").select(*basket, *ENDS)
+
+
+def _propose(tiles: DataFrame) -> DataFrame:
+    for end in ENDS:
+        tiles = tiles.withColumn(end, F.explode(end))
+    return tiles.where(F.col("first") < F.col("second"))
+
+
+def _ask_held_baskets(
+    proposed: DataFrame, held: DataFrame, large: DataFrame, prefix: list[str]
+) -> DataFrame:
     """The occurrences of proposed pairs in baskets that either of their items held back."""
-    asked = proposed
-    for end in ("first", "second"):
-        asked = lookup(asked, held.toDF("prefix", end, f"held_by_{end}"), ["prefix", end])
+    lists = held.groupBy(*prefix, "item").agg(F.collect_list("basket"))
+    lists, asked = broadcast_if_small(checkpointed(lists)), proposed.drop("basket")
+    for end in ENDS:
+        asked = lookup(asked, lists.toDF(*prefix, end, f"held_by_{end}"), [*prefix, end])
     baskets = F.explode(F.array_union("held_by_first", "held_by_second"))
-    found = asked.drop("basket").distinct().select(*PAIR, baskets.alias("basket"))
-    for end in ("first", "second"):
-        members = large.select("prefix", "basket", F.col("item").alias(end))
-        found = found.join(members, members.columns, "left_semi")
+    found = asked.distinct().select(*prefix, *ENDS, baskets.alias("basket"))
+
+    contents = broadcast_if_small(large.select(*prefix, "basket", "item"))
+    for end in ENDS:
+        having = contents.withColumnRenamed("item", end)
+        found = lookup(found, having, having.columns, "left_semi")
     return found

@@ -16,7 +16,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     and a table that was just aggregated by the same keys would be joined where it lies. Adding
     the keys' hash to the join condition changes no match but has both sides shuffled.
     """
-    route = F.xxhash64(*keys)
+    route = F.hash(*keys)
     left, right = rows.withColumn("_route", route), table.withColumn("_route", route)
     return left.join(right, ["_route", *keys], how).drop("_route")
 

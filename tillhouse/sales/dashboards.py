@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.facts import current_sales
 from tillhouse.functions.dates import SAME_WEEKDAY_LAST_YEAR, months_apart
 from tillhouse.functions.labels import or_unknown
-from tillhouse.functions.money import MONEY, money_sum, ratio
+from tillhouse.functions.money import MONEY, cents, from_cents, money_sum, ratio
 from tillhouse.operators.calendar import without_gaps
 from tillhouse.operators.timeline import as_of_join
 from tillhouse.sales.daily import orders_with_units, sales_figures
@@ -86,25 +86,34 @@ def cube_of_channels(sales: DataFrame) -> DataFrame:
 
     A null dimension therefore always means "all"; missing values show as 'unknown'.
     """
-    # The cube repeats its input once per grouping, so orders are first folded per customer.
-    folded = sales.groupBy(*map(or_unknown, CUBE_DIMENSIONS), "customer_id").agg(
-        F.count("*").alias("orders"),
-        F.sum("total_amount").alias("gross"),
-        F.sum("discount_amount").alias("discount"),
-        F.sum("shipping_cost").alias("shipping"),
-    )
-    cells = folded.cube(*CUBE_DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("rollup_level"),
-        F.sum("orders").alias("order_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
-        money_sum("gross").alias("gross_amount"),
-        money_sum("discount").alias("discount_amount"),
-        money_sum("shipping").alias("shipping_cost"),
-    )
-    return cells.select(
-        "rollup_level",
-        *(name for name in cells.columns if name != "rollup_level"),
-        (F.col("gross_amount") - F.col("discount_amount")).cast(MONEY).alias("net_revenue"),
+    amounts = {
+        "gross_amount": "total_amount",
+        "discount_amount": "discount_amount",
+        "shipping_cost": "shipping_cost",
+    }
+    sums = [F.sum(name).alias(name) for name in ("order_count", *amounts)]
+    levels = F.sequence(F.lit(0), F.lit(2 ** len(CUBE_DIMENSIONS) - 1))
+    rolled_up = {
+        name: F.when(F.getbit("rollup_level", F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(CUBE_DIMENSIONS))
+    }
+    # `cube` with a distinct count would shuffle every customer once per grouping. Here orders are
+    # folded to a row per customer and channel, and those are multiplied after their last shuffle.
+    return (
+        sales.groupBy("customer_id", *map(or_unknown, CUBE_DIMENSIONS))
+        .agg(
+            F.count("*").alias("order_count"),
+            *(F.sum(cents(source)).alias(name) for name, source in amounts.items()),
+        )
+        .repartition("customer_id")
+        .withColumn("rollup_level", F.explode(levels))
+        .withColumns(rolled_up)
+        .groupBy("customer_id", "rollup_level", *CUBE_DIMENSIONS)
+        .agg(*sums)
+        .groupBy("rollup_level", *CUBE_DIMENSIONS)
+        .agg(sums[0], F.count("customer_id").alias("customer_count"), *sums[1:])
+        .withColumn("net_revenue", F.col("gross_amount") - F.col("discount_amount"))
+        .withColumns({name: from_cents(F.zeroifnull(name)) for name in (*amounts, "net_revenue")})
     )
 
 

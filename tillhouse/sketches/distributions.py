@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.facts import completed
 from tillhouse.functions.dates import utc_month
 from tillhouse.functions.labels import first_match, or_unknown
-from tillhouse.functions.money import MONEY, cents
+from tillhouse.functions.money import cents, from_cents
 from tillhouse.operators.running import magnitude_range
 from tillhouse.products.classes import ABC_PERCENT
 from tillhouse.products.mart import sales_per_product
@@ -36,10 +36,7 @@ def estimate_quantiles(orders: DataFrame) -> DataFrame:
         .groupBy(month, or_unknown("shipping_address_country"))
         .agg(
             F.count("*").alias("order_rows"),
-            *(
-                (estimates[index].cast(MONEY) / 100).cast(MONEY).alias(name)
-                for index, name in enumerate(QUANTILES)
-            ),
+            *(from_cents(estimates[index]).alias(name) for index, name in enumerate(QUANTILES)),
         )
     )
 

@@ -13,9 +13,7 @@ def shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not named and not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="tillhouse-"))
+        context.setCheckpointDir(named or _local_stand_in(spark).path)
     return named or context.getCheckpointDir()
 
 
@@ -38,3 +36,10 @@ def spooled(rows: DataFrame, folder: Folder) -> DataFrame:
     path = f"{folder.path}/{uuid4().hex}"
     rows.write.parquet(path)
     return folder.spark.read.schema(rows.schema).parquet(path)
+
+
+def _local_stand_in(spark: SparkSession) -> Folder:
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+    temporary_files = Folder(spark, f"file:{tempfile.gettempdir()}")
+    return TemporaryFolder(temporary_files, "tillhouse").discard_at_exit()

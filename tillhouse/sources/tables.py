@@ -97,8 +97,11 @@ class Table:
 
     def stored(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of all or some partitions, with their stamp and partition columns."""
-        rows = self.spark.read.schema(self._schema).parquet(self.folder.path)
-        return rows if partitions is None else rows.where(self._within(partitions))
+        reader = self.spark.read.schema(self._schema)
+        if partitions is None:
+            return reader.parquet(self.folder.path)
+        paths = [self._partition_path(value) for value in self._present().intersection(partitions)]
+        return reader.option("basePath", self.folder.path).parquet(*sorted(paths))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of all or some partitions, with the declared columns only."""
@@ -205,16 +208,19 @@ class Table:
         folders = (name.partition("=") for name in self.folder.names())
         return {value for column, _, value in folders if column in self.spec.partition_columns}
 
+    def _partition_path(self, value: str) -> str:
+        return f"{self.folder.path}/{self.spec.partition.name}={value}"
+
     def _record(self, change_id: str | None) -> None:
         if change_id:
             self._applied.write_note(change_id, {})
 
     def _empty(self, partitions: Collection[str]) -> None:
         outer, *inner = self.spec.partition_columns
-        nothing = self.stored().limit(0).drop(outer)
+        nothing = self.stored(partitions=[]).drop(outer)
 
         def write_nothing(value: str) -> None:
-            nothing.write.parquet((self.folder / f"{outer}={value}").path, "overwrite", inner)
+            nothing.write.parquet(self._partition_path(value), "overwrite", inner)
 
         with ThreadPoolExecutor(CONCURRENT_PARTITION_WRITES) as pool:
             inherit = inheritable_thread_target(self.spark)
@@ -245,8 +251,3 @@ class Table:
         if self.spec.partition:
             rows = rows.withColumn(self.spec.partition.name, self.spec.partition.value())
         return rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
-
-    def _within(self, partitions: Collection[str]) -> Column:
-        partition = self.spec.partition
-        values = [F.lit(value).cast(partition.kind) for value in partitions]
-        return F.col(partition.name).isin(values)

@@ -66,7 +66,8 @@ def orders_per_window(sightings: DataFrame) -> DataFrame:
     """Each product's distinct orders in every window that has any.
 
     A sighting counts only in the windows that don't hold the order's previous sighting too. The
-    counts then simply add up, and are summed per day before being spread over the windows.
+    counts then simply add up. They are summed per day, which leaves a product few rows, and are
+    spread over the windows where they lie.
     """
     previous = F.lag("day").over(Window.partitionBy("product_id", "order_id").orderBy("day"))
     starts = F.sequence(F.date_sub("day", F.col("windows") - 1), F.col("day"))
@@ -75,6 +76,7 @@ def orders_per_window(sightings: DataFrame) -> DataFrame:
         .withColumn("windows", F.least(F.datediff("day", previous), F.lit(WINDOW_DAYS)))
         .groupBy("product_id", "day", "windows")
         .count()
+        .repartition("product_id")
         .select("product_id", "count", F.explode(starts).alias("window_start"))
         .groupBy("window_start", "product_id")
         .agg(F.sum("count").alias("order_count"))
