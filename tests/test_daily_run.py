@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from tests.support.comparison import assert_same_rows, sql_rows, values
-from tests.support.runs import stopped, table_path
+from tests.support.runs import stopped
 from tests.support.shops import NOON, at, line, order
 from tests.support.tangle import tangle
 from tillhouse.anomalies.zscores import ORDER_ANOMALIES, order_anomalies
@@ -52,7 +52,7 @@ def test_a_run_stopped_again_and_again_ends_with_the_right_tables(spark, shop, t
     for spec, method in ((RAW_ORDERS, "_record"), (DAILY_SALES, "replace")):
         with stopped(spec, method):
             daily_warehouse_run(spark, shop.path, warehouse, retries=0)
-        assert not table_path(warehouse, PRODUCT_MART).exists()
+        assert spark.table(f"restarted.{PRODUCT_MART.name}").isEmpty()
     with stopped(PRODUCT_MART):
         daily_warehouse_run(spark, shop.path, warehouse, retries=0)
 

@@ -152,8 +152,9 @@ def test_the_history_load_resumes_between_orders_and_items(spark, shop, warehous
 def test_compaction_survives_a_stop_and_then_has_nothing_to_do(spark, data_dir, warehouse):
     source = str(data_dir / "sf0.001")
     undisturbed = as_dicts(compact_order_partitions(spark, source).drop("rows_before"))
-    with stopped(RAW_ORDERS, "_publish"):
-        compact_order_partitions(spark, source, warehouse)
+    for method in ("_record", "_publish"):
+        with stopped(RAW_ORDERS, method):
+            compact_order_partitions(spark, source, warehouse)
 
     months = compact_order_partitions(spark, source, warehouse).drop("rows_before")
     assert_same_rows(months, undisturbed)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.customers.segments import days_since, segment
 from tillhouse.facts import current_lines, customer_sales, purchase_totals
 from tillhouse.functions.money import money_sum
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.running import value_positions
 from tillhouse.products.classes import with_abc_class
 from tillhouse.settings import DEFAULT_RUN_DATE, months_before
@@ -83,13 +83,11 @@ def cross_segments_with_classes(sales: DataFrame, items: DataFrame, run_date: da
     )
     revenues = lines.groupBy("product_id").agg(money_sum("total_price").alias("total_revenue"))
     classes = with_abc_class(revenues).select("product_id", "abc_category")
-    return (
-        lookup(lookup(lines, segments, ["customer_id"]), classes, ["product_id"])
-        .groupBy("customer_segment", "abc_category")
-        .agg(
-            F.count_distinct("customer_id").alias("customer_count"),
-            F.count_distinct("product_id").alias("product_count"),
-            F.sum("quantity").alias("quantity"),
-            money_sum("total_price").alias("revenue"),
-        )
+    for key, labels in {"customer_id": segments, "product_id": classes}.items():
+        lines = lookup(lines, broadcast_if_small(checkpointed(labels)), [key])
+    return lines.groupBy("customer_segment", "abc_category").agg(
+        F.count_distinct("customer_id").alias("customer_count"),
+        F.count_distinct("product_id").alias("product_count"),
+        F.sum("quantity").alias("quantity"),
+        money_sum("total_price").alias("revenue"),
     )

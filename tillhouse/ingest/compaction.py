@@ -25,19 +25,25 @@ def compact_order_partitions(
 ) -> DataFrame:
     """Compact raw_orders into few sorted files per month, dropping rows delivered twice.
 
-    A warehouse that has no orders yet first takes over those of `source_dir`, in three loads:
-    the ones over a year old, the rest of the past year, and the last month.
+    A warehouse that has no orders yet first takes over those of `source_dir`.
     """
-    table = (warehouse or scratch_warehouse(spark)).table(RAW_ORDERS)
-    if table.has_applied("takeover-0") or table.read().isEmpty():
-        cuts = [months_before(run_date, 12), months_before(run_date, 1)]
-        period = sum((F.col("created_at") >= midnight(cut)).cast("int") for cut in cuts)
-        orders = without_lineage(Shop(spark, source_dir).orders())
-        for number in range(len(cuts) + 1):
-            table.append(orders.where(period == number), f"takeover-{number}")
+    warehouse = warehouse or scratch_warehouse(spark)
+    table, takeover = warehouse.table(RAW_ORDERS), warehouse.progress("takeover")
+    if takeover.notes() or table.read().isEmpty():
+        takeover.write_note("started", {"run_date": run_date.isoformat()})
+        started_on = date.fromisoformat(takeover.read_note("started")["run_date"])
+        append_as_grown(table, Shop(spark, source_dir).orders(), started_on)
     return compact_orders(table)
 
 
+def append_as_grown(table: Table, orders: DataFrame, run_date: date) -> None:
+    """Append the rows loaded over a year ago, in the rest of the past year, and last month."""
+    cuts = [months_before(run_date, 12), months_before(run_date, 1)]
+    period = sum((F.col("created_at") >= midnight(cut)).cast("int") for cut in cuts)
+    for number in range(len(cuts) + 1):
+        table.append(without_lineage(orders.where(period == number)), f"takeover-{number}")
+
+
 def compact_orders(table: Table) -> DataFrame:
     """Rewrite the months that took loads since their last compaction; report on every month.
 

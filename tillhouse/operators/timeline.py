@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import SECONDS_PER_HOUR, time_slot
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.sources.scratch import checkpointed
 
 # Up to this many versions, a key's history is searched in place by each of its facts.
@@ -60,7 +60,7 @@ def _histories(states: DataFrame, key: str) -> DataFrame:
 
 def _search_histories(facts: DataFrame, histories: DataFrame, key: str, time: str) -> DataFrame:
     known = F.filter("_history", lambda state: state["_since"] <= F.col(time))
-    return lookup(facts, histories, [key], "left").select(
+    return lookup(facts, broadcast_if_small(checkpointed(histories)), [key], "left").select(
         *facts.columns,
         F.array_max(known).alias("_state"),
         F.array_size("_history").eqNullSafe(0).alias("_is_long"),

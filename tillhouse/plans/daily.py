@@ -31,22 +31,17 @@ def daily_warehouse_run(
 ) -> DataFrame:
     """Load the raw layer, then build daily sales and the five other marts; return row counts.
 
-    `source_dir` holds the delivery for `run_date`. Calling this again for the same date finishes
-    whatever a stopped run left open and loads nothing twice.
+    `source_dir` holds the delivery for `run_date`. Absent tables are created first. Calling this
+    again for the same date finishes whatever a stopped run left open and loads nothing twice.
     """
     warehouse = warehouse or scratch_warehouse(spark, database=f"trial_{uuid4().hex}")
     stages = daily_stages(Shop(spark, source_dir), warehouse, run_date)
+    tables = [warehouse.table(spec) for stage in stages for spec in stage]
     named = [{spec.name: step for spec, step in stage.items()} for stage in stages]
     run_stages(named, warehouse.progress(f"daily-run-{run_date}"), retries, retry_seconds)
 
-    counts = (
-        warehouse.read(spec).agg(
-            F.lit(spec.name).alias("table_name"), F.count("*").alias("row_count")
-        )
-        for stage in stages
-        for spec in stage
-    )
-    return reduce(DataFrame.union, counts)
+    counts = (table.read().agg(F.lit(table.spec.name), F.count("*")) for table in tables)
+    return reduce(DataFrame.union, counts).toDF("table_name", "row_count")
 
 
 def daily_stages(

@@ -70,7 +70,8 @@ class Warehouse:
             f"USING parquet {f'PARTITIONED BY ({partitions})' if partitions else ''} "
             f"LOCATION {_quoted(table.folder.path)}"
         )
-        self._refresh(spec)
+        if table.folder.names():
+            self._refresh(spec)
 
     def _refresh(self, spec: TableSpec) -> None:
         if not self.database:
