@@ -9,12 +9,12 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.comparison import assert_same_rows, sql_rows, values
 from tests.support.runs import assert_files_sorted, data_files
-from tests.support.shops import ShopFolder, at, order
+from tests.support.shops import ShopFolder, at, line, order
 from tests.support.tangle import tangled_tables
 from tillhouse.definitions import sql_definition
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming import alerts, customers, metrics, orders, trending
+from tillhouse.streaming import alerts, customers, lines, metrics, orders, trending
 from tillhouse.streaming.runner import Pace
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -22,9 +22,9 @@ FILE_BY_FILE = Pace(files_per_batch=1)
 # Each job, the order in which its tables arrive (None for any), and a table whose write fails once.
 STREAMS = {
     orders.stream_order_ingest: ({"order_feed": None}, orders.LIVE_ORDERS),
-    orders.stream_order_lines: (
+    lines.stream_order_lines: (
         {"raw_orders": "created_at", "raw_order_items": "created_at"},
-        orders.ORDER_LINES,
+        lines.WAITING_ROWS,
     ),
     metrics.realtime_metrics: ({"events": "ts"}, metrics.EVENT_METRICS),
     metrics.realtime_order_metrics: ({"raw_orders": "created_at"}, metrics.ORDER_METRICS),
@@ -106,3 +106,17 @@ def test_a_timer_can_be_stopped_on_its_deadline_and_never_starts_again(spark, sh
     loaded(20, other="completed")
     raised = alerts.stream_stuck_orders(spark, shop.path, pace=FILE_BY_FILE)
     assert values(raised, "order_id", "deadline") == [("stuck", at("2025-01-04"))]
+
+
+def test_either_stream_may_run_ahead_and_passed_rows_are_forgotten(spark, shop, warehouse):
+    def paired_after(table, *rows):
+        shop.land(table, rows)
+        return values(lines.stream_order_lines(spark, shop.path, warehouse), "order_id")
+
+    first, second = order("a", "2025-01-01"), order("b", "2025-06-01")
+    assert paired_after("raw_order_items", line("a", loaded="2025-01-01 00:01")) == []
+    assert paired_after("raw_orders", first, second) == ["a"]
+    on_time, too_late = line("b", loaded="2025-05-31 23:59"), line("b", loaded="2025-06-02")
+    assert paired_after("raw_order_items", on_time, too_late) == ["a", "b"]
+    assert paired_after("raw_orders", second) == ["a", "b"]
+    assert values(warehouse.read(lines.WAITING_ROWS), "order_id") == ["b"] * 3

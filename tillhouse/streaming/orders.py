@@ -1,9 +1,9 @@
-"""Streams that build order tables: current orders from documents, and lines with their order."""
+"""One current row per order, kept from the stream of order documents."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import midnight, time_slot, utc_month
+from tillhouse.functions.dates import midnight, utc_month
 from tillhouse.ingest.raw_layer import quarantine
 from tillhouse.ingest.validation import REQUIRED_ORDER_FIELDS, check_orders
 from tillhouse.sources.shop import Shop
@@ -21,21 +21,6 @@ LIVE_ORDERS = TableSpec(
 )
 REJECTED_DOCUMENTS = quarantine("live_orders")
 
-ORDER_LINES = TableSpec(
-    "live_order_lines",
-    """order_id string, customer_id string, order_date timestamp, status string,
-    product_id string, category string, quantity bigint, total_price decimal(10,2),
-    loaded_at timestamp""",
-    sort_by=("order_id", "product_id"),
-    partition=ORDER_MONTH,
-    appended=True,
-)
-
-SAME_LOAD_SECONDS = 60
-JOIN_SLOT_SECONDS = 1_800
-# Copies of one order row are first thinned out by up to this many tasks, and then by one.
-COPY_SALTS = 1_024
-
 
 def stream_order_ingest(
     spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
@@ -74,59 +59,3 @@ def changed_orders(feed: DataFrame) -> DataFrame:
     )
     rejects = checked.where(F.isnotnull("reject_reason")).drop("typed")
     return current.unionByName(rejects, allowMissingColumns=True)
-
-
-def stream_order_lines(
-    spark: SparkSession,
-    source_dir: str,
-    warehouse: Warehouse | None = None,
-    pace: Pace = CATCH_UP,
-    salts: int = 4,
-) -> DataFrame:
-    """Join the order stream to the item stream and append the pairs to live_order_lines."""
-    warehouse = warehouse or scratch_warehouse(spark)
-    shop, table = Shop(spark, source_dir), warehouse.table(ORDER_LINES)
-    orders = shop.stream("raw_orders", pace.files_per_batch)
-    items = shop.stream("raw_order_items", pace.files_per_batch)
-    pairs = pair_with_orders(orders, items, salts)
-    run_stream(pairs, table.spec.name, warehouse, pace, table.append)
-    return table.read()
-
-
-def pair_with_orders(orders: DataFrame, items: DataFrame, salts: int) -> DataFrame:
-    """Pairs each item row with the versions of its order loaded within a minute of it.
-
-    Rows wait in the state until the slower stream has passed them, so either may run ahead.
-    Streams can't split a hot key by themselves. The join key therefore includes a time slot, which
-    keeps an order's many loads apart, and a salt, which deals one load's lines out to `salts`
-    tasks. The number of salts must stay the same for the life of a checkpoint.
-    """
-    reach = F.make_dt_interval(secs=F.lit(SAME_LOAD_SECONDS))
-    delay = f"{SAME_LOAD_SECONDS} seconds"
-    created, loaded = F.col("created_at"), F.col("loaded_at")
-    slots = F.sequence(*(time_slot(created + by, JOIN_SLOT_SECONDS) for by in (-reach, reach)))
-    row_index = F.col("_metadata.row_index")
-    versions = (
-        orders.select("order_id", "customer_id", "order_date", "status", "created_at")
-        .withColumn("salt", row_index % COPY_SALTS)
-        .withWatermark("created_at", delay)
-        .dropDuplicates(["order_id", "created_at", "salt"])
-        .dropDuplicates(["order_id", "created_at"])
-        .withColumn("slot", F.explode(slots))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    )
-    lines = items.select(
-        "order_id",
-        "product_id",
-        "category",
-        "quantity",
-        "total_price",
-        created.alias("loaded_at"),
-        time_slot(created, JOIN_SLOT_SECONDS).alias("slot"),
-        (row_index % salts).cast("int").alias("salt"),
-    ).withWatermark("loaded_at", delay)
-    return (
-        lines.join(versions, ["order_id", "slot", "salt"])
-        .where((loaded >= created - reach) & (loaded <= created + reach))
-        .drop("slot", "salt", "created_at")
-    )
