@@ -28,11 +28,15 @@ def as_dicts(rows: Rows) -> list[dict]:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     if isinstance(table, list):
         return table
-    in_utc = [
-        field.with_type(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(field.type) else field
+    return table.cast(pa.schema(columns_of(table))).to_pylist()
+
+
+def columns_of(table: pa.Table) -> list[tuple[str, pa.DataType]]:
+    """Names and types in order, with times in UTC."""
+    return [
+        (field.name, pa.timestamp("us", "UTC") if pa.types.is_timestamp(field.type) else field.type)
         for field in table.schema
     ]
-    return table.cast(pa.schema(in_utc)).to_pylist()
 
 
 def values(rows: Rows, *columns: str) -> list:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support.comparison import assert_same_rows, sql_rows
+from tests.support.comparison import assert_same_rows, columns_of, sql_rows
 from tests.support.runs import run_all
 from tests.support.shops import ShopFolder
 from tests.support.tangle import tangle
@@ -34,4 +34,6 @@ def results(spark, folder):
 def test_job_equals_its_definition(name, results, folder, kind):
     expected = sql_rows(sql_definition(DEFINED[name]), folder)
     assert expected.num_rows or kind == "empty", "the input doesn't exercise this job"
-    assert_same_rows(results[name].result(), expected)
+    actual = results[name].result()
+    assert columns_of(actual) == columns_of(expected)
+    assert_same_rows(actual, expected)

@@ -33,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if output:
         result.write.parquet(output)
     else:
-        result.show()
+        result.show(truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -1,4 +1,4 @@
-UNPIVOT (
+WITH windows AS (
     SELECT timezone('UTC', date_trunc('hour', ts)) AS timestamp,
         coalesce(event_type, '') AS dimension,
         count(*)::DOUBLE AS event_count,
@@ -7,5 +7,5 @@ UNPIVOT (
     WHERE date_trunc('hour', ts) + INTERVAL 2 HOUR <= (SELECT max(ts) FROM events)
     GROUP BY 1, 2
 )
-ON event_count, event_value_sum
-INTO NAME metric_name VALUE metric_value
+SELECT timestamp, metric_name, metric_value, dimension
+FROM windows UNPIVOT (metric_value FOR metric_name IN (event_count, event_value_sum))

@@ -1,4 +1,4 @@
-UNPIVOT (
+WITH windows AS (
     SELECT timezone('UTC', date_trunc('hour', timezone('UTC', order_date))) AS timestamp,
         coalesce(traffic_source, '') AS dimension,
         count(*)::DOUBLE AS order_count,
@@ -7,5 +7,5 @@ UNPIVOT (
     FROM first_orders
     GROUP BY 1, 2
 )
-ON order_count, net_amount, customer_count
-INTO NAME metric_name VALUE metric_value
+SELECT timestamp, metric_name, metric_value, dimension
+FROM windows UNPIVOT (metric_value FOR metric_name IN (order_count, net_amount, customer_count))
