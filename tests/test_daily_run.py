@@ -8,7 +8,7 @@ import pytest
 
 from tests.support.comparison import assert_same_rows, sql_rows, values
 from tests.support.runs import stopped
-from tests.support.shops import NOON, at, line, order
+from tests.support.shops import NOON, at, document, line, order, records
 from tests.support.tangle import tangle
 from tillhouse.anomalies.zscores import ORDER_ANOMALIES, order_anomalies
 from tillhouse.cohorts.retention import COHORT_RETENTION, cohort_retention
@@ -16,7 +16,7 @@ from tillhouse.customers.mart import CUSTOMER_MART, customer_rfm, customer_snaps
 from tillhouse.definitions import sql_definition
 from tillhouse.forecasting.revenue import DEMAND_FORECAST, demand_forecast, refresh_forecast
 from tillhouse.ingest.raw_layer import RAW_ORDERS
-from tillhouse.plans.daily import daily_warehouse_run
+from tillhouse.plans.daily import daily_feed_run, daily_warehouse_run
 from tillhouse.plans.scorecards import customer_scorecard, product_scorecard
 from tillhouse.plans.stages import StageFailed, run_stages
 from tillhouse.products.mart import PRODUCT_MART, product_performance
@@ -82,6 +82,16 @@ def test_the_next_day_builds_on_earlier_deliveries(spark, shop, tmp_path):
     assert values(spark.table("two_days.dwh_customer_360_current"), *columns) == [(2, 20)]
 
 
+def test_a_feed_run_takes_each_record_of_a_growing_feed_into_the_marts_once(spark, shop, warehouse):
+    items = [{"product_id": "p", "quantity": 3, "unit_price": 2, "total_price": 6}]
+    for day in (1, 2):
+        bodies = [document(order_id=str(day), items=items), "made-up junk"]
+        shop.land("order_feed", records(bodies, first_id=10 * day))
+        daily_feed_run(spark, shop.path, warehouse, date(2026, 1, day))
+    columns = ("total_orders", "total_revenue", "total_items_sold")
+    assert values(warehouse.read(DAILY_SALES), *columns) == [(2, 20, 6)]
+
+
 def test_repeating_snapshots_adds_no_versions_and_later_loads_alter_none(spark, shop, warehouse):
     shop.land("raw_orders", [order("first", "2025-11-15")])
     customer_snapshots(spark, shop.path, warehouse)

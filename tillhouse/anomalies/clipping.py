@@ -19,6 +19,7 @@ from tillhouse.anomalies.zscores import Z_THRESHOLD
 from tillhouse.facts import current_sales
 from tillhouse.functions.moments import MOMENT_COLUMNS, moment_sums
 from tillhouse.functions.money import cents
+from tillhouse.operators.calendar import broadcast_dates
 from tillhouse.operators.joins import lookup
 from tillhouse.session import send_to_executors
 from tillhouse.sources.scratch import checkpointed
@@ -66,7 +67,7 @@ def clip_daily_amounts(
     )
     was_kept = amount.between(F.col("kept_from"), F.col("kept_to"))
     took_part = amount.between(F.col("lowest"), F.col("highest"))
-    flagged = orders.join(F.broadcast(survivors), "order_day").where(~was_kept)
+    flagged = orders.join(broadcast_dates(survivors), "order_day").where(~was_kept)
     score = (amount - F.col("mean")) / F.col("stddev")
     return (
         lookup(flagged.select(orders.columns), passes, ["order_day"])
@@ -76,7 +77,7 @@ def clip_daily_amounts(
 
 
 def _all_passes(histogram: DataFrame, bound: Fraction, amounts_per_task: int) -> DataFrame:
-    """The passes that flag something. All that is broadcast here has one row per date."""
+    """The passes that flag something."""
     found, histogram = [], histogram.withColumn("done", F.lit(0))
     while True:
         histogram = checkpointed(histogram)
@@ -85,7 +86,7 @@ def _all_passes(histogram: DataFrame, bound: Fraction, amounts_per_task: int) ->
         if open_days.isEmpty():
             return reduce(DataFrame.union, found)
         histogram = (
-            histogram.join(F.broadcast(open_days), "order_day")
+            histogram.join(broadcast_dates(open_days), "order_day")
             .where(F.col("amount").between(F.col("kept_from"), F.col("kept_to")))
             .select("order_day", "amount", "count", F.col("round_number").alias("done"))
         )
@@ -97,7 +98,7 @@ def _next_passes(histogram: DataFrame, bound: Fraction, amounts_per_task: int) -
     sizes = histogram.groupBy("order_day").agg(F.count("*").alias("amounts"))
     cell = F.when(F.col("amounts") <= amounts_per_task, F.col("amount")).alias("cell")
     return (
-        histogram.join(F.broadcast(sizes), "order_day")
+        histogram.join(broadcast_dates(sizes), "order_day")
         .groupBy("order_day", "done", cell)
         .agg(
             F.min("amount").alias("lowest"),

@@ -14,6 +14,7 @@ from tillhouse.functions.dates import utc_date
 from tillhouse.functions.moments import Moments, moment_sums, z_score
 from tillhouse.functions.money import cents, money_per
 from tillhouse.functions.numbers import is_finite
+from tillhouse.operators.calendar import broadcast_dates
 from tillhouse.operators.joins import lookup
 from tillhouse.settings import DEFAULT_RUN_DATE
 from tillhouse.sources.shop import Shop
@@ -65,9 +66,8 @@ def unusual_orders(orders: DataFrame, threshold: float = Z_THRESHOLD) -> DataFra
         .withColumns({"mean": day.mean(), "stddev": day.stddev()})
     )
     score = z_score(amount, F.col("mean"), F.col("stddev"))
-    # One row per calendar day is small at any volume of orders.
     return (
-        rows.join(F.broadcast(days), "order_day")
+        rows.join(broadcast_dates(days), "order_day")
         .where(day.is_outlier(amount, score, threshold))
         .select(
             "order_id",

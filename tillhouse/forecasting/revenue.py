@@ -101,7 +101,7 @@ def decompose(history: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
 
     day = F.datediff("date", "last_date").cast("double")
     passed = F.zip_with("bend_days", "bends", lambda at, bend: F.when(at <= day, bend).otherwise(0))
-    return with_components(dates.join(F.broadcast(model), "series"), "date").select(
+    return with_components(dates.join(model, "series"), "date").select(
         "date",
         (day > 0).alias("is_forecast"),
         F.col("revenue").alias("actual_revenue"),
@@ -140,8 +140,8 @@ def backtest(history: DataFrame, horizon: int, origins: int) -> DataFrame:
     models = fit_bending_trend(seen, ["origin_date"])
     unseen = (
         trials.where(ahead.between(1, horizon))
-        .join(F.broadcast(models), "origin_date")
-        .join(F.broadcast(seen.groupBy("origin_date").agg(mean)), "origin_date")
+        .join(models, "origin_date")
+        .join(seen.groupBy("origin_date").agg(mean), "origin_date")
     )
     return with_components(unseen, "date").select(
         "origin_date",

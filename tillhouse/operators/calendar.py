@@ -11,3 +11,8 @@ def without_gaps(series: DataFrame, period: str, step: Literal["day", "month"])
     dates = F.sequence(F.min(period), F.max(period), F.expr(f"interval 1 {step}"))
     calendar = series.agg(dates.alias("dates")).select(F.explode("dates").alias(period))
     return calendar.join(series, period, "left")
+
+
+def broadcast_dates(dates: DataFrame) -> DataFrame:
+    """Mark a table of one short row per date for broadcast. It doesn't grow with the shop."""
+    return F.broadcast(dates)

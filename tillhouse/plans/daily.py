@@ -1,5 +1,10 @@
-"""The daily run: take the day's delivery into the raw layer and rebuild the marts from it."""
+"""The daily run: take the day's delivery into the raw layer and rebuild the marts from it.
 
+Absent tables are created first. Calling a run again for the same date finishes whatever a stopped
+one left open and loads nothing twice.
+"""
+
+from collections.abc import Callable
 from datetime import date
 from functools import partial, reduce
 from uuid import uuid4
@@ -11,7 +16,7 @@ from tillhouse.anomalies.zscores import ORDER_ANOMALIES, order_anomalies
 from tillhouse.cohorts.retention import COHORT_RETENTION, cohort_retention
 from tillhouse.customers.mart import CUSTOMER_MART, customer_rfm
 from tillhouse.forecasting.revenue import DEMAND_FORECAST, refresh_forecast
-from tillhouse.ingest import raw_layer
+from tillhouse.ingest import loads, raw_layer
 from tillhouse.plans.stages import Step, run_stages
 from tillhouse.products.mart import PRODUCT_MART, product_performance
 from tillhouse.sales.daily import DAILY_SALES, daily_sales
@@ -20,6 +25,15 @@ from tillhouse.sources.shop import Shop
 from tillhouse.sources.tables import TableSpec
 from tillhouse.sources.warehouse import Warehouse, scratch_warehouse
 
+Stages = list[dict[TableSpec, Step]]
+
+FEED_LOADS = {
+    raw_layer.RAW_PRODUCTS: loads.load_products,
+    raw_layer.RAW_CUSTOMERS: loads.load_customers,
+    raw_layer.RAW_ORDERS: loads.load_orders,
+    raw_layer.RAW_ORDER_ITEMS: loads.load_order_items,
+}
+
 
 def daily_warehouse_run(
     spark: SparkSession,
@@ -31,35 +45,45 @@ def daily_warehouse_run(
 ) -> DataFrame:
     """Load the raw layer, then build daily sales and the five other marts; return row counts.
 
-    `source_dir` holds the delivery for `run_date`. Absent tables are created first. Calling this
-    again for the same date finishes whatever a stopped run left open and loads nothing twice.
+    `source_dir` holds the delivery for `run_date` as four typed tables.
     """
-    warehouse = warehouse or scratch_warehouse(spark, database=f"trial_{uuid4().hex}")
-    stages = daily_stages(Shop(spark, source_dir), warehouse, run_date)
-    tables = [warehouse.table(spec) for stage in stages for spec in stage]
-    named = [{spec.name: step for spec, step in stage.items()} for stage in stages]
-    run_stages(named, warehouse.progress(f"daily-run-{run_date}"), retries, retry_seconds)
+    warehouse = warehouse or _trial_warehouse(spark)
 
-    counts = (table.read().agg(F.lit(table.spec.name), F.count("*")) for table in tables)
-    return reduce(DataFrame.union, counts).toDF("table_name", "row_count")
+    def load(spec: TableSpec) -> None:
+        rows = raw_layer.without_lineage(Shop(spark, source_dir).table(spec.name))
+        warehouse.table(spec).append(rows, f"delivery-{run_date}")
 
+    stages = daily_stages(load, warehouse, run_date)
+    return _run(stages, warehouse, f"daily-run-{run_date}", retries, retry_seconds)
 
-def daily_stages(
-    delivery: Shop, warehouse: Warehouse, run_date: date
-) -> list[dict[TableSpec, Step]]:
-    """Each table with the step that writes it. A stage needs all the stages before it."""
 
-    def take_over(spec: TableSpec) -> None:
-        rows = raw_layer.without_lineage(delivery.table(spec.name))
-        warehouse.table(spec).append(rows, f"delivery-{run_date}")
+def daily_feed_run(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: Warehouse | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    retries: int = 2,
+    retry_seconds: float = 5.0,
+) -> DataFrame:
+    """The daily run for untyped feeds: check and load their new records, then build the marts."""
+    warehouse = warehouse or _trial_warehouse(spark)
+
+    def load(spec: TableSpec) -> None:
+        FEED_LOADS[spec](spark, source_dir, warehouse)
+
+    stages = daily_stages(load, warehouse, run_date)
+    return _run(stages, warehouse, f"daily-feed-run-{run_date}", retries, retry_seconds)
+
 
+def daily_stages(load: Callable[[TableSpec], None], warehouse: Warehouse, run_date: date) -> Stages:
+    """Each table with the step that writes it. A stage needs all the stages before it."""
     master_data = (raw_layer.RAW_PRODUCTS, raw_layer.RAW_CUSTOMERS)
     order_data = (raw_layer.RAW_ORDERS, raw_layer.RAW_ORDER_ITEMS)
     # The marts read the warehouse's own raw layer, which holds the earlier deliveries too.
     raw = (warehouse.spark, warehouse.root.path, warehouse)
     return [
-        {spec: partial(take_over, spec) for spec in master_data},
-        {spec: partial(take_over, spec) for spec in order_data},
+        {spec: partial(load, spec) for spec in master_data},
+        {spec: partial(load, spec) for spec in order_data},
         {DAILY_SALES: partial(daily_sales, *raw)},
         {
             CUSTOMER_MART: partial(customer_rfm, *raw, run_date),
@@ -69,3 +93,18 @@ def daily_stages(
             DEMAND_FORECAST: partial(refresh_forecast, warehouse),
         },
     ]
+
+
+def _run(
+    stages: Stages, warehouse: Warehouse, name: str, retries: int, retry_seconds: float
+) -> DataFrame:
+    tables = [warehouse.table(spec) for stage in stages for spec in stage]
+    named = [{spec.name: step for spec, step in stage.items()} for stage in stages]
+    run_stages(named, warehouse.progress(name), retries, retry_seconds)
+
+    counts = (table.read().agg(F.lit(table.spec.name), F.count("*")) for table in tables)
+    return reduce(DataFrame.union, counts).toDF("table_name", "row_count")
+
+
+def _trial_warehouse(spark: SparkSession) -> Warehouse:
+    return scratch_warehouse(spark, database=f"trial_{uuid4().hex}")

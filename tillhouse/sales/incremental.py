@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.facts import COMPLETED, newest_load_totals
 from tillhouse.functions.dates import midnight, month_key, utc_date
 from tillhouse.functions.money import money_per, money_sum, net_amount
+from tillhouse.operators.calendar import broadcast_dates
 from tillhouse.operators.joins import broadcast_if_small, matching
 from tillhouse.operators.versions import newest
 from tillhouse.sales.daily import DAILY_SALES
@@ -100,7 +101,7 @@ class IncrementalDailySales:
 
         # The days go first: once the states are replaced, the dates that orders left are forgotten,
         # and a rerun after a stop between the two writes couldn't correct them any more.
-        affected = states.join(F.broadcast(dates), "date", "left_semi")
+        affected = states.join(broadcast_dates(dates), "date", "left_semi")
         self.days.upsert(_summarise(affected), dates.dropna(), on=["date"])
         self._states.rewrite(states, months)
 

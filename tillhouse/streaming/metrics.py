@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import hour_start, utc_date
 from tillhouse.functions.money import net_amount
 from tillhouse.functions.numbers import is_finite
+from tillhouse.operators.joins import matching
 from tillhouse.sources.scratch import checkpointed
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.tables import Partitioning, TableSpec, by_month
@@ -88,8 +89,7 @@ def realtime_order_metrics(
         placed.append(batch, batch_name)
         hours = checkpointed(batch.select("timestamp").distinct())
         totals = (
-            placed.read(placed.partitions_of(hours))
-            .join(F.broadcast(hours), "timestamp", "left_semi")
+            matching(placed.read(placed.partitions_of(hours)), hours)
             .groupBy("timestamp", "dimension")
             .agg(
                 F.count("*").alias("order_count"),

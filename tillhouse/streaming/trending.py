@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
+from tillhouse.operators.calendar import broadcast_dates
 from tillhouse.operators.versions import top_per_group
 from tillhouse.sources.scratch import checkpointed
 from tillhouse.sources.shop import Shop
@@ -50,8 +51,8 @@ def stream_trending_products(
         changed = _days_around(days, WINDOW_DAYS - 1, 0).toDF("window_start")
         needed = _days_around(days, WINDOW_DAYS - 1, WINDOW_DAYS - 1)
         recent = sightings.read(sightings.partitions_of(needed))
-        counts = orders_per_window(recent.join(F.broadcast(needed), "day", "left_semi"))
-        counts = counts.join(F.broadcast(changed), "window_start", "left_semi")
+        counts = orders_per_window(recent.join(broadcast_dates(needed), "day", "left_semi"))
+        counts = counts.join(broadcast_dates(changed), "window_start", "left_semi")
         most_ordered = [F.desc("order_count"), "product_id"]
         best = top_per_group(counts, ["window_start"], most_ordered, places)
         lists.upsert(best, changed, on=["window_start"])
