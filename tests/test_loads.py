@@ -86,11 +86,12 @@ def test_a_stopped_repeated_or_grown_feed_loads_nothing_twice(spark, shop, wareh
         loads.load_orders(spark, shop.path, warehouse)
     shop.land("order_feed", records([document()], first_id=5))
 
-    for report in ("loaded 1 rows and quarantined 1", "loaded 0 rows and quarantined 0"):
+    for report in ("loaded 1 rows, had 3, rejected 1", "loaded 0 rows, had 4, rejected 1"):
         assert values(loads.load_orders(spark, shop.path, warehouse), "feed_id") == [1, 2, 3, 4, 5]
         assert report in caplog.text
     stored = values(warehouse.read(RAW_ORDERS), "feed_id", "order_month")
     assert stored == [(1, 202503), (2, 202503), (3, 202504), (5, 202503)]
+    assert values(warehouse.read(loads.ORDERS.rejected), "body") == ["junk"]
 
 
 def test_an_empty_delivery_writes_nothing(spark, shop, warehouse):

@@ -104,24 +104,30 @@ def load_delivery(feed: DataFrame, route: FeedRoute, warehouse: Warehouse) -> Da
     """
     raw, quarantine = warehouse.table(route.accepted), warehouse.table(route.rejected)
     lineage = [name for name in raw_layer.LINEAGE if name in raw.columns]
-    is_accepted, loaded_at = F.isnull("reject_reason"), F.col("received_at").alias("created_at")
-    lowest, highest = feed.agg(F.min("feed_id"), F.max("feed_id")).first()
-    # A feed numbers its records as they come, so Parquet statistics rule out most earlier loads.
-    may_repeat = F.col("feed_id").between(lowest, highest)
-
-    def store(table: Table, rows: DataFrame, time: str) -> tuple[int, DataFrame]:
-        """Append the missing rows; return their number and all stored rows of the delivery."""
-        load_id, known = f"feed-{uuid4().hex}", table.read().where(may_repeat)
-        if not rows.isEmpty():
-            table.append(rows.join(known, [*lineage, time], "left_anti"), load_id)
-        delivered = feed.select("feed_id", F.col("received_at").alias(time))
-        held = table.read().where(may_repeat).join(delivered, delivered.columns, "left_semi")
-        return table.read_load(load_id).count(), held.select(table.columns)
+    is_good, loaded_at = F.isnull("reject_reason"), F.col("received_at").alias("created_at")
+    load_id = f"feed-{uuid4().hex}"
 
     with scratch_folder(warehouse.spark, "delivery") as folder:
         checked = spooled(route.check(feed), folder)
-        accepted = checked.where(is_accepted).select(*lineage, "typed.*", loaded_at)
-        loaded, stored = store(raw, accepted, "created_at")
-        refused, rejected = store(quarantine, checked.where(~is_accepted), "received_at")
-    log.info("%s: loaded %d rows and quarantined %d", raw.spec.name, loaded, refused)
-    return stored.unionByName(rejected.select(*lineage, "reject_reason"), allowMissingColumns=True)
+        good, bad, lowest, highest = checked.agg(
+            F.count_if(is_good), F.count_if(~is_good), F.min("feed_id"), F.max("feed_id")
+        ).first()
+        # A feed numbers its records as they come, so Parquet statistics rule out most old loads.
+        in_range = F.col("feed_id").between(lowest, highest)
+        if good:
+            rows = checked.where(is_good).select(*lineage, "typed.*", loaded_at)
+            known = raw.read().where(in_range)
+            raw.append(rows.join(known, [*lineage, "created_at"], "left_anti"), load_id)
+        if bad:
+            rows, known = checked.where(~is_good), quarantine.read().where(in_range)
+            quarantine.append(rows.join(known, [*lineage, "received_at"], "left_anti"), load_id)
+    loaded = raw.read_load(load_id).count()
+    log.info("%s: loaded %d rows, had %d, rejected %d", raw.spec.name, loaded, good - loaded, bad)
+
+    def held_by(table: Table, time: str) -> DataFrame:
+        delivered = feed.select("feed_id", F.col("received_at").alias(time))
+        return table.read().where(in_range).join(delivered, delivered.columns, "left_semi")
+
+    stored = held_by(raw, "created_at").select(raw.columns)
+    reasons = held_by(quarantine, "received_at").select(*lineage, "reject_reason")
+    return stored.unionByName(reasons, allowMissingColumns=True)
