@@ -30,9 +30,11 @@ class ShopFolder:
         """Add one file, newer than all before it. Columns that a row lacks are null."""
         self._files += 1
         file = Path(self.path, f"{table}.parquet", f"{self._files:04d}.parquet")
-        pq.write_table(pa.Table.from_pylist(list(rows), ARROW_SCHEMAS[table]), file)
+        draft = file.with_name(".landing")
+        pq.write_table(pa.Table.from_pylist(list(rows), ARROW_SCHEMAS[table]), draft)
         landed_at = at(NOON).timestamp() + self._files
-        os.utime(file, (landed_at, landed_at))
+        os.utime(draft, (landed_at, landed_at))
+        draft.rename(file)
 
 
 def at(time: str | date) -> datetime:

@@ -1,13 +1,13 @@
 """Loads into the raw layer. The broken records here are made up for the tests."""
 
 import logging
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
 from tests.support.comparison import as_dicts, assert_same_rows, values
 from tests.support.runs import assert_files_sorted, data_files, stopped
-from tests.support.shops import document, line, money, order, records
+from tests.support.shops import NOON, at, document, line, money, order, records
 from tillhouse.ingest import loads
 from tillhouse.ingest.compaction import compact_order_partitions
 from tillhouse.ingest.history import load_order_history
@@ -150,6 +150,14 @@ def test_the_history_load_resumes_between_orders_and_items(spark, shop, warehous
     assert_files_sorted(warehouse, RAW_ORDER_ITEMS, "order_id", "product_id")
 
 
+def test_rows_delivered_without_a_load_time_are_stamped(spark, shop, warehouse):
+    shop.land("raw_orders", [order("given"), order("unknown", created_at=None)])
+    load_order_history(spark, shop.path, warehouse)
+    times = dict(values(warehouse.read(RAW_ORDERS), "order_id", "created_at"))
+    assert times["given"] == at(NOON)
+    assert abs(times["unknown"] - datetime.now(UTC)) < timedelta(minutes=10)
+
+
 def test_compaction_survives_a_stop_and_then_has_nothing_to_do(spark, data_dir, warehouse):
     source = str(data_dir / "sf0.001")
     undisturbed = as_dicts(compact_order_partitions(spark, source).drop("rows_before"))

@@ -10,11 +10,14 @@ from tests.support.comparison import as_dicts, values
 from tests.support.shops import line, money, order
 from tillhouse.anomalies.clipping import clip_daily_amounts
 from tillhouse.anomalies.zscores import order_anomalies_history
-from tillhouse.cohorts.retention import cohort_retention
-from tillhouse.customers.segments import rfm_score, segment
-from tillhouse.products.classes import with_abc_class
+from tillhouse.cohorts.retention import cohort_retention, retention_cells
+from tillhouse.customers.mart import score_customers
+from tillhouse.customers.segments import ScoreBounds, rfm_score, segment
+from tillhouse.functions.moments import moment_sums
+from tillhouse.products.classes import with_abc_class, with_xyz_class
 from tillhouse.products.mart import demand_stability, product_performance
 from tillhouse.sales.daily import daily_sales
+from tillhouse.sources.shop import Shop
 
 
 def test_segments_take_the_first_rule_that_fits(spark):
@@ -68,6 +71,19 @@ def test_xyz_bounds_are_inclusive_and_exact(spark):
     assert classes == sorted((str(months), letter) for months, letter in cases.items())
 
 
+def test_a_shop_can_set_its_own_bounds(spark, shop):
+    shop.land("raw_orders", [order("a", "2025-10-01"), order("b")])
+    orders = Shop(spark, shop.path).orders()
+    scored = score_customers(orders, date(2026, 1, 1), ScoreBounds(spend=(40, 20, 10, 5)))
+    assert values(scored, "rfm_score") == ["524"]
+    assert values(retention_cells(orders, followed=1), "month_number") == [0]
+
+    amounts = spark.createDataFrame([(money(1),), (money(3),)], "total_revenue decimal(18,2)")
+    assert values(with_abc_class(amounts, bounds={"A": 50, "B": 75}), "abc_category") == ["B", "C"]
+    moments = amounts.agg(*moment_sums(F.col("total_revenue")))
+    assert values(with_xyz_class(moments, {"X": 0.5, "Y": 1}), "xyz_category") == ["X"]
+
+
 def test_daily_sales_count_an_order_row_once_and_need_lines(spark, shop):
     twice = order("repeated", total=10.01, customer_id=None)
     shop.land("raw_orders", [order("no lines"), order("plain", total=10), twice, twice])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support.runs import physical_plan, settings
 from tillhouse.facts import current_lines, current_sales
-from tillhouse.ingest.raw_layer import RAW_ORDERS, without_lineage
+from tillhouse.ingest.raw_layer import RAW_ORDERS, as_raw_rows
 from tillhouse.operators.joins import broadcast_if_small, lookup, matching
 from tillhouse.sales.daily import summarise_days
 from tillhouse.sources.shop import Shop
@@ -63,7 +63,7 @@ def test_current_lines_read_only_the_columns_in_use(source):
 
 
 def test_one_day_of_stored_orders_opens_one_month(spark, source, warehouse):
-    warehouse.table(RAW_ORDERS).append(without_lineage(source.orders()), "all")
+    warehouse.table(RAW_ORDERS).append(as_raw_rows(source.orders()), "all")
     day = date(2025, 12, 31)
     plan = physical_plan(Shop(spark, warehouse.root.path).orders_placed(day, day))
     assert re.search(r"PartitionFilters: \[[^]]*order_month#\d+ >= 202512", plan)

@@ -1,5 +1,6 @@
 """Streams give their SQL definition's rows whatever the batches, stops and restarts."""
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 from random import Random
 from unittest.mock import patch
@@ -35,10 +36,10 @@ STREAMS = {
 }
 
 
-def thirds(rows: list[dict], time: str | None, random: Random) -> list[list[dict]]:
+def thirds(rows: list[dict], column: str | None, random: Random) -> list[list[dict]]:
     """Uneven parts, cut without regard for rows that share an instant."""
-    if time:
-        rows = sorted(rows, key=lambda row: row[time] or at("2000-01-01"))
+    if column:
+        rows = sorted(rows, key=lambda row: row[column] or at("2000-01-01"))
     first, second = (int(len(rows) * random.uniform(low, low + 0.25)) for low in (0.25, 0.6))
     return [rows[:first], rows[first:second], rows[second:]]
 
@@ -59,7 +60,7 @@ def interrupted_runs(spark, tmp_path_factory):
     def run(job, folder):
         shop, warehouse = ShopFolder(folder / "shop"), Warehouse(spark, str(folder / "warehouse"))
         random, arrivals = Random(4), STREAMS[job][0]
-        parts = {name: thirds(tables[name], time, random) for name, time in arrivals.items()}
+        parts = {name: thirds(tables[name], column, random) for name, column in arrivals.items()}
         for name, (first, second, _) in parts.items():
             shop.land(name, first)
             shop.land(name, second)
@@ -120,3 +121,19 @@ def test_either_stream_may_run_ahead_and_passed_rows_are_forgotten(spark, shop,
     assert paired_after("raw_order_items", on_time, too_late) == ["a", "b"]
     assert paired_after("raw_orders", second) == ["a", "b"]
     assert values(warehouse.read(lines.WAITING_ROWS), "order_id") == ["b"] * 3
+
+
+def test_a_running_stream_takes_files_as_they_land(spark, shop, warehouse):
+    with ThreadPoolExecutor(1) as pool:
+        live = Pace(every="200 milliseconds")
+        running = pool.submit(customers.stream_customer_state, spark, shop.path, warehouse, live)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            shop.land("raw_orders", [order("o")])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert values(running.result(), "customer_id", "total_orders") == [("c", 1)]

@@ -3,12 +3,13 @@
 import shutil
 from dataclasses import replace
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
 from tests.support.comparison import values
 from tests.support.runs import assert_files_sorted, data_files, stopped, table_path
-from tillhouse.sources.scratch import checkpointed, scratch_folder
+from tillhouse.sources.scratch import checkpointed, scratch_folder, shared_dir
 from tillhouse.sources.tables import TableSpec, by_month_of_date
 from tillhouse.sources.warehouse import Warehouse
 
@@ -84,3 +85,10 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
         folder.write_note("note", {})
         assert folder.path.startswith(shared)
     assert folder.names() == []
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(sparkContext=Mock(master="yarn"))
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_dir(cluster)

@@ -56,9 +56,9 @@ def retention_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
     return source_cells(customer_sales(Shop(spark, source_dir).orders()))
 
 
-def retention_cells(orders: DataFrame) -> DataFrame:
+def retention_cells(orders: DataFrame, followed: int = MONTHS_FOLLOWED) -> DataFrame:
     """Active customers per cohort and month number, as loaded. Empty cells are absent."""
-    return _count_cells(_loaded_months(orders), [])
+    return _count_cells(_loaded_months(orders), [], followed=followed)
 
 
 def as_triangle(cells: DataFrame) -> DataFrame:
@@ -102,13 +102,15 @@ def _loaded_months(orders: DataFrame) -> DataFrame:
     )
 
 
-def _count_cells(months: DataFrame, split_by: Sequence[str], *figures: Column) -> DataFrame:
+def _count_cells(
+    months: DataFrame, split_by: Sequence[str], *figures: Column, followed: int = MONTHS_FOLLOWED
+) -> DataFrame:
     """From one row per customer and month to one per cohort and month number."""
     cohort = [*split_by, "cohort_month"]
     cells = (
         months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
         .withColumn("month_number", months_apart("cohort_month", "month"))
-        .where(F.col("month_number") <= MONTHS_FOLLOWED)
+        .where(F.col("month_number") <= followed)
         .groupBy(*cohort, "month_number")
         .agg(F.count("*").alias("customers_count"), *figures)
     )

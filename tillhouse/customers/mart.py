@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.customers.segments import days_since, rfm_score, segment
+from tillhouse.customers.segments import SCORE_BOUNDS, ScoreBounds, days_since, rfm_score, segment
 from tillhouse.facts import completed, without_guests
 from tillhouse.functions.dates import midnight
 from tillhouse.functions.money import money_per, money_sum, ratio
@@ -85,7 +85,9 @@ def rfm_segment_summary(
     return summarise_segments(score_customers(Shop(spark, source_dir).orders(), run_date))
 
 
-def score_customers(orders: DataFrame, run_date: date) -> DataFrame:
+def score_customers(
+    orders: DataFrame, run_date: date, bounds: ScoreBounds = SCORE_BOUNDS
+) -> DataFrame:
     """The mart's rows, from completed orders as loaded.
 
     The mart leaves the favorite category and churn probability blank; jobs of their own fill them.
@@ -107,7 +109,7 @@ def score_customers(orders: DataFrame, run_date: date) -> DataFrame:
         {
             "favorite_category": F.lit(""),
             "customer_segment": segment(recency, frequency),
-            "rfm_score": rfm_score(recency, frequency, F.col("total_spent")),
+            "rfm_score": rfm_score(recency, frequency, F.col("total_spent"), bounds),
             "churn_probability": F.lit(0.0),
         }
     )

@@ -1,5 +1,6 @@
 """The fixed rules that turn recency, frequency and spend into a segment and a score."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column
@@ -7,10 +8,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import first_match
 
-# The bounds that earn the score digits 5, 4, 3 and 2: days at most, orders and spend at least.
-RECENCY_BOUNDS = (30, 60, 90, 180)
-FREQUENCY_BOUNDS = (20, 10, 5, 2)
-SPEND_BOUNDS = (5000, 2000, 1000, 500)
+
+@dataclass(frozen=True)
+class ScoreBounds:
+    """The bounds that earn the digits 5, 4, 3 and 2: days at most, orders and spend at least."""
+
+    recency: tuple[int, ...] = (30, 60, 90, 180)
+    frequency: tuple[int, ...] = (20, 10, 5, 2)
+    spend: tuple[int, ...] = (5000, 2000, 1000, 500)
+
+
+SCORE_BOUNDS = ScoreBounds()
 
 # Segments in order of precedence: name, most days since the last order, fewest and most orders.
 # A recent customer with exactly two orders fits none of the first four and is 'At Risk'.
@@ -39,12 +47,14 @@ def segment(recency: Column, orders: Column) -> Column:
     return first_match(rules, LOST)
 
 
-def rfm_score(recency: Column, orders: Column, spent: Column) -> Column:
+def rfm_score(
+    recency: Column, orders: Column, spent: Column, bounds: ScoreBounds = SCORE_BOUNDS
+) -> Column:
     """Three digits from 1 to 5, where '555' is the best customer."""
     return F.concat(
-        _digit([recency <= bound for bound in RECENCY_BOUNDS]),
-        _digit([orders >= bound for bound in FREQUENCY_BOUNDS]),
-        _digit([spent >= bound for bound in SPEND_BOUNDS]),
+        _digit([recency <= bound for bound in bounds.recency]),
+        _digit([orders >= bound for bound in bounds.frequency]),
+        _digit([spent >= bound for bound in bounds.spend]),
     )
 
 

@@ -27,8 +27,11 @@ def demand_forecast_by_category(
 ) -> DataFrame:
     """Forecast daily revenue for every product category, each with its own trend and weekdays."""
     shop = Shop(spark, source_dir)
+    # Lines count on every date that their order has had, so they are summed up first.
+    sums = (F.sum(name).alias(name) for name in ("quantity", "total_price"))
+    subtotals = shop.items().groupBy("order_id", "category").agg(*sums)
     series = (
-        loaded_lines(shop.orders(), shop.items(), F.col("order_day").alias("date"))
+        loaded_lines(shop.orders(), subtotals, F.col("order_day").alias("date"))
         .groupBy(or_unknown("category"), "date")
         .agg(F.sum("revenue").alias("revenue"))
     )

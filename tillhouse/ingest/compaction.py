@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import midnight
 from tillhouse.functions.money import money_sum
-from tillhouse.ingest.raw_layer import RAW_ORDERS, without_lineage
+from tillhouse.ingest.raw_layer import RAW_ORDERS, as_raw_rows
 from tillhouse.settings import DEFAULT_RUN_DATE, months_before
 from tillhouse.sources.scratch import checkpointed
 from tillhouse.sources.shop import Shop
@@ -41,7 +41,7 @@ def append_as_grown(table: Table, orders: DataFrame, run_date: date) -> None:
     cuts = [months_before(run_date, 12), months_before(run_date, 1)]
     period = sum((F.col("created_at") >= midnight(cut)).cast("int") for cut in cuts)
     for number in range(len(cuts) + 1):
-        table.append(without_lineage(orders.where(period == number)), f"takeover-{number}")
+        table.append(as_raw_rows(orders.where(period == number)), f"takeover-{number}")
 
 
 def compact_orders(table: Table) -> DataFrame:

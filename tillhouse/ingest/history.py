@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_key, utc_date
 from tillhouse.functions.money import money_sum
-from tillhouse.ingest.raw_layer import RAW_ORDER_ITEMS, RAW_ORDERS, without_lineage
+from tillhouse.ingest.raw_layer import RAW_ORDER_ITEMS, RAW_ORDERS, as_raw_rows
 from tillhouse.operators.joins import lookup
 from tillhouse.settings import DEFAULT_RUN_DATE
 from tillhouse.sources.shop import Shop
@@ -34,10 +34,10 @@ def load_order_history(
     order_table, item_table = warehouse.table(RAW_ORDERS), warehouse.table(RAW_ORDER_ITEMS)
     load_id = f"history-{first}-{run_date}"
 
-    order_table.append(without_lineage(shop.orders_placed(first, run_date)), load_id)
+    order_table.append(as_raw_rows(shop.orders_placed(first, run_date)), load_id)
     orders = order_table.read_load(load_id)
     their_items = lookup(shop.items(), orders.select("order_id").distinct(), ["order_id"])
-    item_table.append(without_lineage(their_items), load_id)
+    item_table.append(as_raw_rows(their_items), load_id)
     items = item_table.read_load(load_id)
 
     log.info("loaded %d order rows and %d item rows as %s", orders.count(), items.count(), load_id)

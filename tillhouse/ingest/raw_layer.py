@@ -42,6 +42,7 @@ def quarantine(name: str, record_columns: str = schemas.TEXT_FEED) -> TableSpec:
     return TableSpec(f"quarantine_{name}", columns, sort_by=("feed_id",), appended=True)
 
 
-def without_lineage(rows: DataFrame) -> DataFrame:
-    """Rows that were delivered already typed, ready for a raw table."""
-    return rows.withColumns({name: F.lit(None) for name in LINEAGE})
+def as_raw_rows(rows: DataFrame) -> DataFrame:
+    """Prepare rows that were delivered already typed. Without a load time, they get the present."""
+    loaded_at = F.coalesce("created_at", F.current_timestamp())
+    return rows.withColumns({name: F.lit(None) for name in LINEAGE} | {"created_at": loaded_at})

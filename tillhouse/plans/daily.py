@@ -50,7 +50,7 @@ def daily_warehouse_run(
     warehouse = warehouse or _trial_warehouse(spark)
 
     def load(spec: TableSpec) -> None:
-        rows = raw_layer.without_lineage(Shop(spark, source_dir).table(spec.name))
+        rows = raw_layer.as_raw_rows(Shop(spark, source_dir).table(spec.name))
         warehouse.table(spec).append(rows, f"delivery-{run_date}")
 
     stages = daily_stages(load, warehouse, run_date)

@@ -1,6 +1,6 @@
 """ABC classes rank products by revenue; XYZ classes by how steady their monthly demand is."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,14 +17,16 @@ ABC_PERCENT = {"A": 80, "B": 95}
 XYZ_VARIATION = {"X": 0.25, "Y": 0.5}
 
 
-def with_abc_class(products: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def with_abc_class(
+    products: DataFrame, within: Sequence[str] = (), bounds: Mapping[str, int] = ABC_PERCENT
+) -> DataFrame:
     """Add rank, cumulative revenue and share, and the class, going by `total_revenue`.
 
     A product's cumulative revenue includes its own and that of all its ties, so the product that
     crosses a bound already belongs to the next class.
     """
     cumulative, total = F.col("cumulative").cast(MONEY), F.col("group_total").cast(MONEY)
-    rules = [(cumulative * 100 <= total * percent, name) for name, percent in ABC_PERCENT.items()]
+    rules = [(cumulative * 100 <= total * percent, name) for name, percent in bounds.items()]
     return pareto_curve(checkpointed(products), within, "total_revenue").select(
         *products.columns,
         F.col("rank").alias("revenue_rank"),
@@ -34,16 +36,14 @@ def with_abc_class(products: DataFrame, within: Sequence[str] = ()) -> DataFrame
     )
 
 
-def with_xyz_class(products: DataFrame) -> DataFrame:
+def with_xyz_class(products: DataFrame, bounds: Mapping[str, float] = XYZ_VARIATION) -> DataFrame:
     """Turn the moments of each product's monthly quantities into their variation and the class.
 
     Only months with sales count, so a product that sold in a single month is 'X'.
     """
     months = Moments.of_columns()
     mean, variation = F.col("mean_quantity"), F.col("variation_coeff")
-    rules = [
-        (~months.varies_more_than(variation, limit), name) for name, limit in XYZ_VARIATION.items()
-    ]
+    rules = [(~months.varies_more_than(variation, limit), name) for name, limit in bounds.items()]
     return (
         products.withColumns(
             {
