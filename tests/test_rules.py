@@ -2,11 +2,12 @@
 
 import math
 from datetime import date
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.comparison import as_dicts, values
+from tests.support.comparison import as_dicts, assert_same_rows, values
 from tests.support.shops import line, money, order
 from tillhouse.anomalies.clipping import clip_daily_amounts
 from tillhouse.anomalies.zscores import order_anomalies_history
@@ -147,3 +148,14 @@ def test_clipping_unmasks_one_order_after_another(spark, amounts_per_task):
     sales = spark.createDataFrame(rows, columns)
     flagged = clip_daily_amounts(sales, amounts_per_task=amounts_per_task)
     assert values(flagged, "round_number", "total_amount") == [(1, 100_000), (2, -1_000), (3, 50)]
+
+
+def test_a_day_too_large_for_one_task_is_clipped_the_same(spark):
+    random = Random(8)
+    amounts = (random.choice((1, 1, -1)) * random.lognormvariate(4, 1.2) for _ in range(3_000))
+    rows = [(str(n), date(2025, 1, 1), money(amount)) for n, amount in enumerate(amounts)]
+    columns = "order_id string, order_day date, total_amount decimal(10,2)"
+    sales = spark.createDataFrame(rows, columns)
+    in_one_task = as_dicts(clip_daily_amounts(sales))
+    assert max(values(in_one_task, "round_number")) > 8
+    assert_same_rows(clip_daily_amounts(sales, amounts_per_task=200), in_one_task)

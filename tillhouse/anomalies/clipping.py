@@ -25,8 +25,8 @@ from tillhouse.session import send_to_executors
 from tillhouse.sources.scratch import checkpointed
 from tillhouse.sources.shop import Shop
 
-# A day with at most this many distinct amounts runs all its remaining passes in one task.
-# A larger one is summed by the whole cluster for each pass.
+# A task gets about this many of a day's distinct amounts at most: the lowest and the highest, and
+# mere sums for those in between. When its passes reach those, the cluster sums the rest anew.
 AMOUNTS_PER_TASK = 200_000
 
 # A pass sees the amounts from `lowest` to `highest` and keeps those from `kept_from` to `kept_to`,
@@ -93,12 +93,19 @@ def _all_passes(histogram: DataFrame, bound: Fraction, amounts_per_task: int) ->
 
 
 def _next_passes(histogram: DataFrame, bound: Fraction, amounts_per_task: int) -> DataFrame:
-    """Folds a large day into one cell, keeps a cell per amount otherwise, and clips the cells."""
+    """Folds the middle of a large day into one cell, keeps a cell per other amount, and clips."""
     send_to_executors(__name__)
-    sizes = histogram.groupBy("order_day").agg(F.count("*").alias("amounts"))
-    cell = F.when(F.col("amounts") <= amounts_per_task, F.col("amount")).alias("cell")
+    percentiles = F.percentile_approx("amount", [percent / 100 for percent in range(101)])
+    tail = F.floor(50 * amounts_per_task / F.count("*")).cast("int")
+    middles = histogram.groupBy("order_day").agg(
+        (tail < 50).alias("is_large"),
+        F.get(percentiles, tail).alias("middle_from"),
+        F.get(percentiles, 100 - tail).alias("middle_to"),
+    )
+    in_middle = F.col("amount").between(F.col("middle_from"), F.col("middle_to"))
+    cell = F.when(~(F.col("is_large") & in_middle), F.col("amount")).alias("cell")
     return (
-        histogram.join(broadcast_dates(sizes), "order_day")
+        histogram.join(broadcast_dates(middles), "order_day")
         .groupBy("order_day", "done", cell)
         .agg(
             F.min("amount").alias("lowest"),

@@ -1,7 +1,8 @@
 """When customers buy: first purchases, gaps between orders and active buyers over time.
 
 Orders are first reduced to one row per customer and day or month. A window over one customer
-is then no longer than the calendar, even for a reseller with millions of orders.
+is then no longer than the calendar, even for a reseller with millions of orders. Windows over
+the whole shop come last, when one row per day or month is left.
 """
 
 from collections.abc import Sequence

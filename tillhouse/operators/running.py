@@ -34,7 +34,7 @@ def running_totals(
     `steps` has one row per group and value of `order`; aggregate ties first. Each group is cut
     into chunks of consecutive steps. Sums run within a chunk, and a second window over one row
     per chunk supplies what came before it. `chunk` must never fall as `order` rises; by default
-    it is the magnitude of a numeric `order`.
+    it is the magnitude of a numeric `order`. Neither `keys` nor `order` may be null.
     """
     chunked = steps.withColumn("_chunk", magnitude_range(order) if chunk is None else chunk)
     chunks = chunked.groupBy(*keys, "_chunk").agg(*(F.sum(name).alias(name) for name in measures))

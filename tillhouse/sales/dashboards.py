@@ -26,6 +26,7 @@ def summarise_months(orders: DataFrame, items: DataFrame) -> DataFrame:
     """One row per month and one 'total', with each month's growth on the calendar month before.
 
     Distinct customers don't add up across days, so this starts from orders, not from daily sales.
+    The window sees one row per month.
     """
     periods = (
         orders_with_units(orders, items)
