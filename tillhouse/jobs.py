@@ -1,4 +1,4 @@
-"""Finds the library's jobs: the public functions that start with `spark` and `source_dir`."""
+"""Finds the warehouse's jobs: the public functions that start with `spark` and `source_dir`."""
 
 import inspect
 import pkgutil
@@ -7,18 +7,32 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-import tillhouse
-
 Job = Callable[..., DataFrame]
 
+JOB_PACKAGES = (
+    "anomalies",
+    "cohorts",
+    "customers",
+    "forecasting",
+    "ingest",
+    "learning",
+    "plans",
+    "products",
+    "quality",
+    "sales",
+    "sketches",
+    "streaming",
+)
+
 
 def all_jobs() -> dict[str, Job]:
     """Every job under its name, ordered by module."""
     jobs = {}
-    for module in pkgutil.walk_packages(tillhouse.__path__, f"{tillhouse.__name__}."):
-        for name, member in vars(import_module(module.name)).items():
-            if _is_job(member) and member.__module__ == module.name:
-                jobs[name] = member
+    for package in (import_module(f"{__package__}.{name}") for name in JOB_PACKAGES):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, member in vars(import_module(module.name)).items():
+                if _is_job(member) and member.__module__ == module.name:
+                    jobs[name] = member
     return jobs
 
 

@@ -28,13 +28,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spooled(rows: DataFrame, folder: Folder) -> DataFrame:
+def spooled(rows: DataFrame, folder: Folder, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into Parquet under `folder`, and read them in the folder's session.
 
     This costs more than a checkpoint, but readers prune columns and know the true size.
     """
     path = f"{folder.path}/{uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return folder.spark.read.schema(rows.schema).parquet(path)
 
 
