@@ -4,17 +4,18 @@ import numpy as np
 
 
 class Adam:
-    """Moves one array of weights, in place, against the gradients that it is given."""
+    """Moves one array of weights, in place, at a rate that falls to 0 over `total_steps`."""
 
-    def __init__(self, weights: np.ndarray, rate: float, floor: float = 1e-8):
-        self.weights, self.rate, self.floor = weights, rate, floor
+    def __init__(self, weights: np.ndarray, rate: float, total_steps: int, floor: float = 1e-8):
+        self.weights, self.rate, self.total_steps, self.floor = weights, rate, total_steps, floor
         self.mean, self.square = np.zeros_like(weights), np.zeros_like(weights)
         self.steps = 0
 
     def step(self, gradient: np.ndarray) -> None:
         """A weight whose gradients stay well below `floor` hardly moves."""
+        rate = self.rate * (1 - self.steps / self.total_steps)
         self.steps += 1
         self.mean += 0.1 * (gradient - self.mean)
         self.square += 0.001 * (gradient**2 - self.square)
         scale = np.sqrt(self.square / (1 - 0.999**self.steps)) + self.floor
-        self.weights -= self.rate * self.mean / (1 - 0.9**self.steps) / scale
+        self.weights -= rate * self.mean / (1 - 0.9**self.steps) / scale

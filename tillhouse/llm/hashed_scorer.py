@@ -44,7 +44,7 @@ class HashedScorer:
         used, bucket = np.unique(bucket, return_inverse=True)
         offset = _logit((targets.sum() + 1) / (len(targets) + 2))
         learned = np.zeros(len(used))
-        optimiser = Adam(learned, rate=0.5, floor=1e-4)
+        optimiser = Adam(learned, 0.5, STEPS, floor=1e-4)
         for _ in range(STEPS):
             sums = np.bincount(text, learned[bucket] * value, len(targets))
             errors = (sigmoid(sums + offset) - targets) / len(targets)

@@ -20,13 +20,17 @@ from tillhouse.llm.adam import Adam
 from tillhouse.llm.batches import borders_of, sliced_udf, stretches, whole_text
 from tillhouse.llm.frames import training_texts
 from tillhouse.llm.recurrent import Weights, gradients, initial_weights, logits, sigmoid
-from tillhouse.llm.word_features import choose_vocabulary, features_of, plain_words
+from tillhouse.llm.word_features import choose_vocabulary, distinct_pairs, features_of, plain_words
 
 THRESHOLD = 0.7
-WINDOW_WORDS, WINDOW_STRIDE = 32, 24
+WINDOW_WORDS, WINDOW_STRIDE = 48, 36
 EMBEDDING_SIZE, HIDDEN_SIZE = 8, 8
 WINDOWS_AT_ONCE = 2_048
-SEARCHES, STEPS_PER_SEARCH, BATCH_WINDOWS = 3, 100, 128
+
+SEARCHES, STEPS_PER_SEARCH, BATCH_WINDOWS = 3, 130, 128
+EVIDENCE_FOLDS, EVIDENCE_SCALE = 4, 4.0
+# An embedding stays near 0 unless several texts pull it the same way.
+EMBEDDING_PENALTY = 0.4
 
 
 @dataclass(frozen=True)
@@ -45,9 +49,13 @@ class ToxicityModel:
         worst = np.maximum.reduceat(self.window_logits(vectors, windows), firsts[:-1])
         return pa.array(sigmoid(worst.astype(np.float64)))
 
-    def word_vectors(self, owners: np.ndarray, features: np.ndarray, count: int) -> np.ndarray:
-        sums = [np.bincount(owners, column[features], count) for column in self.embeddings.T]
-        return np.tanh(np.stack(sums, axis=1), dtype=np.float32)
+    def word_vectors(
+        self, owners: np.ndarray, features: np.ndarray, count: int, evidence: np.ndarray | int = 0
+    ) -> np.ndarray:
+        """The inputs of `count` words. During training, their `evidence` is given apart."""
+        sums = np.float32([np.bincount(owners, own[features], count) for own in self.embeddings.T])
+        sums[0] += EVIDENCE_SCALE * evidence
+        return np.tanh(sums.T, order="C")
 
     def window_logits(self, vectors: np.ndarray, windows: np.ndarray) -> np.ndarray:
         found = np.empty(len(windows), np.float32)
@@ -72,7 +80,8 @@ def fit_toxicity(
     targets = labels.select("doc_id", F.col("toxic").cast("double").alias("target"))
     sample = training_texts(documents, targets, max_documents, max_bytes)
     texts = pa.concat_arrays([*sample["text"].chunks, pa.array([""], sample["text"].type)])
-    return train(texts, np.append(sample["target"].to_numpy(), 0), seed)
+    toxic, labelled = targets.agg(F.zeroifnull(F.sum("target")), F.count("target")).first()
+    return train(texts, np.append(sample["target"], 0), (toxic + 1) / (labelled + 2), seed)
 
 
 def score_toxicity(
@@ -92,45 +101,79 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
     return documents.where(_score(model) < threshold)
 
 
-def train(texts: pa.Array, targets: np.ndarray, seed: int = 0) -> ToxicityModel:
+def train(
+    texts: pa.Array, targets: np.ndarray, toxic_share: float = 0.5, seed: int = 0
+) -> ToxicityModel:
     """Fit the embeddings and the network to texts in memory, by backpropagation through time.
 
-    One component of each embedding starts at the feature's evidence rather than at random, and
-    that also picks the first windows. A few toxic examples are enough then.
+    Besides what it learns, one component of each embedding holds the feature's evidence from
+    counting, so a few toxic examples are enough. While the network learns from a text, that
+    evidence comes from other texts only, which teaches it how far such evidence can be trusted.
     """
-    random = np.random.default_rng(seed)
+    random, is_toxic = np.random.default_rng(seed), targets >= 0.5
     words, which, borders = plain_words(texts)
-    vocabulary, evidence = choose_vocabulary(words, which, borders, targets >= 0.5)
-    embeddings = random.normal(0, 0.01, (len(evidence), EMBEDDING_SIZE))
-    embeddings[:, 0] = evidence
-    weights = initial_weights(EMBEDDING_SIZE, HIDDEN_SIZE, random)
-    model = ToxicityModel(vocabulary, embeddings, weights)
-    optimisers = {name: Adam(values, rate=0.02) for name, values in weights.items()}
-    embedding_optimiser = Adam(embeddings, rate=0.002, floor=1e-3)
-
+    sightings = distinct_pairs(np.repeat(np.arange(len(texts)), np.diff(borders)), which)
+    vocabulary, evidence = choose_vocabulary(words, *sightings, is_toxic)
+    folds = np.argsort(np.argsort(is_toxic, kind="stable")) % EVIDENCE_FOLDS
+    by_fold = [_word_evidence(words, sightings, is_toxic, folds != n) for n in range(EVIDENCE_FOLDS)]
+
+    # The network sees a word as a different one in each fold. The last word is the padding.
+    places, firsts = _windows(which, borders, padding=len(words))
+    places += np.repeat(folds * (len(words) + 1), np.diff(firsts))[:, None]
+    seen, windows = np.unique(places, return_inverse=True)
+    seen_evidence, seen_word = np.concatenate(by_fold)[seen], seen % (len(words) + 1)
     owners, features = features_of(words, vocabulary)
     counts = np.bincount(owners, minlength=len(words) + 1)
-    starts = borders_of(counts)
-    windows, firsts = _windows(which, borders, padding=len(words))
-    classes = [own for side in (0, 1) if len(own := np.flatnonzero((targets >= 0.5) == side))]
+    starts, counts = borders_of(counts)[seen_word], counts[seen_word]
+
+    embeddings = np.zeros((len(evidence), EMBEDDING_SIZE))
+    embeddings[: len(vocabulary[0])] = random.normal(0, 0.1, (len(vocabulary[0]), EMBEDDING_SIZE))
+    weights = initial_weights(EMBEDDING_SIZE, HIDDEN_SIZE, random)
+    model, steps = ToxicityModel(vocabulary, embeddings, weights), SEARCHES * STEPS_PER_SEARCH
+    optimisers = {name: Adam(values, 0.02, steps) for name, values in weights.items()}
+    embedding_optimiser = Adam(embeddings, 0.01, steps, floor=1e-3)
+    classes = [own for side in (False, True) if len(own := np.flatnonzero(is_toxic == side))]
+    penalty = EMBEDDING_PENALTY / min(map(len, classes))
+
+    def embed(some: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        owner = np.repeat(np.arange(len(some)), counts[some])
+        feature = features[stretches(starts[some], counts[some])]
+        return model.word_vectors(owner, feature, len(some), seen_evidence[some]), owner, feature
+
+    def learn(batch: np.ndarray, batch_targets: np.ndarray) -> None:
+        used, local = np.unique(batch, return_inverse=True)
+        vectors, owner, feature = embed(used)
+        found, d_inputs = gradients(weights, _inputs(vectors, local), np.float32(batch_targets))
+        for name, optimiser in optimisers.items():
+            optimiser.step(found[name])
+        by_word = _sums(local.T.ravel(), d_inputs.swapaxes(1, 2), len(used)) * (1 - vectors**2)
+        by_feature = _sums(feature, by_word[owner], len(embeddings))
+        embedding_optimiser.step(by_feature + penalty * np.sign(embeddings))
+
+    badness = seen_evidence[windows].sum(axis=1)
     for search in range(SEARCHES):
-        vectors = model.word_vectors(owners, features, len(counts))
-        badness = model.window_logits(vectors, windows) if search else vectors[windows, 0].max(axis=1)
-        worst = windows[[first + badness[first:end].argmax() for first, end in zip(firsts, firsts[1:])]]
+        if search:
+            badness = model.window_logits(embed(np.arange(len(seen)))[0], windows)
+        worst = windows[firsts[:-1] + [own.argmax() for own in np.split(badness, firsts[1:-1])]]
         for _ in range(STEPS_PER_SEARCH):
             batch = np.concatenate([random.choice(own, BATCH_WINDOWS // 2) for own in classes])
-            used, local = np.unique(worst[batch], return_inverse=True)
-            owner = np.repeat(np.arange(len(used)), counts[used])
-            feature = features[stretches(starts[used], counts[used])]
-            vectors = model.word_vectors(owner, feature, len(used))
-            found, d_inputs = gradients(weights, _inputs(vectors, local), np.float32(targets[batch]))
-            for name, optimiser in optimisers.items():
-                optimiser.step(found[name])
-            by_word = _sums(local.T.ravel(), d_inputs.swapaxes(1, 2), len(used)) * (1 - vectors**2)
-            embedding_optimiser.step(_sums(feature, by_word[owner], len(embeddings)))
+            learn(worst[batch], targets[batch])
+    embeddings[:, 0] += EVIDENCE_SCALE * evidence
+    # Half of every batch was toxic, unlike the texts that will be scored.
+    weights["output_bias"] += np.log(toxic_share / (1 - toxic_share))
     return model
 
 
+def _word_evidence(
+    words: pa.Array, sightings: tuple, is_toxic: np.ndarray, is_used: np.ndarray
+) -> np.ndarray:
+    """The summed evidence of each word's features, going by the texts that are used."""
+    some = (side[is_used[sightings[0]]] for side in sightings)
+    vocabulary, evidence = choose_vocabulary(words, *some, is_toxic)
+    owners, features = features_of(words, vocabulary)
+    return np.bincount(owners, evidence[features], len(words) + 1)
+
+
 def _score(model: ToxicityModel) -> Column:
     # Marked so that the optimiser doesn't score again for every expression that uses the score.
     return sliced_udf(model.scores, "double").asNondeterministic()(whole_text("text"))

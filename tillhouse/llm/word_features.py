@@ -46,14 +46,14 @@ def features_of(words: pa.Array, vocabulary: list[pa.Array]) -> tuple[np.ndarray
 
 
 def choose_vocabulary(
-    words: pa.Array, which: np.ndarray, borders: np.ndarray, is_toxic: np.ndarray
+    words: pa.Array, text: np.ndarray, word: np.ndarray, is_toxic: np.ndarray
 ) -> tuple[list[pa.Array], np.ndarray]:
     """The keys of the features that get an embedding, by kind, and each one's evidence.
 
-    These are the common features and those that help to explain the toxic labels. Were every rare
-    word let in, the network would learn the training texts by heart.
+    `text` and `word` pair each text with its distinct words. Chosen are the common features and
+    those that help to explain the toxic labels. Were every rare word let in, the network would
+    learn the training texts by heart.
     """
-    text, word = _distinct_pairs(np.repeat(np.arange(len(is_toxic)), np.diff(borders)), which)
     in_toxic = np.bincount(word, is_toxic[text], len(words))
     in_clean = np.bincount(word, minlength=len(words)) - in_toxic
 
@@ -73,7 +73,7 @@ def choose_vocabulary(
     owner, feature = owner[is_suspect[feature]], feature[is_suspect[feature]]
     counts = np.bincount(owner, minlength=len(words))
     of_pairs = feature[stretches(borders_of(counts)[word], counts[word])]
-    text, feature = _distinct_pairs(np.repeat(text, counts[word]), of_pairs)
+    text, feature = distinct_pairs(np.repeat(text, counts[word]), of_pairs)
     is_word = np.arange(len(is_suspect)) < len(vocabulary[0])
     evidence = _evidence(text, feature, is_toxic, np.where(is_word, 1e-2, 1e-4))
 
@@ -95,7 +95,8 @@ def _keys(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield owner[left >= size], eights[left >= size] & np.uint64(256**size - 1)
 
 
-def _distinct_pairs(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def distinct_pairs(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of 32-bit numbers without their repeats."""
     pairs = np.sort(one.astype(np.int64) << 32 | other)
     pairs = pairs[np.diff(pairs, prepend=-1) > 0]
     return (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
