@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 
 from tests.support.comparison import assert_same_rows, sql_rows, values
-from tillhouse.anomalies.revenue import unusual_days
+from tests.support.shops import line, order
+from tillhouse.anomalies.revenue import revenue_anomalies, unusual_days
 from tillhouse.definitions import sql_definition
 from tillhouse.forecasting import revenue
 from tillhouse.forecasting.linear import linear_forecast
@@ -95,6 +96,29 @@ def test_an_outage_and_a_double_load_stand_out_but_busy_weekends_do_not(spark):
     assert unusual_days(series(spark, TWO_YEARS, line_and_weekdays(TWO_YEARS))).isEmpty()
 
 
+def test_a_day_without_any_orders_is_flagged_with_no_revenue(spark, shop):
+    amounts = line_and_weekdays(TWO_YEARS) + noise(3)
+    days = [int(day) for day in TWO_YEARS if day != 400]
+    shop.land("raw_orders", [order(str(d), START + timedelta(d), amounts[d]) for d in days])
+    shop.land("raw_order_items", [line(str(day)) for day in days])
+    flagged = revenue_anomalies(spark, shop.path, threshold=6)
+    assert values(flagged, "date", "actual_revenue") == [(START + timedelta(400), 0)]
+
+
+def test_one_day_of_history_more_or_less_hardly_moves_the_forecast(spark, data_dir):
+    days = sql_rows(sql_definition(daily_sales), data_dir / "sf0.1").sort_by("date")
+    days = days.select(["date", "total_revenue"]).rename_columns(["date", "revenue"])
+    totals = {}
+    for length in (6, 60, 180, 363, 364, 365, 366, len(days)):
+        parts = frame(revenue.decompose(spark.createDataFrame(days[-length:])), "date")
+        assert parts.weekly.std() > 0 and parts.yearly.std() > 0
+        totals[length] = parts[parts.is_forecast].predicted_revenue.sum()
+
+    about_a_year = [totals[length] for length in (363, 364, 365, 366)]
+    assert max(about_a_year) <= 1.05 * min(about_a_year)
+    assert all(total == pytest.approx(totals[len(days)], rel=0.3) for total in totals.values())
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_country_forecasts_equal_a_direct_ridge_solution(spark, data_dir, scale):
     query = """

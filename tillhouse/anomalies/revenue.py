@@ -22,11 +22,17 @@ def revenue_anomalies(
 
 
 def unusual_days(history: DataFrame, threshold: float = Z_THRESHOLD) -> DataFrame:
-    """The dates of `history` more than `threshold` deviations from the seasonal model's fit."""
-    actual, expected = F.col("actual_revenue"), F.col("predicted_revenue")
+    """The dates more than `threshold` deviations from the seasonal model's fit.
+
+    A date that is absent between the history's first and last had no sales. The model doesn't
+    learn from it, but it is scored, with a revenue of 0.
+    """
+    actual, expected = F.zeroifnull("actual_revenue"), F.col("predicted_revenue")
     score = z_score(actual, expected, F.col("expected_deviation"))
+    is_unusual = (F.abs(score) > threshold) & (F.abs(actual - expected) >= SMALLEST_SURPRISE)
     return (
         decompose(history)
-        .where((F.abs(score) > threshold) & (F.abs("remainder") >= SMALLEST_SURPRISE))
-        .select("date", actual, expected.alias("expected_revenue"), score.alias("z_score"))
+        .where(~F.col("is_forecast") & is_unusual)
+        .select("date", actual, expected, score)
+        .toDF("date", "actual_revenue", "expected_revenue", "z_score")
     )

@@ -15,6 +15,7 @@ from tillhouse.forecasting.seasonal import (
 )
 from tillhouse.functions.labels import or_unknown
 from tillhouse.functions.money import ratio
+from tillhouse.operators.calendar import without_gaps
 from tillhouse.sales.daily import DAILY_SALES, daily_revenue, daily_sales
 from tillhouse.sources.scratch import checkpointed
 from tillhouse.sources.shop import Shop
@@ -90,14 +91,15 @@ def forecast_components(
 
 
 def decompose(history: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """One row per past and forecast date. For a past date the four parts add up to its revenue.
+    """One row per past and forecast date. Where a date has revenue, the four parts add up to it.
 
     `trend_slope` is the trend's growth per day from that date on; it changes at change points.
     """
     history = checkpointed(history.withColumn("series", F.lit("shop")))
     model = checkpointed(fit_bending_trend(history, ["series"]))
     future = with_future_dates(model, horizon).select("series", "forecast_date")
-    dates = history.unionByName(future.toDF("series", "date"), allowMissingColumns=True)
+    past = without_gaps(history, "date", "day").withColumn("series", F.lit("shop"))
+    dates = past.unionByName(future.toDF("series", "date"), allowMissingColumns=True)
 
     day = F.datediff("date", "last_date").cast("double")
     passed = F.zip_with("bend_days", "bends", lambda at, bend: F.when(at <= day, bend).otherwise(0))

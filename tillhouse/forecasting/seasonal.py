@@ -21,10 +21,14 @@ from tillhouse.session import send_to_executors
 SEASONS = {"weekly": (7, 3), "yearly": (365.25, 10)}
 
 # The trend may bend on this many dates, spread over the earlier part of the history.
-BENDS, BENDING_SHARE, DATES_PER_BEND = 25, 0.8, 10
-
-# Widths of the priors, with both the history's length and its peak revenue scaled to 1.
-LINE_PRIOR, BEND_PRIOR, SEASON_PRIOR = 5.0, 0.05, 10.0
+BENDS, BENDING_SHARE = 25, 0.8
+
+# Widths of the priors, in shares of the peak revenue and, for the trend, per two years. They are
+# narrow enough for a history of any length to be fitted with both seasons: what a short one can't
+# tell stays near 0. The k-th harmonic of a season gets 1/k of the season's width.
+TREND_DAYS = 730
+LEVEL_PRIOR, SLOPE_PRIOR, BEND_PRIOR = 5.0, 0.25, 0.05
+SEASON_PRIORS = {"weekly": 0.5, "yearly": 0.1}
 SMALLEST_BEND, SMALLEST_NOISE = 1e-3, 1e-12
 REWEIGHTINGS = 100
 
@@ -104,7 +108,7 @@ def _fit(series: DataFrame, keys: Sequence[str], solve: Solver, min_dates: int)
 
 def _solve_straight(days: np.ndarray, waves: np.ndarray, revenue: np.ndarray) -> dict:
     design = np.column_stack([np.ones_like(days), days, waves])
-    weights = _ridge(design, revenue, np.r_[0, 0, np.ones(waves.shape[1])])
+    weights, _ = _ridge(design, revenue, np.r_[0, 0, np.ones(waves.shape[1])])
     return {
         "level": weights[0],
         "slope": weights[1],
@@ -118,47 +122,51 @@ def _solve_straight(days: np.ndarray, waves: np.ndarray, revenue: np.ndarray) ->
 
 def _solve_bending(days: np.ndarray, waves: np.ndarray, revenue: np.ndarray) -> dict:
     """The most probable weights under a Laplace prior on the bends, by reweighted ridge fits."""
-    span, peak = max(-days[0], 1), np.abs(revenue).max() or 1.0
-    count = min(BENDS, len(days) // DATES_PER_BEND)
-    bend_days = days[np.linspace(0, BENDING_SHARE * (len(days) - 1), count + 1).astype(int)[1:]]
+    peak = np.abs(revenue).max() or 1.0
+    places = np.linspace(0, BENDING_SHARE * (len(days) - 1), BENDS + 1).astype(int)
+    bend_days = np.unique(days[places])[1:]
     bent = np.maximum(days[:, None] - bend_days, 0)
-    design = np.column_stack([np.ones_like(days), days / span, bent / span, waves])
-    target, of_bends = revenue / peak, slice(2, 2 + count)
+    design = np.column_stack([np.ones_like(days), days / TREND_DAYS, bent / TREND_DAYS, waves])
+    target, of_bends = revenue / peak, slice(2, 2 + len(bend_days))
 
-    # A season that the history doesn't cover once can't be told from the trend, and is left out.
     seasons = [
-        np.full(2 * harmonics, SEASON_PRIOR**-2 if span + 1 >= int(period) else np.inf)
-        for period, harmonics in SEASONS.values()
+        np.repeat(SEASON_PRIORS[name] / np.arange(1, harmonics + 1), 2)
+        for name, (_, harmonics) in SEASONS.items()
     ]
-    precision = np.concatenate([[LINE_PRIOR**-2] * 2, [BEND_PRIOR**-2] * count, *seasons])
-    noise = target.var()
+    widths = np.concatenate([[LEVEL_PRIOR, SLOPE_PRIOR], [BEND_PRIOR] * len(bend_days), *seasons])
+    precision, noise = widths**-2, target.var()
     for _ in range(REWEIGHTINGS):
-        weights = _ridge(design, target, max(noise, SMALLEST_NOISE) * precision)
-        noise = np.mean((target - design @ weights) ** 2)
+        weights, used_up = _ridge(design, target, max(noise, SMALLEST_NOISE) * precision)
+        noise = np.sum((target - design @ weights) ** 2) / max(len(days) - used_up, 1)
         precision[of_bends] = [
             1 / (BEND_PRIOR * size) if size > SMALLEST_BEND else np.inf
             for size in np.abs(weights[of_bends])
         ]
 
     weights = weights * peak
-    bends = weights[of_bends] / span
-    spare_dates = max(len(days) - np.count_nonzero(weights), 1)
+    bends = weights[of_bends] / TREND_DAYS
     return {
         "level": weights[0],
-        "slope": weights[1] / span,
+        "slope": weights[1] / TREND_DAYS,
         "bend_days": bend_days[bends != 0],
         "bends": bends[bends != 0],
         "wave_weights": weights[of_bends.stop :],
-        "noise_variance": noise * peak**2 * len(days) / spare_dates,
+        "noise_variance": noise * peak**2,
         # Bends that keep coming at the past rate and size add this variance per cubed day.
-        "drift": np.sum(bends**2) / span / 3,
+        "drift": np.sum(bends**2) / max(-days[0], 1) / 3,
     }
 
 
-def _ridge(design: np.ndarray, target: np.ndarray, penalties: np.ndarray) -> np.ndarray:
-    """Penalised least squares. An infinite penalty holds a weight at 0."""
+def _ridge(
+    design: np.ndarray, target: np.ndarray, penalties: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """Penalised least squares: the weights, and the degrees of freedom that they use up.
+
+    An infinite penalty holds a weight at 0.
+    """
     free, weights = np.isfinite(penalties), np.zeros(len(penalties))
     columns = design[:, free]
-    normal = columns.T @ columns + np.diag(penalties[free])
+    products = columns.T @ columns
+    normal = products + np.diag(penalties[free])
     weights[free] = np.linalg.solve(normal, columns.T @ target)
-    return weights
+    return weights, np.trace(np.linalg.solve(normal, products))
