@@ -154,22 +154,24 @@ def test_recommendations_hold_their_own_against_best_sellers(result, folder):
 def test_recommendations_are_the_best_of_the_whole_catalog(spark):
     random, catalog = Random(6), [f"p{number}" for number in range(70)]
     baskets = [(f"c{random.randrange(25)}", random.sample(catalog[:40], 3)) for _ in range(120)]
-    baskets += [("reseller", catalog[:66]), ("collector", catalog)]
+    # Two customers own most or all of the catalog, so they read far down every list.
+    baskets += [("reseller", catalog[start : start + 5]) for start in range(0, 65, 5)]
+    baskets += [("collector", catalog[start : start + 4]) for start in range(0, 70, 4)]
     together = Counter(pair for _, items in baskets for pair in permutations(items, 2))
     links, bought = defaultdict(Counter), defaultdict(Counter)
     for (product, companion), count in together.items():
-        links[product][companion] = count if count >= advice.MIN_SHARED_BASKETS else 0
+        links[product][companion] = count
     for customer, items in baskets:
         bought[customer].update(items)
     buyers = Counter(product for own in bought.values() for product in own)
 
     def score(own: Counter, candidate: str) -> float:
-        total = advice.POPULARITY_WEIGHT * buyers[candidate] / buyers.total()
+        pulls = [advice.POPULARITY_WEIGHT * buyers[candidate] / buyers.total()]
         for product, times in own.items():
             companions = links[product]
             strength = companions[candidate] / (companions.total() + advice.PRIOR_COMPANIONS)
-            total += strength * times / own.total() if strength >= advice.MIN_STRENGTH else 0
-        return total
+            pulls.append(strength * times / own.total())
+        return max(pulls)
 
     rows = [(n, customer, p) for n, (customer, items) in enumerate(baskets) for p in items]
     lines = spark.createDataFrame(rows, "order_id int, customer_id string, product_id string")
@@ -181,6 +183,35 @@ def test_recommendations_are_the_best_of_the_whole_catalog(spark):
         assert [score(own, p) for p in listed.product_id] == pytest.approx(best, abs=1e-5)
 
 
+def test_two_orders_of_the_whole_catalog_give_a_linear_number_of_rules(spark):
+    products = 25_000
+    lines = spark.range(2 * products).select(
+        (F.col("id") % 2).alias("order_id"),
+        (F.col("id") % 2).cast("string").alias("customer_id"),
+        F.expr("cast(id div 2 AS string)").alias("product_id"),
+    )
+    rules = advice.companion_rules(lines)
+    assert 4 * products <= rules.count() <= 8 * products
+    assert rules.select("product_id").distinct().count() == products
+
+    newcomer = spark.createDataFrame([(2, "new", "7")], lines.schema)
+    assert values(advice.recommend(lines.union(newcomer)), "customer_id") == ["new"] * 10
+
+
+def test_a_rare_but_risky_payment_method_raises_the_score(spark, shop):
+    def ended(number, method, is_cancelled):
+        status = "cancelled" if is_cancelled else "completed"
+        return order(f"{method}{number}", "2025-01-01", status=status, payment_method=method)
+
+    usual = [ended(number, "card", number % 10 == 0) for number in range(8_000)]
+    rare = [ended(number, "voucher", number % 10 > 0) for number in range(20)]
+    scored = [order(method, payment_method=method) for method in ("card", "unseen", "voucher")]
+    shop.land("raw_orders", usual + rare + scored)
+    risk = dict(values(cancellation_risk(spark, shop.path), "order_id", "cancel_probability"))
+    assert risk["card"] == pytest.approx(0.1, abs=0.01)
+    assert risk["card"] < risk["unseen"] < 0.7 < risk["voucher"]
+
+
 @pytest.mark.parametrize("points", [1, 5, 6])
 def test_equal_customers_share_a_cluster_and_no_cluster_stays_unused(spark, shop, points):
     totals = [10, 10.01, 10.02, 10.03, 5_000, 90_000][:points] * 3

@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.facts import CANCELLED, COMPLETED
 from tillhouse.functions.dates import midnight
 from tillhouse.functions.money import discount_share
-from tillhouse.learning.regression import learn_probability
+from tillhouse.learning.regression import learn_with_categories
 from tillhouse.operators.versions import earliest, newest
 from tillhouse.settings import DEFAULT_RUN_DATE, months_before
 from tillhouse.sources.scratch import checkpointed
@@ -16,10 +16,6 @@ from tillhouse.sources.shop import Shop
 
 ATTRIBUTES = ("payment_method", "traffic_source", "device_type", "shipping_address_country")
 
-# An attribute value gets a weight of its own from this share of the examples on, which allows
-# at most 200 per attribute. Rarer, unseen and null values score like an average order.
-MIN_VALUE_SHARE = 0.005
-
 
 def cancellation_risk(
     spark: SparkSession, source_dir: str, cut: date = months_before(DEFAULT_RUN_DATE, 3)
@@ -31,14 +27,15 @@ def cancellation_risk(
 def score_cancellations(orders: DataFrame, cut: date) -> DataFrame:
     """An order is described by its first version, less the status, and ends as its newest.
 
-    `was_cancelled` is null for an order that is neither completed nor cancelled yet.
+    Every attribute value has a weight, however rare. `was_cancelled` is null for an order that is
+    neither completed nor cancelled yet.
     """
     status = F.col("status")
     outcome = F.when(status.isin(CANCELLED, COMPLETED), status == CANCELLED).alias("was_cancelled")
     figures = {
         "log_amount": F.log1p(F.greatest("total_amount", F.lit(0))),
         "discount_share": discount_share(),
-        "is_guest": F.isnull("customer_id"),
+        "is_guest": F.isnull("customer_id").cast("double"),
     }
     is_scored = (F.col("order_date") >= midnight(cut)).alias("is_scored")
     placed = checkpointed(
@@ -49,16 +46,6 @@ def score_cancellations(orders: DataFrame, cut: date) -> DataFrame:
     )
 
     examples = placed.where(~F.col("is_scored") & F.isnotnull("was_cancelled"))
-    features = [*map(F.col, figures), *_common_values(examples)]
-    chance = learn_probability(examples, features, F.col("was_cancelled"))
-    return placed.where("is_scored").select(
-        "order_id", chance.alias("cancel_probability"), "was_cancelled"
-    )
-
-
-def _common_values(examples: DataFrame) -> list[Column]:
-    """An indicator for each attribute value that is common enough."""
-    values = examples.unpivot([], list(ATTRIBUTES), "attribute", "value").dropna()
-    counts = values.groupBy("attribute", "value").count()
-    common = counts.where(F.col("count") >= examples.count() * MIN_VALUE_SHARE).collect()
-    return [F.col(row.attribute).eqNullSafe(row.value) for row in sorted(common)]
+    with_chance = learn_with_categories(examples, list(figures), ATTRIBUTES, "was_cancelled")
+    scored = with_chance(placed.where("is_scored"))
+    return scored.select("order_id", F.col("chance").alias("cancel_probability"), "was_cancelled")

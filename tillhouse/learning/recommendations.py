@@ -1,20 +1,19 @@
 """Recommends to each customer products that go with what they have bought.
 
-Every product has a score for every customer: its general popularity, plus the pull of the rules
-"whoever buys a also buys it" from each of the customer's purchases. The lists are the exact best
-by that score, though customers are never crossed with the catalog: a product that no rule leads
-to can only be listed if it is among the most popular ones that the customer hasn't bought.
+Every product has a score for every customer: its general popularity or, if that is stronger, the
+pull of a rule "whoever buys a also buys it" from one of the customer's purchases. The lists are the
+exact best by that score, though customers are never crossed with the catalog or with all rules:
+the charts and each product's rules are ranked, and a customer reads only as far as can matter.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillhouse.facts import current_lines, customer_sales
-from tillhouse.functions.numbers import repeatable_sum
-from tillhouse.operators.itemsets import frequent_itemsets
-from tillhouse.operators.joins import broadcast_if_small, lookup
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.running import numbered
 from tillhouse.operators.versions import top_per_group
 from tillhouse.settings import DEFAULT_RUN_DATE, months_before
@@ -23,13 +22,15 @@ from tillhouse.sources.shop import Shop
 
 # A rule's strength is the share of a product's companions that are the other product. Every
 # product starts with some unknown companions, so that a few baskets don't make a strong rule.
-MIN_SHARED_BASKETS = 2
 PRIOR_COMPANIONS = 50
-# A weaker rule is taken for chance, and its product is scored by popularity like any other.
-MIN_STRENGTH = 0.01
+# An order's products stand in a ring, and each has those within this reach as its companions. In
+# an order of up to five that is all of them, and in a bulk order no purchase says more than that.
+REACH = 2
+# An order of more products is dealt out to several rings, so that no task holds all of it.
+RING_PRODUCTS = 10_000
 
 POPULARITY_WEIGHT = 0.5
-CHART_PAGE = 32
+PAGE = 32
 
 
 def product_recommendations(
@@ -49,58 +50,98 @@ def recommend(lines: DataFrame, places: int = 10) -> DataFrame:
     contents = checkpointed(lines.select("order_id", "customer_id", "product_id").distinct())
     bought = checkpointed(contents.groupBy("customer_id", "product_id").count())
     customers = bought.groupBy("customer_id").agg(
-        F.count("*").alias("products"), F.sum("count").alias("purchases")
+        (F.count("*") + places).alias("depth"), F.sum("count").alias("purchases")
     )
-    charts = broadcast_if_small(checkpointed(_popularity_charts(bought)))
 
-    tastes = lookup(bought, customers, ["customer_id"]).select(
-        "customer_id", "product_id", (F.col("count") / F.col("purchases")).alias("taste")
+    def best_of(offers: DataFrame) -> DataFrame:
+        pair = ["customer_id", "product_id"]
+        scored = offers.groupBy(pair).agg(F.max("score").alias("score"))
+        unbought = scored.join(bought, pair, "left_anti")
+        return top_per_group(unbought, ["customer_id"], [F.desc("score"), "product_id"], places)
+
+    popular = checkpointed(best_of(_chart_toppers(customers, _popularity_charts(bought))))
+    to_beat = popular.where(F.col("place") == places).select("customer_id", "score")
+    # A product's n-th rule is no stronger than 1/n, which tells where the rules stop mattering.
+    taste = F.col("count") / F.col("purchases")
+    depth = F.least("depth", F.ceil(taste / F.col("score")))
+    customers = customers.join(to_beat, "customer_id", "left")
+    readers = lookup(bought, customers, ["customer_id"]).select(
+        "customer_id", "product_id", taste.alias("taste"), depth.alias("depth")
     )
-    pull = (F.col("taste") * F.col("strength")).alias("pull")
-    pulled = lookup(tastes, companion_rules(contents), ["product_id"]).select(
-        "customer_id", F.col("companion").alias("product_id"), pull
+    pulled = _read_pages(readers, companion_rules(contents), ["product_id"]).select(
+        "customer_id", "companion", F.col("taste") * F.col("strength")
     )
-    owned = bought.select("customer_id", "product_id", F.lit(True).alias("is_owned"))
-    candidates = (
-        pulled.unionByName(_chart_toppers(customers, charts, places), allowMissingColumns=True)
-        .unionByName(owned, allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
-        .agg(repeatable_sum(F.col("pull")).alias("pull"), F.count("is_owned").alias("owned"))
-        .where(F.col("owned") == 0)
-    )
-    score = F.col("pull") + POPULARITY_WEIGHT * F.col("popularity")
-    scored = lookup(candidates, charts, ["product_id"]).withColumn("score", score)
-    best = top_per_group(scored, ["customer_id"], [F.desc("score"), "number"], places)
+    best = best_of(popular.drop("place").union(pulled))
     return best.select("customer_id", "place", "product_id", "score")
 
 
 def companion_rules(contents: DataFrame) -> DataFrame:
-    """The `strength` with which each `product_id` leads to a `companion` in the same order."""
-    baskets = contents.select("order_id", "product_id").toDF("basket", "item")
-    pairs = checkpointed(frequent_itemsets(baskets, MIN_SHARED_BASKETS, max_size=2))
-    both_ways = pairs.withColumn("ids", F.explode(F.array("items", F.reverse("items"))))
-    links = both_ways.withColumns({"product_id": F.col("ids")[0], "companion": F.col("ids")[1]})
-    totals = links.groupBy("product_id").agg(F.sum("baskets").alias("companions"))
-    strength = F.col("baskets") / (F.col("companions") + PRIOR_COMPANIONS)
-    return (
-        lookup(links, totals, ["product_id"])
-        .select("product_id", "companion", strength.alias("strength"))
-        .where(F.col("strength") >= MIN_STRENGTH)
+    """The `strength` with which each `product_id` leads to a `companion`, and its `number` by that.
+
+    Every purchase adds at most `2 * REACH` links, so the work is linear in the purchases.
+    """
+    rings = F.ceil(F.count("*") / RING_PRODUCTS).alias("rings")
+    bulk_orders = contents.groupBy("order_id").agg(rings).where("rings > 1")
+    seat = F.xxhash64("order_id", "product_id")
+    members = F.sort_array(F.collect_list(F.struct(seat, "product_id")))["product_id"]
+    others = F.sequence(F.lit(1), F.least(F.size("ring") - 1, F.lit(2 * REACH)))
+    steps = F.transform(others, lambda n: F.ceil(n / 2) * (1 - n % 2 * 2))
+    links = checkpointed(
+        lookup(contents, bulk_orders, ["order_id"], "left")
+        .groupBy("order_id", F.pmod(seat, "rings"))
+        .agg(members.alias("ring"))
+        .where(F.size("ring") > 1)
+        .select(F.inline(_neighbours(F.col("ring"), steps)))
+        .groupBy("product_id", "companion")
+        .count()
+    )
+    totals = links.groupBy("product_id").agg(F.sum("count").alias("companions"))
+    strength = F.col("count") / (F.col("companions") + PRIOR_COMPANIONS)
+    ranked = numbered(links, -F.col("count"), "companion", ["product_id"])
+    return lookup(ranked, totals, ["product_id"]).select(
+        "product_id", "companion", strength.alias("strength"), "number"
     )
 
 
+def _neighbours(ring: Column, steps: Column) -> Column:
+    def of_product(product: Column, seat: Column) -> Column:
+        def link(step: Column) -> Column:
+            companion = ring[F.pmod(seat + step, F.size(ring))]
+            return F.struct(product.alias("product_id"), companion.alias("companion"))
+
+        return F.transform(steps, link)
+
+    return F.flatten(F.transform(ring, of_product))
+
+
 def _popularity_charts(bought: DataFrame) -> DataFrame:
-    """Each product's share of all first purchases, and its `number` when ordered by that."""
+    """Each product's `score` by its share of all first purchases, and its `number` by that."""
     buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    share = F.try_divide("buyers", F.lit(bought.count()))
-    return numbered(buyers, -F.col("buyers"), "product_id").withColumn("popularity", share)
-
-
-def _chart_toppers(customers: DataFrame, charts: DataFrame, places: int) -> DataFrame:
-    """For each customer enough of the charts to fill the list after their own products."""
-    depth = F.col("products") + places
-    pages = F.sequence(F.lit(0), F.floor(depth / CHART_PAGE))
-    readers = customers.withColumn("page", F.explode(pages))
-    paged = charts.withColumn("page", F.floor(F.col("number") / CHART_PAGE))
-    read = lookup(readers, paged, ["page"]).where(F.col("number") <= depth)
-    return read.select("customer_id", "product_id")
+    score = POPULARITY_WEIGHT * F.try_divide("buyers", F.lit(bought.count()))
+    ranked = numbered(buyers, -F.col("buyers"), "product_id")
+    return checkpointed(ranked.select("product_id", score.alias("score"), "number"))
+
+
+def _chart_toppers(customers: DataFrame, charts: DataFrame) -> DataFrame:
+    """For each customer enough of the charts to fill the list after their own products.
+
+    Everyone reads the first page, so it travels with the tasks instead of being one hot join key.
+    """
+    first_page = charts.where(F.col("number") < PAGE)
+    (entries,) = first_page.agg(F.to_json(F.collect_list(F.struct("*")))).first()
+    page = F.from_json(F.lit(entries), ArrayType(charts.schema))
+    from_first = customers.select("*", F.inline(page)).where("number <= depth")
+    from_later = _read_pages(customers, charts, [], first_page=1)
+    offer = "customer_id", "product_id", "score"
+    return from_first.select(*offer).union(from_later.select(*offer))
+
+
+def _read_pages(
+    readers: DataFrame, lists: DataFrame, keys: list[str], first_page: int = 0
+) -> DataFrame:
+    """Join each reader to the entries of its list whose `number` is at most its `depth`."""
+    pages = F.sequence(F.lit(first_page), F.floor(F.col("depth") / PAGE))
+    gets_there = F.col("depth") >= first_page * PAGE
+    reading = readers.where(gets_there).withColumn("page", F.explode(pages))
+    paged = lists.withColumn("page", F.floor(F.col("number") / PAGE))
+    return lookup(reading, paged, [*keys, "page"]).where("number <= depth")

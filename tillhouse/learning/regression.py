@@ -1,8 +1,10 @@
 """Regressions that MLlib fits across the cluster and that score as plain column expressions."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ WEIGHT_DIGITS = 6
 # Keeps a prediction finite for features far outside those learned from.
 MAX_LOG_COUNT = 40.0
 
+HASHED_WEIGHTS = 2**16
+
 
 def learn_probability(examples: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
     """The chance that `outcome` is true, by logistic regression on `examples`."""
@@ -24,6 +28,32 @@ def learn_probability(examples: DataFrame, features: Sequence[Column], outcome:
     return 1 / (1 + F.exp(-log_odds))
 
 
+def learn_with_categories(
+    examples: DataFrame, numbers: Sequence[str], categories: Sequence[str], outcome: str
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds the `chance` of `outcome` to rows, by logistic regression on `examples`.
+
+    The values of `categories` are hashed to a fixed number of weights, so there may be any number
+    of them. The penalty shrinks rare values, and null and unseen ones have no weight.
+    """
+    count, happened = examples.agg(F.count("*"), F.count_if(outcome)).first()
+    if happened in (0, count):
+        return lambda rows: rows.withColumn("chance", F.lit((happened + 0.5) / (count + 1)))
+
+    hasher = FeatureHasher(
+        numFeatures=HASHED_WEIGHTS, inputCols=[*numbers, *categories], outputCol="features"
+    )
+    model = LogisticRegression(regParam=PRIOR_EXAMPLES / count, standardization=False).fit(
+        hasher.transform(examples.withColumn("label", F.col(outcome).cast("double")))
+    )
+    rounded = model.coefficients.toArray().round(WEIGHT_DIGITS).tolist()
+    weights = F.from_json(F.lit(json.dumps(rounded)), "array<double>")
+    sparse = F.unwrap_udt(F.col("features"))
+    terms = F.zip_with(sparse["indices"], sparse["values"], lambda at, value: weights[at] * value)
+    log_odds = F.aggregate(terms, F.lit(round(model.intercept, WEIGHT_DIGITS)), lambda a, b: a + b)
+    return lambda rows: hasher.transform(rows).withColumn("chance", 1 / (1 + F.exp(-log_odds)))
+
+
 def learn_count(
     examples: DataFrame, features: Sequence[Column], count: Column, exposure: Column
 ) -> Column:

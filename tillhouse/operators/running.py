@@ -65,16 +65,17 @@ def value_positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
     return running_totals(checkpointed(counts), keys, F.col(value), ["rows"])
 
 
-def numbered(rows: DataFrame, order: Column, key: str) -> DataFrame:
+def numbered(rows: DataFrame, order: Column, key: str, groups: Sequence[str] = ()) -> DataFrame:
     """Add a `number` from 1 up by a whole-numbered `order`. Ties fall in a fixed, arbitrary way.
 
-    `key` must be unique. Its hash splits ties, however many rows share a value.
+    `key` must be unique within its group. Its hash splits ties, however many rows share a value.
     """
+    step = [*groups, "_step"]
     placed = rows.withColumn("_step", order * TIE_SPLITS + F.pmod(F.xxhash64(key), TIE_SPLITS))
-    before = value_positions(placed, [], "_step").select("_step", "before_rows")
-    within_step = F.row_number().over(Window.partitionBy("_step").orderBy(key))
+    before = value_positions(placed, groups, "_step").select(*step, "before_rows")
+    within_step = F.row_number().over(Window.partitionBy(step).orderBy(key))
     number = F.col("before_rows") + within_step
-    return placed.join(before, "_step").select(*rows.columns, number.alias("number"))
+    return placed.join(before, step).select(*rows.columns, number.alias("number"))
 
 
 def pareto_curve(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
