@@ -1,6 +1,7 @@
 """Loads into the raw layer. The broken records here are made up for the tests."""
 
 import logging
+import os
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
@@ -60,11 +61,28 @@ def test_order_documents_must_be_one_complete_object(spark, shop):
         f"{document()},{document()}": "malformed",
         document().replace('"', "'"): "malformed",
         "42": "malformed",
+        document() + ',{"_end_of_record":""}] junk': "malformed",
+        document().replace(": 10", ": 010.00000000000000001"): "malformed",
     }
     shop.land("order_feed", records(cases))
     assert reasons(loads.load_orders(spark, shop.path)) == list(cases.values())
 
 
+@pytest.mark.parametrize("quote", ["", '"'], ids=["bare", "quoted"])
+def test_long_numbers_are_rounded_from_their_own_digits(spark, shop, quote):
+    rounded = {"2.6749999999999998": 2.67, "1.00499999999999999": 1, "-1.00500000000000001": -1.01}
+    untouched = 'say "x": 1.00499999999999999'
+    template = document(total_amount="@", status=untouched, items=[ITEM | {"unit_price": "@"}])
+    bodies = [template.replace('"@"', quote + number + quote) for number in rounded]
+    shop.land("order_feed", records(bodies))
+
+    expected = [(n, money(amount)) for n, amount in enumerate(rounded.values(), 1)]
+    orders = loads.load_orders(spark, shop.path).toArrow()
+    assert values(orders, "feed_id", "total_amount") == expected
+    assert set(values(orders, "status")) == {untouched}
+    assert values(loads.load_order_items(spark, shop.path), "feed_id", "unit_price") == expected
+
+
 def test_a_bad_line_spares_the_other_lines_of_its_order(spark, shop):
     items = [ITEM, ITEM | {"quantity": 1.5}, ITEM | {"product_id": ""}, ITEM, "text"]
     shop.land("order_feed", records([document(items=items), document(order_id="", items=items)]))
@@ -84,15 +102,20 @@ def test_a_stopped_repeated_or_grown_feed_loads_nothing_twice(spark, shop, wareh
     shop.land("order_feed", records([document(), document(), april, "junk"]))
     with stopped(loads.ORDERS.rejected):
         loads.load_orders(spark, shop.path, warehouse)
+    compact_order_partitions(spark, shop.path, warehouse)
     shop.land("order_feed", records([document()], first_id=5))
 
-    for report in ("loaded 1 rows, had 3, rejected 1", "loaded 0 rows, had 4, rejected 1"):
+    for report in ("checked 5, loaded 1, rejected 1", "checked 0, loaded 0, rejected 0"):
         assert values(loads.load_orders(spark, shop.path, warehouse), "feed_id") == [1, 2, 3, 4, 5]
         assert report in caplog.text
     stored = values(warehouse.read(RAW_ORDERS), "feed_id", "order_month")
     assert stored == [(1, 202503), (2, 202503), (3, 202504), (5, 202503)]
     assert values(warehouse.read(loads.ORDERS.rejected), "body") == ["junk"]
 
+    compact_order_partitions(spark, shop.path, warehouse)
+    loads.load_orders(spark, shop.path, warehouse)
+    assert values(warehouse.read(RAW_ORDERS), "feed_id") == [1, 3]
+
 
 def test_an_empty_delivery_writes_nothing(spark, shop, warehouse):
     assert loads.load_orders(spark, shop.path, warehouse).isEmpty()
@@ -115,6 +138,29 @@ def test_a_folder_of_files_loads_like_a_feed(spark, shop, warehouse, tmp_path, l
     (inbox / "tuesday").write_text(f"{valid}\n")
     receipt = load(spark, shop.path, warehouse, files=str(inbox))
     assert values(receipt, "reject_reason") == [None, None, None, "malformed"]
+    assert len(set(values(receipt, "feed_id"))) == 4
+
+
+def test_touched_and_extended_files_add_only_their_new_lines(spark, warehouse, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "tillhouse")
+    east, west = (tmp_path / "in box" / side / "orders [1]+.json" for side in ("east", "west"))
+
+    def checked_and_stored() -> tuple[str, int]:
+        caplog.clear()
+        loads.load_order_items(spark, "", warehouse, files=str(tmp_path / "in box"))
+        ids = values(warehouse.read(RAW_ORDER_ITEMS), "feed_id")
+        assert len(set(ids)) == len(ids)
+        return caplog.text.partition("checked ")[2][:1], len(ids)
+
+    for file in (east, west):
+        file.parent.mkdir(parents=True)
+        file.write_text(f"{document(items=[ITEM])}\n" * 2)
+    assert checked_and_stored() == ("4", 4)
+    assert checked_and_stored() == ("", 4)
+    os.utime(east, (1, 1))
+    assert checked_and_stored() == ("0", 4)
+    west.write_text(f"{document(items=[ITEM])}\n" * 3)
+    assert checked_and_stored() == ("1", 5)
 
 
 def test_rejections_are_counted_per_file_without_loading(spark, shop):
@@ -150,6 +196,20 @@ def test_the_history_load_resumes_between_orders_and_items(spark, shop, warehous
     assert_files_sorted(warehouse, RAW_ORDER_ITEMS, "order_id", "product_id")
 
 
+def test_the_history_load_restarted_a_day_later_adds_only_the_new_day(spark, shop, warehouse):
+    placed = [("old", "2025-06-01"), ("moved", "2025-12-31"), ("moved", "2026-01-02")]
+    shop.land("raw_orders", [order(*row) for row in [*placed, ("new", "2026-01-02")]])
+    shop.land("raw_order_items", map(line, ["old", "moved", "new"]))
+    with stopped(RAW_ORDER_ITEMS):
+        load_order_history(spark, shop.path, warehouse, date(2026, 1, 1))
+
+    days = load_order_history(spark, shop.path, warehouse, date(2026, 1, 2))
+    counts = values(days.where("order_rows > 0"), "order_rows", "item_rows")
+    assert counts == [(1, 1), (1, 1), (2, 1)]
+    assert values(warehouse.read(RAW_ORDERS), "order_id") == ["moved", "moved", "new", "old"]
+    assert values(warehouse.read(RAW_ORDER_ITEMS), "order_id") == ["moved", "new", "old"]
+
+
 def test_rows_delivered_without_a_load_time_are_stamped(spark, shop, warehouse):
     shop.land("raw_orders", [order("given"), order("unknown", created_at=None)])
     load_order_history(spark, shop.path, warehouse)

@@ -20,6 +20,12 @@ CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 END_MARK = "_end_of_record"
 
+# A field's bare value with more digits than a double keeps, after everything that comes before it.
+LONG_FRACTION = r"(?=-?[0-9.]{16})-?(?:0|[1-9][0-9]*+)\.[0-9]++(?:[eE][-+]?[0-9]++)?"
+UP_TO_LONG_FRACTION = (
+    rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!\s*+{LONG_FRACTION}))*+:\s*+)({LONG_FRACTION})'
+)
+
 
 def trimmed(text: Column) -> Column:
     """Text without its surrounding spaces, null if nothing is left."""
@@ -67,20 +73,29 @@ def json_object(text: Column, fields: StructType) -> Column:
     """The `fields` of a text that is exactly one complete JSON object, else null.
 
     `from_json` stops at the first closing brace and ignores what follows. The text is therefore
-    read as the first element of an array whose second element must be our own end mark.
+    read as the first element of an array whose second element must be our own end mark. That
+    holds a hash of the text, so a text can't bring one of its own.
     """
     element = StructType([*fields, StructField(END_MARK, StringType())])
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":""}}]'))
+    mark = F.xxhash64(text).cast("string")
+    opening, closing = F.lit(f',{{"{END_MARK}":"'), F.lit('"}]')
+    wrapped = F.concat(F.lit("["), _with_exact_numbers(text), opening, mark, closing)
     parsed = F.from_json(wrapped, ArrayType(element), STRICT_JSON)
 
     def first_if_complete(elements: Column) -> Column:
-        complete = (F.size(elements) == 2) & F.get(elements, 1)[END_MARK].isNotNull()
+        complete = (F.size(elements) == 2) & (F.get(elements, 1)[END_MARK] == mark)
         return F.when(complete, F.get(elements, 0))
 
     # Passing the array through a lambda has it parsed once, however often it is used.
     return F.transform(F.array(parsed), first_if_complete)[0]
 
 
+def _with_exact_numbers(json: Column) -> Column:
+    """Quote the numbers that `from_json` would change by passing them through a double."""
+    quoted = F.regexp_replace(json, UP_TO_LONG_FRACTION, '$1"$2"')
+    return F.when(json.rlike("[0-9.]{16}"), quoted).otherwise(json)
+
+
 def _shaped(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(rf"\A{pattern}\z"), text)
 

@@ -1,5 +1,6 @@
 """Rewrites the many small files that daily appends leave in the raw order table."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import midnight
 from tillhouse.functions.money import money_sum
 from tillhouse.ingest.raw_layer import RAW_ORDERS, as_raw_rows
+from tillhouse.ingest.register import Register
 from tillhouse.settings import DEFAULT_RUN_DATE, months_before
 from tillhouse.sources.scratch import checkpointed
 from tillhouse.sources.shop import Shop
@@ -33,7 +35,7 @@ def compact_order_partitions(
         takeover.write_note("started", {"run_date": run_date.isoformat()})
         started_on = date.fromisoformat(takeover.read_note("started")["run_date"])
         append_as_grown(table, Shop(spark, source_dir).orders(), started_on)
-    return compact_orders(table)
+    return compact_orders(table, spared=Register(warehouse, RAW_ORDERS).unsettled())
 
 
 def append_as_grown(table: Table, orders: DataFrame, run_date: date) -> None:
@@ -44,18 +46,21 @@ def append_as_grown(table: Table, orders: DataFrame, run_date: date) -> None:
         table.append(as_raw_rows(orders.where(period == number)), f"takeover-{number}")
 
 
-def compact_orders(table: Table) -> DataFrame:
+def compact_orders(table: Table, spared: Sequence[str] = ()) -> DataFrame:
     """Rewrite the months that took loads since their last compaction; report on every month.
 
-    Only rows that are equal in all order columns are folded. Versions that differ all stay.
+    Only rows that are equal in all order columns are folded. Versions that differ all stay, as do
+    the rows of the `spared` loads, which were stopped halfway and have yet to be finished.
     """
     month = ORDER_MONTH.name
     before = checkpointed(table.stored().groupBy(month).agg(F.count("*").alias("rows_before")))
     months = table.partitions_of(table.stored().where(F.col(LOAD_ID) != COMPACTED))
+    rows, is_spared = table.stored(months), F.col(LOAD_ID).isin(list(spared))
     folded = (
-        table.read(months)
+        rows.where(~is_spared)
         .groupBy(*(name for name in table.columns if name != "feed_id"))
         .agg(F.min("feed_id").alias("feed_id"), F.lit(COMPACTED).alias(LOAD_ID))
+        .unionByName(rows.where(is_spared).drop(month))
     )
     table.rewrite(folded, months)
 

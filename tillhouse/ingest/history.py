@@ -2,6 +2,8 @@
 
 import logging
 from datetime import date, timedelta
+from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from tillhouse.functions.money import money_sum
 from tillhouse.ingest.raw_layer import RAW_ORDER_ITEMS, RAW_ORDERS, as_raw_rows
 from tillhouse.operators.joins import lookup
 from tillhouse.settings import DEFAULT_RUN_DATE
+from tillhouse.sources.folders import Folder
+from tillhouse.sources.scratch import checkpointed
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.warehouse import Warehouse, scratch_warehouse
 
@@ -26,22 +30,41 @@ def load_order_history(
 ) -> DataFrame:
     """Load the past year's orders and their items into the raw layer; return the rows per date.
 
-    All dates are loaded at once rather than day by day. Each table takes the load exactly once,
-    so after a stop at any point a second call writes only what is missing.
+    Dates that no earlier call has claimed are loaded as whole periods, not day by day. Each table
+    takes a period exactly once, so a second call, after a stop at any point or under a later run
+    date, writes only what is missing.
     """
     warehouse = warehouse or scratch_warehouse(spark)
     shop, first = Shop(spark, source_dir), run_date - timedelta(days=days_back)
     order_table, item_table = warehouse.table(RAW_ORDERS), warehouse.table(RAW_ORDER_ITEMS)
-    load_id = f"history-{first}-{run_date}"
 
-    order_table.append(as_raw_rows(shop.orders_placed(first, run_date)), load_id)
-    orders = order_table.read_load(load_id)
-    their_items = lookup(shop.items(), orders.select("order_id").distinct(), ["order_id"])
-    item_table.append(as_raw_rows(their_items), load_id)
-    items = item_table.read_load(load_id)
+    earlier: list[DataFrame] = []
+    for start, end in _claim_periods(warehouse.progress("order-history"), first, run_date):
+        load_id, orders = f"history-{start}-{end}", shop.orders_placed(start, end)
+        order_table.append(as_raw_rows(orders), load_id)
+        # An order whose date was amended can lie in two periods. Its items come with the first.
+        ids = reduce(DataFrame.subtract, earlier, orders.select("order_id").distinct())
+        item_table.append(as_raw_rows(lookup(shop.items(), ids, ["order_id"])), load_id)
+        earlier.append(orders.select("order_id"))
 
-    log.info("loaded %d order rows and %d item rows as %s", orders.count(), items.count(), load_id)
-    return rows_per_date(orders, items, first, run_date)
+    orders = Shop(spark, warehouse.root.path).orders_placed(first, run_date)
+    days = checkpointed(rows_per_date(orders, item_table.read(), first, run_date))
+    totals = days.agg(F.sum("order_rows"), F.sum("item_rows")).first()
+    log.info("%d order rows and %d item rows are loaded from %s on", *totals, first)
+    return days
+
+
+def _claim_periods(claims: Folder, first: date, last: date) -> list[tuple[date, date]]:
+    """Note the unclaimed periods from `first` through `last`; return all, in the order of claim."""
+    periods = [tuple(claims.read_note(name)["days"]) for name in claims.notes()]
+    days = range(first.toordinal(), last.toordinal() + 1)
+    claimed = {day for start, end in periods for day in range(start, end + 1)}
+    for is_claimed, run in groupby(days, claimed.__contains__):
+        if not is_claimed:
+            start, *others = run
+            periods.append((start, start + len(others)))
+            claims.write_note(f"{len(periods):06d}", {"days": periods[-1]})
+    return [(date.fromordinal(start), date.fromordinal(end)) for start, end in periods]
 
 
 def rows_per_date(orders: DataFrame, items: DataFrame, first: date, last: date) -> DataFrame:

@@ -1,47 +1,62 @@
 """Loads a delivery of feed records into the raw layer and sets the bad ones aside.
 
 Every load reads its feed table from `source_dir`, or the text files in `files` if that is given.
-It returns a receipt, read back from the warehouse: each record's stored row or its reject reason.
+Records that were loaded before are skipped unparsed, and unchanged files unread. So nothing is
+appended twice, whether a load is retried after a stop, handed in again, or repeated on a feed that
+has grown since. A load returns a receipt, read back from the warehouse if and when it is used: each
+delivered record's stored row or its reject reason.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.ingest import raw_layer, validation
+from tillhouse.ingest.register import Register
 from tillhouse.sources import schemas
-from tillhouse.sources.feeds import customer_records, text_records
+from tillhouse.sources.arrivals import Arrivals
+from tillhouse.sources.feeds import text_records, with_customer_fields
 from tillhouse.sources.scratch import scratch_folder, spooled
 from tillhouse.sources.shop import Shop
-from tillhouse.sources.tables import Table, TableSpec
+from tillhouse.sources.tables import LOAD_ID, Table, TableSpec
 from tillhouse.sources.warehouse import Warehouse, scratch_warehouse
 
 log = logging.getLogger(__name__)
 
+# What makes a record the same as an earlier one. The time of a file says nothing about its lines.
+SAME_IN_TABLE, SAME_IN_FILE = ("feed_id", "received_at"), ("file_name", "feed_id")
+
 
 @dataclass(frozen=True)
 class FeedRoute:
-    """How a feed's records are checked, and where the accepted and the rejected ones go."""
+    """A feed, how its records are checked, and where the accepted and the rejected ones go."""
 
+    feed: str
     check: Callable[[DataFrame], DataFrame]
     accepted: TableSpec
     rejected: TableSpec
 
 
 PRODUCTS = FeedRoute(
-    validation.check_products, raw_layer.RAW_PRODUCTS, raw_layer.quarantine("products")
+    "product_feed",
+    validation.check_products,
+    raw_layer.RAW_PRODUCTS,
+    raw_layer.quarantine("products"),
 )
 CUSTOMERS = FeedRoute(
-    validation.check_customers,
+    "customer_feed",
+    lambda records: validation.check_customers(with_customer_fields(records)),
     raw_layer.RAW_CUSTOMERS,
     raw_layer.quarantine("customers", f"{schemas.CUSTOMER_FEED}, body string"),
 )
-ORDERS = FeedRoute(validation.check_orders, raw_layer.RAW_ORDERS, raw_layer.quarantine("orders"))
+ORDERS = FeedRoute(
+    "order_feed", validation.check_orders, raw_layer.RAW_ORDERS, raw_layer.quarantine("orders")
+)
 ORDER_ITEMS = FeedRoute(
+    "order_feed",
     validation.check_order_lines,
     raw_layer.RAW_ORDER_ITEMS,
     raw_layer.quarantine("order_items", f"{schemas.TEXT_FEED}, order_id string, line_number int"),
@@ -55,8 +70,7 @@ def load_products(
     files: str | None = None,
 ) -> DataFrame:
     """Append product CSV records to raw_products and quarantine the bad ones."""
-    feed = text_records(spark, files) if files else Shop(spark, source_dir).table("product_feed")
-    return load_delivery(feed, PRODUCTS, warehouse or scratch_warehouse(spark))
+    return _load(PRODUCTS, source_dir, files, warehouse or scratch_warehouse(spark))
 
 
 def load_customers(
@@ -66,12 +80,7 @@ def load_customers(
     files: str | None = None,
 ) -> DataFrame:
     """Append customer text records to raw_customers and quarantine the bad ones."""
-    if files:
-        feed = customer_records(spark, files)
-    else:
-        no_body = F.lit(None).cast("string")
-        feed = Shop(spark, source_dir).table("customer_feed").withColumn("body", no_body)
-    return load_delivery(feed, CUSTOMERS, warehouse or scratch_warehouse(spark))
+    return _load(CUSTOMERS, source_dir, files, warehouse or scratch_warehouse(spark))
 
 
 def load_orders(
@@ -81,8 +90,7 @@ def load_orders(
     files: str | None = None,
 ) -> DataFrame:
     """Append JSON order documents to raw_orders, by month, and quarantine the bad ones."""
-    feed = text_records(spark, files) if files else Shop(spark, source_dir).table("order_feed")
-    return load_delivery(feed, ORDERS, warehouse or scratch_warehouse(spark))
+    return _load(ORDERS, source_dir, files, warehouse or scratch_warehouse(spark))
 
 
 def load_order_items(
@@ -92,42 +100,74 @@ def load_order_items(
     files: str | None = None,
 ) -> DataFrame:
     """Append the lines of JSON order documents to raw_order_items and quarantine the bad ones."""
-    feed = text_records(spark, files) if files else Shop(spark, source_dir).table("order_feed")
-    return load_delivery(feed, ORDER_ITEMS, warehouse or scratch_warehouse(spark))
+    return _load(ORDER_ITEMS, source_dir, files, warehouse or scratch_warehouse(spark))
 
 
 def load_delivery(feed: DataFrame, route: FeedRoute, warehouse: Warehouse) -> DataFrame:
-    """Check the records once, store both outcomes and return the receipt.
+    """Load records that are numbered by their feed, and return the receipt."""
+    _store_new_records(feed, SAME_IN_TABLE, route, warehouse)
+    return _receipt(feed.select(*SAME_IN_TABLE), route, warehouse)
 
-    Records that the warehouse already holds are skipped. So nothing is appended twice, whether a
-    load is retried after a stop, handed in again, or repeated on a feed that has grown since.
-    """
-    raw, quarantine = warehouse.table(route.accepted), warehouse.table(route.rejected)
-    lineage = [name for name in raw_layer.LINEAGE if name in raw.columns]
-    is_good, loaded_at = F.isnull("reject_reason"), F.col("received_at").alias("created_at")
-    load_id = f"feed-{uuid4().hex}"
 
+def load_files(folder: str, route: FeedRoute, warehouse: Warehouse) -> DataFrame:
+    """Load the lines of a folder's new and changed files, and return the receipt for all files."""
+    arrivals = Arrivals(folder, warehouse.progress(f"files_of_{route.accepted.name}"))
+    if arrivals.paths:
+        lines = text_records(warehouse.spark, folder, arrivals.paths)
+        with scratch_folder(warehouse.spark, "lines") as scratch:
+            _store_new_records(spooled(lines, scratch), SAME_IN_FILE, route, warehouse)
+        arrivals.note()
+    return _receipt(text_records(warehouse.spark, folder).select("feed_id"), route, warehouse)
+
+
+def _load(route: FeedRoute, source_dir: str, files: str | None, warehouse: Warehouse) -> DataFrame:
+    if files:
+        return load_files(files, route, warehouse)
+    return load_delivery(Shop(warehouse.spark, source_dir).table(route.feed), route, warehouse)
+
+
+def _store_new_records(
+    feed: DataFrame, identity: Sequence[str], route: FeedRoute, warehouse: Warehouse
+) -> None:
+    """Check the unregistered records once, store both outcomes, and register them."""
+    raw, quarantine = warehouse.table(route.accepted), warehouse.table(route.rejected)
+    register = Register(warehouse, route.accepted)
+    new, stopped, load_id = register.unknown(feed, identity), register.unsettled(), register.start()
+    lineage, is_good = _lineage(raw), F.isnull("reject_reason")
+
+    def append(table: Table, rows: DataFrame) -> None:
+        if stopped:
+            written = table.stored().where(F.col(LOAD_ID).isin(stopped))
+            times = {"created_at", "received_at"} if "received_at" in identity else set()
+            rows = rows.join(written, [*lineage, *times.intersection(rows.columns)], "left_anti")
+        table.append(rows, load_id)
+
+    accepted = F.struct(*lineage, "typed.*", F.col("received_at").alias("created_at"))
+    outcomes = route.check(new).select(
+        is_good.alias("is_good"),
+        F.when(is_good, accepted).alias("accepted"),
+        F.when(~is_good, F.struct(quarantine.columns)).alias("rejected"),
+    )
     with scratch_folder(warehouse.spark, "delivery") as folder:
-        checked = spooled(route.check(feed), folder)
-        good, bad, lowest, highest = checked.agg(
-            F.count_if(is_good), F.count_if(~is_good), F.min("feed_id"), F.max("feed_id")
-        ).first()
-        # A feed numbers its records as they come, so Parquet statistics rule out most old loads.
-        in_range = F.col("feed_id").between(lowest, highest)
+        outcomes = spooled(outcomes, folder)
+        good, bad = outcomes.agg(F.count_if("is_good"), F.count_if(~F.col("is_good"))).first()
         if good:
-            rows = checked.where(is_good).select(*lineage, "typed.*", loaded_at)
-            known = raw.read().where(in_range)
-            raw.append(rows.join(known, [*lineage, "created_at"], "left_anti"), load_id)
+            append(raw, outcomes.where("is_good").select("accepted.*"))
         if bad:
-            rows, known = checked.where(~is_good), quarantine.read().where(in_range)
-            quarantine.append(rows.join(known, [*lineage, "received_at"], "left_anti"), load_id)
-    loaded = raw.read_load(load_id).count()
-    log.info("%s: loaded %d rows, had %d, rejected %d", raw.spec.name, loaded, good - loaded, bad)
+            append(quarantine, outcomes.where("NOT is_good").select("rejected.*"))
+    register.finish(load_id, new if good + bad or not new.isEmpty() else None, [raw, quarantine])
+    loaded = raw.read_load(load_id).count() if stopped else good
+    log.info("%s: checked %d, loaded %d, rejected %d", raw.spec.name, good + bad, loaded, bad)
 
-    def held_by(table: Table, time: str) -> DataFrame:
-        delivered = feed.select("feed_id", F.col("received_at").alias(time))
-        return table.read().where(in_range).join(delivered, delivered.columns, "left_semi")
 
-    stored = held_by(raw, "created_at").select(raw.columns)
-    reasons = held_by(quarantine, "received_at").select(*lineage, "reject_reason")
+def _receipt(delivered: DataFrame, route: FeedRoute, warehouse: Warehouse) -> DataFrame:
+    raw, quarantine = warehouse.table(route.accepted), warehouse.table(route.rejected)
+    as_stored = delivered.withColumnRenamed("received_at", "created_at")
+    stored = raw.read().join(as_stored, as_stored.columns, "left_semi").select(raw.columns)
+    rejected = quarantine.read().join(delivered, delivered.columns, "left_semi")
+    reasons = rejected.select(*_lineage(raw), "reject_reason")
     return stored.unionByName(reasons, allowMissingColumns=True)
+
+
+def _lineage(raw: Table) -> list[str]:
+    return [name for name in raw_layer.LINEAGE if name in raw.columns]

@@ -5,26 +5,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.parsing import csv_fields
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.schemas import CUSTOMER_TEXT
 
 
-def text_records(spark: SparkSession, folder: str) -> DataFrame:
-    """One record per line, received when its file was last written.
+def text_records(spark: SparkSession, folder: str, files: list[str] | None = None) -> DataFrame:
+    """One record per line of all or some `files`, received when its file was last written.
 
-    `feed_id` is a hash of the file's name and the line, so it stays the same however files are
-    split among tasks or joined by others. Equal lines of one file share it, and all count.
+    `feed_id` is a hash of the file's path within the folder, the line, and which occurrence of that
+    line it is. So it stays the same when a file is touched, extended, or split among tasks.
     """
-    return spark.read.text(folder).select(
-        F.xxhash64("_metadata.file_name", "value").alias("feed_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value").alias("body"),
+    lines = spark.read.text(folder if files is None else files, recursiveFileLookup=True)
+    depth = len(Folder(spark, folder).qualified().path.replace("//", "/").split("/"))
+    path = F.split(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), "/+")
+    within = F.array_join(F.slice(path, F.least(F.lit(depth + 1), F.size(path)), F.size(path)), "/")
+    received_at = F.col("_metadata.file_modification_time").alias("received_at")
+    return (
+        lines.groupBy(within.alias("file_name"), received_at, F.col("value").alias("body"))
+        .count()
+        .withColumn("occurrence", F.explode(F.sequence(F.lit(1), "count")))
+        .select(
+            F.xxhash64("file_name", "body", "occurrence").alias("feed_id"),
+            "file_name",
+            "received_at",
+            "body",
+        )
     )
 
 
-def customer_records(spark: SparkSession, folder: str) -> DataFrame:
-    """CSV lines split into the customer fields, all null for a line that can't be split."""
+def with_customer_fields(records: DataFrame) -> DataFrame:
+    """Give customer records both a CSV `body` and its fields, whichever of the two they came with.
+
+    The fields are all null for a line that can't be split; the body is null if there never was one.
+    """
+    if "body" not in records.columns:
+        return records.withColumn("body", F.lit(None).cast("string"))
     names = StructType.fromDDL(CUSTOMER_TEXT).fieldNames()
-    split = text_records(spark, folder).withColumn("fields", csv_fields(F.col("body"), len(names)))
+    split = records.withColumn("fields", csv_fields(F.col("body"), len(names)))
     fields = {name: F.col("fields")[index] for index, name in enumerate(names)}
     return split.withColumns(fields).drop("fields")

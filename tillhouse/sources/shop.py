@@ -37,6 +37,13 @@ class Shop:
         """One input table, with exactly its declared columns."""
         return self._scan(name).select(_column_names(name))
 
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
+    def rows_in(self, name: str, files: list[str]) -> DataFrame:
+        """The rows of some of a table's files."""
+        return self.spark.read.schema(INPUT_TABLES[name]).parquet(*files)
+
     def orders_placed(self, first: date, last: date) -> DataFrame:
         """The order rows of the UTC dates `first` through `last`.
 
@@ -62,7 +69,7 @@ class Shop:
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def _scan(self, name: str) -> DataFrame:
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
 
 
 def _column_names(table: str) -> list[str]:
