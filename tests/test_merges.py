@@ -1,6 +1,7 @@
 """Tables that are maintained batch by batch end up the same whatever the batches."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,9 +9,15 @@ from pyspark.sql import functions as F
 from tests.support.comparison import assert_same_rows, sql_rows, values
 from tests.support.runs import data_files, stopped
 from tests.support.shops import ShopFolder, at, line, order
-from tests.support.tangle import tangle
+from tests.support.tangle import tangle, tangled_tables
 from tillhouse.definitions import sql_definition
-from tillhouse.ingest.merges import CURRENT_ORDERS, merge_customers, merge_order_items, merge_orders
+from tillhouse.ingest.merges import (
+    CURRENT_CUSTOMERS,
+    CURRENT_ORDERS,
+    merge_customers,
+    merge_order_items,
+    merge_orders,
+)
 from tillhouse.sales.incremental import (
     CURRENT_DAILY_SALES,
     ORDER_STATES,
@@ -18,6 +25,8 @@ from tillhouse.sales.incremental import (
     daily_sales_incremental,
 )
 from tillhouse.sources.shop import Shop
+from tillhouse.streaming.alerts import AMOUNT_HISTORIES, stream_order_alerts
+from tillhouse.streaming.customers import CUSTOMER_TOTALS, NEWEST_ORDERS, stream_customer_state
 
 
 def test_a_moved_order_leaves_its_month_even_if_the_merge_is_interrupted(spark, shop, warehouse):
@@ -51,6 +60,41 @@ def test_repeated_and_older_batches_change_nothing(spark, shop, warehouse, tmp_p
     assert values(items, "product_id") == ["listed twice"] * 2
 
 
+@pytest.mark.parametrize(
+    ("merge", "table"), [(merge_customers, "raw_customers"), (merge_orders, "raw_orders")]
+)
+def test_three_batches_in_any_order_give_the_rows_of_one(spark, shop, warehouse, merge, table):
+    rows = sorted(tangled_tables(seed=1)[table], key=lambda row: row["created_at"])
+    shop.land(table, rows)
+    for number in range(3):
+        batch = ShopFolder(Path(shop.path, str(number)))
+        batch.land(table, rows[number::3])
+        merged = merge(spark, batch.path, warehouse)
+    assert_same_rows(merged, sql_rows(sql_definition(merge), shop.path))
+
+
+@pytest.mark.parametrize(
+    ("job", "specs"),
+    [
+        (merge_customers, [CURRENT_CUSTOMERS]),
+        (stream_customer_state, [CUSTOMER_TOTALS, NEWEST_ORDERS]),
+        (stream_order_alerts, [AMOUNT_HISTORIES]),
+    ],
+)
+def test_a_batch_of_a_hundred_customers_only_adds_its_own_rows(spark, shop, warehouse, job, specs):
+    def stored_after(customers: int, day: str) -> tuple[set, int]:
+        ids = [str(number) for number in range(customers)]
+        shop.land("raw_customers", [{"customer_id": c, "created_at": at(day)} for c in ids])
+        shop.land("raw_orders", [order(day + c, day, customer_id=c) for c in ids])
+        job(spark, shop.path, warehouse)
+        files = {file for spec in specs for file in data_files(warehouse, spec)}
+        return files, sum(warehouse.read(spec).count() for spec in specs)
+
+    old_files, old_rows = stored_after(2_000, "2025-01-01")
+    files, rows = stored_after(100, "2025-12-01")
+    assert old_files < files and 100 <= rows - old_rows <= 200
+
+
 @pytest.mark.parametrize("dying", [CURRENT_DAILY_SALES, ORDER_STATES], ids=lambda spec: spec.name)
 def test_late_changes_correct_their_days_after_a_stop(spark, shop, warehouse, dying):
     placed = {"cancelled": "2025-01-10", "moved": "2025-02-10", "still": "2025-04-10"}
@@ -69,13 +113,19 @@ def test_late_changes_correct_their_days_after_a_stop(spark, shop, warehouse, dy
 
 
 def test_lines_count_when_their_table_lags_or_a_load_lands_in_parts(spark, shop, warehouse):
-    sales, source = IncrementalDailySales(warehouse), Shop(spark, shop.path)
     shop.land("raw_orders", [order("early", "2025-12-10"), order("late", "2025-12-20")])
     for quantity in (1, 2):
         shop.land("raw_order_items", [line("early", quantity=quantity, loaded="2025-12-10")])
-        sales.advance(source.orders(), source.items())
-    assert values(sales.days.read(), "total_items_sold") == [3]
-    assert sales.applied_through()["items"] == at("2025-12-10").timestamp() * 10**6
+        days = daily_sales_incremental(spark, shop.path, warehouse)
+    assert values(days, "total_items_sold") == [3]
+
+
+def test_a_file_that_lands_after_newer_ones_reaches_daily_sales(spark, shop, warehouse):
+    for day in ("2025-12-20", "2025-12-19"):
+        shop.land("raw_orders", [order(day, day)])
+        shop.land("raw_order_items", [line(day, loaded=day)])
+        days = daily_sales_incremental(spark, shop.path, warehouse)
+    assert values(days, "date") == [date(2025, 12, 19), date(2025, 12, 20)]
 
 
 def test_batches_in_any_order_add_up_to_the_full_computation(spark, shop, warehouse):

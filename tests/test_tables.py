@@ -8,7 +8,8 @@ from unittest.mock import Mock
 import pytest
 
 from tests.support.comparison import values
-from tests.support.runs import assert_files_sorted, data_files, stopped, table_path
+from tests.support.runs import assert_files_sorted, data_files, settings, stopped, table_path
+from tillhouse.sources import revisions
 from tillhouse.sources.scratch import checkpointed, scratch_folder, shared_dir
 from tillhouse.sources.tables import TableSpec, by_month_of_date
 from tillhouse.sources.warehouse import Warehouse
@@ -68,6 +69,30 @@ def test_a_rewrite_that_stops_after_dropping_a_partition_loses_no_rows(warehouse
     assert values(warehouse.table(MONTHLY).read(), "key") == [1, 2]
 
 
+def test_revisions_replace_and_delete_keys_and_get_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(revisions, "FOLD_EVERY", 3)
+    columns = "customer_id string, points int"
+    spec = revisions.revisions_of("points", columns)
+    warehouse = Warehouse(spark, str(tmp_path), "revised")
+    with settings(spark, {revisions.BUCKETS_SETTING: "2"}):
+        revisions.RevisedTable(warehouse, spec).offer_view()
+    table = revisions.RevisedTable(warehouse, spec)
+
+    def revise(points: int, customers: str, deleted: str = "") -> list:
+        rows, gone = ([(c, points) for c in some] for some in (customers, deleted))
+        table.revise(spark.createDataFrame(rows, columns), spark.createDataFrame(gone, columns))
+        return values(spark.table("revised.points"), "customer_id", "points")
+
+    revise(1, "aabc")
+    with stopped(spec, "_record"):
+        revise(2, "a", deleted="ab")
+    assert values(table.read(), "points") == [1] * 4
+    assert revise(2, "a", deleted="ab") == [("a", 2), ("c", 1)]
+    assert revise(3, "b") == [("a", 2), ("b", 3), ("c", 1)]
+    assert len(buckets := values(warehouse.read(spec), "customer_bucket")) == 3 and max(buckets) < 2
+    assert revise(4, "c") == [("a", 2), ("b", 3), ("c", 4)]
+
+
 def test_tables_of_a_database_stay_current_for_sql(spark, tmp_path, rows):
     warehouse = Warehouse(spark, str(tmp_path / "a shop's warehouse"), "declared")
     for key in (1, 2):

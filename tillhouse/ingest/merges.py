@@ -9,27 +9,28 @@ then merges the rest. From then on it merges everything that it is given.
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.facts import newest_loads
 from tillhouse.functions.dates import midnight
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, matching
 from tillhouse.operators.versions import newer_than_stored, newest, old_and_new
 from tillhouse.settings import DEFAULT_RUN_DATE, months_before
 from tillhouse.sources import schemas
+from tillhouse.sources.revisions import RevisedTable, revisions_of
+from tillhouse.sources.scratch import checkpointed
 from tillhouse.sources.shop import Shop
-from tillhouse.sources.tables import CUSTOMER_BUCKET, ORDER_MONTH, Table, TableSpec, by_month
+from tillhouse.sources.tables import ORDER_MONTH, Table, TableSpec, by_month
 from tillhouse.sources.warehouse import Warehouse, scratch_warehouse
 
-# `change` is 'kept' for a row of the starting table, else what its last merge did.
-CURRENT_CUSTOMERS = TableSpec(
-    "current_customers",
-    f"{schemas.RAW_CUSTOMERS}, change string",
-    sort_by=("customer_id",),
-    partition=CUSTOMER_BUCKET,
-)
+START = "start"
+
+# `change` is 'kept' for a key with versions only before the cut, 'inserted' for one with versions
+# only from the cut on, and 'updated' for one with both.
+CURRENT_CUSTOMERS = revisions_of("current_customers", f"{schemas.RAW_CUSTOMERS}, change string")
 CURRENT_ORDERS = TableSpec(
     "current_orders",
     f"{schemas.RAW_ORDERS}, change string",
@@ -51,11 +52,15 @@ def merge_customers(
     cut: date = months_before(DEFAULT_RUN_DATE, 6),
 ) -> DataFrame:
     """Upsert customer versions into current_customers, which has one row per customer."""
-    table = (warehouse or scratch_warehouse(spark)).table(CURRENT_CUSTOMERS)
-    customers = Shop(spark, source_dir).customers()
-    batch = _start(table, customers, cut, lambda rows: _kept(rows, "customer_id"))
-    merge_versions(table, batch, "customer_id")
-    return table.read()
+    table = RevisedTable(warehouse or scratch_warehouse(spark), CURRENT_CUSTOMERS)
+    batch = Shop(spark, source_dir).customers()
+    if not table.has_applied(START):
+        table.revise(_kept(batch.where(_is_before(cut)), "customer_id"), change_id=START)
+        batch = batch.where(~_is_before(cut))
+    changes = _changes(batch, table.rows_of, "customer_id", cut)
+    if not changes.isEmpty():
+        table.revise(changes)
+    return table.offer_view()
 
 
 def merge_orders(
@@ -66,10 +71,13 @@ def merge_orders(
 ) -> DataFrame:
     """Upsert reloaded, amended and late orders into current_orders, one row per order."""
     table = (warehouse or scratch_warehouse(spark)).table(CURRENT_ORDERS)
-    orders = Shop(spark, source_dir).orders()
-    batch = _start(table, orders, cut, lambda rows: _kept(rows, "order_id"))
-    merge_versions(table, batch, "order_id")
-    return table.stored().select(*orders.columns, ORDER_MONTH.name, "change")
+    batch = Shop(spark, source_dir).orders()
+    if not table.has_applied(START):
+        table.replace(_kept(batch.where(_is_before(cut)), "order_id"), START)
+        batch = batch.where(~_is_before(cut))
+    changes = _changes(batch, partial(matching, table.read()), "order_id", cut, "order_date")
+    table.upsert(changes, old_and_new(changes), on=["order_id"])
+    return table.stored().select(*batch.columns, ORDER_MONTH.name, "change")
 
 
 def merge_order_items(
@@ -80,33 +88,56 @@ def merge_order_items(
 ) -> DataFrame:
     """Replace the lines of reloaded orders as a whole in current_order_items."""
     table = (warehouse or scratch_warehouse(spark)).table(CURRENT_ORDER_ITEMS)
-    items = Shop(spark, source_dir).items()
-    merge_loads(table, _start(table, items, cut, lambda rows: _lines_of(rows, newest_loads(rows))))
+    batch = Shop(spark, source_dir).items()
+    if not table.has_applied(START):
+        early = batch.where(_is_before(cut))
+        table.replace(_lines_of(early, newest_loads(early)), START)
+        batch = batch.where(~_is_before(cut))
+    merge_loads(table, batch)
     return table.read()
 
 
-def merge_versions(table: Table, batch: DataFrame, key: str) -> None:
-    """Upsert by `key`. Only partitions that a changed row leaves or enters are rewritten."""
-    changes = newer_than_stored(newest(batch, key), table.read(), key)
-    label = F.when(F.isnull("stored"), "inserted").otherwise("updated")
-    table.upsert(changes.withColumn("change", label), old_and_new(changes), on=[key])
-
-
 def merge_loads(table: Table, batch: DataFrame) -> None:
     """Upsert item rows, which have no key: the rows of an order's load stand or fall together."""
-    changes = newer_than_stored(newest_loads(batch), newest_loads(table.read()), "order_id")
+    loads = checkpointed(newest_loads(batch))
+    stored = newest_loads(matching(table.read(), loads.select("order_id")))
+    changes = newer_than_stored(loads, stored, "order_id")
     table.upsert(_lines_of(batch, changes), old_and_new(changes), on=["order_id"])
 
 
-def _start(
-    table: Table, rows: DataFrame, cut: date, collapse: Callable[[DataFrame], DataFrame]
+def _changes(
+    batch: DataFrame,
+    stored_of: Callable[[DataFrame], DataFrame],
+    key: str,
+    cut: date,
+    *placing: str,
 ) -> DataFrame:
-    """Write the starting table if there is none, and return the rows still to be merged."""
-    if table.has_applied("start"):
-        return rows
-    is_early = F.col("created_at") < midnight(cut)
-    table.replace(collapse(rows.where(is_early)), "start")
-    return rows.where(~is_early)
+    """The rows to write, each with the key, version and `placing` columns of the one it replaces.
+
+    Only those few columns are read to compare a batch with the table. Whole stored rows are needed
+    just where a version from before the cut comes late and changes nothing but the label.
+    """
+    has_early = batch.groupBy(key).agg(F.max(_is_before(cut)).alias("has_early"))
+    incoming = checkpointed(newest(batch, key).join(has_early, key))
+    summary = F.struct(key, "created_at", "change", *placing).alias("stored")
+    stored = stored_of(incoming.select(key)).select(key, summary)
+
+    was = F.col("stored.change")
+    before, after = F.col("has_early") | (was != "inserted"), ~_is_before(cut) | (was != "kept")
+    label = F.when(before & after, "updated").when(before, "kept").otherwise("inserted")
+    is_newer = F.isnull("stored") | (F.col("created_at") > F.col("stored.created_at"))
+    compared = incoming.join(stored, key, "left").withColumn("change", label).drop("has_early")
+    changed = checkpointed(compared.where(is_newer | (F.col("change") != was)))
+
+    relabelled = changed.where(~is_newer).select(key, "change", "stored")
+    if relabelled.isEmpty():
+        return changed
+    unchanged = stored_of(relabelled.select(key)).drop("change").join(relabelled, key)
+    return changed.where(is_newer).unionByName(checkpointed(unchanged))
+
+
+def _is_before(cut: date) -> Column:
+    return F.col("created_at") < midnight(cut)
 
 
 def _kept(rows: DataFrame, key: str) -> DataFrame:

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import matching
 from tillhouse.sources.scratch import checkpointed
 
 
@@ -38,16 +37,15 @@ def newer_than_stored(
 ) -> DataFrame:
     """The incoming rows that are new or newer, each with the row it replaces in a struct `stored`.
 
-    Both sides have one row per key. `stored` is null for a key that wasn't there before.
+    Both sides have one row per key. `stored` is null for a key that wasn't there before. Pass only
+    the stored rows of the incoming keys, in the few columns that are needed.
     """
-    incoming = checkpointed(incoming)
-    held = matching(stored, incoming.select(key))
-    held = held.select(key, F.struct(*incoming.columns).alias("stored"))
+    held = stored.select(key, F.struct(*stored.columns).alias("stored"))
     is_newer = F.isnull("stored") | (F.col(version) > F.col("stored")[version])
     return checkpointed(incoming.join(held, key, "left").where(is_newer))
 
 
 def old_and_new(changes: DataFrame) -> DataFrame:
-    """Both sides of `newer_than_stored` as plain rows: everything that the changes affect."""
+    """Both sides of `newer_than_stored` in the stored columns: all that the changes affect."""
     replaced = changes.where(F.isnotnull("stored")).select("stored.*")
-    return changes.drop("stored").unionByName(replaced)
+    return changes.select(replaced.columns).union(replaced)

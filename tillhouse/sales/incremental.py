@@ -15,6 +15,7 @@ from tillhouse.operators.joins import broadcast_if_small, matching
 from tillhouse.operators.versions import newest
 from tillhouse.sales.daily import DAILY_SALES
 from tillhouse.settings import DEFAULT_RUN_DATE, months_before
+from tillhouse.sources.arrivals import Arrivals
 from tillhouse.sources.scratch import checkpointed
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.tables import Partitioning, TableSpec, by_month_of_date
@@ -48,46 +49,35 @@ def daily_sales_incremental(
 
     An empty warehouse is first filled from the rows loaded before `cut`.
     """
-    shop = Shop(spark, source_dir)
-    orders, items = shop.orders(), shop.items()
     sales = IncrementalDailySales(warehouse or scratch_warehouse(spark))
-    if not sales.applied_through():
-        is_early = F.col("created_at") < midnight(cut)
-        sales.advance(orders.where(is_early), items.where(is_early))
-    sales.advance(orders, items)
+    sales.advance(Shop(spark, source_dir), cut)
     return sales.days.read()
 
 
 class IncrementalDailySales:
-    """Applies raw rows to the daily table and remembers how far it has come."""
+    """Applies raw rows to the daily table and remembers which files it has applied."""
 
     def __init__(self, warehouse: Warehouse):
         self.days = warehouse.table(CURRENT_DAILY_SALES)
         self._states = warehouse.table(ORDER_STATES)
         self._progress = warehouse.progress(CURRENT_DAILY_SALES.name)
 
-    def applied_through(self) -> dict[str, int]:
-        """The greatest `created_at` applied of 'orders' and 'items', in microseconds since 1970.
-
-        The two tables are loaded separately, so either may be ahead.
-        """
-        notes = self._progress.notes()
-        return self._progress.read_note(notes[-1]) if notes else {}
-
-    def advance(self, orders: DataFrame, items: DataFrame) -> None:
-        """Apply the rows of the two raw tables that were loaded since the last call."""
-        marks, due = self.applied_through(), {"orders": orders, "items": items}
-        for name, mark in marks.items():
-            # The last instant is read again, as more of its rows may have landed since.
-            due[name] = due[name].where(F.col("created_at") >= F.timestamp_micros(F.lit(mark)))
-        self.apply(**due)
-
-        for name, rows in due.items():
-            (reached,) = rows.agg(F.unix_micros(F.max("created_at"))).first()
-            if reached is not None:
-                marks[name] = reached
-        self._progress.write_note(f"{len(self._progress.notes()):09d}", marks)
-        log.info("daily sales include the rows loaded through %s", marks)
+    def advance(self, shop: Shop, cut: date) -> None:
+        """Apply the files of the two raw tables that have landed since the last call."""
+        names = "raw_orders", "raw_order_items"
+        arrivals = [Arrivals(shop.path(name), self._progress / name) for name in names]
+        orders, items = (shop.rows_in(name, new.paths) for name, new in zip(names, arrivals))
+        if (self._progress / "raw_order_items").notes():
+            items = _whole_loads(items, shop.items())
+        if not self._progress.notes():
+            is_early = F.col("created_at") < midnight(cut)
+            self.apply(orders.where(is_early), items.where(is_early))
+            self._progress.write_note("started", {"cut": cut.isoformat()})
+            orders, items = orders.where(~is_early), items.where(~is_early)
+        self.apply(orders, items)
+        for name, new in zip(names, arrivals):
+            new.note()
+            log.info("daily sales now include %d more files of %s", len(new.paths), name)
 
     def apply(self, orders: DataFrame, items: DataFrame) -> None:
         """Apply one batch. Batches may repeat or come in any order, but mustn't split a load."""
@@ -119,7 +109,10 @@ class IncrementalDailySales:
         batch = checkpointed(versions.join(loads, "order_id", "full"))
 
         state, old = F.struct(*self._states.columns), F.col("old")
-        known = matching(self._states.read(), batch.select("order_id"))
+        # Two columns tell in which months the orders stand. Only there are whole rows read.
+        ids = batch.select("order_id")
+        months = self._states.partitions_of(matching(self._states.read(), ids))
+        known = matching(self._states.read(months), ids)
 
         def newer(version: str, name: str) -> Column:
             is_current = old[version].isNull() | (F.col(version) >= old[version])
@@ -138,6 +131,15 @@ class IncrementalDailySales:
         )
 
 
+def _whole_loads(some_rows: DataFrame, items: DataFrame) -> DataFrame:
+    """All rows of the loads to which `some_rows` belong, since a load may land in several files."""
+    instants = F.unix_micros("created_at")
+    span = some_rows.agg(F.min(instants), F.max(instants)).first()
+    first, last = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in span)
+    loads = some_rows.select("order_id", "created_at").distinct()
+    return matching(items.where(F.col("created_at").between(first, last)), loads)
+
+
 def _summarise(states: DataFrame) -> DataFrame:
     counted = states.where(F.col("is_completed") & F.col("units").isNotNull())
     return counted.groupBy("date").agg(

@@ -53,7 +53,6 @@ def by_hash(name: str, key: str, buckets: int) -> Partitioning:
 
 
 ORDER_MONTH = by_month("order_month", "order_date")
-CUSTOMER_BUCKET = by_hash("customer_bucket", "customer_id", 16)
 
 
 @dataclass(frozen=True)
@@ -112,14 +111,19 @@ class Table:
         return self.stored().where(F.col(LOAD_ID) == load_id).select(self.columns)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions in which `rows` belong."""
-        values = rows.select(self.spec.partition.value().cast("string")).distinct()
+        """The partitions in which `rows` belong. A table that has no others is divided by load."""
+        partition = self.spec.partition.value() if self.spec.partition else F.col(LOAD_ID)
+        values = rows.select(partition.cast("string")).distinct()
         return sorted(value for (value,) in values.collect())
 
     def has_applied(self, change_id: str) -> bool:
         """Whether the load or other change of that name is complete."""
         return self._applied.read_note(change_id) is not None
 
+    def changes_applied(self) -> int:
+        """How many loads and other changes are complete."""
+        return len(self._applied.notes())
+
     def replace(self, rows: DataFrame, change_id: str | None = None) -> None:
         """Replace the whole content with `rows`, which must not be read from this table."""
         self._overwrite(self._conform(rows), "static")
@@ -209,7 +213,8 @@ class Table:
         return {value for column, _, value in folders if column in self.spec.partition_columns}
 
     def _partition_path(self, value: str) -> str:
-        return f"{self.folder.path}/{self.spec.partition.name}={value}"
+        outer, *_ = self.spec.partition_columns
+        return f"{self.folder.path}/{outer}={value}"
 
     def _record(self, change_id: str | None) -> None:
         if change_id:

@@ -14,11 +14,12 @@ from tillhouse.facts import PROCESSING, without_guests
 from tillhouse.functions.dates import SECONDS_PER_HOUR, shifted, time_slot
 from tillhouse.functions.moments import MOMENT_COLUMNS, Moments, moment_sums, z_score
 from tillhouse.functions.money import cents
-from tillhouse.operators.joins import lookup, matching
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.running import running_totals
+from tillhouse.sources.revisions import RevisedTable, revisions_of
 from tillhouse.sources.scratch import checkpointed
 from tillhouse.sources.shop import Shop
-from tillhouse.sources.tables import CUSTOMER_BUCKET, TableSpec, by_month
+from tillhouse.sources.tables import TableSpec, by_month
 from tillhouse.sources.warehouse import Warehouse, scratch_warehouse
 from tillhouse.streaming.runner import CATCH_UP, Pace, first_arrivals, run_stream
 
@@ -35,12 +36,10 @@ AMOUNT_ALERTS = TableSpec(
 
 # At most two rows per customer: the orders of their latest instant, which the next batch may
 # still share and must then not see, and all orders before it.
-AMOUNT_HISTORIES = TableSpec(
+AMOUNT_HISTORIES = revisions_of(
     "stg_amount_histories",
     """customer_id string, created_at timestamp, value_count bigint, value_sum decimal(38,0),
     square_sum decimal(38,0)""",
-    sort_by=("customer_id",),
-    partition=CUSTOMER_BUCKET,
 )
 
 TIMER_COLUMNS = """order_id string, customer_id string, total_amount decimal(10,2),
@@ -65,16 +64,15 @@ def stream_order_alerts(
 ) -> DataFrame:
     """Alert on arrival when an order's amount is far from the same customer's earlier orders."""
     warehouse = warehouse or scratch_warehouse(spark)
-    alerts, histories = warehouse.table(AMOUNT_ALERTS), warehouse.table(AMOUNT_HISTORIES)
+    alerts, histories = warehouse.table(AMOUNT_ALERTS), RevisedTable(warehouse, AMOUNT_HISTORIES)
 
     def score(batch: DataFrame, batch_name: str) -> None:
         if histories.has_applied(batch_name):
             return
         customers = checkpointed(batch.select("customer_id").distinct())
-        known = matching(histories.read(histories.partitions_of(customers)), customers)
-        steps = checkpointed(history_steps(batch, known))
+        steps = checkpointed(history_steps(batch, histories.rows_of(customers)))
         alerts.append(unusual_for_customer(batch, steps, threshold), batch_name)
-        histories.upsert(folded_histories(steps), customers, ["customer_id"], batch_name)
+        histories.revise(folded_histories(steps), change_id=batch_name)
 
     orders = Shop(spark, source_dir).stream("raw_orders", pace.files_per_batch)
     arrivals = without_guests(first_arrivals(orders, "customer_id", "total_amount"))

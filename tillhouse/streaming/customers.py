@@ -7,28 +7,23 @@ from pyspark.sql import functions as F
 
 from tillhouse.customers.segments import days_since, segment
 from tillhouse.facts import completed, purchase_totals, without_guests
-from tillhouse.operators.joins import matching
 from tillhouse.operators.versions import newer_than_stored, newest, old_and_new
 from tillhouse.settings import DEFAULT_RUN_DATE
+from tillhouse.sources.revisions import RevisedTable, revisions_of
 from tillhouse.sources.scratch import checkpointed
 from tillhouse.sources.shop import Shop
-from tillhouse.sources.tables import CUSTOMER_BUCKET, ORDER_MONTH, Table, TableSpec
 from tillhouse.sources.warehouse import Warehouse, scratch_warehouse
 from tillhouse.streaming.runner import CATCH_UP, Pace, run_stream
 
-CUSTOMER_TOTALS = TableSpec(
+CUSTOMER_TOTALS = revisions_of(
     "live_customer_totals",
     "customer_id string, total_orders bigint, total_spent decimal(18,2), last_order_date date",
-    sort_by=("customer_id",),
-    partition=CUSTOMER_BUCKET,
 )
 
-NEWEST_ORDERS = TableSpec(
+NEWEST_ORDERS = revisions_of(
     "stg_newest_orders",
     """order_id string, customer_id string, order_date timestamp, status string,
     total_amount decimal(10,2), discount_amount decimal(10,2), created_at timestamp""",
-    sort_by=("customer_id",),
-    partition=ORDER_MONTH,
 )
 
 
@@ -44,29 +39,41 @@ def stream_customer_state(
     A segment changes as days pass, also without orders, so it is worked out on reading.
     """
     warehouse = warehouse or scratch_warehouse(spark)
-    totals, orders = warehouse.table(CUSTOMER_TOTALS), warehouse.table(NEWEST_ORDERS)
+    totals = RevisedTable(warehouse, CUSTOMER_TOTALS)
+    orders = RevisedTable(warehouse, NEWEST_ORDERS, ["customer_id", "order_id"])
     stream = Shop(spark, source_dir).stream("raw_orders", pace.files_per_batch)
 
-    def apply_batch(batch: DataFrame, _name: str) -> None:
-        apply_order_versions(batch, orders, totals)
+    def apply_batch(batch: DataFrame, batch_name: str) -> None:
+        apply_order_versions(batch, batch_name, orders, totals)
 
-    run_stream(stream.select(orders.columns), totals.spec.name, warehouse, pace, apply_batch)
+    run_stream(stream.select(orders.columns), totals.name, warehouse, pace, apply_batch)
     recency = days_since("last_order_date", run_date)
-    return totals.read().withColumn("customer_segment", segment(recency, F.col("total_orders")))
+    segments = segment(recency, F.col("total_orders"))
+    return totals.offer_view().withColumn("customer_segment", segments)
 
 
-def apply_order_versions(batch: DataFrame, orders: Table, totals: Table) -> None:
-    """Recount the customers who gain or lose an order, deleting those left without any."""
-    changes = newer_than_stored(newest(batch, "order_id"), orders.read(), "order_id")
+def apply_order_versions(
+    batch: DataFrame, batch_name: str, orders: RevisedTable, totals: RevisedTable
+) -> None:
+    """Recount the customers who gain or lose an order, deleting those left without any.
+
+    Orders are stored by customer. Their previous owners are found from the key and version columns
+    alone, and other columns are read only in the buckets of the customers who are recounted.
+    """
+    incoming = checkpointed(newest(batch, "order_id"))
+    stored = orders.rows_of(incoming.select("order_id"))
+    changes = newer_than_stored(
+        incoming, stored.select("order_id", "customer_id", "created_at"), "order_id"
+    )
     touched = old_and_new(changes)
     customers = checkpointed(without_guests(touched).select("customer_id").distinct())
     their_orders = (
-        matching(orders.read(), customers)
+        orders.rows_of(customers)
         .join(changes, "order_id", "left_anti")
         .unionByName(changes.drop("stored"))
     )
     # The totals go first: once the orders are replaced, their previous owners are forgotten,
     # and a repeat of the batch after a stop between the two writes couldn't recount them.
-    recounted = purchase_totals(without_guests(completed(their_orders)))
-    totals.upsert(recounted, customers, on=["customer_id"])
-    orders.upsert(changes, touched, on=["order_id"])
+    recounted = checkpointed(purchase_totals(without_guests(completed(their_orders))))
+    totals.revise(recounted, customers, batch_name)
+    orders.revise(changes, touched, batch_name)

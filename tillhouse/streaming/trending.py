@@ -46,7 +46,7 @@ def stream_trending_products(
     lists, sightings = warehouse.table(TRENDING_PRODUCTS), warehouse.table(SIGHTINGS)
 
     def refresh(batch: DataFrame, batch_name: str) -> None:
-        sightings.append(batch, batch_name)
+        sightings.append(batch.distinct(), batch_name)
         days = checkpointed(batch.select("day").distinct())
         changed = _days_around(days, WINDOW_DAYS - 1, 0).toDF("window_start")
         needed = _days_around(days, WINDOW_DAYS - 1, WINDOW_DAYS - 1)
