@@ -23,6 +23,8 @@ from tillhouse.products.mart import PRODUCT_MART, product_performance
 from tillhouse.sales.daily import DAILY_SALES, daily_sales
 from tillhouse.sources.warehouse import Warehouse
 
+NEW_YEAR = date(2026, 1, 1)
+
 
 def test_steps_are_retried_twice_and_block_only_later_stages(warehouse):
     calls = Counter()
@@ -51,12 +53,12 @@ def test_a_run_stopped_again_and_again_ends_with_the_right_tables(spark, shop, t
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), "restarted")
     for spec, method in ((RAW_ORDERS, "_record"), (DAILY_SALES, "replace")):
         with stopped(spec, method):
-            daily_warehouse_run(spark, shop.path, warehouse, retries=0)
+            daily_warehouse_run(spark, shop.path, warehouse, NEW_YEAR, retries=0)
         assert spark.table(f"restarted.{PRODUCT_MART.name}").isEmpty()
     with stopped(PRODUCT_MART):
-        daily_warehouse_run(spark, shop.path, warehouse, retries=0)
+        daily_warehouse_run(spark, shop.path, warehouse, NEW_YEAR, retries=0)
 
-    counts = daily_warehouse_run(spark, shop.path, warehouse)
+    counts = daily_warehouse_run(spark, shop.path, warehouse, NEW_YEAR)
     assert_same_rows(counts, sql_rows(sql_definition(daily_warehouse_run), shop.path))
     marts = {
         DAILY_SALES: daily_sales,
@@ -84,14 +86,28 @@ def test_the_next_day_builds_on_earlier_deliveries(spark, shop, tmp_path):
 
 def test_a_feed_run_takes_each_record_of_a_growing_feed_into_the_marts_once(spark, shop, warehouse):
     items = [{"product_id": "p", "quantity": 3, "unit_price": 2, "total_price": 6}]
-    for day in (1, 2):
-        bodies = [document(order_id=str(day), items=items), "made-up junk"]
-        shop.land("order_feed", records(bodies, first_id=10 * day))
-        daily_feed_run(spark, shop.path, warehouse, date(2026, 1, day))
+    for call in (1, 2):
+        bodies = [document(order_id=str(call), items=items), "made-up junk"]
+        shop.land("order_feed", records(bodies, first_id=10 * call))
+        daily_feed_run(spark, shop.path, warehouse, NEW_YEAR)
     columns = ("total_orders", "total_revenue", "total_items_sold")
     assert values(warehouse.read(DAILY_SALES), *columns) == [(2, 20, 6)]
 
 
+@pytest.mark.parametrize("run", [daily_warehouse_run, daily_feed_run])
+def test_a_run_on_a_warehouse_must_be_told_its_date(spark, shop, warehouse, run):
+    with pytest.raises(ValueError, match="run_date"):
+        run(spark, shop.path, warehouse)
+
+
+def test_a_trial_run_leaves_no_database(spark, shop):
+    shop.land("raw_orders", [order("o")])
+    databases = spark.catalog.listDatabases()
+    counts = daily_warehouse_run(spark, shop.path)
+    assert spark.catalog.listDatabases() == databases
+    assert ("raw_orders", 1) in values(counts, "table_name", "row_count")
+
+
 def test_repeating_snapshots_adds_no_versions_and_later_loads_alter_none(spark, shop, warehouse):
     shop.land("raw_orders", [order("first", "2025-11-15")])
     customer_snapshots(spark, shop.path, warehouse)

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from tillhouse.jobs import Job, all_jobs, summary
@@ -12,9 +12,9 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import Pace
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and save its result or show the first rows."""
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of `jobs`, by default the warehouse's, and save its result or show the first rows."""
+    parser = _parser(jobs or all_jobs())
     options = vars(parser.parse_args(arguments))
     job, source, output = (options.pop(name) for name in ("job", "source", "output"))
     folder, database = options.pop("warehouse", None), options.pop("database", None)
@@ -36,10 +36,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillhouse", description="Run a job of the warehouse.")
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillhouse", description="Run one job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         purpose = summary(job)
         command = commands.add_parser(name, help=purpose.replace("%", "%%"), description=purpose)
         command.set_defaults(job=job)
@@ -58,7 +58,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         elif isinstance(default, Pace):
             command.add_argument("--files-per-batch", type=int, help="default: all new files")
             command.add_argument("--every", help="keep running at this interval, e.g. '1 minute'")
-        elif isinstance(default, date):
+        elif parameter.annotation in (date, date | None):
             # A scheduled run that fell back on a fixed date would silently repeat that day.
             command.add_argument(flag, type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
         elif default is None:

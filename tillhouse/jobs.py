@@ -4,6 +4,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -30,12 +31,16 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (import_module(f"{__package__}.{name}") for name in JOB_PACKAGES):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in vars(import_module(module.name)).items():
-                if _is_job(member) and member.__module__ == module.name:
-                    jobs[name] = member
+            jobs |= jobs_in(import_module(module.name))
     return jobs
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs that one module defines."""
+    members = vars(module).items()
+    return {name: m for name, m in members if _is_job(m) and m.__module__ == module.__name__}
+
+
 def summary(job: Job) -> str:
     """What a job is for, in one line."""
     return inspect.getdoc(job).splitlines()[0]

@@ -1,10 +1,12 @@
 """The daily run: take the day's delivery into the raw layer and rebuild the marts from it.
 
 Absent tables are created first. Calling a run again for the same date finishes whatever a stopped
-one left open and loads nothing twice.
+one left open and loads nothing twice. A run on a real warehouse must be told its date, since a
+default would make every day look like a repeat of the first.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import date
 from functools import partial, reduce
 from uuid import uuid4
@@ -21,6 +23,7 @@ from tillhouse.plans.stages import Step, run_stages
 from tillhouse.products.mart import PRODUCT_MART, product_performance
 from tillhouse.sales.daily import DAILY_SALES, daily_sales
 from tillhouse.settings import DEFAULT_RUN_DATE
+from tillhouse.sources.scratch import checkpointed
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.tables import TableSpec
 from tillhouse.sources.warehouse import Warehouse, scratch_warehouse
@@ -39,7 +42,7 @@ def daily_warehouse_run(
     spark: SparkSession,
     source_dir: str,
     warehouse: Warehouse | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
     retries: int = 2,
     retry_seconds: float = 5.0,
 ) -> DataFrame:
@@ -47,32 +50,35 @@ def daily_warehouse_run(
 
     `source_dir` holds the delivery for `run_date` as four typed tables.
     """
-    warehouse = warehouse or _trial_warehouse(spark)
+    with _real_or_trial(spark, warehouse, run_date) as (warehouse, run_date):
 
-    def load(spec: TableSpec) -> None:
-        rows = raw_layer.as_raw_rows(Shop(spark, source_dir).table(spec.name))
-        warehouse.table(spec).append(rows, f"delivery-{run_date}")
+        def load(spec: TableSpec) -> None:
+            rows = raw_layer.as_raw_rows(Shop(spark, source_dir).table(spec.name))
+            warehouse.table(spec).append(rows, f"delivery-{run_date}")
 
-    stages = daily_stages(load, warehouse, run_date)
-    return _run(stages, warehouse, f"daily-run-{run_date}", retries, retry_seconds)
+        stages = daily_stages(load, warehouse, run_date)
+        return _run(stages, warehouse, f"daily-run-{run_date}", retries, retry_seconds)
 
 
 def daily_feed_run(
     spark: SparkSession,
     source_dir: str,
     warehouse: Warehouse | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
     retries: int = 2,
     retry_seconds: float = 5.0,
 ) -> DataFrame:
-    """The daily run for untyped feeds: check and load their new records, then build the marts."""
-    warehouse = warehouse or _trial_warehouse(spark)
+    """The daily run for untyped feeds: check and load their new records, then build the marts.
 
-    def load(spec: TableSpec) -> None:
-        FEED_LOADS[spec](spark, source_dir, warehouse)
+    Feeds go on growing and their loads skip what they know, so every call does all the steps.
+    """
+    with _real_or_trial(spark, warehouse, run_date) as (warehouse, run_date):
+
+        def load(spec: TableSpec) -> None:
+            FEED_LOADS[spec](spark, source_dir, warehouse)
 
-    stages = daily_stages(load, warehouse, run_date)
-    return _run(stages, warehouse, f"daily-feed-run-{run_date}", retries, retry_seconds)
+        stages, name = daily_stages(load, warehouse, run_date), f"{run_date}-{uuid4().hex}"
+        return _run(stages, warehouse, f"daily-feed-run-{name}", retries, retry_seconds)
 
 
 def daily_stages(load: Callable[[TableSpec], None], warehouse: Warehouse, run_date: date) -> Stages:
@@ -103,8 +109,21 @@ def _run(
     run_stages(named, warehouse.progress(name), retries, retry_seconds)
 
     counts = (table.read().agg(F.lit(table.spec.name), F.count("*")) for table in tables)
-    return reduce(DataFrame.union, counts).toDF("table_name", "row_count")
-
-
-def _trial_warehouse(spark: SparkSession) -> Warehouse:
-    return scratch_warehouse(spark, database=f"trial_{uuid4().hex}")
+    return checkpointed(reduce(DataFrame.union, counts).toDF("table_name", "row_count"))
+
+
+@contextmanager
+def _real_or_trial(
+    spark: SparkSession, warehouse: Warehouse | None, run_date: date | None
+) -> Iterator[tuple[Warehouse, date]]:
+    """The given warehouse and date, or a new database that is dropped when the trial ends."""
+    if warehouse:
+        if run_date is None:
+            raise ValueError("a run on a warehouse needs its run_date")
+        yield warehouse, run_date
+        return
+    trial = scratch_warehouse(spark, database=f"trial_{uuid4().hex}")
+    try:
+        yield trial, run_date or DEFAULT_RUN_DATE
+    finally:
+        spark.sql(f"DROP DATABASE {trial.database} CASCADE")
