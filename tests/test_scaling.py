@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from tests.support.runs import physical_plan, settings
 from tillhouse.facts import current_lines, current_sales
+from tillhouse.ingest.merges import CURRENT_CUSTOMERS, merge_customers
 from tillhouse.ingest.raw_layer import RAW_ORDERS, as_raw_rows
 from tillhouse.operators.joins import broadcast_if_small, lookup, matching
+from tillhouse.products import mart
 from tillhouse.sales.daily import summarise_days
+from tillhouse.sources.revisions import RevisedTable
 from tillhouse.sources.shop import Shop
 
 AS_IF_LARGE = {
@@ -57,6 +60,20 @@ def test_daily_sales_push_their_filter_down_and_read_two_item_columns(source):
     assert "ReadSchema: struct<order_id:string,quantity:bigint>" in plan
 
 
+def test_the_two_largest_marts_shuffle_no_more_often_than_needed(source, monkeypatch):
+    monkeypatch.setattr(mart, "with_abc_class", lambda products: products)
+    for build, exchanges in ((summarise_days, 4), (mart.classify_products, 6)):
+        assert physical_plan(build(source.orders(), source.items())).count("Exchange ") == exchanges
+
+
+def test_stored_versions_are_looked_up_without_reading_whole_rows(spark, source, warehouse):
+    merge_customers(spark, source.folder, warehouse)
+    one = spark.createDataFrame([source.customers().first()[:1]], "customer_id string")
+    versions = RevisedTable(warehouse, CURRENT_CUSTOMERS).rows_of(one).select("created_at")
+    assert "email" not in physical_plan(versions) and versions.count() == 1
+    assert len({re.search(r"bucket=\d+", file)[0] for file in versions.inputFiles()}) == 1
+
+
 def test_current_lines_read_only_the_columns_in_use(source):
     lines = current_lines(current_sales(source.orders()), source.items()).select("quantity")
     assert not re.search("product_name|payment_method|total_amount", physical_plan(lines))

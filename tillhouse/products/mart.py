@@ -100,7 +100,8 @@ def classify_products(orders: DataFrame, items: DataFrame) -> DataFrame:
 
     An amended order can lie in two months, so distinct orders don't add up from months. Two
     grouping sets get both from one pass over the lines. Texts are grouped by until few rows are
-    left, since Spark would sort all its input to take the `min` of a text.
+    left, since Spark would sort all its input to take the `min` of a text. Those few are then
+    shuffled once, by product, for both of the remaining aggregates.
     """
     texts = ("product_name", "category")
     by_month, by_order = ["product_id", "sale_month", *texts], ["product_id", "order_id"]
@@ -112,6 +113,7 @@ def classify_products(orders: DataFrame, items: DataFrame) -> DataFrame:
         .agg(*sums)
         .groupBy(*by_month)
         .agg(*sums, F.count("order_id").alias("orders"))
+        .repartition("product_id")
         .groupBy("product_id", "sale_month")
         .agg(*sums, *carried)
     )

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.facts import completed
 from tillhouse.functions.money import money_per, money_sum
-from tillhouse.operators.joins import lookup
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.tables import TableSpec
 from tillhouse.sources.warehouse import Warehouse, scratch_warehouse
@@ -42,7 +41,7 @@ def daily_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
 def orders_with_units(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Completed order rows with the `units` of all their item rows; orders without any drop out."""
     units = items.groupBy("order_id").agg(F.sum("quantity").alias("units"))
-    return lookup(completed(orders), units, ["order_id"])
+    return completed(orders).join(units, "order_id")
 
 
 def sales_figures() -> list[Column]:
