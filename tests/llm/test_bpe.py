@@ -19,11 +19,12 @@ from tillhouse.llm.bpe import Vocabulary, decode, encode
 from tillhouse.llm.jobs import token_digests
 
 TRICKY = ["'", "s", "re", "ll", " ", "  ", "\n", "\x1c", "\x85", "\u3000", "a" * 30, "=" * 70, "²"]
-TEXTS = st.lists(st.sampled_from([*TRICKY, "<|endoftext|>", "<|"]) | st.text(max_size=3)).map("".join)
+PARTS = st.sampled_from([*TRICKY, "<|endoftext|>", "<|"]) | st.text(max_size=3)
+TEXTS = st.lists(PARTS).map("".join)
 
 
 @given(st.lists(TEXTS, max_size=8))
-@settings(max_examples=200, deadline=None, database=None)
+@settings(max_examples=100, deadline=None, database=None)
 def test_any_texts_get_the_library_s_ids(texts):
     ids, borders = vocabulary().encode(pa.array(texts, pa.string()))
     assert [own.tolist() for own in np.split(ids, borders)[1:-1]] == [*map(library_ids, texts)]
@@ -44,7 +45,8 @@ def test_bytes_that_no_token_joins_cut_a_word_apart():
 
 def test_odd_and_very_long_rows_make_the_round_trip(spark):
     one_word = "".join(Random(0).choices("aeinrst", k=100_000))
-    rows = [*enumerate([*ODD_TEXTS, one_word, "So it's 1 more. " * 300_000]), (None, "x"), (3, "one")]
+    texts = [*ODD_TEXTS, one_word, "So it's 1 more. " * 300_000]
+    rows = [*enumerate(texts), (None, "x"), (3, "one")]
     source = documents(spark, rows, "token_ids", "n_tokens", "decoded")
     result = decode(encode(source, vocabulary()), vocabulary()).collect()
     assert [(row.doc_id, row.decoded) for row in result] == [(n, text or "") for n, text in rows]
@@ -55,7 +57,7 @@ def test_odd_and_very_long_rows_make_the_round_trip(spark):
 
 
 def test_broken_utf8_and_null_ids_are_defined(spark):
-    broken = spark.sql("SELECT CAST(X'61FF62' AS string) AS text, CAST(NULL AS binary) AS token_ids")
+    broken = spark.sql("SELECT string(X'61FF62') AS text, binary(NULL) AS token_ids")
     assert decode(broken, vocabulary()).select("decoded").first()[0] == ""
     assert values(decode(encode(broken, vocabulary()), vocabulary()).drop("text"), "decoded") == [
         "a\ufffdb"

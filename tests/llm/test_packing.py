@@ -67,6 +67,7 @@ def test_documents_come_back_whole_from_the_sequences(spark):
     for doc_id, text in rows:
         own, ids = [piece for piece in placed if piece.doc_id == doc_id], []
         for piece in own:
-            ids += np.frombuffer(sequences[piece.sequence_id], "<u4", piece.length, 4 * piece.offset).tolist()
+            sequence = np.frombuffer(sequences[piece.sequence_id], "<u4").tolist()
+            ids += sequence[piece.offset : piece.offset + piece.length]
         assert ids == [*library_ids(text), 0] * (2 if doc_id == 3 else 1)
         assert all(piece.length == 32 for piece in own if piece.piece > 0)

@@ -17,7 +17,7 @@ def write_corpus(spark, folder, rows, marks) -> str:
     return str(folder)
 
 
-def test_planted_documents_go_at_their_stage_and_clean_ones_are_packed(spark, tmp_path, monkeypatch):
+def test_planted_documents_go_at_their_stage_and_the_rest_is_packed(spark, tmp_path, monkeypatch):
     random = Random(0)
     clean = {number: prose(random, random.randint(80, 300)) for number in range(400)}
     clean |= {400: prose(random, 50_000), None: prose(random, 50)}

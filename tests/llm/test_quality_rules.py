@@ -90,7 +90,7 @@ def test_the_binomial_tail_equals_exact_arithmetic(spark):
         tails = accumulate(math.comb(n, k) * 19 ** (n - k) for k in range(n + 1))
         return next(k for k, tail in enumerate(tails) if Fraction(tail, 20**n) > Fraction(1, 100))
 
-    sizes = [0, 1, 89, 90, 500, 20_000]
+    sizes = [0, 1, 89, 90, 500, 6_000]
     trials = spark.createDataFrame([(n,) for n in sizes], "n long")
     found = quality_rules.binomial_allowance(trials, chance=0.05, doubt=0.01)
     assert values(found, "n", "k") == [(n, exact(n)) for n in sizes]

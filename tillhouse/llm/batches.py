@@ -29,13 +29,17 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def sliced_udf(work: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
-    """A column function that gives `work` its strings in slices, which bounds its memory."""
+    """A column function that gives `work` its strings in slices, which bounds its memory.
+
+    It is marked non-deterministic only so that the optimiser doesn't run it again for every
+    expression and filter that uses its result.
+    """
 
     def by_slice(values: pa.Array) -> pa.Array:
         parts = [work(values[rows]) for rows in slices(values)]
         return pa.concat_arrays(parts or [work(values)])
 
-    return F.arrow_udf(by_slice, returns)
+    return F.arrow_udf(by_slice, returns).asNondeterministic()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

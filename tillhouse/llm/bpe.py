@@ -21,13 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import (
-    binary_array,
-    borders_of,
-    flat_bytes,
-    sliced_udf,
-    whole_text,
-)
+from tillhouse.llm.batches import binary_array, borders_of, flat_bytes, sliced_udf, whole_text
 from tillhouse.llm.pretokens import word_starts
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -200,8 +194,7 @@ def encode(
             ids, borders = np.insert(ids, borders[1:], end_id), borders + np.arange(len(borders))
         return binary_array(ids.astype(f"<u{id_bytes}"), borders).cast(pa.binary())
 
-    # Marked so that the optimiser doesn't encode again for every expression that uses the ids.
-    encoded = sliced_udf(packed_ids, "binary").asNondeterministic()(whole_text("text"))
+    encoded = sliced_udf(packed_ids, "binary")(whole_text("text"))
     n_tokens = (F.octet_length("token_ids") / id_bytes).cast("long")
     return documents.withColumn("token_ids", encoded).withColumn("n_tokens", n_tokens)
 

@@ -97,7 +97,8 @@ def format_conversations(
         start, length = state.chars + F.length(piece.before), F.length(piece.text)
         span = F.struct(start.alias("start"), length.alias("length"))
         spans = F.when(piece.is_trained, F.array_append(state.spans, span)).otherwise(state.spans)
-        return F.struct((start + length + F.length(piece.after)).alias("chars"), spans.alias("spans"))
+        end = start + length + F.length(piece.after)
+        return F.struct(end.alias("chars"), spans.alias("spans"))
 
     no_blocks = F.array().cast("array<struct<role: string, texts: array<string>>>")
     no_spans = F.array().cast("array<struct<start: int, length: int>>")
@@ -152,7 +153,9 @@ def _segmented(turns: DataFrame, segment_turns: int) -> DataFrame:
     places = {"part": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
     ordered = turns.join(long, "key", "left_semi").orderBy("key", "turn", F.rand(0))
     ordered = stored(ordered.withColumns(places), "turns")
-    runs = ordered.groupBy("key", "part").agg(F.min("position").alias("first"), F.count("*").alias("n"))
+    runs = ordered.groupBy("key", "part").agg(
+        F.min("position").alias("first"), F.count("*").alias("n")
+    )
     before = F.sum("n").over(Window.partitionBy("key").orderBy("part")) - F.col("n")
     shifts = runs.select("key", "part", (before - F.col("first")).alias("shift"))
     in_several = lookup(ordered, shifts, ["key", "part"]).withColumn(

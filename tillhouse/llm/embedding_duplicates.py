@@ -68,7 +68,8 @@ def embedding_duplicates(embeddings: DataFrame, search: Search = Search()) -> Da
     usable = rows.dropna().where(is_finite & F.exists("embedding", lambda x: x != 0))
 
     with scratch_folder(spark, "embeddings") as folder, releasing_shuffles(spark):
-        vectors = spooled(usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding")), folder)
+        vectors = usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+        vectors = spooled(vectors, folder)
         distinct = vectors.groupBy("embedding").agg(
             F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")
         )
@@ -83,7 +84,7 @@ def embedding_duplicates(embeddings: DataFrame, search: Search = Search()) -> Da
         edges = findings.where("low < vec_id").select("low", F.col("vec_id").alias("high"))
         per_distinct = (
             distinct.join(findings.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id")
-            .join(groups(edges).toDF("vec_id", "component"), "vec_id", "left")
+            .join(groups(edges, folder).toDF("vec_id", "component"), "vec_id", "left")
             .select("embedding", "links", F.coalesce("component", "vec_id").alias("component"))
         )
         per_id = lookup(vectors, per_distinct, ["embedding"]).drop("embedding")
@@ -113,7 +114,7 @@ def visits_for_recall(
                 counted = np.unique(np.concatenate(needed), return_counts=True)
                 yield pa.record_batch(list(counted), ["visits", "pairs"])
 
-    counts = vectors.select("vec_id", "embedding").mapInArrow(brute_force, "visits long, pairs long")
+    counts = vectors.mapInArrow(brute_force, "visits long, pairs long")
     visits, pairs = np.reshape(sorted(counts.groupBy("visits").sum("pairs").collect()), (-1, 2)).T
     enough = visits[np.cumsum(pairs) >= search.target_recall * pairs.sum()][:1]
 

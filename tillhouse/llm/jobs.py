@@ -1,4 +1,4 @@
-"""The corpus operators as jobs: each reads a corpus folder and reports on every row of its table."""
+"""The corpus operators as jobs: each reads a corpus folder and covers all of its table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,15 +26,15 @@ DEFAULT_URL_RULES = [
 ]
 
 
-def embedding_groups(spark: SparkSession, corpus_dir: str, threshold: float = 0.9) -> DataFrame:
+def embedding_groups(spark: SparkSession, source_dir: str, threshold: float = 0.9) -> DataFrame:
     """Link embeddings of nearly the same direction, and keep one of each group."""
-    return embedding_duplicates(corpus_table(spark, corpus_dir, "embeddings"), Search(threshold))
+    return embedding_duplicates(corpus_table(spark, source_dir, "embeddings"), Search(threshold))
 
 
-def token_digests(spark: SparkSession, corpus_dir: str, tokenizer: str | None = None) -> DataFrame:
+def token_digests(spark: SparkSession, source_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document; return its token count and digests of both results."""
     vocabulary = Vocabulary(tokenizer)
-    documents = corpus_table(spark, corpus_dir, "documents")
+    documents = corpus_table(spark, source_dir, "documents")
     return decode(encode(documents, vocabulary), vocabulary).select(
         "doc_id",
         "n_tokens",
@@ -45,7 +45,7 @@ def token_digests(spark: SparkSession, corpus_dir: str, tokenizer: str | None =
 
 def training_shards(
     spark: SparkSession,
-    corpus_dir: str,
+    source_dir: str,
     folder: str | None = None,
     key: str = "epoch-0",
     tokenizer: str | None = None,
@@ -55,62 +55,63 @@ def training_shards(
     Without a `folder`, the shards last only as long as the application.
     """
     folder = folder or scratch_folder(spark, "shards").discard_at_exit().path
-    documents = corpus_table(spark, corpus_dir, "documents")
+    documents = corpus_table(spark, source_dir, "documents")
     return shard_index(spark, write_shards(documents, Vocabulary(tokenizer), folder, key))
 
 
-def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every document for toxicity, holding a third of the labels out for evaluation."""
-    documents = corpus_table(spark, corpus_dir, "documents")
+    documents = corpus_table(spark, source_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
-    model = fit_toxicity(documents, corpus_table(spark, corpus_dir, "labels").where(~held_out))
+    model = fit_toxicity(documents, corpus_table(spark, source_dir, "labels").where(~held_out))
     scored = score_toxicity(documents, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
-def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every document's quality with a classifier that is taught by heuristics alone."""
-    documents = corpus_table(spark, corpus_dir, "documents")
+    documents = corpus_table(spark, source_dir, "documents")
     _, scorer = fit_quality(documents)
     return score_quality(documents, scorer).select("doc_id", "score", "kept")
 
 
-def formatted_chats(spark: SparkSession, corpus_dir: str) -> DataFrame:
+def formatted_chats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Format every conversation as one text, with the spans on which a model is to be trained."""
-    return format_conversations(corpus_table(spark, corpus_dir, "conversations"))
+    return format_conversations(corpus_table(spark, source_dir, "conversations"))
 
 
-def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Judge every document by rules whose cutoffs are calibrated per language on the labels."""
-    documents, labels = (corpus_table(spark, corpus_dir, name) for name in ("documents", "labels"))
+    documents, labels = (corpus_table(spark, source_dir, name) for name in ("documents", "labels"))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    return judge_quality(documents, labels).select(
-        "doc_id", *counts, "base_failed", "kept", F.concat_ws(",", "failed_rules").alias("failed_rules")
-    )
+    failed = F.concat_ws(",", "failed_rules").alias("failed_rules")
+    return judge_quality(documents, labels).select("doc_id", *counts, "base_failed", "kept", failed)
 
 
-def url_verdicts(spark: SparkSession, corpus_dir: str, rules: str | None = None) -> DataFrame:
+def url_verdicts(spark: SparkSession, source_dir: str, rules: str | None = None) -> DataFrame:
     """Allow or block every page by its URL. `rules` names a Parquet table of rules."""
     if rules:
         table = spark.read.parquet(rules)
     else:
         table = spark.createDataFrame(DEFAULT_URL_RULES, "host string, path string, verdict string")
-    pages = corpus_table(spark, corpus_dir, "pages")
+    pages = corpus_table(spark, source_dir, "pages")
     return judge_urls(pages, table).select("page_id", "host", "path", "rule", "verdict")
 
 
 def packed_pieces(
     spark: SparkSession,
-    corpus_dir: str,
+    source_dir: str,
     capacity: int = SEQUENCE_TOKENS,
     tokenizer: str | None = None,
 ) -> DataFrame:
-    """Pack all documents into few sequences; return each piece's place and a checksum of its ids."""
-    documents = corpus_table(spark, corpus_dir, "documents")
+    """Pack all documents into few sequences; return each piece's place and checksum."""
+    documents = corpus_table(spark, source_dir, "documents")
     pieces = cut_pieces(documents, Vocabulary(tokenizer), capacity)
     return pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), capacity)
 
 
-def near_duplicate_groups(spark: SparkSession, corpus_dir: str, threshold: float = 0.85) -> DataFrame:
+def near_duplicate_groups(
+    spark: SparkSession, source_dir: str, threshold: float = 0.85
+) -> DataFrame:
     """Link documents that share most of their five-word shingles, and keep one of each group."""
-    return near_duplicates(corpus_table(spark, corpus_dir, "documents"), threshold)
+    return near_duplicates(corpus_table(spark, source_dir, "documents"), threshold)

@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.components import connected_components
+from tillhouse.sources.folders import Folder
+from tillhouse.sources.scratch import spooled
 
 EDGES = "low long, high long"
 CONTRACTED_AT_ONCE = 1_000_000
@@ -25,7 +27,7 @@ def spanning_stars(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.n
     return ids[root[leaves]], ids[leaves]
 
 
-def groups(edges: DataFrame) -> DataFrame:
+def groups(edges: DataFrame, folder: Folder) -> DataFrame:
     """Each linked `node` with the least id of its `component`, from edges `low` to `high`.
 
     Tasks first contract the edges that they hold, which leaves few passes over the cluster.
@@ -36,6 +38,7 @@ def groups(edges: DataFrame) -> DataFrame:
             ends = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
             yield pa.record_batch(list(spanning_stars(*ends)), ["low", "high"])
 
+    edges = spooled(edges, folder)
     return connected_components(edges.hint("rebalance", "low").mapInArrow(contract, EDGES))
 
 

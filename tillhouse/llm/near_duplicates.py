@@ -1,36 +1,29 @@
 """Groups near-duplicate texts: MinHash signatures, an LSH forest, then links confirmed in full.
 
 1. One pass signs every text. Texts with the same set of shingles count as one from here on.
-2. The forest proposes pairs, and documents that are connected by proposals form a family.
-3. Each family's texts are brought together once and their full sets compared, which also finds the
-   links within a crowd that the forest passed over. Only a spanning forest of the links is kept.
-
-A large family is cut into blocks, each of which also gets the family's most typical member. All
-who are linked to it are settled among themselves, so a group of near copies costs linear work. The
-others are compared with every block. That is quadratic in the members who resemble a crowd without
-belonging to it, but it is spread over tasks of bounded size, and no link is given up.
+2. The forest proposes each text's longest-common-prefix neighbours (`forest`).
+3. The proposals are confirmed on the full sets (`families`).
+4. Connected components of the confirmed links are the groups.
 """
 
 import hashlib
 from collections.abc import Iterator
 from fractions import Fraction
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import whole_text
+from tillhouse.llm.families import Comparison, confirmed_links
 from tillhouse.llm.forest import Forest, candidate_pairs
 from tillhouse.llm.frames import listed, releasing_shuffles, spare_name, stored
-from tillhouse.llm.links import EDGES, groups, spanning_stars
-from tillhouse.llm.shingles import hash_factors, overlaps, shingle_sets, signature
-from tillhouse.operators.joins import broadcast_if_small, lookup
-from tillhouse.sources.folders import Folder
+from tillhouse.llm.links import groups
+from tillhouse.llm.shingles import hash_factors, shingle_sets, signature
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import scratch_folder, spooled
 
-# A text weighs one, and one more for so many shingles, when a family is cut into blocks.
-SHINGLES_PER_WEIGHT = 2_000
+SIGNED = "doc_id long, text_hash long, n_shingles long, digest binary, signature binary"
 
 
 def near_duplicates(
@@ -48,28 +41,27 @@ def near_duplicates(
     with nothing, has no component and is kept. Rows that share an id are one document, linked
     through any of their texts, and each is returned. Other columns are ignored.
     """
-    forest = Forest(threshold, trees)
-    spark = documents.sparkSession
+    forest, ratio = Forest(threshold, trees), Fraction(threshold).limit_denominator(10**6)
+    comparison, spark = Comparison(ratio, shingle_words, block_weight), documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+
     with scratch_folder(spark, "near-duplicates") as folder, releasing_shuffles(spark):
         signed = spooled(_signed(texts, shingle_words, forest.symbols), folder)
         linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         first = F.min(F.struct("doc_id", "text_hash", "n_shingles", "signature")).alias("first")
-        distinct = spooled(linkable.groupBy("digest").agg(first).select("digest", "first.*"), folder)
+        distinct = linkable.groupBy("digest").agg(first).select("digest", "first.*")
+        distinct = spooled(distinct, folder)
         copies = (
             linkable.select("digest", F.col("doc_id").alias("high"))
             .join(distinct.select("digest", F.col("doc_id").alias("low")), "digest")
             .where("low < high")
         )
+        pairs = candidate_pairs(distinct, forest, folder)
+        links = confirmed_links(pairs, distinct, texts, comparison, folder)
 
-        members = _families(candidate_pairs(distinct, forest, folder), distinct, block_weight)
-        members = broadcast_if_small(spooled(members, folder))
-        own_text = texts.withColumn("text_hash", F.xxhash64("text"))
-        members = own_text.join(members, ["doc_id", "text_hash"]).drop("text_hash").distinct()
-        members = spooled(members, folder)
-        links = _confirmed_links(members, threshold, shingle_words, block_weight, folder)
-
-        components = groups(links.union(copies.select("low", "high"))).toDF("doc_id", "component")
+        edges = links.union(copies.select("low", "high"))
+        components = groups(edges, folder).toDF("doc_id", "component")
         component = F.coalesce("component", "doc_id")
         result = lookup(signed, components, ["doc_id"], "left").select(
             "doc_id",
@@ -105,85 +97,6 @@ def _signed(texts: DataFrame, shingle_words: int, symbols: int) -> DataFrame:
                 for own in shingle_sets(batch["text"], shingle_words)
             ]
             columns = [batch["doc_id"], batch["text_hash"], *map(pa.array, zip(*rows))]
-            yield pa.record_batch(columns, ["doc_id", "text_hash", "n_shingles", "digest", "signature"])
-
-    return texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
-        sign, "doc_id long, text_hash long, n_shingles long, digest binary, signature binary"
-    )
-
+            yield pa.record_batch(columns, [field.split()[0] for field in SIGNED.split(",")])
 
-def _families(pairs: DataFrame, distinct: DataFrame, block_weight: int) -> DataFrame:
-    """Each candidate with its family's `pivot` and number of `blocks`, and its own `block`.
-
-    The pivot, which also names the family, is the member with the most and closest candidates.
-    """
-    ends = pairs.select(F.explode(F.array("low", "high")).alias("doc_id"), "surplus")
-    members = (
-        groups(pairs.select("low", "high"))
-        .toDF("doc_id", "family")
-        .join(ends.groupBy("doc_id").agg(F.sum("surplus").alias("likeness")), "doc_id")
-        .join(distinct.select("doc_id", "text_hash", "n_shingles"), "doc_id")
-        .withColumn("weight", 1 + F.floor(F.col("n_shingles") / SHINGLES_PER_WEIGHT))
-    )
-    families = members.groupBy("family").agg(
-        F.max(F.struct("likeness", "doc_id"))["doc_id"].alias("pivot"),
-        F.ceil(F.sum("weight") / block_weight).alias("blocks"),
-    )
-    block = F.pmod("text_hash", "blocks").alias("block")
-    return lookup(members, families, ["family"]).select(
-        "doc_id", "text_hash", "weight", "pivot", "blocks", block
-    )
-
-
-def _confirmed_links(
-    members: DataFrame, threshold: float, shingle_words: int, block_weight: int, folder: Folder
-) -> DataFrame:
-    """Edges that connect exactly the members whom links on full sets connect."""
-    ratio = Fraction(threshold).limit_denominator(10**6)
-
-    def confirm(tile: pa.Table) -> pa.Table:
-        """Link the tile's rows to its columns. `settled` edges lead to the pivot."""
-        sets = list(shingle_sets(tile["text"].combine_chunks(), shingle_words))
-        ids, sizes = tile["doc_id"].to_numpy(), np.array([*map(len, sets)])
-        rows, columns = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_row", "is_column"))
-        shared = overlaps(sets, rows, columns)
-        union = sizes[rows, None] + sizes[columns] - shared
-        one, other = np.nonzero(shared * ratio.denominator >= union * ratio.numerator)
-        low, high = spanning_stars(ids[rows[one]], ids[columns[other]])
-        pivot = tile["pivot"][0].as_py()
-        settled = low == low[high == pivot].min(initial=pivot)
-        return pa.table({"low": low, "high": high, "settled": settled})
-
-    def confirmed(tiles: DataFrame) -> DataFrame:
-        by_tile = tiles.groupBy("pivot", "row", "column")
-        return spooled(by_tile.applyInArrow(confirm, f"{EDGES}, settled boolean"), folder)
-
-    block, every_block = F.col("block"), _numbers_below("blocks")
-    is_pivot = F.col("doc_id") == F.col("pivot")
-    own_blocks = F.explode(F.when(is_pivot, every_block).otherwise(F.array(block)))
-    within = confirmed(_tiled(members, F.lit(0), own_blocks, is_row=True, is_column=True))
-
-    crowds = members.where("blocks > 1")
-    if crowds.isEmpty():
-        return within.drop("settled")
-    settled = within.where("settled").select(F.explode(F.array("low", "high")).alias("doc_id"))
-    rest = crowds.join(settled.distinct(), "doc_id", "left_anti")
-    bands = rest.groupBy("pivot").agg(F.ceil(F.sum("weight") / block_weight).alias("bands"))
-    bands = broadcast_if_small(spooled(bands, folder))
-    band = F.pmod(F.xxhash64("doc_id", "text"), "bands")
-    rows = _tiled(rest.join(bands, "pivot"), band, F.explode(every_block), is_row=True)
-    columns = _tiled(
-        crowds.join(bands, "pivot"), F.explode(_numbers_below("bands")), block, is_column=True
-    )
-    return within.union(confirmed(rows.union(columns))).drop("settled")
-
-
-def _numbers_below(count: str) -> Column:
-    return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
-
-
-def _tiled(
-    members: DataFrame, row: Column, column: Column, is_row: bool = False, is_column: bool = False
-) -> DataFrame:
-    sides = F.lit(is_row).alias("is_row"), F.lit(is_column).alias("is_column")
-    return members.select("pivot", row.alias("row"), column.alias("column"), *sides, "doc_id", "text")
+    return texts.mapInArrow(sign, SIGNED)

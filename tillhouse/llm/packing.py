@@ -36,7 +36,10 @@ SEQUENCE_TOKENS = 2_048
 # octave. More classes pack a little tighter and take more supersteps.
 NARROW_CLASSES = 5
 RUN = ["part", "size", "is_piece"]
-CARRIES = ["first", "height", "seats", "floor", "opening"]
+CARRIES = pa.schema(
+    {"part": pa.int32(), "is_piece": pa.bool_()}
+    | dict.fromkeys(["size", "first", "height", "seats", "floor", "opening"], pa.int64())
+)
 
 
 def cut_pieces(
@@ -89,8 +92,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
         while waiting:
             rows, runs = _range_sorted(state, folder)
             carries, opened, waiting = _carries(runs, capacity, opened)
-            schema = "part int, size long, is_piece boolean" + "".join(f", {c} long" for c in CARRIES)
-            carried = rows.join(F.broadcast(spark.createDataFrame(carries, schema)), RUN)
+            carried = rows.join(F.broadcast(spark.createDataFrame(carries)), RUN)
             steps.append(spooled(_matched(carried, capacity), folder))
             state = _next_state(rows, steps[-1], capacity)
 
@@ -133,14 +135,15 @@ def _carries(runs: list[Row], capacity: int, opened: int) -> tuple[pa.Table, int
     fitting = capacity // longest
     next_class = capacity // (fitting + 1) if fitting <= NARROW_CLASSES else longest // 2
 
-    carries, height, room, waiting = [], 0, 0, False
-    free_seats = 0
+    carries, waiting = [], False
+    height = free_seats = room = 0
     for run in runs:
         seats = max(1, run.size // longest)
         carries.append(run.asDict() | {"height": height, "seats": seats, "opening": None})
         change = -run.rows if run.is_piece else run.rows * seats
         unseated = max(0, -change - free_seats)
         if unseated and run.size > next_class:
+            # They top up the sequence that was opened last, which has `room`, then open fresh ones.
             each, topping_up = capacity // run.size, min(unseated, room // run.size)
             carries[-1]["opening"] = opened * each - topping_up - free_seats
             fresh = unseated - topping_up
@@ -153,7 +156,7 @@ def _carries(runs: list[Row], capacity: int, opened: int) -> tuple[pa.Table, int
 
     for carry in reversed(carries):
         carry["floor"], height = height, min(height, carry["height"])
-    return pa.table({name: [c[name] for c in carries] for name in RUN + CARRIES}), opened, waiting
+    return pa.Table.from_pylist(carries, CARRIES), opened, waiting
 
 
 def _matched(rows: DataFrame, capacity: int) -> DataFrame:

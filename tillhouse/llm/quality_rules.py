@@ -56,7 +56,7 @@ RULES = {
 
 @dataclass(frozen=True)
 class Guarantee:
-    """With probability `confidence`, the rules reject at most `risk` of any stratum's good texts."""
+    """With this `confidence`, the rules reject at most `risk` of any stratum's good texts."""
 
     risk: float = 0.05
     confidence: float = 0.95
@@ -99,7 +99,8 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns."""
     rejected = judge_quality(documents, labels, guarantee).where(~F.col("kept"))
-    keys = stored(rejected.select(F.struct("doc_id", "stratum", "text_hash").alias("key")), "rejects")
+    key = F.struct("doc_id", "stratum", "text_hash").alias("key")
+    keys = stored(rejected.select(key), "rejects")
     stratum, text_hash = _stratum(guarantee).alias("stratum"), F.xxhash64("text").alias("text_hash")
     return listed(documents, F.struct("doc_id", stratum, text_hash), keys, "left_anti")
 
@@ -167,7 +168,7 @@ def binomial_allowance(trials: DataFrame, chance: float, doubt: float) -> DataFr
 
 
 def _pools(signals: DataFrame, counts: DataFrame, guarantee: Guarantee, rules: int) -> DataFrame:
-    """Each `stratum`'s `pool`, in which a rule must reject fewer good texts than the `allowance`."""
+    """Each `stratum`'s `pool`, where a rule must reject fewer good texts than `allowance`."""
     unlabelled = signals.select("stratum", F.lit(0).cast("long").alias("good"))
     sizes = counts.select("stratum", "good").union(unlabelled).groupBy("stratum")
     sizes = stored(sizes.agg(F.floor(F.sum("good") / rules).alias("n")), "strata")

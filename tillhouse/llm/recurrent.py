@@ -40,7 +40,8 @@ def gradients(
     tape = []
     states = _states(weights, inputs, tape)
     attention, pooled = _pool(weights, states)
-    d_logit = (sigmoid(weights["output"] @ pooled + weights["output_bias"]) - targets) / len(targets)
+    predicted = sigmoid(weights["output"] @ pooled + weights["output_bias"])
+    d_logit = (predicted - targets) / len(targets)
     d_pooled = np.outer(weights["output"], d_logit)
     d_attention = np.einsum("thw,hw->tw", states, d_pooled)
     d_energy = attention * (d_attention - (attention * d_attention).sum(axis=0))

@@ -147,7 +147,8 @@ def shard_index(spark: SparkSession, shards: Shards) -> DataFrame:
 
     return spark.range(0, shards.n_shards, 1, max(1, shards.n_shards)).mapInArrow(
         read,
-        "slot long, sequence_id long, shard string, byte_offset long, n_tokens long, ids_crc32 long",
+        """slot long, sequence_id long, shard string, byte_offset long, n_tokens long,
+        ids_crc32 long""",
     )
 
 
@@ -159,7 +160,7 @@ def _token_stream(encoded: DataFrame, key: str, scratch: Folder) -> tuple[DataFr
     """
     spark = encoded.sparkSession
     bits = (shuffle_partitions(spark) * STRIPES_PER_PARTITION).bit_length()
-    ordered = encoded.select("token_ids", F.xxhash64(F.lit(key), "doc_id", "token_ids").alias("turn"))
+    ordered = encoded.withColumn("turn", F.xxhash64(F.lit(key), "doc_id", "token_ids"))
     ordered = ordered.withColumn("stripe", F.shiftrightunsigned("turn", 64 - bits))
     in_stripe = Window.partitionBy("stripe").orderBy("turn", "token_ids")
     size = F.octet_length("token_ids")
@@ -192,7 +193,8 @@ def _write_wave(stream: DataFrame, shards: Shards, numbers: range) -> None:
                 "at": place * shards.stride + start % shards.stride,
                 "ids": binary_array(data, borders_of(end - start)).cast(pa.binary()),
             }
-            yield pa.record_batch(cuttings).filter((shard >= numbers.start) & (shard < numbers.stop))
+            in_wave = (shard >= numbers.start) & (shard < numbers.stop)
+            yield pa.record_batch(cuttings).filter(in_wave)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))

@@ -28,7 +28,7 @@ EMBEDDING_SIZE, HIDDEN_SIZE = 8, 8
 WINDOWS_AT_ONCE = 2_048
 
 SEARCHES, STEPS_PER_SEARCH, BATCH_WINDOWS = 3, 130, 128
-EVIDENCE_FOLDS, EVIDENCE_SCALE = 4, 4.0
+FOLDS, EVIDENCE_SCALE = 4, 4.0
 # An embedding stays near 0 unless several texts pull it the same way.
 EMBEDDING_PENALTY = 0.4
 
@@ -96,7 +96,9 @@ def score_toxicity(
     return documents.withColumn("score", _score(model)).withColumn("predicted", predicted)
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that score below `threshold`, with all their columns."""
     return documents.where(_score(model) < threshold)
 
@@ -114,8 +116,8 @@ def train(
     words, which, borders = plain_words(texts)
     sightings = distinct_pairs(np.repeat(np.arange(len(texts)), np.diff(borders)), which)
     vocabulary, evidence = choose_vocabulary(words, *sightings, is_toxic)
-    folds = np.argsort(np.argsort(is_toxic, kind="stable")) % EVIDENCE_FOLDS
-    by_fold = [_word_evidence(words, sightings, is_toxic, folds != n) for n in range(EVIDENCE_FOLDS)]
+    folds = np.argsort(np.argsort(is_toxic, kind="stable")) % FOLDS
+    by_fold = [_word_evidence(words, sightings, is_toxic, folds != n) for n in range(FOLDS)]
 
     # The network sees a word as a different one in each fold. The last word is the padding.
     places, firsts = _windows(which, borders, padding=len(words))
@@ -175,8 +177,7 @@ def _word_evidence(
 
 
 def _score(model: ToxicityModel) -> Column:
-    # Marked so that the optimiser doesn't score again for every expression that uses the score.
-    return sliced_udf(model.scores, "double").asNondeterministic()(whole_text("text"))
+    return sliced_udf(model.scores, "double")(whole_text("text"))
 
 
 def _windows(which: np.ndarray, borders: np.ndarray, padding: int) -> tuple[np.ndarray, np.ndarray]:

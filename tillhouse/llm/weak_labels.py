@@ -31,6 +31,7 @@ PRIOR_VOTES = (4.0, 0.5, 1.0)
 EM_STEPS = 200
 
 Labeller = Callable[[], Column]
+Range = tuple[float, float]
 
 
 def vote(good: Column, bad: Column) -> Column:
@@ -38,7 +39,8 @@ def vote(good: Column, bad: Column) -> Column:
     return F.when(bad, BAD).when(good, GOOD).otherwise(ABSTAIN)
 
 
-def _within(part: str, whole: str, good: tuple[float, float], fair: tuple[float, float]) -> Labeller:
+def _within(part: str, whole: str, good: Range, fair: Range) -> Labeller:
+    """Calls a text good if its ratio lies in the one range, and bad outside the wider one."""
     return lambda: vote(ratio(part, whole).between(*good), ~ratio(part, whole).between(*fair))
 
 
@@ -143,7 +145,8 @@ def fit_quality(
         counted = texts.groupBy("votes").count().orderBy("votes").toArrow()
         patterns = counted["votes"].combine_chunks().flatten().to_numpy()
         model = LabelModel.fit(patterns.reshape(-1, len(labellers)), counted["count"].to_numpy())
-        log.info("labeller accuracies: %s", dict(zip(labellers, model.accuracies.round(3).tolist())))
+        for name, accuracy in zip(labellers, model.accuracies):
+            log.info("labeller %s has an accuracy of %.3f", name, accuracy)
         targets = texts.select("doc_id", model.posterior(F.col("votes")).alias("target"))
         sample = training_texts(documents, targets, max_documents, max_bytes)
     texts = pa.concat_arrays([*sample["text"].chunks, pa.array([""], sample["text"].type)])
@@ -156,6 +159,5 @@ def score_quality(documents: DataFrame, scorer: HashedScorer, threshold: float =
     A null text, or one without words, scores 0. Each row gives one row; other columns pass
     through, unless a result replaces them.
     """
-    # Marked so that the optimiser doesn't score again for every expression that uses the score.
-    score = sliced_udf(scorer.scores, "double").asNondeterministic()(whole_text("text"))
+    score = sliced_udf(scorer.scores, "double")(whole_text("text"))
     return documents.withColumn("score", score).withColumn("kept", F.col("score") >= threshold)

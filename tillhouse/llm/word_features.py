@@ -19,9 +19,9 @@ GRAM_BYTES = (3, 5, 6, 7, 8)
 # So many of the commonest words, and of the shortest character runs, are always in the vocabulary.
 COMMON = (2_000, 1_000)
 LEAST_EVIDENCE = 1e-3
-EM_STEPS = 8
+EM_STEPS = 5
 # Every feature counts as also having been seen in so many clean texts.
-CLEAN_PRIOR = 2
+CLEAN_PRIOR = 6
 
 
 def plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -60,7 +60,7 @@ def choose_vocabulary(
     vocabulary, is_common, is_suspect = [], [], []
     for kind, (owner, keys) in enumerate(_keys(words)):
         coded = pa.array(keys).dictionary_encode()
-        toxic, clean = (np.bincount(coded.indices, counts[owner]) for counts in (in_toxic, in_clean))
+        toxic, clean = (np.bincount(coded.indices, seen[owner]) for seen in (in_toxic, in_clean))
         suspect, common = toxic >= 2 + 3 * clean, np.zeros(len(toxic), bool)
         if kind < len(COMMON):
             common[np.argsort(-toxic - clean, kind="stable")[: COMMON[kind]]] = True
