@@ -63,12 +63,14 @@ def recommend(lines: DataFrame, places: int = 10) -> DataFrame:
     to_beat = popular.where(F.col("place") == places).select("customer_id", "score")
     # A product's n-th rule is no stronger than 1/n, which tells where the rules stop mattering.
     taste = F.col("count") / F.col("purchases")
-    depth = F.least("depth", F.ceil(taste / F.col("score")))
-    customers = customers.join(to_beat, "customer_id", "left")
-    readers = lookup(bought, customers, ["customer_id"]).select(
+    depth = F.least("depth", "rules", F.ceil(taste / F.col("score")))
+    rules = checkpointed(companion_rules(contents))
+    rule_counts = rules.groupBy("product_id").agg(F.count("*").alias("rules"))
+    readers = lookup(bought, customers.join(to_beat, "customer_id", "left"), ["customer_id"])
+    readers = lookup(readers, rule_counts, ["product_id"]).select(
         "customer_id", "product_id", taste.alias("taste"), depth.alias("depth")
     )
-    pulled = _read_pages(readers, companion_rules(contents), ["product_id"]).select(
+    pulled = _read_pages(readers, rules, ["product_id"]).select(
         "customer_id", "companion", F.col("taste") * F.col("strength")
     )
     best = best_of(popular.drop("place").union(pulled))
