@@ -11,9 +11,9 @@ import pytest
 from tests.llm.corpora import documents, least_reachable, prose, with_word
 from tests.support.comparison import values
 from tests.support.runs import settings
+from tillhouse.llm import families, links
 from tillhouse.llm.forest import DEPTH, Forest, candidate_pairs
 from tillhouse.llm.jobs import near_duplicate_groups
-from tillhouse.llm.links import spanning_stars
 from tillhouse.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from tillhouse.llm.shingles import hash_factors, signature
 from tillhouse.sources.scratch import scratch_folder
@@ -29,12 +29,12 @@ def brute_force(rows: list[tuple[int, str]], percent: int) -> list[tuple]:
     for doc_id, text in rows:
         words = (text or "").encode().lower().split()
         sets[doc_id] = {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} - {()}
-    links = (
+    linked = (
         (one, other)
         for (one, a), (other, b) in combinations(sets.items(), 2)
         if (both := len(a & b)) and 100 * both >= percent * (len(a) + len(b) - both)
     )
-    least = least_reachable(sets, links)
+    least = least_reachable(sets, linked)
     return sorted((n, len(sets[n]), least[n], least[n] == n) for n in sets)
 
 
@@ -61,6 +61,25 @@ def test_no_link_is_lost_in_a_crowd_around_the_threshold_or_along_a_chain(spark)
     assert found(result) == brute_force([*enumerate(texts)], 80)
 
 
+def test_near_copies_and_pages_of_one_template_are_compared_in_linear_work(spark, monkeypatch):
+    random = Random(2)
+    base, template = prose(random, 300), prose(random, 160)
+    copies = [with_word(random, base, f"x{number}") for number in range(1_500)]
+    pages = [f"{template} {prose(random, 32)}" for _ in range(1_500)]
+    texts = [*copies, *pages, *(f"{page} again" for page in pages[:500])]
+
+    compared, compare = [], families._compared
+
+    def counting(tiles, *others):
+        compared.append(tiles.count())
+        return compare(tiles, *others)
+
+    monkeypatch.setattr(families, "_compared", counting)
+    result = near_duplicates(documents(spark, enumerate(texts)), 0.85, block_weight=50)
+    assert values(result.where("kept"), "doc_id") == [0, *range(1_500, 3_000)]
+    assert sum(compared) < len(texts)
+
+
 def test_borders_and_odd_texts(spark):
     words = [f"w{number}" for number in range(24)]
     long = prose(Random(0), 150_000)
@@ -114,8 +133,11 @@ def test_signatures_agree_as_often_and_as_independently_as_the_forest_assumes():
     assert np.var(agreed) == pytest.approx(192 * 0.8 * 0.2, rel=0.15)
 
 
-def test_spanning_stars_connect_what_the_edges_connect():
-    edges = np.random.default_rng(0).integers(-500, 500, (2, 600))
-    least = least_reachable(edges.ravel(), edges.T)
-    low, high = spanning_stars(*edges)
-    assert dict(zip(high, low)) == {node: root for node, root in least.items() if node != root}
+@pytest.mark.parametrize("at_once", [50, 1_000])
+def test_groups_are_the_same_whether_or_not_the_edges_fit_one_task(spark, monkeypatch, at_once):
+    monkeypatch.setattr(links, "CONTRACTED_AT_ONCE", at_once)
+    edges = [sorted(Random(seed).sample(range(-500, 500), 2)) for seed in range(600)]
+    expected = least_reachable(np.ravel(edges).tolist(), edges)
+    with settings(spark, MANY_SMALL_TASKS), scratch_folder(spark, "test") as folder:
+        result = links.groups(spark.createDataFrame(edges, links.EDGES), folder)
+        assert dict(values(result, "node", "component")) == expected

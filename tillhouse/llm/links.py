@@ -30,23 +30,29 @@ def spanning_stars(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.n
 def groups(edges: DataFrame, folder: Folder) -> DataFrame:
     """Each linked `node` with the least id of its `component`, from edges `low` to `high`.
 
-    Tasks first contract the edges that they hold, which leaves few passes over the cluster.
+    Tasks first contract the edges that they hold, a bounded number at a time. If that was all of
+    them the groups are known; otherwise few passes over the cluster are left.
     """
+    limit = CONTRACTED_AT_ONCE
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for held in _gathered(batches):
+        for held in _gathered(batches, limit):
             ends = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
             yield pa.record_batch(list(spanning_stars(*ends)), ["low", "high"])
 
     edges = spooled(edges, folder)
-    return connected_components(edges.hint("rebalance", "low").mapInArrow(contract, EDGES))
+    if edges.count() > limit:
+        return connected_components(edges.hint("rebalance", "low").mapInArrow(contract, EDGES))
+    stars = spooled(edges.coalesce(1).mapInArrow(contract, EDGES), folder)
+    centres = stars.select("low", "low").distinct()
+    return stars.select("high", "low").union(centres).toDF("node", "component")
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+def _gathered(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[list[pa.RecordBatch]]:
     held, rows = [], 0
     for batch in batches:
         held.append(batch)
-        if (rows := rows + len(batch)) >= CONTRACTED_AT_ONCE:
+        if (rows := rows + len(batch)) >= limit:
             yield held
             held, rows = [], 0
     if held:
