@@ -11,6 +11,8 @@ from importlib.resources import files
 def sql_definition(job: Callable) -> str | None:
     """The query that gives the same rows as `job` with its default arguments, if there is one."""
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     definition = files(package) / "sql" / f"{job.__name__}.sql"
     return with_terms(definition.read_text(encoding="utf-8")) if definition.is_file() else None
 
