@@ -21,7 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import binary_array, borders_of, flat_bytes, sliced_udf, whole_text
+from tillhouse.llm.batches import (
+    SLICE_BYTES,
+    binary_array,
+    borders_of,
+    flat_bytes,
+    sliced_udf,
+    slices,
+    whole_text,
+)
 from tillhouse.llm.pretokens import word_starts
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -75,11 +83,11 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts`, end to end, and the borders between the texts' ids."""
         data, borders = flat_bytes(texts)
-        cuts = self.cuts(data, borders)
-        fragments = binary_array(data, cuts).dictionary_encode()
-        encoded = self._encode_fragments(fragments.dictionary).take(fragments.indices)
-        ids, id_borders = flat_bytes(encoded)
-        return ids.view("<u4"), id_borders[np.searchsorted(cuts, borders)] // 4
+        chunk_borders = np.union1d(borders, self._chunk_cuts(data))
+        chunks = binary_array(data, chunk_borders)
+        encoded = [self._encode_chunks(chunks[rows]) for rows in slices(chunks)]
+        ids, id_borders = flat_bytes(pa.concat_arrays(encoded or [chunks]))
+        return ids.view("<u4"), id_borders[np.searchsorted(chunk_borders, borders)] // 4
 
     def decode(self, packed_ids: pa.Array) -> pa.Array:
         """The text of each value of packed 32-bit ids."""
@@ -88,6 +96,26 @@ class Vocabulary:
         spelled = binary_array(data, ends[borders // 4]).to_pylist()
         return pa.array([raw.decode(errors="replace") for raw in spelled], pa.string())
 
+    def _chunk_cuts(self, data: np.ndarray) -> np.ndarray:
+        """Cuts that divide very long texts, so that they needn't be worked on at once.
+
+        Forced boundaries before the white space that ends a word change no word border either.
+        """
+        found = [np.empty(0, np.int64)]
+        for start in range(SLICE_BYTES, len(data), SLICE_BYTES // 2):
+            near = data[start : start + SLICE_BYTES // 2]
+            ends_word = (near[:-1] > 0x20) & (near[:-1] < 0x80) & np.isin(near[1:], list(b" \n"))
+            is_forced = self.never_adjacent[_byte_pairs(near)]
+            found.append(start + 1 + np.flatnonzero(ends_word & is_forced)[:1])
+        return np.concatenate(found)
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        data, borders = flat_bytes(chunks)
+        cuts = self.cuts(data, borders)
+        fragments = binary_array(data, cuts).dictionary_encode()
+        ids, ends = flat_bytes(self._encode_fragments(fragments.dictionary).take(fragments.indices))
+        return binary_array(ids, ends[np.searchsorted(cuts, borders)])
+
     def _special_spans(self, data: np.ndarray, borders: np.ndarray) -> list[tuple[int, int]]:
         if not self.special:
             return []

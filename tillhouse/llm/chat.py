@@ -150,9 +150,11 @@ def _segmented(turns: DataFrame, segment_turns: int) -> DataFrame:
         return in_one
     long = broadcast_if_small(stored(long, "long-conversations"))
 
-    places = {"part": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
-    ordered = turns.join(long, "key", "left_semi").orderBy("key", "turn", F.rand(0))
-    ordered = stored(ordered.withColumns(places), "turns")
+    # A stored number lets equal rows spread over tasks, the same way if a task is run again.
+    number = F.monotonically_increasing_id()
+    theirs = stored(turns.join(long, "key", "left_semi").withColumn("position", number), "turns")
+    places = {"part": F.spark_partition_id(), "position": number}
+    ordered = stored(theirs.orderBy("key", "turn", "position").withColumns(places), "turns")
     runs = ordered.groupBy("key", "part").agg(
         F.min("position").alias("first"), F.count("*").alias("n")
     )

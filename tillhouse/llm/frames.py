@@ -33,12 +33,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free an action's shuffle files when it ends, not at some garbage collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP)
+    was_off = spark.conf.get(SHUFFLE_CLEANUP) != "true"
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        if was_off:
+            spark.conf.set(SHUFFLE_CLEANUP, "false")
 
 
 def spare_name() -> str:
