@@ -7,6 +7,7 @@ which it may read `labels`. All but the last return documents with the columns t
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.llm.bpe import Vocabulary
 from tillhouse.llm.frames import corpus_table, stored
@@ -34,8 +35,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return the pieces of every row with their token ids and their places in the sequences."""
-    return pack(cut_pieces(docs, Vocabulary()))
+    """Return every row's pieces with their ids and places. A null or empty text is one end id."""
+    return pack(cut_pieces(docs, Vocabulary())).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 STAGES: list[tuple[str, Stage]] = [
