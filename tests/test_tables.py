@@ -98,6 +98,8 @@ def test_tables_of_a_database_stay_current_for_sql(spark, tmp_path, rows):
     for key in (1, 2):
         warehouse.rebuild(MONTHLY, rows((key, key)))
         assert values(spark.sql("SELECT key FROM declared.monthly"), "key") == [key]
+        warehouse.table(APPENDED).append(rows((key, 1), (key, key + 1)), f"load-{key}")
+        assert values(spark.table("declared.appended"), "key") == [1, 1, 2, 2][: 2 * key]
     with pytest.raises(ValueError, match="database name"):
         Warehouse(spark, str(tmp_path), "x`; DROP DATABASE declared")
 

@@ -39,7 +39,9 @@ def with_customer_fields(records: DataFrame) -> DataFrame:
     The fields are all null for a line that can't be split; the body is null if there never was one.
     """
     if "body" not in records.columns:
-        return records.withColumn("body", F.lit(None).cast("string"))
+        records = records.withColumn("body", F.lit(None).cast("string"))
+    if "customer_id" in records.columns:
+        return records
     names = StructType.fromDDL(CUSTOMER_TEXT).fieldNames()
     split = records.withColumn("fields", csv_fields(F.col("body"), len(names)))
     fields = {name: F.col("fields")[index] for index, name in enumerate(names)}

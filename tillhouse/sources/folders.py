@@ -32,10 +32,13 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it doesn't exist."""
-        if not self._files.exists(self._location):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def exists(self) -> bool:
+        return self._files.exists(self._location)
+
     def notes(self) -> list[str]:
         """The names of the folder's notes, sorted."""
         return [name.removesuffix(".json") for name in self.names() if name.endswith(".json")]

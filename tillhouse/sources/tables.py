@@ -84,7 +84,9 @@ class TableSpec:
 class Table:
     """One table of a warehouse. Get it from `Warehouse.table`."""
 
-    def __init__(self, root: Folder, spec: TableSpec, on_change: Callable[[TableSpec], None]):
+    def __init__(
+        self, root: Folder, spec: TableSpec, on_change: Callable[["Table", str | None], None]
+    ):
         self.spec = spec
         self.spark = root.spark
         self.folder = root / f"{spec.name}.parquet"
@@ -116,6 +118,17 @@ class Table:
         values = rows.select(partition.cast("string")).distinct()
         return sorted(value for (value,) in values.collect())
 
+    def partitions_of_load(self, load_id: str) -> list[dict[str, str]]:
+        """The values of the partition columns, for each folder that one load wrote."""
+        load, partition = f"{LOAD_ID}={load_id}", self.spec.partition
+        if partition is None:
+            return [{LOAD_ID: load_id}] if (self.folder / load).exists() else []
+        return [
+            {partition.name: value, LOAD_ID: load_id}
+            for value in self._present()
+            if (self.folder / f"{partition.name}={value}/{load}").exists()
+        ]
+
     def has_applied(self, change_id: str) -> bool:
         """Whether the load or other change of that name is complete."""
         return self._applied.read_note(change_id) is not None
@@ -140,7 +153,7 @@ class Table:
         if self.has_applied(load_id):
             log.info("%s already holds load %s", self.spec.name, load_id)
             return
-        self.replace_partitions(rows.withColumn(LOAD_ID, F.lit(load_id)))
+        self._overwrite(self._conform(rows.withColumn(LOAD_ID, F.lit(load_id))), "dynamic", load_id)
         self._record(load_id)
 
     def upsert(
@@ -232,10 +245,10 @@ class Table:
             for write in [pool.submit(inherit(write_nothing), value) for value in partitions]:
                 write.result()
 
-    def _overwrite(self, rows: DataFrame, reach: str) -> None:
+    def _overwrite(self, rows: DataFrame, reach: str, load_id: str | None = None) -> None:
         writer = self._arrange(rows).write.option("partitionOverwriteMode", reach)
         writer.parquet(self.folder.path, "overwrite", list(self.spec.partition_columns))
-        self._on_change(self.spec)
+        self._on_change(self, load_id)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Few, sorted files per partition; a large partition is split over many tasks."""

@@ -71,15 +71,21 @@ class Warehouse:
             f"LOCATION {_quoted(table.folder.path)}"
         )
         if table.folder.names():
-            self._refresh(spec)
+            self._refresh(table)
 
-    def _refresh(self, spec: TableSpec) -> None:
+    def _refresh(self, table: Table, load_id: str | None = None) -> None:
+        """Bring the catalog up to date. After a load, the folders of earlier ones aren't listed."""
         if not self.database:
             return
-        if spec.partition_columns:
-            self.spark.sql(f"REPAIR TABLE {self._name(spec.name)} SYNC PARTITIONS")
+        name = self._name(table.spec.name)
+        if load_id and (added := table.partitions_of_load(load_id)):
+            values = (", ".join(f"{c} = {_quoted(v)}" for c, v in own.items()) for own in added)
+            partitions = " ".join(f"PARTITION ({own})" for own in values)
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+        elif table.spec.partition_columns:
+            self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
         else:
-            self.spark.catalog.refreshTable(self._name(spec.name))
+            self.spark.catalog.refreshTable(name)
 
     def _name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
