@@ -4,6 +4,7 @@ Only the three tables below are covered. Quarantined records and tables that wer
 such as current_customers, keep what they hold.
 """
 
+from collections.abc import Callable
 from datetime import date, timedelta
 from functools import reduce
 from uuid import uuid4
@@ -44,7 +45,7 @@ def erase_lapsed_customers(
     """Null the personal values of long-inactive customers in every stored version of their rows.
 
     A table that the warehouse doesn't hold yet is first copied from `source_dir`, which is never
-    changed. The result shows each customer's values before and, read back, after.
+    changed. The result shows each customer's values in the source and, read back, in the warehouse.
     """
     shop, warehouse = Shop(spark, source_dir), warehouse or scratch_warehouse(spark)
     tables = [warehouse.table(spec) for spec in PERSONAL_VALUES]
@@ -53,23 +54,27 @@ def erase_lapsed_customers(
             table.append(as_raw_rows(shop.table(table.spec.name)), "copy")
 
     is_erased = F.col("last_activity_date") < run_date - timedelta(days=retention_days)
-    before = checkpointed(_holdings(tables).withColumn("is_erased", is_erased))
-    erased = before.where("is_erased").select("customer_id")
+    held = _holdings(warehouse.read).withColumn("is_erased", is_erased)
+    verdicts = checkpointed(held.select("customer_id", "last_activity_date", "is_erased"))
+    erased = verdicts.where("is_erased").select("customer_id")
     for table in tables:
         erase(table, erased)
     audit = warehouse.table(ERASURES)
     unrecorded = erased.join(audit.read(), "customer_id", "left_anti")
     audit.append(unrecorded.withColumn("run_date", F.lit(run_date)), f"erasure-{uuid4().hex}")
 
-    values = F.col("personal_values")
-    after = _holdings(tables).select("customer_id", "stored_rows", values.alias("values_after"))
-    return after.join(before.drop("stored_rows"), "customer_id").select(
-        "customer_id",
-        "last_activity_date",
-        "is_erased",
-        "stored_rows",
-        values.alias("values_before"),
-        "values_after",
+    delivered = _holdings(lambda spec: shop.table(spec.name))
+    before = delivered.select("customer_id", F.col("personal_values").alias("values_before"))
+    after = _holdings(warehouse.read).drop("last_activity_date")
+    return (
+        verdicts.join(after, "customer_id")
+        .join(before, "customer_id", "left")
+        .select(
+            *verdicts.columns,
+            "stored_rows",
+            F.zeroifnull("values_before").alias("values_before"),
+            F.col("personal_values").alias("values_after"),
+        )
     )
 
 
@@ -83,14 +88,14 @@ def erase(table: Table, customers: DataFrame) -> None:
     def marked(rows: DataFrame) -> DataFrame:
         return lookup(rows, marks, ["customer_id"], "left")
 
-    exposed = marked(table.stored()).where(F.col("is_erased") & (_personal_values(table) > 0))
+    exposed = marked(table.stored()).where(F.col("is_erased") & (_personal_values(table.spec) > 0))
     partitions = table.partitions_of(exposed)
     is_spared = F.isnull("is_erased")
     spared = {name: F.when(is_spared, F.col(name)) for name in PERSONAL_VALUES[table.spec]}
     table.rewrite(marked(table.stored(partitions)).withColumns(spared), partitions)
 
 
-def _holdings(tables: list[Table]) -> DataFrame:
+def _holdings(read: Callable[[TableSpec], DataFrame]) -> DataFrame:
     """Each customer's last activity, rows and personal values. Only a first sign-up is activity."""
     times = {
         RAW_CUSTOMERS: F.col("created_at").alias("signed_up"),
@@ -98,8 +103,8 @@ def _holdings(tables: list[Table]) -> DataFrame:
         PRODUCT_REVIEWS: F.col("created_at").alias("active"),
     }
     rows = (
-        table.read().select("customer_id", times[table.spec], _personal_values(table).alias("held"))
-        for table in tables
+        read(spec).select("customer_id", time, _personal_values(spec).alias("held"))
+        for spec, time in times.items()
     )
     return (
         reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), rows)
@@ -113,5 +118,5 @@ def _holdings(tables: list[Table]) -> DataFrame:
     )
 
 
-def _personal_values(table: Table) -> Column:
-    return sum(F.isnotnull(name).cast("int") for name in PERSONAL_VALUES[table.spec])
+def _personal_values(spec: TableSpec) -> Column:
+    return sum(F.isnotnull(name).cast("int") for name in PERSONAL_VALUES[spec])
