@@ -1,6 +1,6 @@
 """Days whose revenue the trend and the seasons don't explain, such as outages or double loads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.anomalies.zscores import Z_THRESHOLD
@@ -10,7 +10,7 @@ from tillhouse.sales.daily import daily_revenue
 from tillhouse.sources.shop import Shop
 
 # Where the model fits exactly, rounding errors would otherwise look like many deviations.
-SMALLEST_SURPRISE = 0.01
+SMALLEST_DEVIATION = 0.01
 
 
 def revenue_anomalies(
@@ -25,14 +25,18 @@ def unusual_days(history: DataFrame, threshold: float = Z_THRESHOLD) -> DataFram
     """The dates more than `threshold` deviations from the seasonal model's fit.
 
     A date that is absent between the history's first and last had no sales. The model doesn't
-    learn from it, but it is scored, with a revenue of 0.
+    learn from it, but it is scored, with a revenue of 0. A day's deviation is scaled to the misses
+    of all other days, so that an unusual day can't hide by widening it.
     """
     actual, expected = F.zeroifnull("actual_revenue"), F.col("predicted_revenue")
-    score = z_score(actual, expected, F.col("expected_deviation"))
-    is_unusual = (F.abs(score) > threshold) & (F.abs(actual - expected) >= SMALLEST_SURPRISE)
+    miss, calendar = F.try_divide("remainder", "expected_deviation") ** 2, Window.partitionBy()
+    of_others = F.greatest(F.sum(miss).over(calendar) - F.zeroifnull(miss), F.lit(0))
+    scale = F.sqrt(of_others / F.greatest(F.count(miss).over(calendar) - 1, F.lit(1)))
+    deviation = F.greatest(F.col("expected_deviation") * scale, F.lit(SMALLEST_DEVIATION))
     return (
         decompose(history)
-        .where(~F.col("is_forecast") & is_unusual)
-        .select("date", actual, expected, score)
+        .where(~F.col("is_forecast"))
+        .select("date", actual, expected, z_score(actual, expected, deviation))
         .toDF("date", "actual_revenue", "expected_revenue", "z_score")
+        .where(F.abs("z_score") > threshold)
     )
