@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpora import INSULTS, ODD_TEXTS, documents, labels, prose, with_word
 from tests.support.comparison import values
 from tillhouse.llm import recurrent
-from tillhouse.llm.frames import training_texts
+from tillhouse.llm.frames import fit_on_sample
 from tillhouse.llm.jobs import toxicity_scores
 from tillhouse.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity, train
 
@@ -77,11 +77,17 @@ def test_without_toxic_examples_nothing_is_toxic(spark, count):
 def test_the_training_sample_is_bounded_balanced_and_repeatable(spark):
     source = documents(spark, ((number, f"{number:010d}") for number in range(1_000)))
     targets = source.selectExpr("doc_id", "double(doc_id < 100) AS target")
-    by_rows = training_texts(source, targets, max_documents=60, max_bytes=10**6)
-    by_bytes = training_texts(source, targets, max_documents=600, max_bytes=1_000)
-    assert values(by_rows, "target") == [0] * 30 + [1] * 30
-    assert values(by_bytes, "target") == [0] * 50 + [1] * 50
-    assert training_texts(source.repartition(3), targets, 600, 1_000) == by_bytes
+
+    def sample(rows, max_documents: int, max_bytes: int) -> dict:
+        def fit(texts, targets):
+            return {"texts": texts.to_pylist(), "targets": sorted(targets)}
+
+        return fit_on_sample(fit, rows, targets, max_documents, max_bytes)
+
+    by_rows, by_bytes = sample(source, 60, 10**6), sample(source, 600, 1_000)
+    assert by_rows["targets"] == [0] * 31 + [1] * 30 and by_rows["texts"][-1] == ""
+    assert by_bytes["targets"] == [0] * 51 + [1] * 50
+    assert sample(source.repartition(3), 600, 1_000) == by_bytes
 
 
 def test_held_out_labels_are_predicted(spark, data_dir):

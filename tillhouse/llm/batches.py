@@ -28,6 +28,12 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
         first = stop
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def sliced_udf(work: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
     """A column function that gives `work` its strings in slices, which bounds its memory.
 
@@ -37,6 +43,7 @@ def sliced_udf(work: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[
 
     def by_slice(values: pa.Array) -> pa.Array:
         parts = [work(values[rows]) for rows in slices(values)]
+        release_memory()
         return pa.concat_arrays(parts or [work(values)])
 
     return F.arrow_udf(by_slice, returns).asNondeterministic()

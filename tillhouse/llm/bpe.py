@@ -80,14 +80,17 @@ class Vocabulary:
             is_cut[start + 1 : end] = False
         return np.flatnonzero(is_cut)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all `texts`, end to end, and the borders between the texts' ids."""
+    def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all `texts`, each followed by any `end_id`, and the borders between them."""
         data, borders = flat_bytes(texts)
         chunk_borders = np.union1d(borders, self._chunk_cuts(data))
         chunks = binary_array(data, chunk_borders)
         encoded = [self._encode_chunks(chunks[rows]) for rows in slices(chunks)]
         ids, id_borders = flat_bytes(pa.concat_arrays(encoded or [chunks]))
-        return ids.view("<u4"), id_borders[np.searchsorted(chunk_borders, borders)] // 4
+        ids, borders = ids.view("<u4"), id_borders[np.searchsorted(chunk_borders, borders)] // 4
+        if end_id is None:
+            return ids, borders
+        return np.insert(ids, borders[1:], end_id), borders + np.arange(len(borders))
 
     def decode(self, packed_ids: pa.Array) -> pa.Array:
         """The text of each value of packed 32-bit ids."""
@@ -217,9 +220,7 @@ def encode(
         raise ValueError(f"the ids don't fit in {id_bytes} bytes")
 
     def packed_ids(texts: pa.Array) -> pa.Array:
-        ids, borders = vocabulary.encode(texts)
-        if end_id is not None:
-            ids, borders = np.insert(ids, borders[1:], end_id), borders + np.arange(len(borders))
+        ids, borders = vocabulary.encode(texts, end_id)
         return binary_array(ids.astype(f"<u{id_bytes}"), borders).cast(pa.binary())
 
     encoded = sliced_udf(packed_ids, "binary")(whole_text("text"))

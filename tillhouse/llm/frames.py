@@ -1,14 +1,16 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import whole_text
+from tillhouse.llm.batches import release_memory, whole_text
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.sources.scratch import scratch_folder, spooled
 
@@ -56,15 +58,27 @@ def listed(rows: DataFrame, key: Column, keys: DataFrame, how: str = "left_semi"
     return rows.join(broadcast_if_small(keys.toDF(name)), key == F.col(name), how)
 
 
-def training_texts(
-    documents: DataFrame, targets: DataFrame, max_documents: int, max_bytes: int
-) -> pa.Table:
-    """A repeatable sample of distinct `text`s with their `target`s, within both bounds.
+def fit_on_sample(
+    fit: Callable[[pa.Array, np.ndarray], dict],
+    documents: DataFrame,
+    targets: DataFrame,
+    max_documents: int,
+    max_bytes: int,
+) -> dict:
+    """Run `fit` in a task, on a repeatable sample of distinct texts and their targets.
 
-    `targets` has a `doc_id` and a `target` from 0 to 1. Each side of one half gets half of the
+    `targets` has a `doc_id` and a `target` from 0 to 1. Each side of one half gets half of the two
     bounds, so a rare class is well represented. Texts are taken whole, and only those under a
-    hundredth of `max_bytes`, so that none crowds out the rest.
+    hundredth of `max_bytes`, so that none crowds out the rest. An empty text with the target 0 is
+    always added. `fit` returns a model's parameters, as arrays and plain values.
     """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = pa.concat_batches(list(batches)).sort_by("turn")
+        parameters = fit(sample["text"], sample["target"].to_numpy())
+        release_memory()
+        yield pa.record_batch({"parameters": [pickle.dumps(parameters)]})
+
     is_high = F.col("target") >= 0.5
     known = targets.dropna().join(documents.select("doc_id"), "doc_id", "left_semi")
     low, high = (
@@ -88,5 +102,7 @@ def training_texts(
             if room[side] >= 0:
                 last_turn[side] = turn
         within = F.col("turn") <= F.when(is_high, last_turn[1]).otherwise(last_turn[0])
-        sample = texts.where(within).toArrow()
-    return sample.sort_by("turn").select(["text", "target"])
+        blank = folder.spark.range(0, 1, 1, 1).selectExpr("'' AS text", "0D AS target")
+        sample = texts.where(within).unionByName(blank, allowMissingColumns=True)
+        (fitted,) = sample.coalesce(1).mapInArrow(run, "parameters binary").collect()
+    return pickle.loads(fitted.parameters)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import whole_text
+from tillhouse.llm.batches import release_memory, whole_text
 from tillhouse.llm.families import Comparison, confirmed_links
 from tillhouse.llm.forest import Forest, candidate_pairs
 from tillhouse.llm.frames import listed, releasing_shuffles, spare_name, stored
@@ -98,5 +98,6 @@ def _signed(texts: DataFrame, shingle_words: int, symbols: int) -> DataFrame:
             ]
             columns = [batch["doc_id"], batch["text_hash"], *map(pa.array, zip(*rows))]
             yield pa.record_batch(columns, [field.split()[0] for field in SIGNED.split(",")])
+        release_memory()
 
     return texts.mapInArrow(sign, SIGNED)

@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import binary_array, flat_bytes, stretches
-from tillhouse.llm.bpe import Vocabulary, encode
+from tillhouse.llm.batches import binary_array, release_memory, slices, stretches, whole_text
+from tillhouse.llm.bpe import Vocabulary
 from tillhouse.llm.frames import spare_name, stored
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.sources.folders import Folder
@@ -53,20 +53,21 @@ def cut_pieces(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, borders = flat_bytes(batch["token_ids"])
-            totals = np.diff(borders) // 4
+        for batch in (whole[rows] for whole in batches for rows in slices(whole["text"])):
+            data, borders = vocabulary.encode(batch["text"], end_id)
+            totals = np.diff(borders)
             counts = -(-totals // capacity)
             owner = np.repeat(np.arange(len(totals)), counts)
             piece = stretches(np.zeros_like(counts), counts)
             end = totals[owner] - (counts[owner] - 1 - piece) * capacity
             start = np.maximum(end - capacity, 0)
-            ids = binary_array(data, np.append(0, borders[owner] + 4 * end)).cast(pa.binary())
+            ids = binary_array(data, np.append(0, borders[owner] + end)).cast(pa.binary())
             columns = [batch["doc_id"].take(owner), piece.astype(np.int32), start, end - start, ids]
             yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "token_ids"])
+        release_memory()
 
-    encoded = encode(documents.select("doc_id", "text"), vocabulary, end_id)
-    return encoded.select(F.col("doc_id").cast("long"), "token_ids").mapInArrow(
+    texts = documents.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
+    return texts.mapInArrow(
         cut, "doc_id long, piece int, start long, length long, token_ids binary"
     )
 

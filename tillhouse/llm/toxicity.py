@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.adam import Adam
 from tillhouse.llm.batches import borders_of, sliced_udf, stretches, whole_text
-from tillhouse.llm.frames import training_texts
+from tillhouse.llm.frames import fit_on_sample
 from tillhouse.llm.recurrent import Weights, gradients, initial_weights, logits, sigmoid
 from tillhouse.llm.word_features import choose_vocabulary, distinct_pairs, features_of, plain_words
 
@@ -78,10 +78,12 @@ def fit_toxicity(
     text count once, with the mean of their labels. Without toxic examples every score is near 0.
     """
     targets = labels.select("doc_id", F.col("toxic").cast("double").alias("target"))
-    sample = training_texts(documents, targets, max_documents, max_bytes)
-    texts = pa.concat_arrays([*sample["text"].chunks, pa.array([""], sample["text"].type)])
     toxic, labelled = targets.agg(F.zeroifnull(F.sum("target")), F.count("target")).first()
-    return train(texts, np.append(sample["target"], 0), (toxic + 1) / (labelled + 2), seed)
+
+    def fit(sample: pa.Array, sample_targets: np.ndarray) -> dict:
+        return vars(train(sample, sample_targets, (toxic + 1) / (labelled + 2), seed))
+
+    return ToxicityModel(**fit_on_sample(fit, documents, targets, max_documents, max_bytes))
 
 
 def score_toxicity(
@@ -122,7 +124,9 @@ def train(
     # The network sees a word as a different one in each fold. The last word is the padding.
     places, firsts = _windows(which, borders, padding=len(words))
     places += np.repeat(folds * (len(words) + 1), np.diff(firsts))[:, None]
-    seen, windows = np.unique(places, return_inverse=True)
+    is_seen = np.zeros(FOLDS * (len(words) + 1), bool)
+    is_seen[places] = True
+    seen, windows = np.flatnonzero(is_seen), (np.cumsum(is_seen, dtype=np.int32) - 1)[places]
     seen_evidence, seen_word = np.concatenate(by_fold)[seen], seen % (len(words) + 1)
     owners, features = features_of(words, vocabulary)
     counts = np.bincount(owners, minlength=len(words) + 1)
@@ -155,7 +159,8 @@ def train(
     badness = seen_evidence[windows].sum(axis=1)
     for search in range(SEARCHES):
         if search:
-            badness = model.window_logits(embed(np.arange(len(seen)))[0], windows)
+            vectors = [embed(some)[0] for some in np.array_split(np.arange(len(seen)), 16)]
+            badness = model.window_logits(np.concatenate(vectors), windows)
         worst = windows[firsts[:-1] + [own.argmax() for own in np.split(badness, firsts[1:-1])]]
         for _ in range(STEPS_PER_SEARCH):
             batch = np.concatenate([random.choice(own, BATCH_WINDOWS // 2) for own in classes])

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import sliced_udf, whole_text
-from tillhouse.llm.frames import training_texts
+from tillhouse.llm.frames import fit_on_sample
 from tillhouse.llm.hashed_scorer import HashedScorer
 from tillhouse.llm.signals import ratio, text_signals
 from tillhouse.sources.scratch import scratch_folder, spooled
@@ -148,9 +148,13 @@ def fit_quality(
         for name, accuracy in zip(labellers, model.accuracies):
             log.info("labeller %s has an accuracy of %.3f", name, accuracy)
         targets = texts.select("doc_id", model.posterior(F.col("votes")).alias("target"))
-        sample = training_texts(documents, targets, max_documents, max_bytes)
-    texts = pa.concat_arrays([*sample["text"].chunks, pa.array([""], sample["text"].type)])
-    return model, HashedScorer.fit(texts, np.append(sample["target"], 0), model.good_share)
+        good_share = model.good_share
+
+        def fit(sample: pa.Array, posteriors: np.ndarray) -> dict:
+            return vars(HashedScorer.fit(sample, posteriors, good_share))
+
+        parameters = fit_on_sample(fit, documents, targets, max_documents, max_bytes)
+    return model, HashedScorer(**parameters)
 
 
 def score_quality(documents: DataFrame, scorer: HashedScorer, threshold: float = 0.5) -> DataFrame:

@@ -11,6 +11,8 @@ from tillhouse.llm.batches import (
     borders_of,
     flat_bytes,
     hash_strings,
+    release_memory,
+    slices,
     split_words,
     stretches,
 )
@@ -18,6 +20,7 @@ from tillhouse.llm.batches import (
 GRAM_BYTES = (3, 5, 6, 7, 8)
 # So many of the commonest words, and of the shortest character runs, are always in the vocabulary.
 COMMON = (2_000, 1_000)
+WORD_BYTES_AT_ONCE = 2**19
 LEAST_EVIDENCE = 1e-3
 EM_STEPS = 5
 # Every feature counts as also having been seen in so many clean texts.
@@ -30,19 +33,22 @@ def plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     data, borders = flat_bytes(texts)
     plain = binary_array(np.frombuffer(data.tobytes().translate(folded), np.uint8), borders)
     words, which, borders = split_words(plain.cast(pa.large_string(), safe=False))
+    release_memory()
     return pc.utf8_lower(words), which, borders
 
 
 def features_of(words: pa.Array, vocabulary: list[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a word's index and the number of a feature that it has, ordered by word."""
-    owners, features, first = [], [], 0
-    for known, (owner, keys) in zip(vocabulary, _keys(words)):
-        found = pc.index_in(keys, known)
-        owners.append(owner[found.is_valid().to_numpy(zero_copy_only=False)])
-        features.append(found.drop_null().to_numpy() + first)
-        first += len(known)
-    order = np.argsort(np.concatenate(owners), kind="stable")
-    return np.concatenate(owners)[order], np.concatenate(features)[order]
+    firsts, pairs = borders_of([*map(len, vocabulary)]), [np.empty((2, 0), np.int32)]
+    for rows in slices(words, WORD_BYTES_AT_ONCE):
+        by_kind = []
+        for known, first, (owner, keys) in zip(vocabulary, firsts, _keys(words[rows])):
+            found = pc.index_in(keys, known)
+            owner = owner[found.is_valid().to_numpy(zero_copy_only=False)]
+            by_kind.append(np.int32([owner + rows.start, found.drop_null().to_numpy() + first]))
+        unordered = np.hstack(by_kind)
+        pairs.append(unordered[:, np.argsort(unordered[0], kind="stable")])
+    return tuple(np.hstack(pairs))
 
 
 def choose_vocabulary(
@@ -59,12 +65,12 @@ def choose_vocabulary(
 
     vocabulary, is_common, is_suspect = [], [], []
     for kind, (owner, keys) in enumerate(_keys(words)):
-        coded = pa.array(keys).dictionary_encode()
-        toxic, clean = (np.bincount(coded.indices, seen[owner]) for seen in (in_toxic, in_clean))
+        release_memory()
+        keys, toxic, clean = _totals(keys, owner, in_toxic, in_clean)
         suspect, common = toxic >= 2 + 3 * clean, np.zeros(len(toxic), bool)
         if kind < len(COMMON):
             common[np.argsort(-toxic - clean, kind="stable")[: COMMON[kind]]] = True
-        vocabulary.append(coded.dictionary.filter(suspect | common))
+        vocabulary.append(pa.array(keys[suspect | common]))
         is_common.append(common[suspect | common])
         is_suspect.append(suspect[suspect | common])
 
@@ -88,20 +94,36 @@ def _keys(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     yield np.arange(len(words)), hash_strings(words)
     blank = pa.scalar(" ", words.type)
     data, borders = flat_bytes(pc.binary_join_element_wise(blank, blank, words))
-    owner = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(borders))
-    left = borders[1:][owner] - np.arange(len(data))
+    lengths = np.diff(borders)
+    owner = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
+    left = np.full(len(data), 8, np.uint8)
+    for count in range(1, 8):
+        left[borders[1:][lengths >= count] - count] = count
     eights = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=1)
     for size in GRAM_BYTES:
         yield owner[left >= size], eights[left >= size] & np.uint64(256**size - 1)
 
 
+def _totals(keys: np.ndarray, owner: np.ndarray, *of_owners: np.ndarray) -> list[np.ndarray]:
+    """The distinct `keys`, which are sorted in place, and the sums of their owners' figures."""
+    owner = owner[np.argsort(keys)]
+    keys.sort()
+    firsts = np.flatnonzero(_firsts(keys))
+    return [keys[firsts], *(np.add.reduceat(np.float32(own)[owner], firsts) for own in of_owners)]
+
+
 def distinct_pairs(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of 32-bit numbers without their repeats."""
-    pairs = np.sort(one.astype(np.int64) << 32 | other)
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    pairs = one.astype(np.int64) << 32 | other
+    pairs.sort()
+    pairs = pairs[_firsts(pairs)]
     return (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
 
 
+def _firsts(ordered: np.ndarray) -> np.ndarray:
+    return np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]
+
+
 def _evidence(
     text: np.ndarray, feature: np.ndarray, is_toxic: np.ndarray, evidence: np.ndarray
 ) -> np.ndarray:
