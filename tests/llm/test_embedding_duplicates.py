@@ -5,7 +5,7 @@ import math
 import numpy as np
 
 from tests.llm.corpora import least_reachable
-from tests.support.comparison import values
+from tests.support.comparison import assert_same_rows, values
 from tillhouse.llm.embedding_duplicates import Search, embedding_duplicates
 from tillhouse.llm.multi_index import MultiIndex, unit
 
@@ -49,6 +49,15 @@ def test_a_crowd_with_a_third_of_the_rows_is_counted_exactly_in_small_tiles(spar
     assert values(result, "vec_id", "n_links", "component_id", "kept") == expected
 
 
+def test_cores_and_tiles_find_what_comparing_every_visitor_with_every_resident_finds(spark):
+    random = np.random.default_rng(3)
+    centre = unit(random.normal(size=(1, 16)))
+    crowd = turned(random, centre[[0] * 900], 1 - random.exponential(0.02, (900, 1)))
+    source = embeddings(spark, enumerate(np.vstack([crowd, crowd[:50]]).tolist()))
+    tiled, whole = (embedding_duplicates(source, Search(tile_vectors=size)) for size in (16, 10**4))
+    assert_same_rows(tiled, whole)
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [(20, [1.0, 1.0]), (21, [1e300, 1e300]), (22, [1e-300, 1e-300]), (23, [-1.0, -1.0])]

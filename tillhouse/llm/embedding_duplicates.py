@@ -4,11 +4,7 @@ Equal vectors count as one, with a weight. Codebooks are fitted on a bounded sam
 vector is indexed. How many cells to visit is measured, not set: sample queries are compared with
 all vectors by brute force, and the traversal goes on until it has the target share of their true
 neighbours, and the same share of trial neighbours right at the threshold, the hardest to find.
-
-A vector is sent once to each shelf of adjacent cells that it visits, where its cosines with the
-residents are computed in double precision. A pair is looked for only from the end with the lower
-cell, so it counts once. A crowded shelf is cut into tiles of bounded size, and a tile reports
-counts and a spanning forest, never its pairs.
+The cosines with the residents of the visited cells are then verified (`cell_join`).
 """
 
 import logging
@@ -19,23 +15,26 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.cell_join import join_cells
 from tillhouse.llm.frames import releasing_shuffles, stored
-from tillhouse.llm.links import groups, spanning_stars
-from tillhouse.llm.multi_index import ROWS_AT_ONCE, MultiIndex, as_matrix, cosines, unit
-from tillhouse.operators.joins import broadcast_if_small, lookup
+from tillhouse.llm.links import groups
+from tillhouse.llm.multi_index import (
+    ROWS_AT_ONCE,
+    VECTORS_PER_CELL,
+    MultiIndex,
+    as_matrix,
+    cosines,
+    unit,
+)
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.scratch import scratch_folder, spooled
 
 log = logging.getLogger(__name__)
 
-VECTORS_PER_CELL = 32
-CELLS_PER_SHELF = 32
-FINDINGS = "vec_id long, links long, low long"
-
 
 @dataclass(frozen=True)
 class Search:
@@ -49,7 +48,7 @@ class Search:
     target_recall: float = 0.99
     sample_values: int = 2**22
     recall_queries: int = 1_000
-    tile_vectors: int = 2_000
+    tile_vectors: int = 8_192
 
 
 def embedding_duplicates(embeddings: DataFrame, search: Search = Search()) -> DataFrame:
@@ -69,8 +68,9 @@ def embedding_duplicates(embeddings: DataFrame, search: Search = Search()) -> Da
 
     with scratch_folder(spark, "embeddings") as folder, releasing_shuffles(spark):
         vectors = usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
-        vectors = spooled(vectors, folder)
-        distinct = vectors.groupBy("embedding").agg(
+        digest = F.struct(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding"))
+        vectors = spooled(vectors.withColumn("digest", digest), folder)
+        distinct = vectors.groupBy("embedding", "digest").agg(
             F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")
         )
         distinct = spooled(distinct.withColumn("width", F.size("embedding")), folder)
@@ -85,9 +85,9 @@ def embedding_duplicates(embeddings: DataFrame, search: Search = Search()) -> Da
         per_distinct = (
             distinct.join(findings.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id")
             .join(groups(edges, folder).toDF("vec_id", "component"), "vec_id", "left")
-            .select("embedding", "links", F.coalesce("component", "vec_id").alias("component"))
+            .select("digest", "links", F.coalesce("component", "vec_id").alias("component"))
         )
-        per_id = lookup(vectors, per_distinct, ["embedding"]).drop("embedding")
+        per_id = lookup(vectors.select("vec_id", "digest"), per_distinct, ["digest"])
         component = F.coalesce("component", "vec_id")
         result = lookup(rows.select("vec_id"), per_id, ["vec_id"], "left").select(
             "vec_id",
@@ -136,7 +136,7 @@ def visits_for_recall(
 def _findings(
     vectors: DataFrame, width: int, count: int, search: Search, folder: Folder
 ) -> DataFrame:
-    """Per tile and linked vector: the `links` found there, and the `low`est id they lead to."""
+    """Index the `count` vectors of one `width`, and find their links."""
     size = max(2, search.sample_values // width)
     share = F.pmod(F.xxhash64("vec_id"), F.lit(2**40)) / 2**40
     sample = vectors.where(share <= (2 * size + 40) / count).orderBy(share, "vec_id").limit(size)
@@ -154,58 +154,8 @@ def _findings(
             lists += [np.sort(own[own >= own[0]]) for own in cells]
         return pa.array(lists, pa.list_(pa.int64()))
 
-    def verify(tile: pa.Table) -> pa.Table:
-        return _verified(tile, search.threshold)
-
     indexed = spooled(vectors.withColumn("cells", cells_from_home("embedding")), folder)
-    tiles = _tiles(indexed, search.tile_vectors, folder).groupBy("shelf", "row", "column")
-    return spooled(tiles.applyInArrow(verify, FINDINGS), folder)
-
-
-def _tiles(indexed: DataFrame, tile_vectors: int, folder: Folder) -> DataFrame:
-    """A row per vector and tile. Visitors list their `cells` there; for residents that is null."""
-    shelves = F.expr(f"array_distinct(transform(cells, cell -> cell div {CELLS_PER_SHELF}))")
-    stops = indexed.select("*", F.posexplode(shelves).alias("stop", "shelf"))
-    is_home = F.col("stop") == 0
-    sizes = stops.groupBy("shelf").agg(
-        F.ceil(F.count("*") / tile_vectors).alias("rows"),
-        F.ceil(F.count_if(is_home) / tile_vectors).alias("columns"),
-    )
-    stops = stops.join(broadcast_if_small(spooled(sizes.where("columns > 0"), folder)), "shelf")
-
-    own = {name: F.pmod(F.xxhash64("vec_id"), F.col(f"{name}s")) for name in ("row", "column")}
-    every = {name: F.expr(f"explode(sequence(0L, {name}s - 1))") for name in own}
-    here = F.expr(f"filter(cells, cell -> cell div {CELLS_PER_SHELF} = shelf)")
-    vector = "shelf", "vec_id", "copies", "embedding", F.col("cells")[0]
-    visitors = stops.select(*vector, here, own["row"], every["column"])
-    residents = stops.where(is_home).select(*vector, F.lit(None), every["row"], own["column"])
-    return visitors.union(residents).toDF(*vector[:-1], "home", "cells", "row", "column")
-
-
-def _verified(tile: pa.Table, threshold: float) -> pa.Table:
-    """Compare each cell's visitors with its residents."""
-    ids, copies, home = (tile[name].to_numpy() for name in ("vec_id", "copies", "home"))
-    rows, cells = as_matrix(tile["embedding"]), tile["cells"].combine_chunks()
-    is_resident = cells.is_null().to_numpy(zero_copy_only=False)
-    visitor, visited = pc.list_parent_indices(cells).to_numpy(), cells.flatten().to_numpy()
-
-    links, edges = np.zeros(len(ids), np.int64), [(ids[:0], ids[:0])]
-    for cell in np.intersect1d(home[is_resident], visited):
-        guests, hosts = visitor[visited == cell], np.flatnonzero(is_resident & (home == cell))
-        for some in np.array_split(guests, -(-len(guests) * len(hosts) // 2**19)):
-            linked = cosines(rows[some], rows[hosts]) >= threshold
-            linked &= (home[some, None] < cell) | (ids[some, None] < ids[hosts])
-            if linked.any():
-                links[some] += linked @ copies[hosts]
-                links[hosts] += copies[some] @ linked
-                one, other = np.nonzero(linked)
-                edges.append(spanning_stars(ids[some[one]], ids[hosts[other]]))
-
-    low, high = spanning_stars(*map(np.concatenate, zip(*edges)))
-    ids, links = ids[links > 0], links[links > 0]
-    lowest = dict(zip(high.tolist(), low.tolist()))
-    leads_to = np.array([lowest.get(own, own) for own in ids.tolist()], np.int64)
-    return pa.table({"vec_id": ids, "links": links, "low": leads_to})
+    return join_cells(indexed, search.threshold, search.tile_vectors, folder)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
