@@ -10,6 +10,7 @@ delivered record's stored row or its reject reason.
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from tillhouse.sources.scratch import scratch_folder, spooled
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.tables import LOAD_ID, Table, TableSpec
 from tillhouse.sources.warehouse import Warehouse, scratch_warehouse
+from tillhouse.sources.writes import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -151,10 +153,12 @@ def _store_new_records(
     with scratch_folder(warehouse.spark, "delivery") as folder:
         outcomes = spooled(outcomes, folder)
         good, bad = outcomes.agg(F.count_if("is_good"), F.count_if(~F.col("is_good"))).first()
-        if good:
-            append(raw, outcomes.where("is_good").select("accepted.*"))
-        if bad:
-            append(quarantine, outcomes.where("NOT is_good").select("rejected.*"))
+        shares = [
+            (good, raw, outcomes.where("is_good").select("accepted.*")),
+            (bad, quarantine, outcomes.where("NOT is_good").select("rejected.*")),
+        ]
+        appends = (partial(append, table, rows) for count, table, rows in shares if count)
+        side_by_side(warehouse.spark, appends)
     register.finish(load_id, new if good + bad or not new.isEmpty() else None, [raw, quarantine])
     loaded = raw.read_load(load_id).count() if stopped else good
     log.info("%s: checked %d, loaded %d, rejected %d", raw.spec.name, good + bad, loaded, bad)

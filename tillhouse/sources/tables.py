@@ -6,10 +6,9 @@ Spark's own writer, and each table expects one writer at a time.
 
 import logging
 from collections.abc import Callable, Collection, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,11 +16,11 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.dates import month_key, utc_date
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.sources.folders import Folder, TemporaryFolder
+from tillhouse.sources.writes import side_by_side
 
 log = logging.getLogger(__name__)
 
 LOAD_ID = "load_id"
-CONCURRENT_PARTITION_WRITES = 8
 
 
 @dataclass(frozen=True)
@@ -240,10 +239,7 @@ class Table:
         def write_nothing(value: str) -> None:
             nothing.write.parquet(self._partition_path(value), "overwrite", inner)
 
-        with ThreadPoolExecutor(CONCURRENT_PARTITION_WRITES) as pool:
-            inherit = inheritable_thread_target(self.spark)
-            for write in [pool.submit(inherit(write_nothing), value) for value in partitions]:
-                write.result()
+        side_by_side(self.spark, (partial(write_nothing, value) for value in partitions))
 
     def _overwrite(self, rows: DataFrame, reach: str, load_id: str | None = None) -> None:
         writer = self._arrange(rows).write.option("partitionOverwriteMode", reach)
