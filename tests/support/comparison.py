@@ -7,19 +7,16 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillhouse.sources.schemas import INPUT_TABLES
-
 Rows = DataFrame | pa.Table | list[dict]
 
 
 def sql_rows(query: str, folder: str) -> pa.Table:
-    """Run `query` in DuckDB, with the input tables in `folder` as views."""
+    """Run `query` in DuckDB, with the tables in `folder` as views."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in INPUT_TABLES:
-            path = Path(folder, f"{name}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(query).to_arrow_table()
 
 
