@@ -15,7 +15,7 @@ from tillhouse.llm import families, links
 from tillhouse.llm.forest import DEPTH, Forest, candidate_pairs
 from tillhouse.llm.jobs import near_duplicate_groups
 from tillhouse.llm.near_duplicates import drop_near_duplicates, near_duplicates
-from tillhouse.llm.shingles import hash_factors, signature
+from tillhouse.llm.shingles import hash_factors, shingle_sets, signature
 from tillhouse.sources.scratch import scratch_folder
 
 MANY_SMALL_TASKS = {
@@ -61,6 +61,24 @@ def test_no_link_is_lost_in_a_crowd_around_the_threshold_or_along_a_chain(spark)
     assert found(result) == brute_force([*enumerate(texts)], 80)
 
 
+@pytest.mark.parametrize("percent, own_words, block_weight", [(85, 16, 1_000), (80, 24, 5_000)])
+def test_a_pair_is_found_among_many_half_similar_pages(spark, percent, own_words, block_weight):
+    random, forest, count = Random(3), Forest(percent / 100), 3_000
+    template, factors = prose(random, 204), hash_factors(forest.symbols)
+    pages = [f"{template} {prose(random, 150)}" for _ in range(count)]
+    # Any two of these are linked. Those whose signatures differ most lie farthest apart in a tree.
+    short = [f"{template} {prose(random, own_words)}" for _ in range(100)]
+    symbols = np.array([list(signature(own, factors)) for own in shingle_sets(pa.array(short), 5)])
+    agreed = (symbols[:, None] == symbols).sum(axis=2)
+    pair = [short[at] for at in np.unravel_index(agreed.argmin(), agreed.shape)]
+    assert agreed.min() >= forest.least_agreement(forest.symbols)
+
+    rows = [*enumerate([*pages, *pair])]
+    result = near_duplicates(documents(spark, rows), percent / 100, block_weight=block_weight)
+    assert found(result)[count:] == brute_force(rows[count:], percent)
+    assert values(result.where("NOT kept"), "doc_id", "component_id") == [(count + 1, count)]
+
+
 def test_near_copies_and_pages_of_one_template_are_compared_in_linear_work(spark, monkeypatch):
     random = Random(2)
     base, template = prose(random, 300), prose(random, 160)

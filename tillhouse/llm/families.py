@@ -1,8 +1,8 @@
 """Confirms near-duplicate candidates on their full sets of shingles.
 
-Documents that candidate pairs connect form a family. Its texts are brought together once, not once
-per pair, and only a spanning forest of the confirmed links is kept. That also finds the links that
-the forest passed over where it was crowded.
+Documents that candidate pairs or crowded nodes of the forest connect form a family. Its texts are
+brought together once, not once per pair, and only a spanning forest of the confirmed links is kept.
+That also finds the links that the forest passed over where it was crowded.
 
 A family too large for one task is a crowd, and is dealt with in three exact steps. It is split
 where members share none of their rarest shingles, which dissolves pages that merely have a template
@@ -55,17 +55,24 @@ class Comparison:
 
 
 def confirmed_links(
-    pairs: DataFrame, signed: DataFrame, texts: DataFrame, comparison: Comparison, folder: Folder
+    pairs: DataFrame,
+    crowded: DataFrame,
+    signed: DataFrame,
+    texts: DataFrame,
+    comparison: Comparison,
+    folder: Folder,
 ) -> DataFrame:
     """Edges that connect exactly those members of each family whom links on full sets connect.
 
+    Both `pairs` and the edges of `crowded` nodes form families, but only `pairs` choose pivots.
     `signed` gives each candidate's `n_shingles`, and the `text_hash` that finds it in `texts`.
     """
     ends = pairs.select(F.explode(F.array("low", "high")).alias("doc_id"), "surplus")
     weight = (1 + F.floor(F.col("n_shingles") / SHINGLES_PER_WEIGHT)).alias("weight")
     likeness = ends.groupBy("doc_id").agg(F.sum("surplus").alias("likeness"))
-    members = likeness.join(signed.select("doc_id", "text_hash", weight), "doc_id")
-    members = _in_families(members, pairs.drop("surplus"), comparison, folder)
+    members = signed.select("doc_id", "text_hash", weight).join(likeness, "doc_id", "left")
+    members = members.fillna(0, "likeness")
+    members = _in_families(members, pairs.drop("surplus").union(crowded), comparison, folder)
     members = texts.join(broadcast_if_small(members), ["doc_id", "text_hash"]).distinct()
     members = spooled(members, folder)
 

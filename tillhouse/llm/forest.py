@@ -4,7 +4,8 @@ Each tree reads the MinHash signatures from another starting symbol, and is sort
 leaves below any node are then neighbours, and similar sets share long prefixes. Every leaf climbs
 from its deepest node until that holds `neighbours` other leaves, so a crowded region is searched
 deep down and a sparse one near the root, and a leaf has few candidates however large its crowd.
-Leaves next to each other are always candidates, so a crowd of copies stays connected.
+Less similar leaves can then stand between a true pair, so nodes that hold more leaves than that
+are also handed on whole, to be compared exactly.
 """
 
 import math
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import flat_bytes
 from tillhouse.llm.links import EDGES
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.scratch import spooled
 
@@ -85,12 +87,7 @@ def candidate_pairs(signatures: DataFrame, forest: Forest, folder: Folder) -> Da
     `signatures` has `doc_id` and `signature`, and is read several times. The leaves are
     range-partitioned with the id as last key, so even equal signatures spread over many tasks.
     """
-    twice = F.concat("signature", "signature")
-    keys = (
-        F.concat(F.lit(bytes([tree])), F.substring(twice, tree * OWN_SYMBOLS + 1, DEPTH))
-        for tree in range(forest.trees)
-    )
-    leaves = signatures.select(F.explode(F.array(*keys)).alias("key"), "doc_id")
+    leaves = _leaves(signatures, forest, DEPTH)
     rim = 2 * forest.neighbours
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,3 +122,25 @@ def candidate_pairs(signatures: DataFrame, forest: Forest, folder: Folder) -> Da
     agreed = agreement.asNondeterministic()("of_low", "of_high")
     surplus = (agreed - forest.least_agreement(forest.symbols)).alias("surplus")
     return spooled(pairs.select("low", "high", surplus).where("surplus >= 0"), folder)
+
+
+def crowded_nodes(signatures: DataFrame, forest: Forest) -> DataFrame:
+    """Edges that connect all leaves of each node at `least_depth` that has more than `neighbours`.
+
+    They lead from the node's least id to the rest, however little their signatures agree, so there
+    is at most one per leaf. In all other nodes, `candidate_pairs` looks at every pair.
+    """
+    leaves = _leaves(signatures, forest, forest.least_depth).toDF("key", "high")
+    nodes = leaves.groupBy("key").agg(F.min("high").alias("low"), F.count("*").alias("leaves"))
+    crowded = nodes.where(F.col("leaves") > forest.neighbours)
+    return lookup(leaves, crowded, ["key"]).select("low", "high").where("low < high").distinct()
+
+
+def _leaves(signatures: DataFrame, forest: Forest, depth: int) -> DataFrame:
+    """Each `doc_id` once per tree, with a `key` of the tree's number and `depth` symbols."""
+    twice = F.concat("signature", "signature")
+    keys = (
+        F.concat(F.lit(bytes([tree])), F.substring(twice, tree * OWN_SYMBOLS + 1, depth))
+        for tree in range(forest.trees)
+    )
+    return signatures.select(F.explode(F.array(*keys)).alias("key"), "doc_id")

@@ -1,7 +1,7 @@
 """Groups near-duplicate texts: MinHash signatures, an LSH forest, then links confirmed in full.
 
 1. One pass signs every text. Texts with the same set of shingles count as one from here on.
-2. The forest proposes each text's longest-common-prefix neighbours (`forest`).
+2. The forest proposes each text's longest-common-prefix neighbours, and whole crowds (`forest`).
 3. The proposals are confirmed on the full sets (`families`).
 4. Connected components of the confirmed links are the groups.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import release_memory, whole_text
 from tillhouse.llm.families import Comparison, confirmed_links
-from tillhouse.llm.forest import Forest, candidate_pairs
+from tillhouse.llm.forest import Forest, candidate_pairs, crowded_nodes
 from tillhouse.llm.frames import listed, releasing_shuffles, spare_name, stored
 from tillhouse.llm.links import groups
 from tillhouse.llm.shingles import hash_factors, shingle_sets, signature
@@ -57,8 +57,8 @@ def near_duplicates(
             .join(distinct.select("digest", F.col("doc_id").alias("low")), "digest")
             .where("low < high")
         )
-        pairs = candidate_pairs(distinct, forest, folder)
-        links = confirmed_links(pairs, distinct, texts, comparison, folder)
+        pairs, crowded = candidate_pairs(distinct, forest, folder), crowded_nodes(distinct, forest)
+        links = confirmed_links(pairs, crowded, distinct, texts, comparison, folder)
 
         edges = links.union(copies.select("low", "high"))
         components = groups(edges, folder).toDF("doc_id", "component")
