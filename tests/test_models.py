@@ -151,12 +151,18 @@ def test_recommendations_hold_their_own_against_best_sellers(result, folder):
     assert hits(listed) > hits(baseline) * (1 if len(listed) > 5_000 else 0.7)
 
 
-def test_recommendations_are_the_best_of_the_whole_catalog(spark):
+@pytest.mark.parametrize("bulk_sizes", [(), (6, 20, 45, 68)])
+def test_recommendations_are_the_best_of_the_whole_catalog(spark, bulk_sizes):
     random, catalog = Random(6), [f"p{number}" for number in range(70)]
     baskets = [(f"c{random.randrange(25)}", random.sample(catalog[:40], 3)) for _ in range(120)]
     # Two customers own most or all of the catalog, so they read far down every list.
     baskets += [("reseller", catalog[start : start + 5]) for start in range(0, 65, 5)]
     baskets += [("collector", catalog[start : start + 4]) for start in range(0, 70, 4)]
+    if bulk_sizes:
+        kit = [f"kit{number}" for number in range(14)]
+        baskets += [(f"bulk{size}", random.sample(catalog, size)) for size in bulk_sizes]
+        baskets += [("fitter", [*kit, "p69"])] * 8 + [("new", ["p69"])]
+        catalog += kit
     together = Counter(pair for _, items in baskets for pair in permutations(items, 2))
     links, bought = defaultdict(Counter), defaultdict(Counter)
     for (product, companion), count in together.items():
@@ -190,12 +196,15 @@ def test_two_orders_of_the_whole_catalog_give_a_linear_number_of_rules(spark):
         (F.col("id") % 2).cast("string").alias("customer_id"),
         F.expr("cast(id div 2 AS string)").alias("product_id"),
     )
-    rules = advice.companion_rules(lines)
-    assert 4 * products <= rules.count() <= 8 * products
-    assert rules.select("product_id").distinct().count() == products
-
-    newcomer = spark.createDataFrame([(2, "new", "7")], lines.schema)
-    assert values(advice.recommend(lines.union(newcomer)), "customer_id") == ["new"] * 10
+    lines = lines.union(spark.createDataFrame([(2, "new", "7")], lines.schema))
+    bundles = advice.product_bundles(lines)
+    assert Counter(values(bundles, "bundle")) == {"0": products - 1, "7": 1}
+    strength = 2 / (2 * (products - 1) + advice.PRIOR_COMPANIONS)
+    rules = values(advice.companion_rules(lines, bundles), "product_id", "companion", "strength")
+    assert rules == [("0", "7", strength), ("7", "0", strength)]
+
+    listed = values(advice.recommend(lines), "customer_id", "product_id", "score")
+    assert listed == [("new", p, strength) for p in sorted(map(str, range(products)))[:10]]
 
 
 def test_a_rare_but_risky_payment_method_raises_the_score(spark, shop):

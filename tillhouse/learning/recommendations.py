@@ -4,15 +4,19 @@ Every product has a score for every customer: its general popularity or, if that
 pull of a rule "whoever buys a also buys it" from one of the customer's purchases. The lists are the
 exact best by that score, though customers are never crossed with the catalog or with all rules:
 the charts and each product's rules are ranked, and a customer reads only as far as can matter.
+
+All products of an order are each other's companions. Products that were only ever bought together
+form a bundle: they have the same buyers, rules and scores, so one of them stands for all.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillhouse.facts import current_lines, customer_sales
+from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.running import numbered
 from tillhouse.operators.versions import top_per_group
@@ -23,11 +27,6 @@ from tillhouse.sources.shop import Shop
 # A rule's strength is the share of a product's companions that are the other product. Every
 # product starts with some unknown companions, so that a few baskets don't make a strong rule.
 PRIOR_COMPANIONS = 50
-# An order's products stand in a ring, and each has those within this reach as its companions. In
-# an order of up to five that is all of them, and in a bulk order no purchase says more than that.
-REACH = 2
-# An order of more products is dealt out to several rings, so that no task holds all of it.
-RING_PRODUCTS = 10_000
 
 POPULARITY_WEIGHT = 0.5
 PAGE = 32
@@ -64,40 +63,48 @@ def recommend(lines: DataFrame, places: int = 10) -> DataFrame:
     # A product's n-th rule is no stronger than 1/n, which tells where the rules stop mattering.
     taste = F.col("count") / F.col("purchases")
     depth = F.least("depth", "rules", F.ceil(taste / F.col("score")))
-    rules = checkpointed(companion_rules(contents))
+    bundles = product_bundles(contents)
+    rules = checkpointed(companion_rules(contents, bundles))
     rule_counts = rules.groupBy("product_id").agg(F.count("*").alias("rules"))
     readers = lookup(bought, customers.join(to_beat, "customer_id", "left"), ["customer_id"])
     readers = lookup(readers, rule_counts, ["product_id"]).select(
         "customer_id", "product_id", taste.alias("taste"), depth.alias("depth")
     )
-    pulled = _read_pages(readers, rules, ["product_id"]).select(
-        "customer_id", "companion", F.col("taste") * F.col("strength")
+    # A bundle's products tie and ties go by id, so its later products can't reach any list.
+    members = top_per_group(bundles, ["bundle"], ["product_id"], places)
+    members = members.select("bundle", "product_id").toDF("companion", "member")
+    pulled = lookup(_read_pages(readers, rules, ["product_id"]), members, ["companion"]).select(
+        "customer_id", "member", F.col("taste") * F.col("strength")
     )
     best = best_of(popular.drop("place").union(pulled))
     return best.select("customer_id", "place", "product_id", "score")
 
 
-def companion_rules(contents: DataFrame) -> DataFrame:
+def product_bundles(contents: DataFrame) -> DataFrame:
+    """Each `product_id` with its `bundle`, the least id that is in exactly the same orders."""
+    purchase = F.to_json(F.struct("order_id", "customer_id"))
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), purchase)) for half in range(2)))
+    products = contents.groupBy("product_id").agg(digest.alias("orders"))
+    bundles = products.groupBy("orders").agg(F.min("product_id").alias("bundle"))
+    return checkpointed(lookup(products, bundles, ["orders"]).drop("orders"))
+
+
+def companion_rules(contents: DataFrame, bundles: DataFrame) -> DataFrame:
     """The `strength` with which each `product_id` leads to a `companion`, and its `number` by that.
 
-    Every purchase adds at most `2 * REACH` links, so the work is linear in the purchases.
+    Both stand for their bundles, and the rule holds for every pair of those bundles' products.
+    None is needed within a bundle, since whoever has bought one of its products has them all.
     """
-    rings = F.ceil(F.count("*") / RING_PRODUCTS).alias("rings")
-    bulk_orders = contents.groupBy("order_id").agg(rings).where("rings > 1")
-    seat = F.xxhash64("order_id", "product_id")
-    members = F.sort_array(F.collect_list(F.struct(seat, "product_id")))["product_id"]
-    others = F.sequence(F.lit(1), F.least(F.size("ring") - 1, F.lit(2 * REACH)))
-    steps = F.transform(others, lambda n: F.ceil(n / 2) * (1 - n % 2 * 2))
-    links = checkpointed(
-        lookup(contents, bulk_orders, ["order_id"], "left")
-        .groupBy("order_id", F.pmod(seat, "rings"))
-        .agg(members.alias("ring"))
-        .where(F.size("ring") > 1)
-        .select(F.inline(_neighbours(F.col("ring"), steps)))
-        .groupBy("product_id", "companion")
-        .count()
-    )
-    totals = links.groupBy("product_id").agg(F.sum("count").alias("companions"))
+    baskets = contents.select("order_id", "product_id").distinct()
+    sizes = baskets.groupBy("order_id").agg((F.count("*") - 1).alias("others"))
+    firsts = bundles.where("product_id = bundle").select("product_id")
+    baskets = checkpointed(lookup(lookup(baskets, firsts, ["product_id"]), sizes, ["order_id"]))
+    items = baskets.select("order_id", "product_id").toDF("basket", "item")
+    pairs = frequent_itemsets(items, min_baskets=1, max_size=2)
+    ways = pairs.select(F.explode(F.array("items", F.reverse("items"))).alias("ends"), "baskets")
+    links = ways.select(F.col("ends")[0], F.col("ends")[1], "baskets")
+    links = checkpointed(links.toDF("product_id", "companion", "count"))
+    totals = baskets.groupBy("product_id").agg(F.sum("others").alias("companions"))
     strength = F.col("count") / (F.col("companions") + PRIOR_COMPANIONS)
     ranked = numbered(links, -F.col("count"), "companion", ["product_id"])
     return lookup(ranked, totals, ["product_id"]).select(
@@ -105,17 +112,6 @@ def companion_rules(contents: DataFrame) -> DataFrame:
     )
 
 
-def _neighbours(ring: Column, steps: Column) -> Column:
-    def of_product(product: Column, seat: Column) -> Column:
-        def link(step: Column) -> Column:
-            companion = ring[F.pmod(seat + step, F.size(ring))]
-            return F.struct(product.alias("product_id"), companion.alias("companion"))
-
-        return F.transform(steps, link)
-
-    return F.flatten(F.transform(ring, of_product))
-
-
 def _popularity_charts(bought: DataFrame) -> DataFrame:
     """Each product's `score` by its share of all first purchases, and its `number` by that."""
     buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
