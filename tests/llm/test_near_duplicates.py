@@ -159,3 +159,18 @@ def test_groups_are_the_same_whether_or_not_the_edges_fit_one_task(spark, monkey
     with settings(spark, MANY_SMALL_TASKS), scratch_folder(spark, "test") as folder:
         result = links.groups(spark.createDataFrame(edges, links.EDGES), folder)
         assert dict(values(result, "node", "component")) == expected
+
+
+def test_even_a_small_graph_is_contracted_by_several_tasks(spark, monkeypatch):
+    tasks, stars = spark.sparkContext.accumulator(0), links.spanning_stars
+
+    def counting(*ends):
+        tasks.add(1)
+        return stars(*ends)
+
+    monkeypatch.setattr(links, "spanning_stars", counting)
+    edges = [(node, node + 1) for node in range(200) if node % 4 < 3]
+    with settings(spark, MANY_SMALL_TASKS), scratch_folder(spark, "test") as folder:
+        result = links.groups(spark.createDataFrame(edges, links.EDGES), folder)
+        assert values(result, "node", "component") == [(n, n - n % 4) for n in range(200)]
+    assert tasks.value > 1

@@ -30,8 +30,8 @@ def spanning_stars(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.n
 def groups(edges: DataFrame, folder: Folder) -> DataFrame:
     """Each linked `node` with the least id of its `component`, from edges `low` to `high`.
 
-    Tasks first contract the edges that they hold, a bounded number at a time. If that was all of
-    them the groups are known; otherwise few passes over the cluster are left.
+    Tasks first contract the edges that they hold, a bounded number at a time, so that few passes
+    over the cluster are left.
     """
     limit = CONTRACTED_AT_ONCE
 
@@ -41,11 +41,7 @@ def groups(edges: DataFrame, folder: Folder) -> DataFrame:
             yield pa.record_batch(list(spanning_stars(*ends)), ["low", "high"])
 
     edges = spooled(edges, folder)
-    if edges.count() > limit:
-        return connected_components(edges.hint("rebalance", "low").mapInArrow(contract, EDGES))
-    stars = spooled(edges.coalesce(1).mapInArrow(contract, EDGES), folder)
-    centres = stars.select("low", "low").distinct()
-    return stars.select("high", "low").union(centres).toDF("node", "component")
+    return connected_components(edges.hint("rebalance", "low").mapInArrow(contract, EDGES))
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[list[pa.RecordBatch]]:
