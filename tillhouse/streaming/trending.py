@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
 from tillhouse.operators.calendar import broadcast_dates
+from tillhouse.operators.partitions import tasks_for
 from tillhouse.operators.versions import top_per_group
 from tillhouse.sources.scratch import checkpointed
 from tillhouse.sources.shop import Shop
@@ -46,7 +47,8 @@ def stream_trending_products(
     lists, sightings = warehouse.table(TRENDING_PRODUCTS), warehouse.table(SIGHTINGS)
 
     def refresh(batch: DataFrame, batch_name: str) -> None:
-        sightings.append(batch.distinct(), batch_name)
+        dealt = batch.repartition(tasks_for(spark, batch.count()), *batch.columns)
+        sightings.append(dealt.distinct(), batch_name)
         days = checkpointed(batch.select("day").distinct())
         changed = _days_around(days, WINDOW_DAYS - 1, 0).toDF("window_start")
         needed = _days_around(days, WINDOW_DAYS - 1, WINDOW_DAYS - 1)
@@ -68,16 +70,18 @@ def orders_per_window(sightings: DataFrame) -> DataFrame:
 
     A sighting counts only in the windows that don't hold the order's previous sighting too. The
     counts then simply add up. They are summed per day, which leaves a product few rows, and are
-    spread over the windows where they lie.
+    spread over the windows where they lie. More sightings make more tasks, not larger ones.
     """
+    spark, rows = sightings.sparkSession, sightings.count()
     previous = F.lag("day").over(Window.partitionBy("product_id", "order_id").orderBy("day"))
     starts = F.sequence(F.date_sub("day", F.col("windows") - 1), F.col("day"))
     return (
-        sightings.distinct()
+        sightings.repartition(tasks_for(spark, rows), "product_id", "order_id")
         .withColumn("windows", F.least(F.datediff("day", previous), F.lit(WINDOW_DAYS)))
+        .where("windows > 0")
         .groupBy("product_id", "day", "windows")
         .count()
-        .repartition("product_id")
+        .repartition(tasks_for(spark, rows * WINDOW_DAYS), "product_id")
         .select("product_id", "count", F.explode(starts).alias("window_start"))
         .groupBy("window_start", "product_id")
         .agg(F.sum("count").alias("order_count"))
