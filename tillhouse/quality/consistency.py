@@ -25,16 +25,25 @@ def orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def missing_partners(check_name: str, rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
-    """The non-null values of `key` that occur in `rows` and not in `partners`."""
+    """The non-null values of `key` that occur in `rows` and not in `partners`.
 
-    def usage(table: DataFrame) -> DataFrame:
-        return (
-            table.where(F.isnotnull(key))
-            .groupBy(F.col(key).alias("key_value"))
-            .agg(F.count("*").alias("row_count"), F.min("created_at").alias("first_seen_at"))
+    Both tables go through one aggregation, so a task holds each of its keys once and sorts nothing.
+    """
+    value = F.col(key).alias("key_value")
+    uses = rows.select(value, "created_at", F.lit(False).alias("is_partner"))
+    known = partners.select(value, F.lit(True).alias("is_partner"))
+    orphans = (
+        uses.unionByName(known, allowMissingColumns=True)
+        .where(F.isnotnull("key_value"))
+        .groupBy("key_value")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("created_at").alias("first_seen_at"),
+            F.bool_or("is_partner").alias("has_partner"),
         )
-
-    orphans = usage(rows).join(usage(partners), "key_value", "left_anti")
+        .where("NOT has_partner")
+        .drop("has_partner")
+    )
     return orphans.select(F.lit(check_name).alias("check_name"), "*")
 
 
