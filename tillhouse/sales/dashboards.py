@@ -8,6 +8,7 @@ from tillhouse.functions.dates import SAME_WEEKDAY_LAST_YEAR, months_apart
 from tillhouse.functions.labels import or_unknown
 from tillhouse.functions.money import MONEY, cents, from_cents, money_sum, ratio
 from tillhouse.operators.calendar import without_gaps
+from tillhouse.operators.partitions import tasks_for
 from tillhouse.operators.timeline import as_of_join
 from tillhouse.sales.daily import orders_with_units, sales_figures
 from tillhouse.sources.scratch import checkpointed
@@ -79,21 +80,25 @@ def revenue_trends(sales: DataFrame) -> DataFrame:
 
 def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current sales by country, device, traffic source and payment method, with all subtotals."""
-    return cube_of_channels(current_sales(Shop(spark, source_dir).orders()))
+    orders = Shop(spark, source_dir).orders()
+    return cube_of_channels(current_sales(orders), most_sales=orders.count())
 
 
-def cube_of_channels(sales: DataFrame) -> DataFrame:
+def cube_of_channels(sales: DataFrame, most_sales: int | None = None) -> DataFrame:
     """All 16 groupings. `rollup_level` has a bit for each dimension that is summed over.
 
     A null dimension therefore always means "all"; missing values show as 'unknown'.
+    `most_sales` only sizes the tasks; without it, `sales` is read once more to be counted.
     """
+    groupings = 2 ** len(CUBE_DIMENSIONS)
+    tasks = tasks_for(sales.sparkSession, (most_sales or sales.count()) * groupings)
     amounts = {
         "gross_amount": "total_amount",
         "discount_amount": "discount_amount",
         "shipping_cost": "shipping_cost",
     }
     sums = [F.sum(name).alias(name) for name in ("order_count", *amounts)]
-    levels = F.sequence(F.lit(0), F.lit(2 ** len(CUBE_DIMENSIONS) - 1))
+    levels = F.sequence(F.lit(0), F.lit(groupings - 1))
     rolled_up = {
         name: F.when(F.getbit("rollup_level", F.lit(bit)) == 0, F.col(name))
         for bit, name in enumerate(reversed(CUBE_DIMENSIONS))
@@ -106,7 +111,7 @@ def cube_of_channels(sales: DataFrame) -> DataFrame:
             F.count("*").alias("order_count"),
             *(F.sum(cents(source)).alias(name) for name, source in amounts.items()),
         )
-        .repartition("customer_id")
+        .repartition(tasks, "customer_id")
         .withColumn("rollup_level", F.explode(levels))
         .withColumns(rolled_up)
         .groupBy("customer_id", "rollup_level", *CUBE_DIMENSIONS)
