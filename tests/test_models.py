@@ -207,6 +207,31 @@ def test_two_orders_of_the_whole_catalog_give_a_linear_number_of_rules(spark):
     assert listed == [("new", p, strength) for p in sorted(map(str, range(products)))[:10]]
 
 
+def test_rules_too_weak_for_a_list_are_not_ranked(spark, monkeypatch):
+    # Made-up orders: each regular owns 30 products of a wide assortment, whose rules are weak but
+    # beat the charts, and part of a kit, whose rules fill the list.
+    assortment, kit = [f"p{n:03d}" for n in range(120)], [f"kit{n:02d}" for n in range(24)]
+    random, regulars = Random(8), ["regular0", "regular1"]
+    baskets = [("wholesaler", assortment)] * 2 + [("fitter", kit)] * 3
+    baskets += [("wholesaler", [product]) for product in [*assortment, *kit]]
+    baskets += [(c, [p]) for c in regulars for p in [kit[0], *random.sample(assortment, 30)]]
+    baskets += [("collector", [f"rare{n}"]) for n in range(8_000)]
+    rows = [(n, customer, p) for n, (customer, items) in enumerate(baskets) for p in items]
+    lines = spark.createDataFrame(rows, "order_id int, customer_id string, product_id string")
+    is_regular, ranked, top = F.col("customer_id").isin(regulars), [], advice.top_per_group
+
+    def remembering(offers, *others):
+        ranked.append(offers)
+        return top(offers, *others)
+
+    monkeypatch.setattr(advice, "top_per_group", remembering)
+    lists = advice.recommend(lines).where(is_regular).toArrow()
+    assert set(values(lists, "product_id")) < set(kit)
+    score = 3 / (3 * 23 + advice.PRIOR_COMPANIONS) / 31
+    assert values(lists, "score") == pytest.approx([score] * 20)
+    assert ranked[-1].where(is_regular).count() <= len(regulars) * len(kit)
+
+
 def test_a_rare_but_risky_payment_method_raises_the_score(spark, shop):
     def ended(number, method, is_cancelled):
         status = "cancelled" if is_cancelled else "completed"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support.comparison import values
 from tests.support.shops import at
-from tillhouse.operators import itemsets, timeline
+from tillhouse.operators import itemsets, running, timeline
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.running import numbered, pareto_curve
 
@@ -114,3 +114,13 @@ def test_a_basket_of_the_whole_catalog_is_not_expanded_into_pairs(spark):
     baskets = F.array(F.lit(-1), F.floor(F.col("item") / 2))
     contents = catalog.select(F.explode(baskets).alias("basket"), "item")
     assert itemsets.frequent_itemsets(contents, min_baskets=2, max_size=2).count() == 25_000
+
+
+def test_small_and_large_groups_are_numbered_alike(spark, monkeypatch):
+    monkeypatch.setattr(running, "SMALL_GROUP", 50)
+    rows = [(size, key, key % 3 if key < 50 else 3) for size in (50, 51) for key in range(size)]
+    rows = spark.createDataFrame(rows, "size int, key int, value int")
+    found = values(numbered(rows, F.col("value"), "key", ["size"]), "size", "number", "key")
+    small, large = ([row[1:] for row in found if row[0] == size] for size in (50, 51))
+    assert [number for number, _ in small] == list(range(1, 51))
+    assert large == [*small, (51, 50)]

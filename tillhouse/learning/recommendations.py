@@ -4,12 +4,14 @@ Every product has a score for every customer: its general popularity or, if that
 pull of a rule "whoever buys a also buys it" from one of the customer's purchases. The lists are the
 exact best by that score, though customers are never crossed with the catalog or with all rules:
 the charts and each product's rules are ranked, and a customer reads only as far as can matter.
+A first draft of each list, from the charts and a few promising rules, tells how far that is.
 
 All products of an order are each other's companions. Products that were only ever bought together
 form a bundle: they have the same buyers, rules and scores, so one of them stands for all.
 """
 
 from datetime import date
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql.types import ArrayType
 
 from tillhouse.facts import current_lines, customer_sales
 from tillhouse.operators.itemsets import frequent_itemsets
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.running import numbered
 from tillhouse.operators.versions import top_per_group
 from tillhouse.settings import DEFAULT_RUN_DATE, months_before
@@ -30,6 +32,8 @@ PRIOR_COMPANIONS = 50
 
 POPULARITY_WEIGHT = 0.5
 PAGE = 32
+# A draft follows up to this many of a customer's products. This affects the work, not the lists.
+LEADS = 16
 
 
 def product_recommendations(
@@ -51,32 +55,24 @@ def recommend(lines: DataFrame, places: int = 10) -> DataFrame:
     customers = bought.groupBy("customer_id").agg(
         (F.count("*") + places).alias("depth"), F.sum("count").alias("purchases")
     )
+    customers, bundles = checkpointed(customers), product_bundles(contents)
+    rules, members = checkpointed(companion_rules(contents, bundles)), _members(bundles, places)
 
     def best_of(offers: DataFrame) -> DataFrame:
         pair = ["customer_id", "product_id"]
-        scored = offers.groupBy(pair).agg(F.max("score").alias("score"))
-        unbought = scored.join(bought, pair, "left_anti")
+        # Purchases join the offers with a score that marks them, so one shuffle serves for both.
+        owned = bought.select(*pair, F.lit(inf)).dropna()
+        scored = offers.union(owned).groupBy(pair).agg(F.max("score").alias("score"))
+        unbought = scored.where(F.col("score") < inf)
         return top_per_group(unbought, ["customer_id"], [F.desc("score"), "product_id"], places)
 
-    popular = checkpointed(best_of(_chart_toppers(customers, _popularity_charts(bought))))
-    to_beat = popular.where(F.col("place") == places).select("customer_id", "score")
-    # A product's n-th rule is no stronger than 1/n, which tells where the rules stop mattering.
-    taste = F.col("count") / F.col("purchases")
-    depth = F.least("depth", "rules", F.ceil(taste / F.col("score")))
-    bundles = product_bundles(contents)
-    rules = checkpointed(companion_rules(contents, bundles))
-    rule_counts = rules.groupBy("product_id").agg(F.count("*").alias("rules"))
-    readers = lookup(bought, customers.join(to_beat, "customer_id", "left"), ["customer_id"])
-    readers = lookup(readers, rule_counts, ["product_id"]).select(
-        "customer_id", "product_id", taste.alias("taste"), depth.alias("depth")
-    )
-    # A bundle's products tie and ties go by id, so its later products can't reach any list.
-    members = top_per_group(bundles, ["bundle"], ["product_id"], places)
-    members = members.select("bundle", "product_id").toDF("companion", "member")
-    pulled = lookup(_read_pages(readers, rules, ["product_id"]), members, ["companion"]).select(
-        "customer_id", "member", F.col("taste") * F.col("strength")
-    )
-    best = best_of(popular.drop("place").union(pulled))
+    opening = 2 * places
+    readers = checkpointed(_readers(bought, customers, rules, opening))
+    popular = _chart_toppers(customers, _popularity_charts(bought))
+    draft = checkpointed(best_of(popular.union(_first_offers(readers, rules, members, opening))))
+    last = draft.where(F.col("place") == places).drop("place")
+    better = _better_offers(readers, last, rules, members, opening)
+    best = best_of(draft.drop("place").union(better))
     return best.select("customer_id", "place", "product_id", "score")
 
 
@@ -112,6 +108,74 @@ def companion_rules(contents: DataFrame, bundles: DataFrame) -> DataFrame:
     )
 
 
+def _members(bundles: DataFrame, places: int) -> DataFrame:
+    """The `members` that each `companion` stands for, where it isn't alone in its bundle."""
+    # A bundle's products tie and ties go by id, so its later products can't reach any list.
+    firsts = top_per_group(bundles, ["bundle"], ["product_id"], places)
+    lists = firsts.groupBy("bundle").agg(F.collect_list("product_id")).toDF("companion", "members")
+    return broadcast_if_small(checkpointed(lists.where(F.size("members") > 1)))
+
+
+def _readers(bought: DataFrame, customers: DataFrame, rules: DataFrame, opening: int) -> DataFrame:
+    """Each purchase that has rules, with the customer's `taste` for it and the `depth` to read.
+
+    `first_pull` and `later_pull` are the scores from its first rule and from number `opening`.
+    """
+    outlines = rules.groupBy("product_id").agg(
+        F.count("*").alias("rules"),
+        F.max("strength").alias("first"),
+        F.max(F.when(F.col("number") == opening, F.col("strength"))).alias("later"),
+    )
+    taste = F.col("count") / F.col("purchases")
+    return lookup(lookup(bought, customers, ["customer_id"]), outlines, ["product_id"]).select(
+        "customer_id",
+        "product_id",
+        taste.alias("taste"),
+        F.least("depth", "rules").alias("depth"),
+        F.col("depth").alias("needed"),
+        (taste * F.col("first")).alias("first_pull"),
+        (taste * F.col("later")).alias("later_pull"),
+    )
+
+
+def _first_offers(
+    readers: DataFrame, rules: DataFrame, members: DataFrame, opening: int
+) -> DataFrame:
+    """The `opening` rules of each customer's most promising purchases: about `needed` offers."""
+    promise = [F.desc("later_pull"), "product_id"]
+    leads = top_per_group(readers.dropna(subset="later_pull"), ["customer_id"], promise, LEADS)
+    leads = leads.where((F.col("place") - 1) * opening < F.col("needed"))
+    read = lookup(leads, rules.where(F.col("number") <= opening), ["product_id"])
+    offers = _offers(read.where("number <= depth"), members)
+    return offers.select("customer_id", "product_id", "score")
+
+
+def _better_offers(
+    readers: DataFrame, last: DataFrame, rules: DataFrame, members: DataFrame, opening: int
+) -> DataFrame:
+    """The offers that rank before the `last` entry of a customer's draft; all, if there is none."""
+    bars = last.toDF("customer_id", "last_id", "bar")
+    readers, bar = lookup(readers, bars, ["customer_id"], "left"), F.zeroifnull("bar")
+    # A product's n-th rule is no stronger than 1/n, which tells where the rules stop mattering.
+    depth = F.least(
+        "depth", F.ceil(F.try_divide("taste", bar)), F.when(F.col("later_pull") < bar, opening)
+    )
+    readers = readers.where(F.col("first_pull") >= bar).withColumn("depth", depth)
+    read = _read_pages(readers, rules, ["product_id"])
+    offers = _offers(read.where(F.col("taste") * F.col("strength") >= bar), members)
+    ranks_before = (F.col("score") > bar) | (F.col("product_id") < F.col("last_id"))
+    return offers.where(ranks_before).select("customer_id", "product_id", "score")
+
+
+def _offers(read: DataFrame, members: DataFrame) -> DataFrame:
+    """Turn each rule that a customer has `read` into a `score` for every product it leads to."""
+    return (
+        lookup(read.drop("product_id"), members, ["companion"], "left")
+        .withColumn("product_id", F.explode(F.coalesce("members", F.array("companion"))))
+        .withColumn("score", F.col("taste") * F.col("strength"))
+    )
+
+
 def _popularity_charts(bought: DataFrame) -> DataFrame:
     """Each product's `score` by its share of all first purchases, and its `number` by that."""
     buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))

@@ -1,15 +1,19 @@
 """Exact running totals without sorting a whole table, or a whole group, in one task."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.sources.scratch import checkpointed
 
 RANGES_PER_DOUBLING = 32
 TIE_SPLITS = 1_024
+# Up to this many rows, a group is numbered by a plain sort within one task.
+SMALL_GROUP = 10_000
 
 
 def magnitude_range(value: Column, per_doubling: int = RANGES_PER_DOUBLING) -> Column:
@@ -70,12 +74,27 @@ def numbered(rows: DataFrame, order: Column, key: str, groups: Sequence[str] = (
 
     `key` must be unique within its group. Its hash splits ties, however many rows share a value.
     """
-    step = [*groups, "_step"]
     placed = rows.withColumn("_step", order * TIE_SPLITS + F.pmod(F.xxhash64(key), TIE_SPLITS))
+    result = [*rows.columns, "number"]
+    if not groups:
+        return _numbered_by_steps(placed, key, groups).select(result)
+
+    placed = placed.where(reduce(and_, map(F.isnotnull, [*groups, "_step"])))
+    sizes = placed.groupBy(*groups).agg(F.count("*").alias("_rows"))
+    large = broadcast_if_small(checkpointed(sizes.where(F.col("_rows") > SMALL_GROUP)))
+    number = F.row_number().over(Window.partitionBy(*groups).orderBy("_step", key))
+    of_small = lookup(placed, large, groups, "left_anti").withColumn("number", number)
+    of_large = _numbered_by_steps(
+        checkpointed(lookup(placed, large, groups, "left_semi")), key, groups
+    )
+    return of_large.select(result).union(of_small.select(result))
+
+
+def _numbered_by_steps(placed: DataFrame, key: str, groups: Sequence[str]) -> DataFrame:
+    step = [*groups, "_step"]
     before = value_positions(placed, groups, "_step").select(*step, "before_rows")
     within_step = F.row_number().over(Window.partitionBy(step).orderBy(key))
-    number = F.col("before_rows") + within_step
-    return placed.join(before, step).select(*rows.columns, number.alias("number"))
+    return placed.join(before, step).withColumn("number", F.col("before_rows") + within_step)
 
 
 def pareto_curve(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
