@@ -9,7 +9,7 @@ marts and the reports that must agree with them read the raw layer this way.
 *Current*: an order counts once, as its newest row, with the lines of its newest load.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
@@ -64,12 +64,21 @@ def newest_load_totals(items: DataFrame, *aggregates: Column) -> DataFrame:
     return newest(loads, "order_id", version="loaded_at")
 
 
-def current_lines(sales: DataFrame, items: DataFrame) -> DataFrame:
+def current_lines(sales: DataFrame, items: DataFrame, tasks: int | None = None) -> DataFrame:
     """The lines of each order's newest load, with the columns of its one row in `sales`.
 
     Orders first meet the time of their newest load, both being partitioned by order already.
     The lines themselves, the largest table, are then shuffled only once.
+
+    With a number of `tasks`, each order's lines come out in one of them, so that later steps per
+    order need no shuffle. Without it, even a single huge order can be split.
     """
+    if tasks is not None:
+        sales, items = (rows.repartition(tasks, "order_id") for rows in (sales, items))
+        loaded_at = F.max("created_at").over(Window.partitionBy("order_id"))
+        lines = items.withColumn("_loaded_at", loaded_at).where("created_at = _loaded_at")
+        return lines.drop("_loaded_at").join(sales.drop("created_at"), "order_id")
+
     loads = sales.drop("created_at").join(newest_loads(items), "order_id")
     return lookup(items, loads, ["order_id", "created_at"])
 

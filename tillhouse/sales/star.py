@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.facts import current_lines, current_sales
 from tillhouse.functions.money import cents, from_cents, money_sum
+from tillhouse.operators.partitions import tasks_for
 from tillhouse.operators.timeline import as_of_join
 from tillhouse.sources import schemas
 from tillhouse.sources.shop import Shop
@@ -24,6 +25,7 @@ SALES_FACTS = TableSpec(
     sort_by=("order_date", "order_id"),
     partition=ORDER_MONTH,
 )
+ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "discount_amount", "shipping_cost")
 
 
 def sales_star_schema(
@@ -34,23 +36,30 @@ def sales_star_schema(
     A fact points to the versions of its customer and product that were valid when it was ordered.
     """
     shop, warehouse = Shop(spark, source_dir), warehouse or scratch_warehouse(spark)
-    facts = product_facts(shop.orders(), shop.items())
-    for name, spec, rows in (
-        ("customer", CUSTOMER_DIMENSION, shop.customers()),
-        ("product", PRODUCT_DIMENSION, shop.products()),
-    ):
+
+    def with_version(facts: DataFrame, name: str, spec: TableSpec, rows: DataFrame) -> DataFrame:
         key, version = f"{name}_id", F.col("created_at").alias(f"{name}_version")
         dimension = warehouse.rebuild(spec, rows.distinct())
-        facts = as_of_join(facts, dimension.select(key, "created_at", version), key, "order_date")
+        return as_of_join(facts, dimension.select(key, "created_at", version), key, "order_date")
+
+    # The customer's version is the same for all lines of an order, so it is found before they join.
+    sales = current_sales(shop.orders()).select(*ORDER_COLUMNS)
+    sales = with_version(sales, "customer", CUSTOMER_DIMENSION, shop.customers())
+    facts = product_facts(sales, shop.items())
+    facts = with_version(facts, "product", PRODUCT_DIMENSION, shop.products())
     return warehouse.rebuild(SALES_FACTS, facts)
 
 
-def product_facts(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per current sale and product, with its part of the order's discount and shipping."""
-    of_order = ["order_id", "customer_id", "order_date", "discount_amount", "shipping_cost"]
+def product_facts(sales: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per sale and product, with its part of the order's discount and shipping.
+
+    The lines are shuffled once, by order, and are joined, summed and ranked where they then lie.
+    """
+    # A task holds its lines both as they were loaded and as facts.
+    tasks = tasks_for(items.sparkSession, 2 * items.count())
     facts = (
-        current_lines(current_sales(orders), items)
-        .groupBy(*of_order, "product_id")
+        current_lines(sales, items, tasks)
+        .groupBy(*sales.columns, "product_id")
         .agg(F.sum("quantity").alias("quantity"), money_sum("total_price").alias("gross_amount"))
     )
     facts = _allocate(facts, "discount_amount", "allocated_discount")
