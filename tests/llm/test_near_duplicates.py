@@ -174,3 +174,20 @@ def test_even_a_small_graph_is_contracted_by_several_tasks(spark, monkeypatch):
         result = links.groups(spark.createDataFrame(edges, links.EDGES), folder)
         assert values(result, "node", "component") == [(n, n - n % 4) for n in range(200)]
     assert tasks.value > 1
+
+
+def test_tasks_that_share_a_crowd_leave_one_edge_per_member(spark, monkeypatch):
+    random, count = Random(7), 1_000
+    edges = [(0, node) for node in range(1, count)]
+    edges += [(random.randrange(node), node) for node in range(1, count) for _ in range(20)]
+    left, finish = [], links.connected_components
+
+    def counting(contracted):
+        left.append(contracted.distinct().count())
+        return finish(contracted)
+
+    monkeypatch.setattr(links, "connected_components", counting)
+    with settings(spark, MANY_SMALL_TASKS), scratch_folder(spark, "test") as folder:
+        result = links.groups(spark.createDataFrame(edges, links.EDGES), folder)
+        assert values(result, "node", "component") == [(node, 0) for node in range(count)]
+    assert left == [count - 1]

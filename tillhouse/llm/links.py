@@ -31,7 +31,9 @@ def groups(edges: DataFrame, folder: Folder) -> DataFrame:
     """Each linked `node` with the least id of its `component`, from edges `low` to `high`.
 
     Tasks first contract the edges that they hold, a bounded number at a time, so that few passes
-    over the cluster are left.
+    over the cluster are left. Edges are dealt by their greater end: a task then sees the least
+    neighbour of each of its nodes, so the tasks that share a crowd agree on its centre and their
+    edges coincide, instead of each adding a star of its own.
     """
     limit = CONTRACTED_AT_ONCE
 
@@ -41,7 +43,7 @@ def groups(edges: DataFrame, folder: Folder) -> DataFrame:
             yield pa.record_batch(list(spanning_stars(*ends)), ["low", "high"])
 
     edges = spooled(edges, folder)
-    return connected_components(edges.hint("rebalance", "low").mapInArrow(contract, EDGES))
+    return connected_components(edges.hint("rebalance", "high").mapInArrow(contract, EDGES))
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[list[pa.RecordBatch]]:
