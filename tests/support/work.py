@@ -12,6 +12,17 @@ def measured(rows: DataFrame, operator: str, metric: str) -> list[int]:
     return [n.metrics().apply(metric).value() for n in nodes if operator in n.simpleString(25)]
 
 
+def shuffled(rows: DataFrame) -> list[tuple[set[str], int]]:
+    """Run `rows`, and return the columns and the number of rows of each of its shuffles."""
+    rows.collect()
+    nodes = _nodes(rows._jdf.queryExecution().executedPlan())
+    return [
+        (set(node.schema().fieldNames()), node.metrics().apply("shuffleRecordsWritten").value())
+        for node in nodes
+        if node.nodeName() == "Exchange"
+    ]
+
+
 def _nodes(node) -> Iterator:
     if node.nodeName() == "AdaptiveSparkPlan":
         children = [node.executedPlan()]

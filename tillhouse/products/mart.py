@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.facts import loaded_lines
 from tillhouse.functions.moments import moment_sums
-from tillhouse.functions.money import money_sum
+from tillhouse.functions.money import cents, from_cents, money_sum
+from tillhouse.operators.surrogates import surrogate_key
 from tillhouse.products.classes import with_abc_class, with_xyz_class
+from tillhouse.sources.scratch import checkpointed
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.tables import TableSpec
 from tillhouse.sources.warehouse import Warehouse, scratch_warehouse
@@ -98,31 +100,27 @@ def demand_stability(months: DataFrame, *figures: Column) -> DataFrame:
 def classify_products(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Totals and both classes per product, named by the least name and category on its lines.
 
-    An amended order can lie in two months, so distinct orders don't add up from months. Two
-    grouping sets get both from one pass over the lines. Texts are grouped by until few rows are
-    left, since Spark would sort all its input to take the `min` of a text. Those few are then
-    shuffled once, by product, for both of the remaining aggregates.
+    A short `label` stands in for a line's texts until few rows are left. Those few are then
+    shuffled once, by product and together with the texts, for both of the remaining aggregates.
     """
     texts = ("product_name", "category")
-    by_month, by_order = ["product_id", "sale_month", *texts], ["product_id", "order_id"]
-    sums = [F.sum(name).alias(name) for name in ("units", "revenue")]
+    labels = checkpointed(items.select("product_id", *texts).distinct())
+    label = surrogate_key(labels, texts, within=["product_id"])
+    sums = [F.sum(name).alias(name) for name in ("monthly_quantity", "revenue")]
     carried = [F.sum("orders").alias("orders"), *(F.min(name).alias(name) for name in texts)]
-    months = (
-        loaded_lines(orders, items, _sale_month())
-        .groupingSets([by_month, by_order], *by_month, "order_id")
-        .agg(*sums)
-        .groupBy(*by_month)
-        .agg(*sums, F.count("order_id").alias("orders"))
+    subtotals = (
+        _subtotals(loaded_lines(orders, items.withColumn("label", label), _sale_month()))
+        .unionByName(labels.withColumn("label", label), allowMissingColumns=True)
         .repartition("product_id")
-        .groupBy("product_id", "sale_month")
+        .groupBy("product_id", "sale_month", "label")
         .agg(*sums, *carried)
     )
-    is_month = F.isnotnull("sale_month")
     products = demand_stability(
-        months.withColumn("monthly_quantity", F.when(is_month, F.col("units"))),
+        # Texts that are on no line of a completed order have met no subtotal.
+        subtotals.where(F.isnotnull("orders")),
         *carried,
         F.sum("monthly_quantity").alias("total_sold_quantity"),
-        money_sum(F.when(is_month, F.col("revenue"))).alias("total_revenue"),
+        money_sum("revenue").alias("total_revenue"),
     )
     return with_abc_class(products.withColumnRenamed("orders", "total_orders"))
 
@@ -146,5 +144,30 @@ def class_grid(products: DataFrame) -> DataFrame:
     )
 
 
+def _subtotals(lines: DataFrame) -> DataFrame:
+    """Each product's `monthly_quantity` per month, `revenue` per label and distinct `orders`.
+
+    An amended order can lie in two months, so distinct orders don't add up from months. Two
+    grouping sets get both from one pass over the lines, and two more part months from labels.
+    A row carries only the figures of its own set through the shuffle.
+    """
+    keys = ["product_id", "sale_month", "label"]
+    is_by_month, is_dated = F.grouping("sale_month") == 0, F.isnotnull("sale_month")
+    return (
+        lines.groupingSets([keys, ["product_id", "order_id"]], *keys, "order_id")
+        .agg(
+            F.sum(F.when(is_by_month & is_dated, F.col("units"))).alias("units"),
+            F.sum(F.when(is_by_month & is_dated, cents("revenue"))).alias("cents"),
+        )
+        .groupingSets([["product_id", "sale_month"], ["product_id", "label"]], *keys)
+        .agg(
+            F.sum(F.when(is_by_month, F.col("units"))).alias("monthly_quantity"),
+            from_cents(F.sum(F.when(~is_by_month, F.col("cents")))).alias("revenue"),
+            F.count("order_id").alias("orders"),
+        )
+        .where(is_dated | ~is_by_month)
+    )
+
+
 def _sale_month() -> Column:
     return F.trunc("order_day", "month").alias("sale_month")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.customers.mart import CUSTOMER_MART, customer_rfm, newest_versions
 from tillhouse.facts import completed
-from tillhouse.functions.money import money_sum
+from tillhouse.functions.money import cents, from_cents, money_sum, net_amount
 from tillhouse.operators.joins import lookup
 from tillhouse.products.mart import PRODUCT_MART, product_performance
 from tillhouse.sales.daily import DAILY_SALES, daily_sales
@@ -58,28 +58,40 @@ def mart_reconciliation(
 
 
 def revenue_bridge(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Per month, each mart's revenue and the amounts that lie between them, all as loaded."""
+    """Per month, each mart's revenue and the amounts that lie between them, all as loaded.
+
+    Both sides are cut down to what the figures need before they are shuffled. Lines are summed as
+    cents, since a partial sum of decimals takes several times the room.
+    """
+    loaded, newest = F.sum("load"), F.max_by("load", "created_at")
     lines = (
         items.groupBy("order_id", "created_at")
-        .agg(F.sum("total_price").alias("load"))
+        .agg(F.sum(cents("total_price")).alias("load"))
         .groupBy("order_id")
-        .agg(F.sum("load").alias("all_lines"), F.max_by("load", "created_at").alias("newest_lines"))
+        .agg(from_cents(loaded).alias("all_lines"), from_cents(loaded - newest).alias("old_lines"))
+    )
+    sales = completed(orders).select(
+        "order_id",
+        F.trunc("order_day", "month").alias("order_month"),
+        F.isnull("customer_id").alias("is_guest"),
+        "total_amount",
+        "discount_amount",
     )
-    net, all_lines, newest_lines = map(F.col, ("net", "all_lines", "newest_lines"))
-    is_guest, has_lines = F.isnull("customer_id"), all_lines.isNotNull()
+    is_guest, all_lines, old_lines = map(F.col, ("is_guest", "all_lines", "old_lines"))
+    net, has_lines = net_amount(), all_lines.isNotNull()
     figures = {
         "customer_mart_revenue": F.when(~is_guest, net),
         "guest_revenue": F.when(is_guest, net),
         "itemless_revenue": F.when(~has_lines, net),
         "daily_sales_revenue": F.when(has_lines, net),
         "discounts": F.when(has_lines, F.col("discount_amount")),
-        "superseded_line_revenue": all_lines - newest_lines,
-        "line_mismatch": newest_lines - F.col("total_amount"),
+        "superseded_line_revenue": old_lines,
+        "line_mismatch": all_lines - old_lines - F.col("total_amount"),
         "product_mart_revenue": all_lines,
     }
     return (
-        lookup(completed(orders), lines, ["order_id"], "left")
-        .groupBy(F.trunc("order_day", "month").alias("order_month"))
+        lookup(sales, lines, ["order_id"], "left")
+        .groupBy("order_month")
         .agg(*(money_sum(amount).alias(name) for name, amount in figures.items()))
     )
 
