raw_layer_profile: fold repeated values before any shuffle

Symptom: The job wrote 525 MB of shuffle for 90 MB of input.
Evidence: Whole rows were shuffled to find repeats (347 MB). That scattered equal values over all tasks, so little was folded before their own shuffle (177 MB).
Fix: Values are folded as they are read, and only flawed ones carry a count. Rows are shuffled just to be compared, with one short key for their descriptive columns, used only once it is seen to tell all their combinations apart. Counts stay exact; the only broadcast is one row of totals per table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 970 -> 1087 s, shuffle 5.74 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 1.81 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 671 -> 403 MB; at 6 GB of input CPU 4549 -> 4406 s, shuffle 36.83 -> 18.70 GB, spill 11.00 -> 0.00 GB, read 5.41 -> 10.85 GB, longest task 29 -> 33 s, peak JVM execution memory of a task 919 -> 805 MB; with hot keys, at 1 GB of input CPU 862 -> 1082 s, shuffle 5.63 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 1.78 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 671 -> 436 MB.

@@ -1,39 +1,83 @@
 """A column-by-column profile of the raw layer."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, TimestampType
 
+from tillhouse.operators.surrogates import surrogate_key
+from tillhouse.sources.scratch import checkpointed
 from tillhouse.sources.shop import Shop
 
 PROFILED_TABLES = ("raw_orders", "raw_order_items", "raw_customers", "raw_products")
+# Columns that many rows have in common: how an order was placed, and which product a line is for.
+DESCRIPTIVE_COLUMNS = {
+    "raw_orders": (
+        "status",
+        "payment_method",
+        "shipping_address_country",
+        "device_type",
+        "traffic_source",
+    ),
+    "raw_order_items": ("product_id", "product_name", "category", "subcategory", "brand"),
+}
 
 
 def raw_layer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nulls, blanks, negatives, distinct values and repeated rows of every raw column."""
     shop = Shop(spark, source_dir)
-    profiles = (profile_table(shop.table(name), name) for name in PROFILED_TABLES)
+    profiles = (
+        profile_table(shop.table(name), name, DESCRIPTIVE_COLUMNS.get(name, ()))
+        for name in PROFILED_TABLES
+    )
     return reduce(DataFrame.union, profiles)
 
 
-def profile_table(rows: DataFrame, table_name: str) -> DataFrame:
-    """One exact profile row per column, from a single scan, even if the table is empty.
+def profile_table(rows: DataFrame, table_name: str, descriptive: Sequence[str] = ()) -> DataFrame:
+    """One exact profile row per column, even if the table is empty.
 
-    Rows are folded to distinct rows and then to distinct values, carrying their counts along.
+    Values are folded as they are read, while equal ones still lie together. Whole rows are
+    shuffled only to be told apart, with one short key in place of their `descriptive` columns.
+    Those are profiled from the list of their combinations.
     """
     fields = rows.schema.fields
-    values = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .select("_copies", F.posexplode(F.array(*map(_as_text, fields))).alias("position", "value"))
-        .groupBy("position", "value")
-        .agg(F.sum("_copies").alias("rows"), F.count("*").alias("distinct_rows"))
+    others = [name for name in rows.columns if name not in descriptive]
+    cells, compared = _cells(rows.select(*others, F.lit(1).alias("_copies")), fields), rows
+    if descriptive:
+        descriptions = checkpointed(rows.groupBy(*descriptive).agg(F.count("*").alias("_copies")))
+        cells = cells.union(_cells(descriptions, fields))
+        compared = rows.select(*others, surrogate_key(descriptions, descriptive).alias("_key"))
+    distinct_rows = compared.groupBy(*compared.columns).agg(F.count("*").alias("_copies"))
+    totals = distinct_rows.agg(
+        F.zeroifnull(F.sum("_copies")).alias("row_count"),
+        F.zeroifnull(F.sum("_copies") - F.count("*")).alias("repeated_rows"),
     )
-    every_column = rows.sparkSession.range(0, len(fields), 1, 1).select(
-        F.col("id").cast("int").alias("position")
+    profile = _profile_values(cells, fields).crossJoin(F.broadcast(totals))
+    return profile.select(
+        F.lit(table_name).alias("table_name"),
+        F.lit(rows.columns)[F.col("position")].alias("column_name"),
+        *totals.columns,
+        "null_count",
+        "blank_count",
+        "negative_count",
+        "distinct_count",
+        "max_length",
+    )
+
+
+def _cells(rows: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    """The `position` and `value` of those of the `fields` that `rows` have, with their copies."""
+    positions = [i for i, field in enumerate(fields) if field.name in rows.columns]
+    texts = F.array(*(_as_text(fields[i]) for i in positions))
+    return rows.select("_copies", F.posexplode(texts).alias("place", "value")).select(
+        F.lit(positions)[F.col("place")].alias("position"), "value", "_copies"
     )
+
+
+def _profile_values(cells: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    """One row per `position`. Only flawed values carry a count through the shuffle."""
     position, value = F.col("position"), F.col("value")
 
     def has_type(kind: type) -> Column:
@@ -42,21 +86,23 @@ def profile_table(rows: DataFrame, table_name: str) -> DataFrame:
     def rows_where(condition: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(condition, F.col("rows"))))
 
+    is_blank = has_type(StringType) & (F.trim(value) == "")
+    is_negative = has_type(NumericType) & value.startswith("-")
+    flawed = F.when(value.isNull() | is_blank | is_negative, F.col("_copies"))
+    values = cells.groupBy(position, value).agg(F.sum(flawed).alias("rows"))
+    every_column = cells.sparkSession.range(0, len(fields), 1, 1).select(
+        F.col("id").cast("int").alias("position")
+    )
     return (
         values.unionByName(every_column, allowMissingColumns=True)
         .groupBy(position)
         .agg(
-            F.lit(table_name).alias("table_name"),
-            F.lit(rows.columns)[position].alias("column_name"),
-            F.zeroifnull(F.sum("rows")).alias("row_count"),
-            F.zeroifnull(F.sum("rows") - F.sum("distinct_rows")).alias("repeated_rows"),
             rows_where(value.isNull()).alias("null_count"),
-            rows_where(has_type(StringType) & (F.trim(value) == "")).alias("blank_count"),
-            rows_where(has_type(NumericType) & value.startswith("-")).alias("negative_count"),
+            rows_where(is_blank).alias("blank_count"),
+            rows_where(is_negative).alias("negative_count"),
             F.count(value).alias("distinct_count"),
             F.max(F.when(has_type(StringType), F.length(value))).alias("max_length"),
         )
-        .drop("position")
     )
 
 
