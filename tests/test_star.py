@@ -1,11 +1,12 @@
-"""How often the star schema moves its lines."""
+"""How often the star schema moves its lines and dimensions. All customers are made up."""
 
 from tests.support.comparison import values
-from tests.support.runs import settings
-from tests.support.shops import line, money, order
-from tests.support.work import measured
+from tests.support.runs import assert_files_sorted, settings
+from tests.support.shops import at, line, money, order
+from tests.support.work import measured, shuffled
 from tillhouse.operators import timeline
-from tillhouse.sales.star import SALES_FACTS, sales_star_schema
+from tillhouse.sales.star import CUSTOMER_DIMENSION, SALES_FACTS, sales_star_schema
+from tillhouse.sources.tables import Table
 
 
 def test_lines_are_shuffled_only_by_order_and_by_product(spark, shop, warehouse, monkeypatch):
@@ -28,3 +29,57 @@ def test_lines_are_shuffled_only_by_order_and_by_product(spark, shop, warehouse,
         facts = sales_star_schema(spark, shop.path, warehouse)
     assert values(facts, "allocated_discount") == [money("0.01")] * 95 + [money("0.02")] * 5
     assert sum(rows >= len(lines) for rows in shuffled) == 2
+
+
+def test_a_dimension_is_shuffled_once_and_net_revenue_only_to_be_written(
+    spark, shop, warehouse, monkeypatch
+):
+    shop.land("raw_orders", [order("o")])
+    shop.land("raw_order_items", [line("o")])
+    shop.land("raw_customers", [{"customer_id": "c", "created_at": at("2025-01-01")}] * 2)
+    shop.land("raw_products", [{"product_id": "p", "created_at": at("2025-01-01")}] * 2)
+    shuffles, arrange = {}, Table._arrange
+
+    def measuring(table, rows):
+        shuffles[table.spec.name] = shuffled(arrange(table, rows))
+        return arrange(table, rows)
+
+    monkeypatch.setattr(Table, "_arrange", measuring)
+    monkeypatch.setattr(timeline, "broadcast_if_small", lambda table: table)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        facts = sales_star_schema(spark, shop.path, warehouse)
+    assert values(facts, "net_revenue") == [10]
+    assert len(shuffles["dim_customers"]) == len(shuffles["dim_products"]) == 1
+    assert sum("net_revenue" in columns for columns, _ in shuffles["fact_sales"]) == 1
+
+
+def test_dimensions_lose_only_copies_of_whole_rows(spark, shop, warehouse):
+    early, late = at("2025-01-01"), at("2025-06-01")
+    columns = ("customer_id", "created_at", "city")
+    versions = [
+        (None, early, None),
+        ("c", None, "Ayr"),
+        ("c", early, None),
+        ("c", early, "Ayr"),
+        ("often", late, ""),
+    ]
+    rows = [dict(zip(columns, version, strict=True)) for version in versions]
+    shop.land("raw_customers", rows[::-1])
+    shop.land("raw_customers", rows + rows[-1:] * timeline.SHORT_HISTORY)
+    buyers = {"1": "c", "2": "often", "3": None}
+    shop.land("raw_orders", [order(n, customer_id=buyer) for n, buyer in buyers.items()])
+    shop.land("raw_order_items", [line(n) for n in buyers])
+    facts = sales_star_schema(spark, shop.path, warehouse)
+    assert values(warehouse.read(CUSTOMER_DIMENSION), *columns) == versions
+    assert values(facts, "order_id", "customer_version", "product_version") == [
+        ("1", early, None),
+        ("2", late, None),
+        ("3", None, None),
+    ]
+
+
+def test_dimension_files_stay_sorted(spark, shop, warehouse):
+    loads = [(f"c{n * 7 % 20:02d}", f"2025-01-{28 - n % 27:02d}") for n in range(60)]
+    shop.land("raw_customers", [{"customer_id": c, "created_at": at(day)} for c, day in loads])
+    sales_star_schema(spark, shop.path, warehouse)
+    assert_files_sorted(warehouse, CUSTOMER_DIMENSION, *CUSTOMER_DIMENSION.sort_by)

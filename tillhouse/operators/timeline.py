@@ -11,7 +11,7 @@ from tillhouse.functions.dates import SECONDS_PER_HOUR, time_slot
 from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.sources.scratch import checkpointed
 
-# Up to this many versions, a key's history is searched in place by each of its facts.
+# Up to this many rows, copies included, a key's history is searched in place by each of its facts.
 SHORT_HISTORY = 64
 
 
@@ -35,7 +35,7 @@ def as_of_join(
     """
     attributes = [name for name in versions.columns if name not in (key, version)]
     state = F.struct(F.col(version).alias("_since"), *attributes).alias("_state")
-    states = checkpointed(versions.distinct().select(key, state))
+    states = checkpointed(versions.select(key, state))
     long_keys = states.groupBy(key).count().where(F.col("count") > SHORT_HISTORY).select(key)
     result = [*facts.columns, *(f"_state.{name}" for name in attributes)]
     if long_keys.isEmpty():
@@ -49,13 +49,14 @@ def as_of_join(
     searched = checkpointed(_search_histories(facts, histories, key, time))
     unresolved = searched.where("_is_long").drop("_state")
     instants = unresolved.select(key, time).distinct()
-    found = _sweep_hours(instants, lookup(states, long_keys, [key], "left_semi"), key, time)
+    long_states = lookup(states, long_keys, [key], "left_semi").distinct()
+    found = _sweep_hours(instants, long_states, key, time)
     resolved = lookup(unresolved, found, [key, time], "left")
     return searched.where(~F.col("_is_long")).unionByName(resolved).select(result)
 
 
 def _histories(states: DataFrame, key: str) -> DataFrame:
-    return states.groupBy(key).agg(F.collect_list("_state").alias("_history"))
+    return states.groupBy(key).agg(F.collect_set("_state").alias("_history"))
 
 
 def _search_histories(facts: DataFrame, histories: DataFrame, key: str, time: str) -> DataFrame:

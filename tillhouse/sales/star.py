@@ -1,5 +1,7 @@
 """The star schema that dashboards drill into: a fact per order and product, and two dimensions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tillhouse.facts import current_lines, current_sales
 from tillhouse.functions.money import cents, from_cents, money_sum
 from tillhouse.operators.partitions import tasks_for
 from tillhouse.operators.timeline import as_of_join
+from tillhouse.operators.versions import newest
 from tillhouse.sources import schemas
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.tables import ORDER_MONTH, TableSpec
@@ -39,7 +42,7 @@ def sales_star_schema(
 
     def with_version(facts: DataFrame, name: str, spec: TableSpec, rows: DataFrame) -> DataFrame:
         key, version = f"{name}_id", F.col("created_at").alias(f"{name}_version")
-        dimension = warehouse.rebuild(spec, rows.distinct())
+        dimension = warehouse.rebuild(spec, _distinct_in_order(rows, spec.sort_by))
         return as_of_join(facts, dimension.select(key, "created_at", version), key, "order_date")
 
     # The customer's version is the same for all lines of an order, so it is found before they join.
@@ -47,7 +50,9 @@ def sales_star_schema(
     sales = with_version(sales, "customer", CUSTOMER_DIMENSION, shop.customers())
     facts = product_facts(sales, shop.items())
     facts = with_version(facts, "product", PRODUCT_DIMENSION, shop.products())
-    return warehouse.rebuild(SALES_FACTS, facts)
+    # Net revenue comes last, so that a shuffle by product doesn't carry it.
+    net_revenue = F.col("gross_amount") - F.col("allocated_discount")
+    return warehouse.rebuild(SALES_FACTS, facts.withColumn("net_revenue", net_revenue))
 
 
 def product_facts(sales: DataFrame, items: DataFrame) -> DataFrame:
@@ -63,8 +68,13 @@ def product_facts(sales: DataFrame, items: DataFrame) -> DataFrame:
         .agg(F.sum("quantity").alias("quantity"), money_sum("total_price").alias("gross_amount"))
     )
     facts = _allocate(facts, "discount_amount", "allocated_discount")
-    facts = _allocate(facts, "shipping_cost", "allocated_shipping")
-    return facts.withColumn("net_revenue", F.col("gross_amount") - F.col("allocated_discount"))
+    return _allocate(facts, "shipping_cost", "allocated_shipping")
+
+
+def _distinct_in_order(rows: DataFrame, sort_by: Sequence[str]) -> DataFrame:
+    """Drop copies of whole rows within the one shuffle and sort that a sorted table needs."""
+    others = [name for name in rows.columns if name not in sort_by]
+    return newest(rows.repartitionByRange(*sort_by), *sort_by, *others)
 
 
 def _allocate(facts: DataFrame, amount: str, name: str) -> DataFrame:
